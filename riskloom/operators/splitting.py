@@ -26,7 +26,7 @@ from riskloom.sources.scratch import materialize
 TEST_SHARE = Fraction(1, 5)
 
 # One pass learns this many bits of a boundary hash and returns at most 2**14 counts for it.
-_BITS_PER_PASS = 14
+BITS_PER_PASS = 14
 
 
 def train_quotas(counts: ClassCounts, test_share: Fraction = TEST_SHARE) -> ClassCounts:
@@ -137,8 +137,8 @@ def _locate(hashes: DataFrame, boundaries: list[_Boundary]) -> None:
     """Narrow every boundary down to a single hash."""
     shift = 64
     while boundaries and shift:
-        few_left = all(boundary.rows <= 2**_BITS_PER_PASS for boundary in boundaries)
-        shift = 0 if few_left else max(shift - _BITS_PER_PASS, 0)
+        few_left = all(boundary.rows <= 2**BITS_PER_PASS for boundary in boundaries)
+        shift = 0 if few_left else max(shift - BITS_PER_PASS, 0)
         histogram = (
             hashes.where(reduce(or_, (boundary.covers() for boundary in boundaries)))
             .groupBy("label", F.shiftright("hash", shift).alias("bucket"))

@@ -25,8 +25,11 @@ class LivePredictions(MaintainedTable):
         super().__init__(output, "predictions", ["message_id", "model_id"])
 
     def start(self, messages: DataFrame, models: Mapping[int, ModelBundle], interval: str | None = None) -> StreamingQuery:
-        scored = score_with_all(models, messages.dropDuplicates(["message_id"]), ["message_id", "row_id"])
-        return self.follow(scored.select("message_id", "model_id", "row_id", "score", "prediction"), interval)
+        def predictions(new_messages: DataFrame) -> DataFrame:
+            scored = score_with_all(models, new_messages, ["message_id", "row_id"])
+            return scored.select("message_id", "model_id", "row_id", "score", "prediction")
+
+        return self.follow(messages.dropDuplicates(["message_id"]), interval, predictions)
 
 
 class LiveLabelledVisits(MaintainedTable):
