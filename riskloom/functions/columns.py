@@ -9,9 +9,23 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 from riskloom.errors import InputError
 
 
+def quoted(name: str) -> str:
+    """The name as a SQL identifier, in which dots and spaces are ordinary characters."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The top-level column of this name, even if the name holds dots or spaces."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The top-level column of exactly this name."""
+    return F.col(quoted(name))
+
+
+def element(array: str, position: int) -> Column:
+    return F.expr(f"{array}[{position}]")
+
+
+def array_of(expressions: Iterable[str]) -> Column:
+    """An array of SQL expressions. For wide arrays one parse is far quicker than many column calls."""
+    return F.expr(f"array({', '.join(expressions)})")
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], purpose: str) -> None:

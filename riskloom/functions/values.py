@@ -1,5 +1,6 @@
 """What counts as missing, as a number and as a label."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -30,8 +31,8 @@ def as_label(target: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """Read a finite ASCII decimal such as 7, 7., .5 or -7.4e1; anything else is null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    # The remainder leaves a finite number as it is and turns an overflow into NaN.
+    return F.when(text.rlike(_DECIMAL), F.nanvl(text.try_cast("double") % math.inf, F.lit(None)))
 
 
 def parse_bigint(text: Column) -> Column:

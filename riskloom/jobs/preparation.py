@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column, text_and_number_columns
+from riskloom.functions.columns import column, element, text_and_number_columns
 from riskloom.functions.values import as_label, as_number, as_text, how_many, parse_double
 from riskloom.jobs.common import core_cohort, labelled_wide_visits, output_folder
 from riskloom.models.catalog import load_preprocessors
@@ -58,7 +58,7 @@ def extended_training_set(spark: SparkSession, data_dir: str, output: str | None
     training_set = replace(cohort, rows=cohort.rows.withColumn("cleaned", F.col("features"))).split()
     training_set.save(output_folder(spark, output) / "training_set")
     cells = one_row_each(
-        {"feature": item.name, "feature_role": item.role, "filled": F.col("cleaned")[n], "value": F.col("features")[n]}
+        {"feature": item.name, "feature_role": item.role, "filled": element("cleaned", n), "value": element("features", n)}
         for n, item in enumerate(training_set.preprocessor.features)
     )
     unfolded = training_set.rows.select("row_id", "label", "split", cells)
@@ -112,7 +112,7 @@ def impute_medians(spark: SparkSession, data_dir: str, output: str | None = None
     _, numbers = text_and_number_columns(rows, features)
     imputer = Preprocessor.fit(rows, numbers, EXTENDED)
     imputer.save(output_folder(spark, output) / "preprocessing")
-    filled = _by_name(imputer, F.col("features"), numbers)
+    filled = _by_name(imputer, "features", numbers)
     return imputer.clean(rows).select(
         "row_id", *(value.alias(name) for name, value in filled.items()), _filled_cells(imputer).alias("filled_cells")
     )
@@ -126,7 +126,7 @@ def prepare_unlabelled_visits(spark: SparkSession, data_dir: str, output: str |
     cleaner.with_scaler(cleaner.clean(labelled(visits))).save(folder)
     stored = Preprocessor.load(folder)
     cells = one_row_each(
-        {"feature": name, "feature_no": n, "value": F.col("features")[n]} for n, name in enumerate(stored.names)
+        {"feature": name, "feature_no": n, "value": element("features", n)} for n, name in enumerate(stored.names)
     )
     return stored.transform(visits.where(as_label(target_value(visits)).isNull())).select("row_id", cells)
 
@@ -144,7 +144,7 @@ def apply_stored_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
         per_model.append(
             {
                 "model_id": F.lit(model_id).cast("bigint"),
-                **_by_name(preprocessor, F.col(inputs), CORE_FEATURES),
+                **_by_name(preprocessor, inputs, CORE_FEATURES),
                 "unseen_text": unseen > 0,
                 "filled_cells": _filled_cells(preprocessor),
             }
@@ -158,9 +158,9 @@ def _fit_basic_cleaning(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return rows, Preprocessor.fit(rows, select_features(visits, BASIC), BASIC)
 
 
-def _by_name(preprocessor: Preprocessor, inputs: Column, names: Sequence[str]) -> dict[str, Column]:
-    """Each name's element of `inputs`; null for a name that the preprocessor does not use."""
-    used = {name: inputs[n] for n, name in enumerate(preprocessor.names)}
+def _by_name(preprocessor: Preprocessor, inputs: str, names: Sequence[str]) -> dict[str, Column]:
+    """Each name's element of the array column `inputs`; null for a name that the preprocessor does not use."""
+    used = {name: element(inputs, n) for n, name in enumerate(preprocessor.names)}
     return {name: used.get(name, F.lit(None).cast("double")) for name in names}
 
 

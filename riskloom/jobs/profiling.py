@@ -52,6 +52,11 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approximate_medians(*_number_features(spark, data_dir))
 
 
+def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each feature's distinct values exactly, and show how far one value dominates it."""
+    return profiling.distinct_counts(*labelled_wide_visits(spark, data_dir))
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each feature's distinct values, to size dictionaries and spot categorical columns."""
     return profiling.approximate_distinct_counts(*labelled_wide_visits(spark, data_dir))

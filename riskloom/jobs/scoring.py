@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.jobs.common import output_folder
-from riskloom.models.catalog import for_each_model, load_models, score_with_all
+from riskloom.models.catalog import for_each_model, load_models, of_family, score_with_all
 from riskloom.models.families import GRADIENT_BOOSTING
 from riskloom.models.trees import staged_loss
 from riskloom.operators.frames import small_frame, spread
@@ -39,12 +39,10 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each stored booster's loss on today's labelled visits tree by tree, to see where gains end."""
-    models = load_models(spark, data_dir)
-    boosters = {model_id: model for model_id, model in models.items() if model.classifier.family == GRADIENT_BOOSTING}
     rows = spread(labelled(read_table(spark, data_dir, "core_visits")))
     return for_each_model(
         spark,
-        boosters,
+        of_family(load_models(spark, data_dir), GRADIENT_BOOSTING),
         lambda model: staged_loss(model.classifier, model.preprocessor.transform(rows)),
         "trees_used int, log_loss double, correct_rows bigint, is_best boolean",
     )

@@ -35,6 +35,7 @@ staged AS (
     WINDOW so_far AS (PARTITION BY row_id, model_id ORDER BY tree_no)
 )
 SELECT model_id, trees_used, avg(-ln(if(target_2yr = 1, probability, 1 - probability))) AS log_loss,
-    count(*) FILTER ((probability > 0.5) = (target_2yr = 1)) AS correct_rows,
+    -- Leaf values that cancel out give exactly one half, whatever their sum's rounding noise.
+    count(*) FILTER ((round(probability, 14) > 0.5) = (target_2yr = 1)) AS correct_rows,
     row_number() OVER (PARTITION BY model_id ORDER BY log_loss, trees_used) = 1 AS is_best
 FROM staged JOIN labelled USING (row_id) GROUP BY model_id, trees_used

@@ -8,6 +8,7 @@ from riskloom.errors import StorageError
 from riskloom.models.families import KERNEL_SVM, LOGISTIC_REGRESSION, TREE_FAMILIES, Classifier
 from riskloom.models.kernel import KernelModel
 from riskloom.models.linear import LinearModel
+from riskloom.models.mllib import STORAGE_FORMAT, MllibClassifier
 from riskloom.models.trees import TreeEnsemble
 from riskloom.operators.preprocessing import Preprocessor
 from riskloom.sources.folders import Location
@@ -42,6 +43,8 @@ class ModelBundle:
 def load_classifier(folder: Location) -> Classifier:
     description = (folder / "model.json").read_json()
     family = description["family"]
+    if description.get("format") == STORAGE_FORMAT:
+        return MllibClassifier.load(folder, family)
     if family in TREE_FAMILIES:
         return TreeEnsemble.load(folder, description)
     if family == LOGISTIC_REGRESSION:

@@ -19,6 +19,9 @@ from riskloom.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
+# Models and their features become part of a query's plan, so these two tables must stay small.
+MAX_CATALOG_ROWS = 10_000
+
 
 def load_preprocessors(spark: SparkSession, data_dir: str) -> dict[int, Preprocessor]:
     """Each stored model's preprocessing, by model id."""
@@ -30,7 +33,7 @@ def load_models(spark: SparkSession, data_dir: str) -> dict[int, ModelBundle]:
     inputs = _model_inputs(spark, data_dir)
     nodes = read_table(spark, data_dir, "stored_nodes")
     counted = nodes.groupBy("model_id").agg(F.count("*"), F.count_if(F.col("node_no") == 0))
-    sizes = {model_id: (node_count, tree_count) for model_id, node_count, tree_count in counted.collect()}
+    sizes = {model_id: (node_count, tree_count) for model_id, node_count, tree_count in _collect(counted)}
 
     def classifier(model_id: int, family: str, intercept: float) -> Classifier:
         if family == LOGISTIC_REGRESSION:
@@ -40,13 +43,17 @@ def load_models(spark: SparkSession, data_dir: str) -> dict[int, ModelBundle]:
         own_nodes = nodes.where(F.col("model_id") == model_id).select(*NODE_COLUMNS)
         return TreeEnsemble(family, own_nodes, *sizes[model_id], 0.0 if family == RANDOM_FOREST else intercept)
 
-    models = read_table(spark, data_dir, "stored_models").select("model_id", "family", "intercept").collect()
+    models = _collect(read_table(spark, data_dir, "stored_models").select("model_id", "family", "intercept"))
     return {row.model_id: ModelBundle(_preprocessor(inputs[row.model_id]), classifier(*row)) for row in sorted(models)}
 
 
+def of_family(models: Mapping[int, ModelBundle], *families: str) -> dict[int, ModelBundle]:
+    return {model_id: model for model_id, model in models.items() if model.classifier.family in families}
+
+
 def tree_models(models: Mapping[int, ModelBundle]) -> dict[int, ModelBundle]:
     """The models made of trees. The others are reported as skipped."""
-    kept = {model_id: model for model_id, model in models.items() if isinstance(model.classifier, TreeEnsemble)}
+    kept = of_family(models, *TREE_FAMILIES)
     for model_id in models.keys() - kept.keys():
         logger.warning("Skipping model %d: %s is not a tree model", model_id, models[model_id].classifier.family)
     return kept
@@ -74,9 +81,16 @@ def score_with_all(models: Mapping[int, ModelBundle], visits: DataFrame, kept: S
     return visits.select(*kept, one_row_each(results))
 
 
+def _collect(table: DataFrame) -> list[Row]:
+    rows = table.take(MAX_CATALOG_ROWS + 1)
+    if len(rows) > MAX_CATALOG_ROWS:
+        raise StorageError(f"The stored models have over {MAX_CATALOG_ROWS} inputs; spread them over several folders")
+    return rows
+
+
 def _model_inputs(spark: SparkSession, data_dir: str) -> dict[int, list[Row]]:
     inputs = defaultdict(list)
-    rows = read_table(spark, data_dir, "stored_features").collect()
+    rows = _collect(read_table(spark, data_dir, "stored_features"))
     for row in sorted(rows, key=lambda row: (row.model_id, row.feature_no)):
         inputs[row.model_id].append(row)
     return inputs

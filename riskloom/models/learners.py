@@ -2,18 +2,17 @@
 
 import logging
 import math
-from collections.abc import Callable
+import threading
 from dataclasses import dataclass, replace
 from typing import Protocol
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.util import MLWritable
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import array_per_row
-from riskloom.functions.hashing import draw
 from riskloom.models import families
 from riskloom.models.families import Classifier
 from riskloom.models.kernel import KernelModel, radial_kernel
@@ -23,11 +22,16 @@ from riskloom.models.trees import TreeEnsemble
 from riskloom.operators.calibration import smoothed_goal
 from riskloom.operators.frames import stack
 from riskloom.operators.logistic import fit_logistic
+from riskloom.operators.splitting import sample_rows
 from riskloom.session import run_concurrently
 from riskloom.sources.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
 
+# A growing grove holds its nodes in this application's JVM, so only so many grow at a time,
+# however many forests an experiment asks for.
+_GROVE_SLOTS = threading.Semaphore(8)
+
 
 class Learner(Protocol):
     """Anything with a family name and a `fit` can take part in a comparison."""
@@ -73,15 +77,12 @@ class Forest:
     family: str = families.RANDOM_FOREST
 
     def fit(self, data: TrainingData) -> TreeEnsemble:
-        spark = data.rows.sparkSession
-        vectors = data.vectors("balanced", rows_per_task=500_000)
-        # A fit of a single tree would skip the bootstrap, so a grove has at least two.
-        groves = np.array_split(np.arange(self.trees), max(min(self.groves, self.trees // 2), 1))
-
-        def grow(numbers: np.ndarray) -> tuple[DataFrame, int]:
-            first = int(numbers[0])
-            grove = RandomForestClassifier(
-                numTrees=len(numbers),
+        spark, vectors = data.rows.sparkSession, data.vectors("balanced", rows_per_task=500_000)
+
+        def grow(tree_numbers: np.ndarray) -> tuple[DataFrame, int]:
+            first = int(tree_numbers[0])
+            estimator = RandomForestClassifier(
+                numTrees=len(tree_numbers),
                 maxDepth=self.depth,
                 maxBins=self.bins,
                 impurity="gini",
@@ -89,13 +90,14 @@ class Forest:
                 weightCol="weight",
                 cacheNodeIds=True,
                 seed=int(np.random.default_rng([data.seed, first]).integers(2**31)),
-            ).fit(vectors)
-            # A classification node's statistics are its weights of label 0 and label 1.
-            nodes = _node_table(
-                spark, grove, cover=lambda stats: stats[0] + stats[1], value=lambda stats: stats[1] / (stats[0] + stats[1])
             )
+            with _GROVE_SLOTS:
+                grove = estimator.fit(vectors)
+                # A classification node's statistics are its weights of label 0 and label 1.
+                nodes = _node_table(spark, grove, cover="stats[0] + stats[1]")
             return nodes.withColumn("tree_no", F.col("tree_no") + first), grove.totalNumNodes
 
+        groves = np.array_split(np.arange(self.trees), min(self.groves, self.trees))
         tables, sizes = zip(*run_concurrently(spark, grow, groves))
         return TreeEnsemble(self.family, stack(tables), sum(sizes), self.trees)
 
@@ -121,9 +123,9 @@ class Boosting:
             minInstancesPerNode=self.min_leaf_rows,
             weightCol="weight",
             seed=data.seed,
-        ).fit(data.vectors(self.weighting, rows_per_task=25_000))
+        ).fit(data.vectors(self.weighting, rows_per_task=8_000))
         # A regression node's statistics start with its weight and its weighted sum of residuals.
-        nodes = _node_table(data.rows.sparkSession, fitted, cover=lambda stats: stats[0], value=lambda stats: stats[1] / stats[0])
+        nodes = _node_table(data.rows.sparkSession, fitted, cover="stats[0]")
         # MLlib's margin is half the log-odds.
         scale = F.lit([2 * weight for weight in fitted.treeWeights])[F.col("tree_no")]
         in_log_odds = nodes.withColumn("leaf_value", F.col("leaf_value") * scale)
@@ -141,13 +143,14 @@ class KernelSvm:
     c: float = 1.0
     landmarks: int = 256
     max_iterations: int = 100
+    tolerance: float = 1e-3
     family: str = families.KERNEL_SVM
 
     def fit(self, data: TrainingData) -> KernelModel:
         variance = data.rows.select(F.explode("features").alias("cell")).agg(F.var_pop("cell")).first()[0]
         # Rounding hides the last bits of the distributed sum, which vary with task order.
         gamma = float(f"{1 / (data.width * variance):.10e}") if variance else 1.0
-        sample = data.rows.orderBy(draw(data.seed, "landmark", "is_synthetic", "row_id")).limit(self.landmarks)
+        sample = sample_rows(data.rows, self.landmarks, data.seed)
         landmarks = np.unique([row.features for row in sample.select("features").collect()], axis=0)
         strengths, directions = np.linalg.eigh(radial_kernel(landmarks, landmarks, gamma))
         kept = strengths > 1e-10 * strengths[-1]
@@ -158,6 +161,7 @@ class KernelSvm:
             maxIter=self.max_iterations,
             regParam=1 / (self.c * data.counts.total),
             standardization=False,
+            tol=self.tolerance,
             weightCol="weight",
         ).fit(data.vectors("balanced", rows_per_task=5_000, features=projected))
         weights = projection @ fitted.coefficients.toArray()
@@ -188,22 +192,22 @@ KERNEL_SVM = KernelSvm()
 LEARNERS = (LOGISTIC_REGRESSION, RANDOM_FOREST, GRADIENT_BOOSTING, COST_SENSITIVE_BOOSTING, HISTOGRAM_BOOSTING, KERNEL_SVM)
 
 
-def _node_table(
-    spark: SparkSession, fitted: MLWritable, cover: Callable[[Column], Column], value: Callable[[Column], Column]
-) -> DataFrame:
-    """An MLlib ensemble's nodes, read from the Parquet files that it saves itself to."""
+def _node_table(spark: SparkSession, fitted: MLWritable, cover: str) -> DataFrame:
+    """An MLlib ensemble's nodes, read from the Parquet files that it saves itself to.
+
+    `cover` is SQL over a node's `stats`. A leaf's value is the weighted mean of what it was fitted to.
+    """
     path = scratch_path(spark, "ensemble")
     fitted.save(path)
-    node = F.col("nodeData")
-    is_leaf = node["leftChild"] < 0
-    return spark.read.parquet(f"{path}/data").select(
-        F.col("treeID").alias("tree_no"),
-        node["id"].alias("node_no"),
-        is_leaf.alias("is_leaf"),
-        node["split"]["featureIndex"].alias("feature_no"),
-        F.when(is_leaf, 0.0).otherwise(node["split"]["leftCategoriesOrThreshold"][0]).alias("threshold"),
-        node["leftChild"].alias("left_no"),
-        node["rightChild"].alias("right_no"),
-        cover(node["impurityStats"]).alias("cover"),
-        F.when(is_leaf, value(node["impurityStats"])).otherwise(0.0).alias("leaf_value"),
+    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    return nodes.withColumnRenamed("impurityStats", "stats").selectExpr(
+        "treeID AS tree_no",
+        "id AS node_no",
+        "leftChild < 0 AS is_leaf",
+        "split.featureIndex AS feature_no",
+        "if(leftChild < 0, 0, split.leftCategoriesOrThreshold[0]) AS threshold",
+        "leftChild AS left_no",
+        "rightChild AS right_no",
+        f"{cover} AS cover",
+        f"if(leftChild < 0, stats[1] / ({cover}), 0) AS leaf_value",
     )

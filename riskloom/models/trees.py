@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ NODE_COLUMNS = ("tree_no", "node_no", "is_leaf", "feature_no", "threshold", "lef
 # About 200 MB. A larger model is applied in several passes, each with a share of its trees.
 MAX_BROADCAST_NODES = 4_000_000
 
+# Leaf values that cancel out leave a margin up to this size; it still means even odds.
+_ROUNDING_NOISE = 1e-13
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -83,7 +87,7 @@ class TreeEnsemble:
 
     def with_output(self, prepared: DataFrame) -> DataFrame:
         """Add `model_output`, the quantity that Shapley values explain."""
-        summed = self.fold_trees(prepared, "model_output", F.lit(0.0), lambda total, part: total + _leaf_sum(part))
+        summed = self.sum_over_trees(prepared, "model_output", _leaf_sum)
         return summed.withColumn("model_output", self.intercept + F.col("model_output") / self.divisor)
 
     def score(self, prepared: DataFrame) -> DataFrame:
@@ -91,19 +95,24 @@ class TreeEnsemble:
         scored = self.with_output(prepared).withColumn("score", output if self.is_forest else sigmoid(output))
         return scored.withColumn("prediction", predicted_label(F.col("score"))).drop("model_output")
 
-    def fold_trees(
-        self, rows: DataFrame, name: str, start: Column, add: Callable[[Column, Shared[Trees]], Column]
+    def sum_over_trees(
+        self,
+        rows: DataFrame,
+        name: str,
+        of_part: Callable[[Shared[Trees]], Column],
+        plus: Callable[[Column, Column], Column] = add,
     ) -> DataFrame:
-        """Build column `name` from `start` by adding each share of the trees in a pass of its own."""
-        rows = rows.withColumn(name, start)
-        for number, part in enumerate(self.parts):
-            rows = (materialize(rows) if number else rows).withColumn(name, add(F.col(name), part))
+        """Add column `name`: the sum of `of_part` over the shares of the trees, each in a pass of its own."""
+        first, *others = self.parts
+        rows = rows.withColumn(name, of_part(first))
+        for part in others:
+            rows = materialize(rows).withColumn(name, plus(F.col(name), of_part(part)))
         return rows
 
     @cached_property
     def parts(self) -> list[Shared[Trees]]:
         """The trees in order, in shares small enough to broadcast. Usually there is just one."""
-        shares = [self.nodes] if self.node_count else []
+        shares = [self.nodes]
         if self.node_count > MAX_BROADCAST_NODES:
             numbers = sorted(root.tree_no for root in self.nodes.where(F.col("node_no") == 0).collect())
             count = min(math.ceil(self.node_count / MAX_BROADCAST_NODES), len(numbers))
@@ -159,7 +168,7 @@ def _staged_sums(part: Shared[Trees] | None, first_stage: int) -> Callable:
                 margin = margin + step
                 against = np.where(positive, -margin, margin)
                 loss = (np.maximum(against, 0.0) + np.log1p(np.exp(-np.abs(against)))).sum()
-                correct = ((margin > 0) == positive).sum()
+                correct = ((margin > _ROUNDING_NOISE) == positive).sum()
                 stages.append({"trees_used": stage, "loss": loss, "correct": correct, "rows": len(batch)})
             yield pa.RecordBatch.from_pylist(stages)
 

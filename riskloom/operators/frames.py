@@ -24,8 +24,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def one_row_each(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator column that turns an input row into one row per record of columns or constants."""
-    structs = [F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records]
-    return F.inline(F.array(*structs))
+    records = list(records)
+    values = (F.lit(record[name]) for record in records for name in records[0])
+    return F.stack(F.lit(len(records)), *values).alias(*records[0])
 
 
 def task_count(spark: SparkSession) -> int:

@@ -63,6 +63,30 @@ def nearest_neighbors(rows: DataFrame, k: int = NEIGHBORS, reach: float = EXACT)
     return neighbors.unionByName(_surplus_copies(rows, points, k)) if most_copies == k + 1 else neighbors
 
 
+def recall(rows: DataFrame, reach: float, k: int = NEIGHBORS) -> DataFrame:
+    """Per `place`: the share of neighbours found with `reach` that are as near as the exact k-th one.
+
+    `worst_stretch` is the greatest ratio of a found distance to the exact one at that place.
+    """
+    exact = nearest_neighbors(rows, k).select(
+        "row_id",
+        "place",
+        F.col("distance").alias("exact"),
+        F.max("distance").over(Window.partitionBy("row_id")).alias("farthest"),
+    )
+    found = F.col("distance")
+    return (
+        nearest_neighbors(rows, k, reach)
+        .join(exact, ["row_id", "place"])
+        .groupBy("place")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.avg((found <= F.col("farthest")).cast("int")).alias("recall"),
+            F.coalesce(F.max(F.try_divide(found, "exact")), F.lit(1.0)).alias("worst_stretch"),
+        )
+    )
+
+
 def _surplus_copies(rows: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """Neighbours of the rows that were left out of the search: their first `k` copies."""
     crowds = points.groupBy("features").agg(F.sort_array(F.collect_list("row_id")).alias("ids"))

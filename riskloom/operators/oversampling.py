@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import array_of
 from riskloom.functions.hashing import draw_below, draw_fraction
 from riskloom.operators.labels import ClassCounts
 from riskloom.operators.neighbors import EXACT, NEIGHBORS, nearest_neighbors
@@ -52,8 +53,8 @@ class Smote:
         minority = materialize(
             with_position(needed.select("row_id", "label", "features"), ["label"], "row_id", "parent_no")
         )
-        parents = minority.select("parent_no", "label", F.col("row_id").alias("parent_id"), F.col("features").alias("start"))
-        ends = minority.select(F.col("row_id").alias("end_id"), F.col("features").alias("end"))
+        parents = minority.select("parent_no", "label", F.col("row_id").alias("parent_id"), F.col("features").alias("parent"))
+        ends = minority.select(F.col("row_id").alias("end_id"), F.col("features").alias("neighbor"))
         links = nearest_neighbors(minority, self.neighbors, self.reach).withColumnRenamed("row_id", "parent_id")
         # Many equal rows all name the same few neighbours. Each has those features itself, which
         # keeps such a crowd from meeting in one task of the join.
@@ -77,9 +78,8 @@ class Smote:
         )
 
     def _interpolated(self) -> Column:
-        def between(position: int) -> Column:
-            start, end = F.col("start")[position], F.col("end")[position]
-            value = start + F.col("gap") * (end - start)
-            return value.cast("bigint").cast("double") if position in self.code_positions else value
+        def between(n: int) -> str:
+            value = f"parent[{n}] + gap * (neighbor[{n}] - parent[{n}])"
+            return f"double(bigint({value}))" if n in self.code_positions else value
 
-        return F.array(*map(between, range(self.width)))
+        return array_of(map(between, range(self.width)))

@@ -6,17 +6,20 @@ Prepared rows carry their inputs as one array column, `features`, in a fixed ord
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from riskloom.errors import InputError, StorageError
-from riskloom.functions.columns import column, require_columns, text_and_number_columns
+from riskloom.functions.columns import array_of, column, quoted, require_columns, text_and_number_columns
 from riskloom.functions.values import as_number, parse_double, population_deviation
 from riskloom.operators.encoding import TextEncoder, Vocabulary
 from riskloom.operators.profiling import FEW_VALUES, exact_medians, is_sparse, number_cells
 from riskloom.presets import Preset
+from riskloom.session import run_concurrently
 from riskloom.sources.folders import Location
 
 NUMERIC = "numeric"
@@ -54,8 +57,9 @@ class Preprocessor:
     def fit(cls, rows: DataFrame, names: Sequence[str], preset: Preset) -> "Preprocessor":
         """Learn codes, fill values and roles of the named columns. `with_scaler` adds the scaling."""
         texts, numbers = text_and_number_columns(rows, names)
-        encoder = TextEncoder.fit(rows, texts)
-        profiles = _number_profiles(rows, numbers) if preset.data_driven else {}
+        profiled = numbers if preset.data_driven else []
+        steps = (partial(TextEncoder.fit, rows, texts), partial(_number_profiles, rows, profiled))
+        encoder, profiles = run_concurrently(rows.sparkSession, call, steps)
         sparse = [name for name in numbers if name in profiles and profiles[name].sparse]
 
         def describe(name: str) -> Feature:
@@ -87,13 +91,15 @@ class Preprocessor:
         `repeatable` rounds them away, at about eleven significant digits.
         """
         numeric = [n for n, feature in enumerate(self.features) if feature.role == NUMERIC]
-        if not numeric:
-            return self
-        inputs = F.col("features")
-        moments = cleaned.agg(*(F.array(F.avg(inputs[n]), population_deviation(inputs[n])) for n in numeric))
+        moments = (
+            cleaned.select(F.posexplode("features").alias("position", "value"))
+            .where(F.col("position").isin(numeric))
+            .groupBy("position")
+            .agg(F.avg("value"), population_deviation(F.col("value")))
+        )
         features = list(self.features)
-        for n, (mean, deviation) in zip(numeric, moments.first()):
-            center, spread = mean or 0.0, deviation or 1.0
+        for n, center, deviation in moments.collect():
+            spread = deviation or 1.0
             if not math.isfinite(center + spread):
                 raise InputError(f"Feature {features[n].name} holds values too large to be scaled")
             if repeatable:
@@ -119,8 +125,7 @@ class Preprocessor:
 
     def scaled(self) -> Column:
         """The standardized form of the `features` that `clean` made."""
-        inputs = F.col("features")
-        return F.array(*((inputs[n] - item.center) / item.spread for n, item in enumerate(self.features)))
+        return array_of(f"(features[{n}] - {item.center}D) / {item.spread}D" for n, item in enumerate(self.features))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `features`, ready for the model, to raw rows."""
@@ -128,7 +133,7 @@ class Preprocessor:
 
     def named_columns(self) -> list[Column]:
         """The elements of `features` as columns under their own names."""
-        return [F.col("features")[n].alias(name) for n, name in enumerate(self.names)]
+        return [F.expr(f"features[{n}] AS {quoted(name)}") for n, name in enumerate(self.names)]
 
     def save(self, folder: Location) -> None:
         """Store order, roles, fill values and scaler as JSON, and large vocabularies as Parquet."""

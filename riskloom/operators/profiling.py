@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import column, text_and_number_columns
+from riskloom.functions.columns import array_of, column, element, text_and_number_columns
 from riskloom.functions.values import as_number, as_text, population_deviation
 from riskloom.operators.frames import one_row_each
 from riskloom.operators.labels import label_counts
@@ -16,8 +16,11 @@ MOST_MISSING_REPORTED = 10
 # Distinct counts at which a feature looks categorical. A constant does not.
 FEW_VALUES = (2, 3, 4, 5)
 
-# The median sketch misplaces a value by at most one 2,000th of the rows.
-_MEDIAN_ACCURACY = 2_000
+# A quantile sketch misplaces a value by at most one 4,000th of the rows, and keeping only 2,000 of
+# its quantiles adds as much again.
+_SKETCH_ACCURACY = 4_000
+_QUANTILES = 2_000
+_SHARDS = 512
 
 # The distinct-count sketch is exact up to 2**14 values, with a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
@@ -61,18 +64,58 @@ def exact_medians(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
+def median_bracket(value: str) -> Column:
+    """Aggregate: two values that are sure to enclose the middle of a large group; null for a small one."""
+    margin = 5 / _SKETCH_ACCURACY
+    bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
+    return F.when(F.count(value) >= _SKETCH_ACCURACY, bracket)
+
+
+def within_bracket(value: str, bracket: str) -> Column:
+    """The non-null value, moved into its `median_bracket`: the same median, far fewer values to sort."""
+    return F.least(F.greatest(value, element(bracket, 0)), element(bracket, 1))
+
+
 def approximate_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each feature's `present_rows` and a `median_estimate`, from sketches of bounded size."""
-    values = {name: as_number(column(name)) for name in features}
-    return _per_feature(
-        rows,
+    """Each feature's `present_rows` and a `median_estimate` whose rank is off by under 0.1 percent.
+
+    Each shard of the input is sketched into evenly spaced quantiles, and the estimate is the
+    median of those, weighted by the shards' sizes.
+    """
+    steps = array_of(f"{(n + 0.5) / _QUANTILES}D" for n in range(_QUANTILES))
+    shards = (
+        number_cells(_with_shard(rows, features), features, ["_shard"])
+        .groupBy("feature", "_shard")
+        .agg(F.count("value").alias("rows"), F.percentile_approx("value", steps, _SKETCH_ACCURACY).alias("quantiles"))
+        .withColumn("present_rows", F.sum("rows").over(Window.partitionBy("feature")))
+    )
+    reached = F.sum("rows").over(Window.partitionBy("feature").orderBy("quantile")) / _QUANTILES
+    return (
+        shards.select("feature", "rows", "present_rows", F.explode_outer("quantiles").alias("quantile"))
+        .withColumn("upper_half", F.when(2 * reached >= F.col("present_rows"), F.col("quantile")))
+        .groupBy("feature", "present_rows")
+        .agg(F.min("upper_half").alias("median_estimate"))
+    )
+
+
+def distinct_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each feature's exact number of `distinct_values` before filling, and the rows holding its commonest."""
+    texts, _ = text_and_number_columns(rows, features)
+    cells = one_row_each(
         {
-            name: {
-                "present_rows": F.count(value),
-                "median_estimate": F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY),
-            }
-            for name, value in values.items()
-        },
+            "feature": name,
+            "text": as_text(column(name)) if name in texts else None,
+            "number": None if name in texts else as_number(column(name)),
+        }
+        for name in features
+    )
+    present = F.count_if(F.col("text").isNotNull() | F.col("number").isNotNull())
+    return (
+        rows.select(cells)
+        .groupBy("feature", "text", "number")
+        .agg(present.alias("rows"))
+        .groupBy("feature")
+        .agg(F.count_if(F.col("rows") > 0).alias("distinct_values"), F.max("rows").alias("commonest_rows"))
     )
 
 
@@ -80,13 +123,18 @@ def approximate_distinct_counts(rows: DataFrame, features: Sequence[str]) -> Dat
     """Each feature's `distinct_estimate`, exact for small counts, and whether it has `few_values`."""
     texts, _ = text_and_number_columns(rows, features)
 
-    def estimate(name: str) -> Column:
+    def sketch(name: str) -> Column:
         value = as_text(column(name)) if name in texts else as_number(column(name))
-        fingerprint = F.when(value.isNotNull(), F.xxhash64(value))
-        return F.theta_sketch_estimate(F.theta_sketch_agg(fingerprint, _SKETCH_BITS))
+        return F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
 
-    estimates = _per_feature(rows, {name: {"distinct_estimate": estimate(name)} for name in features})
-    return estimates.withColumn("few_values", F.col("distinct_estimate").isin(*FEW_VALUES))
+    return (
+        _with_shard(rows, features)
+        .groupBy("_shard")
+        .agg(one_row_each({"feature": name, "sketch": sketch(name)} for name in features))
+        .groupBy("feature")
+        .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)).alias("distinct_estimate"))
+        .withColumn("few_values", F.col("distinct_estimate").isin(*FEW_VALUES))
+    )
 
 
 def missing_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -96,10 +144,11 @@ def missing_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     texts, _ = text_and_number_columns(rows, features)
 
-    def counts(position: int, name: str) -> dict[str, Column]:
+    def counts(position: int, name: str) -> dict[str, object]:
         gaps = F.count_if((column(name) if name in texts else as_number(column(name))).isNull())
         return {
-            "position": F.lit(position),
+            "feature": name,
+            "position": position,
             "total_rows": F.count("*"),
             "raw_missing": gaps,
             "missing_rows": F.lit(0).cast("bigint") if name in texts else gaps,
@@ -107,7 +156,7 @@ def missing_profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
     missing, total = F.col("missing_rows"), F.col("total_rows")
     place = F.row_number().over(Window.partitionBy(total).orderBy(missing.desc(), "position"))
-    return _per_feature(rows, {name: counts(position, name) for position, name in enumerate(features)}).select(
+    return rows.agg(one_row_each(counts(position, name) for position, name in enumerate(features))).select(
         "feature",
         "raw_missing",
         "missing_rows",
@@ -160,6 +209,6 @@ def label_balance(visits: DataFrame, targets: Mapping[int, str], group: str) ->
     )
 
 
-def _per_feature(rows: DataFrame, aggregates: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """Evaluate all features' aggregates together and return one row per `feature`."""
-    return rows.agg(one_row_each({"feature": name, **columns} for name, columns in aggregates.items()))
+def _with_shard(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Every input partition yields sketches. Merging them by shard first spares one task merging all."""
+    return rows.select(*map(column, features)).withColumn("_shard", F.spark_partition_id() % _SHARDS)

@@ -1,74 +1,91 @@
 """Whether one model's ROC-AUC lead over another is larger than chance (DeLong et al., 1988)."""
 
+from itertools import combinations, permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import array_of
 from riskloom.functions.values import zero_below
 from riskloom.operators.frames import one_row_each
+from riskloom.operators.joins import lookup
 from riskloom.operators.labels import label_counts
 from riskloom.operators.ordering import running_totals
 from riskloom.sources.scratch import materialize
 
-_PAIR = ["run_id", "model_a", "model_b"]
-
 
 def paired_auc(scores: DataFrame) -> DataFrame:
     """Both ROC-AUCs, and the standard error of their difference, for each two models of a run.
 
-    Only visits that both models scored with the same label count, once each. A visit's placement
-    is the share of the other label's visits that it is correctly ranked against; the error comes
-    from how much the placements differ between the two models.
+    Only visits that both models scored with the same label count, once each. The error comes from
+    how differently the two models place each visit among the visits of the other label. A model's
+    scores are ranked once for all its partners; pairs are formed only in the final sums.
     """
-    visits = materialize(_shared_visits(scores))
-    sides = one_row_each({"side": side, "score": F.col(f"score_{side}")} for side in "ab")
-    by_score = visits.select(*_PAIR, "label", sides).groupBy(*_PAIR, "side", "score").agg(*label_counts())
-    ranked = running_totals(by_score, [*_PAIR, "side"], "score", ["negatives", "positives"])
-    placements = materialize(
-        ranked.select(
-            *_PAIR,
-            "side",
-            "score",
-            _share_below("negatives").alias("if_positive"),
-            (1 - _share_below("positives")).alias("if_negative"),
-        )
+    rosters = materialize(scores.groupBy("run_id").agg(F.sort_array(F.collect_set("model")).alias("models")))
+    slots = range(max(rosters.agg(F.max(F.size("models"))).first()[0] or 0, 2))
+    visits = materialize(
+        lookup(scores, rosters, ["run_id"])
+        .withColumn("slot", F.array_position("models", F.col("model")) - 1)
+        .groupBy("run_id", "row_id", "label")
+        .agg(array_of(f"max(if(slot = {slot}, score, null))" for slot in slots).alias("scores"))
+    )
+    pairs = one_row_each(
+        {"a": a, "b": b, "below_a": F.col(f"below_{a}_{b}"), "below_b": F.col(f"below_{b}_{a}")}
+        for a, b in combinations(slots, 2)
     )
-    for side in "ab":
-        table = placements.where(F.col("side") == side).withColumnRenamed("score", f"score_{side}")
-        placement = F.when(F.col("label") == 1, F.col("if_positive")).otherwise(F.col("if_negative"))
-        visits = (
-            visits.join(table, [*_PAIR, f"score_{side}"])
-            .withColumn(f"placement_{side}", placement)
-            .drop("side", "if_positive", "if_negative")
-        )
 
     def among(label: int, value: Column) -> Column:
         return F.when(F.col("label") == label, value)
 
-    difference = F.col("placement_a") - F.col("placement_b")
-    variance = F.col("positive_variance") / F.col("positives") + F.col("negative_variance") / F.col("negatives")
+    difference = F.col("below_a") - F.col("below_b")
+    positives, negatives = F.col("positives"), F.col("negatives")
+    variance = F.col("variance_1") / negatives**2 / positives + F.col("variance_0") / positives**2 / negatives
     return (
-        visits.groupBy(*_PAIR)
+        _placements(visits, slots)
+        .select("run_id", "label", pairs)
+        .where(difference.isNotNull())
+        .groupBy("run_id", "a", "b")
         .agg(
             *label_counts(),
-            *(F.avg(among(1, F.col(f"placement_{side}"))).alias(f"auc_{side}") for side in "ab"),
-            F.var_samp(among(1, difference)).alias("positive_variance"),
-            F.var_samp(among(0, difference)).alias("negative_variance"),
+            *(F.avg(among(1, F.col(f"below_{side}"))).alias(f"mean_{side}") for side in "ab"),
+            *(F.var_samp(among(label, difference)).alias(f"variance_{label}") for label in (0, 1)),
+        )
+        .where((positives >= 2) & (negatives >= 2))
+        .join(rosters, "run_id")
+        .select(
+            "run_id",
+            *(F.col("models")[F.col(side)].alias(f"model_{side}") for side in "ab"),
+            positives,
+            negatives,
+            *((F.col(f"mean_{side}") / negatives).alias(f"auc_{side}") for side in "ab"),
+            zero_below(F.sqrt(variance), 1e-9).alias("std_error"),
         )
-        .where((F.col("positives") >= 2) & (F.col("negatives") >= 2))
-        .select(*_PAIR, "positives", "negatives", "auc_a", "auc_b", zero_below(F.sqrt(variance), 1e-9).alias("std_error"))
     )
 
 
-def _shared_visits(scores: DataFrame) -> DataFrame:
-    scored = F.sort_array(F.collect_set(F.struct("model", "score")))
+def _placements(visits: DataFrame, slots: range) -> DataFrame:
+    """Per visit, `below_<a>_<b>`: the other label's visits, shared with model b, that model a scores lower.
+
+    Ties count half. It is null if model a did not score the visit.
+    """
+    model = ["run_id", "slot"]
+    entries = visits.select("*", F.posexplode("scores").alias("slot", "score")).where(F.col("score").isNotNull())
+    shared = {
+        f"shared_{label}_{partner}": F.expr(f"count_if(label = {label} AND scores[{partner}] IS NOT NULL)")
+        for label in (0, 1)
+        for partner in slots
+    }
+    by_score = entries.groupBy(*model, "score").agg(*(count.alias(name) for name, count in shared.items()))
+    below = running_totals(by_score, model, "score", list(shared)).selectExpr(
+        *model, "score", *(f"{name}_before + {name} / 2 AS {name}" for name in shared)
+    )
     return (
-        scores.groupBy("run_id", "row_id", "label")
-        .agg(scored.alias("scored"))
-        .select("run_id", "label", "scored", F.posexplode("scored").alias("place", "a"))
-        .select("run_id", "label", "a", F.explode(F.slice("scored", F.col("place") + 2, F.size("scored"))).alias("b"))
-        .select("run_id", "label", *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for side in "ab" for name in ("model", "score")))
+        lookup(entries.drop("scores"), below, [*model, "score"])
+        .groupBy("run_id", "row_id", "label")
+        .agg(
+            *(
+                F.expr(f"max(if(slot = {a}, if(label = 1, shared_0_{b}, shared_1_{b}), null)) AS below_{a}_{b}")
+                for a, b in permutations(slots, 2)
+            )
+        )
     )
-
-
-def _share_below(amount: str) -> Column:
-    return F.try_divide(F.col(f"{amount}_before") + F.col(amount) / 2, F.col(f"{amount}_total"))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.hashing import draw
+from riskloom.functions.hashing import draw, draw_fraction
 from riskloom.operators.joins import lookup
 from riskloom.operators.labels import ClassCounts, count_classes
 from riskloom.presets import SEED
@@ -155,6 +155,10 @@ def sample_rows(rows: DataFrame, size: int, seed: int = SEED, prefer: Column | N
 
     With `prefer`, rows where it is false are taken only once the others have run out.
     """
-    order = [*([] if prefer is None else [prefer.desc()]), draw(seed, "sample", "row_id"), F.col("row_id")]
-    sample = rows.orderBy(*order).limit(size).coalesce(1).sortWithinPartitions(*order)
+    preferred, chance = F.lit(True) if prefer is None else prefer, draw_fraction(seed, "sample", "row_id")
+    # The lowest draws lie below this cut-off, but for a chance under 1e-40. Without the cut-off
+    # every input partition would send its own lowest `size` rows to one task.
+    cut_off = (2 * size + 200) / max(rows.where(preferred).count(), 1)
+    order = [preferred.desc(), chance, F.col("row_id")]
+    sample = rows.where(chance < cut_off).orderBy(*order).limit(size).coalesce(1).sortWithinPartitions(*order)
     return materialize(sample.withColumn("sample_no", (F.monotonically_increasing_id() + 1).cast("int")))

@@ -29,6 +29,15 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def require(self) -> "Location":
+        if not self.exists():
+            raise StorageError(f"{self.path} is missing")
+        return self
+
+    def size(self) -> int:
+        """The bytes stored in and below this location."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
@@ -52,7 +61,7 @@ class Location:
         self.create(write)
 
     def read_json(self) -> Any:
-        self._require()
+        self.require()
         stream = self._file_system.open(self._hadoop_path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -65,7 +74,7 @@ class Location:
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def read_parquet(self) -> DataFrame:
-        self._require()
+        self.require()
         return self.spark.read.parquet(self.path)
 
     def write_csv_report(self, rows: DataFrame) -> None:
@@ -84,10 +93,6 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _require(self) -> None:
-        if not self.exists():
-            raise StorageError(f"{self.path} is missing")
-
     def _refuse_existing(self) -> None:
         if self.exists():
             raise StorageError(f"{self.path} already exists; choose a new path")

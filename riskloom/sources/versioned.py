@@ -19,13 +19,14 @@ class VersionedTable:
     no longer read; their owner may remove them.
 
     Attributes:
-        key: Columns that identify a row; needed for upserts.
-        max_changes: Once this many change sets have piled up, the next upsert folds them in.
+        key: Columns that identify a row. Without any, an upsert only appends.
+        check_every: After each so many change sets the table is compacted, provided that they have
+            grown as large as the rest. A row is thus rewritten only a few times on average.
     """
 
     location: Location
     key: Sequence[str] = ()
-    max_changes: int = 64
+    check_every: int = 32
 
     def exists(self) -> bool:
         return bool(self._live_versions())
@@ -34,20 +35,20 @@ class VersionedTable:
         versions = self._live_versions()
         if not versions:
             raise StorageError(f"No table is stored at {self.location.path}")
-        whole, *changes = [(self.location / name).path for name in versions]
-        rows = self.location.spark.read.parquet(whole)
-        if not changes:
-            return rows
+        paths = [(self.location / name).path for name in versions]
+        if len(paths) == 1 or not self.key:
+            return self.location.spark.read.parquet(*paths)
+        whole = self.location.spark.read.parquet(paths[0])
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_file"))
         changed = (
-            self.location.spark.read.schema(rows.schema)
-            .parquet(*changes)
+            self.location.spark.read.schema(whole.schema)
+            .parquet(*paths[1:])
             .withColumn("_file", F.col("_metadata.file_path"))
             .withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") == 1)
             .drop("_file", "_age")
         )
-        return self._overlay(rows, changed)
+        return changed.unionByName(whole.join(changed, list(self.key), "left_anti"))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as read back."""
@@ -62,16 +63,11 @@ class VersionedTable:
             version = self._next_version()
         elif version < self._next_version():
             return
-        stored_versions = len(self._live_versions())
-        if stored_versions == 0:
-            self._write(rows, version, "whole")
-        elif stored_versions > self.max_changes:
-            self._write(self._overlay(self.read(), rows), version, "whole")
-        else:
-            self._write(rows, version, "changes")
-
-    def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.unionByName(rows.join(changed, list(self.key), "left_anti"))
+        self._write(rows, version, "changes" if self.exists() else "whole")
+        whole, *changes = [self.location / name for name in self._live_versions()]
+        due = changes and len(changes) % self.check_every == 0
+        if due and sum(change.size() for change in changes) >= whole.size():
+            self._write(self.read(), version, "whole")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
         return (self.location / f"{version:010d}.{kind}").write_parquet(rows)

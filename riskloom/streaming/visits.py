@@ -1,7 +1,9 @@
 """Streams over the feed of visit messages: scoring, labelling and drift."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,18 +20,32 @@ from riskloom.sources.tables import CORE_FEATURES
 from riskloom.streaming.runner import MaintainedTable
 
 
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """Each message once, however often and however much later it is redelivered.
+
+    A stream's `dropDuplicates` shuffles every copy, so a flood of them is thinned out beforehand.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(first_copies)
+
+    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
+
+
 class LivePredictions(MaintainedTable):
-    """Every model's score for every distinct message."""
+    """Every model's score for every distinct message, appended as it arrives."""
 
     def __init__(self, output: Location):
-        super().__init__(output, "predictions", ["message_id", "model_id"])
+        super().__init__(output, "predictions", key=())
 
     def start(self, messages: DataFrame, models: Mapping[int, ModelBundle], interval: str | None = None) -> StreamingQuery:
         def predictions(new_messages: DataFrame) -> DataFrame:
             scored = score_with_all(models, new_messages, ["message_id", "row_id"])
             return scored.select("message_id", "model_id", "row_id", "score", "prediction")
 
-        return self.follow(messages.dropDuplicates(["message_id"]), interval, predictions)
+        return self.follow(distinct_messages(messages), interval, predictions)
 
 
 class LiveLabelledVisits(MaintainedTable):
@@ -81,7 +97,7 @@ class LiveFeatureDrift(MaintainedTable):
         )
         filled = F.coalesce("value", "fill_value")
         drift = (
-            messages.dropDuplicates(["message_id"])
+            distinct_messages(messages)
             .select(F.trunc(F.col("sent_at").cast("date"), "month").alias("sent_month"), inputs)
             .groupBy(*self.table.key, "center", "spread")
             .agg(

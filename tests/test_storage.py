@@ -22,7 +22,7 @@ def content(table):
 
 
 def test_upserts_replace_by_key_also_across_a_compaction(spark, output):
-    table, expected = VersionedTable(output, ["key"], max_changes=2), {}
+    table, expected = VersionedTable(output, ["key"], check_every=3), {}
     for changes in ({"a": 1, "b": 1}, {"b": 2}, {"b": 3, "c": 3}, {"a": 4}, {}, {"c": 6}):
         table.upsert(entries(spark, **changes))
         expected.update(changes)

@@ -5,15 +5,18 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import NaiveBayes
 
 from riskloom.errors import InputError, StorageError
 from riskloom.jobs import training
 from riskloom.models import learners
 from riskloom.models.bundle import ModelBundle
+from riskloom.models.mllib import MllibLearner
 from riskloom.plans.training_run import RunSettings, TrainingRun
 from riskloom.plans.training_set import Cohort
 from riskloom.presets import BASIC
 from riskloom.sources.tables import read_table
+from tests.brute_force import pairwise_auc
 from tests.helpers import assert_same_rows, frame, table
 
 # The test ROC-AUC that each family must reach on a few thousand labelled visits.
@@ -109,6 +112,17 @@ def test_a_linear_winner_is_not_explained(visits, output, caplog):
     assert "logistic_regression is not a tree model" in caplog.text
 
 
+def test_any_mllib_classifier_can_compete_and_be_reloaded(visits, output):
+    def settings():
+        return RunSettings(BASIC, (MllibLearner("naive_bayes", NaiveBayes(modelType="gaussian")),))
+
+    reported = TrainingRun(visits, settings(), output, resumable=True).run().first()
+    assert TrainingRun(visits, settings(), output, resumable=True).run().first() == reported
+    test_labels = Cohort.from_visits(visits, BASIC).split().part("test").select("row_id", "label")
+    scored = frame(ModelBundle.load(output / "naive_bayes_best_model").score(visits.join(test_labels, "row_id")))
+    assert pairwise_auc(scored["label"], scored["score"]) == pytest.approx(reported.roc_auc, abs=5e-5)
+
+
 def test_a_failed_explanation_does_not_fail_the_run(visits, quick_learners, output, caplog, monkeypatch):
     def fail(*_):
         raise MemoryError
