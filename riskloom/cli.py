@@ -33,7 +33,9 @@ from riskloom.streaming.uploads import ingest_uploads
 
 logger = logging.getLogger(__name__)
 
-_JOB_MODULES = (ingestion, profiling, preparation, sampling, training, experiments, evaluation, scoring, explanation, streams)
+_JOB_MODULES = (
+    ingestion, profiling, preparation, sampling, training, experiments, evaluation, scoring, explanation, streams,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

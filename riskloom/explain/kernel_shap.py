@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.explain.quadrature import quadrature
 from riskloom.explain.summaries import per_feature
-from riskloom.functions.arrays import array_per_row, to_matrix
+from riskloom.functions.arrays import array_per_row, chunks, to_matrix
 from riskloom.models.kernel import KernelModel
 
 # Cells of the features-by-rows-by-landmarks array that a task works on at a time.
@@ -44,9 +44,8 @@ def explain_margins(model: KernelModel, prepared: DataFrame, background: DataFra
 
 def _factors(matrix: np.ndarray, centres: np.ndarray, gamma: float) -> Iterator[np.ndarray]:
     """Some rows at a time, the kernel's factor for each feature, row and landmark."""
-    step = max(_CELLS_PER_STEP // centres.size, 1)
-    for start in range(0, len(matrix), step):
-        yield np.exp(-gamma * (matrix[start : start + step].T[:, :, None] - centres[:, None, :]) ** 2)
+    for rows in chunks(matrix, _CELLS_PER_STEP // centres.size):
+        yield np.exp(-gamma * (rows.T[:, :, None] - centres[:, None, :]) ** 2)
 
 
 def _mean_factors(background: DataFrame, centres: np.ndarray, gamma: float) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Moving feature vectors between Arrow batches and NumPy inside tasks."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,6 +36,11 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def chunks(array: np.ndarray, size: int) -> list[np.ndarray]:
+    """Consecutive pieces of about `size` rows, and of one row at least."""
+    return np.array_split(array, math.ceil(len(array) / max(size, 1)))
+
+
 def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct value of an integer array, ascending, with the positions that hold it."""
     order = np.argsort(values, kind="stable")

@@ -28,6 +28,11 @@ def array_of(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})")
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """A constant array of finite numbers."""
+    return array_of(f"{value}D" for value in values).cast("array<double>")
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], purpose: str) -> None:
     """Raise `InputError`, naming every absent column and what it was needed for."""
     available = {name.lower() for name in rows.columns}

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import as_text, zero_below
+from riskloom.functions.values import as_text
 from riskloom.jobs.common import output_folder
 from riskloom.models.families import TREE_FAMILIES
 from riskloom.operators import leaderboards, metrics
@@ -52,7 +52,7 @@ def run_leaderboards(spark: SparkSession, data_dir: str, output: str | None = No
     """Rank the models of every logged run on all five metrics, and publish the leaderboards as CSV."""
     scores = read_table(spark, data_dir, "holdout_scores")
     logged, usable = scores.agg(F.count("*"), F.count_if(metrics.is_usable())).first()
-    logger.log(logging.WARNING if usable < logged else logging.INFO, "%d of %d logged rows are unusable", logged - usable, logged)
+    logger.warning("%d of %d logged rows are unusable", logged - usable, logged)
     ranked = leaderboards.rank_models(metrics.evaluate(scores.where(metrics.is_usable()), LOGGED_MODEL), ["run_id"])
     boards = materialize(ranked.select(*LOGGED_MODEL, "place", *metrics.METRICS))
     published = boards.orderBy("run_id", "place").select(F.col("run_id").alias("Run"), *leaderboards.headed_columns())
@@ -88,8 +88,7 @@ def paired_auc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the sigmoid that turns each logged model's scores, which balancing inflates, into probabilities."""
-    fitted = calibrate(_usable_scores(spark, data_dir), LOGGED_MODEL)
-    return fitted.withColumns({name: zero_below(F.col(name), 1e-6) for name in ("slope", "intercept")})
+    return calibrate(_usable_scores(spark, data_dir), LOGGED_MODEL)
 
 
 def _usable_scores(spark: SparkSession, data_dir: str) -> DataFrame:

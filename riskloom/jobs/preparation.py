@@ -11,7 +11,7 @@ from riskloom.functions.values import as_label, as_number, as_text, how_many, pa
 from riskloom.jobs.common import core_cohort, labelled_wide_visits, output_folder
 from riskloom.models.catalog import load_preprocessors
 from riskloom.operators.encoding import TextEncoder, dictionaries
-from riskloom.operators.frames import one_row_each, small_frame
+from riskloom.operators.frames import feature_cells, one_row_each, small_frame
 from riskloom.operators.labels import labelled, target_value
 from riskloom.operators.preprocessing import NUMERIC, Preprocessor
 from riskloom.plans.training_set import Cohort, select_features
@@ -57,12 +57,16 @@ def extended_training_set(spark: SparkSession, data_dir: str, output: str | None
     cohort = Cohort.from_visits(read_table(spark, data_dir, "extended_visits"), EXTENDED)
     training_set = replace(cohort, rows=cohort.rows.withColumn("cleaned", F.col("features"))).split()
     training_set.save(output_folder(spark, output) / "training_set")
-    cells = one_row_each(
-        {"feature": item.name, "feature_role": item.role, "filled": element("cleaned", n), "value": element("features", n)}
-        for n, item in enumerate(training_set.preprocessor.features)
+    features, position = training_set.preprocessor.features, F.col("feature_no")
+    return feature_cells(training_set.rows, training_set.preprocessor.names).select(
+        "row_id",
+        "feature",
+        F.lit([feature.role for feature in features])[position].alias("feature_role"),
+        "label",
+        "split",
+        F.col("cleaned")[position].alias("filled"),
+        "value",
     )
-    unfolded = training_set.rows.select("row_id", "label", "split", cells)
-    return unfolded.select("row_id", "feature", "feature_role", "label", "split", "filled", "value")
 
 
 def feature_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -125,10 +129,8 @@ def prepare_unlabelled_visits(spark: SparkSession, data_dir: str, output: str |
     folder = output_folder(spark, output) / "preprocessing"
     cleaner.with_scaler(cleaner.clean(labelled(visits))).save(folder)
     stored = Preprocessor.load(folder)
-    cells = one_row_each(
-        {"feature": name, "feature_no": n, "value": element("features", n)} for n, name in enumerate(stored.names)
-    )
-    return stored.transform(visits.where(as_label(target_value(visits)).isNull())).select("row_id", cells)
+    prepared = stored.transform(visits.where(as_label(target_value(visits)).isNull())).select("row_id", "features")
+    return feature_cells(prepared, stored.names).select("row_id", "feature", "feature_no", "value")
 
 
 def apply_stored_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that describe the exports before anything is trained on them."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,22 +12,16 @@ from riskloom.operators import profiling
 from riskloom.operators.frames import small_frame
 from riskloom.operators.labels import ClassCounts, label_counts, labelled, target_value
 from riskloom.plans.training_set import select_features, stage_counts
-from riskloom.presets import BASIC, EXTENDED, HORIZON_TARGETS
+from riskloom.presets import BASIC, EXTENDED, HORIZON_TARGETS, Preset
 from riskloom.sources.tables import read_table
 
 
 def class_counts_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the rows, class counts and features at each stage of both training runs."""
-    records = []
-    for preset, table in ((BASIC, "core_visits"), (EXTENDED, "extended_visits")):
-        visits = read_table(spark, data_dir, table)
-        features = select_features(visits, preset)
-        loaded, *by_label = visits.withColumn("label", target_value(visits)).agg(F.count("*"), *label_counts()).first()
-        sparse = profiling.missing_profile(labelled(visits), features).where("sparse").count() if preset.data_driven else 0
-        records.append((preset.name, "loaded", loaded, *by_label, len(features)))
-        for stage, counts in stage_counts(ClassCounts(*by_label)).items():
-            width = len(features) if stage == "labelled" else len(features) - sparse
-            records.append((preset.name, stage, counts.total, *counts, width))
+    records = [
+        *_stage_records(read_table(spark, data_dir, "core_visits"), BASIC),
+        *_stage_records(read_table(spark, data_dir, "extended_visits"), EXTENDED),
+    ]
     schema = "preset string, stage string, total_rows bigint, negatives bigint, positives bigint, feature_count int"
     return small_frame(spark, records, schema)
 
@@ -68,6 +64,17 @@ def site_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.number_profile(rows.withColumn("site", as_text(F.col("site"))), numbers, "site")
 
 
+def _stage_records(visits: DataFrame, preset: Preset) -> Iterator[tuple]:
+    features = select_features(visits, preset)
+    loaded, *by_label = visits.select(target_value(visits).alias("label")).agg(F.count("*"), *label_counts()).first()
+    kept = len(features)
+    if preset.data_driven:
+        kept -= profiling.missing_profile(labelled(visits), features).where("sparse").count()
+    yield (preset.name, "loaded", loaded, *by_label, len(features))
+    for stage, counts in stage_counts(ClassCounts(*by_label)).items():
+        yield (preset.name, stage, counts.total, *counts, len(features) if stage == "labelled" else kept)
+
+
 def _number_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     rows, features = labelled_wide_visits(spark, data_dir)
     return rows, text_and_number_columns(rows, features)[1]

@@ -1,12 +1,11 @@
 """Jobs that apply the stored models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.jobs.common import output_folder
 from riskloom.models.catalog import for_each_model, load_models, of_family, score_with_all
 from riskloom.models.families import GRADIENT_BOOSTING
-from riskloom.models.trees import staged_loss
+from riskloom.models.staged_loss import staged_loss
 from riskloom.operators.frames import small_frame, spread
 from riskloom.operators.labels import labelled
 from riskloom.operators.metrics import evaluate

@@ -9,7 +9,7 @@ WITH cells AS (
 prepared AS (
     SELECT *,
         (CASE WHEN feature = 'ptgender' THEN coalesce(list_position(categories, gender) - 1, len(categories))
-            ELSE coalesce(nullif(cell, 'NaN'), fill_value) END - center) / spread AS x
+            ELSE coalesce(if(isnan(cell), NULL, cell), fill_value) END - center) / spread AS x
     FROM cells JOIN stored_features USING (feature)
 )
 SELECT row_id, model_id,
@@ -23,5 +23,5 @@ SELECT row_id, model_id,
     max(x) FILTER (feature = 'apoe4_count') AS apoe4_count,
     max(x) FILTER (feature = 'gdtotal') AS gdtotal,
     bool_or(feature = 'ptgender' AND NOT list_contains(categories, gender)) AS unseen_text,
-    count(*) FILTER (feature <> 'ptgender' AND nullif(cell, 'NaN') IS NULL)::INT AS filled_cells
+    count(*) FILTER (feature <> 'ptgender' AND if(isnan(cell), NULL, cell) IS NULL)::INT AS filled_cells
 FROM prepared GROUP BY row_id, model_id

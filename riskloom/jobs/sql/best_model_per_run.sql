@@ -1,6 +1,7 @@
 -- Every run's winner and runner-up.
 WITH usable AS (
-    SELECT * FROM holdout_scores WHERE label IN (0, 1) AND prediction IN (0, 1) AND score BETWEEN 0 AND 1
+    SELECT * FROM holdout_scores
+    WHERE label IN (0, 1) AND prediction IN (0, 1) AND score BETWEEN 0 AND 1 AND NOT isnan(score)
 ),
 ranked AS (
     SELECT *,

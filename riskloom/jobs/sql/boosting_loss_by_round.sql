@@ -10,7 +10,7 @@ cells AS (
 prepared AS (
     SELECT *,
         (CASE WHEN feature = 'ptgender' THEN coalesce(list_position(categories, gender) - 1, len(categories))
-            ELSE coalesce(nullif(cell, 'NaN'), fill_value) END - center) / spread AS x
+            ELSE coalesce(if(isnan(cell), NULL, cell), fill_value) END - center) / spread AS x
     FROM cells JOIN stored_features USING (feature)
 ),
 walk AS (

@@ -10,14 +10,14 @@ merged AS (
     SELECT *, 'kept' AS action FROM core_visits ANTI JOIN latest USING (row_id)
 )
 SELECT row_id, action, message_id, rid, viscode, examdate, diagnosis,
-    nullif(age, 'NaN') AS age,
+    if(isnan(age), NULL, age) AS age,
     ptgender,
-    nullif(pteducat, 'NaN') AS pteducat,
-    nullif(adas13, 'NaN') AS adas13,
-    nullif(moca, 'NaN') AS moca,
-    nullif(cdrsb, 'NaN') AS cdrsb,
-    nullif(faq, 'NaN') AS faq,
-    nullif(apoe4_count, 'NaN') AS apoe4_count,
-    nullif(gdtotal, 'NaN') AS gdtotal,
-    nullif(target_2yr, 'NaN') AS target_2yr
+    if(isnan(pteducat), NULL, pteducat) AS pteducat,
+    if(isnan(adas13), NULL, adas13) AS adas13,
+    if(isnan(moca), NULL, moca) AS moca,
+    if(isnan(cdrsb), NULL, cdrsb) AS cdrsb,
+    if(isnan(faq), NULL, faq) AS faq,
+    if(isnan(apoe4_count), NULL, apoe4_count) AS apoe4_count,
+    if(isnan(gdtotal), NULL, gdtotal) AS gdtotal,
+    if(isnan(target_2yr), NULL, target_2yr) AS target_2yr
 FROM merged

@@ -1,6 +1,7 @@
 -- Every logged model's cut-off with the greatest sensitivity plus specificity.
 WITH usable AS (
-    SELECT * FROM holdout_scores WHERE label IN (0, 1) AND prediction IN (0, 1) AND score BETWEEN 0 AND 1
+    SELECT * FROM holdout_scores
+    WHERE label IN (0, 1) AND prediction IN (0, 1) AND score BETWEEN 0 AND 1 AND NOT isnan(score)
 ),
 points AS (
     SELECT run_id, model, row_number() OVER downwards AS point_no, score AS threshold,

@@ -1,6 +1,7 @@
 -- Both ROC-AUCs of each two models in a run, with the standard error of their difference.
 WITH usable AS (
-    SELECT * FROM holdout_scores WHERE label IN (0, 1) AND prediction IN (0, 1) AND score BETWEEN 0 AND 1
+    SELECT * FROM holdout_scores
+    WHERE label IN (0, 1) AND prediction IN (0, 1) AND score BETWEEN 0 AND 1 AND NOT isnan(score)
 ),
 once AS (SELECT DISTINCT run_id, model, row_id, label, score FROM usable),
 shared AS (

@@ -4,7 +4,7 @@ WITH layout AS (
     FROM (DESCRIBE extended_visits)
 ),
 numbers AS (
-    SELECT row_id, coalesce(target_2yr IN (0, 1), false) AS fitted, feature, nullif(cell::DOUBLE, 'NaN') AS cell
+    SELECT row_id, coalesce(target_2yr IN (0, 1), false) AS fitted, feature, if(isnan(cell), NULL, cell::DOUBLE) AS cell
     FROM extended_visits UNPIVOT INCLUDE NULLS (cell FOR feature IN (
         age, pteducat, apoe4, apoe4_count, adas13, moca, mmse, cdrsb, cdglobal, faq, gdtotal, sleep_grade,
         gait_speed, hippocampus, icv, field_strength, fdg, form_version, retired_item))

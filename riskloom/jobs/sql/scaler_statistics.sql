@@ -9,7 +9,7 @@ WITH cells AS (
 ),
 filled AS (
     SELECT *, if(feature IN ('ptgender', 'apoe4_count'), 'categorical', 'numeric') AS feature_role,
-        CASE WHEN feature_role = 'numeric' THEN coalesce(nullif(cell, 'NaN'), 0) END AS x
+        CASE WHEN feature_role = 'numeric' THEN coalesce(if(isnan(cell), NULL, cell), 0) END AS x
     FROM cells
 )
 SELECT feature, feature_no, feature_role, count(*) AS fitted_rows, avg(x) AS mean,

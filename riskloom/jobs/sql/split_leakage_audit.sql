@@ -2,7 +2,7 @@
 WITH visits AS (
     SELECT row_id, rid, coalesce(ptgender, 'nan') AS gender,
         list_transform([age, pteducat, adas13, moca, cdrsb, faq, apoe4_count, gdtotal],
-            lambda cell: coalesce(nullif(cell, 'NaN'), 0)) AS numbers
+            lambda cell: coalesce(if(isnan(cell), NULL, cell), 0)) AS numbers
     FROM core_visits WHERE target_2yr IN (0, 1)
 ),
 sized AS (

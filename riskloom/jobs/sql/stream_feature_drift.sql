@@ -1,6 +1,6 @@
 -- Monthly statistics of each stored model's numeric inputs against its scaler.
 WITH cells AS (
-    SELECT date_trunc('month', sent_at)::DATE AS sent_month, feature, nullif(cell, 'NaN') AS cell
+    SELECT date_trunc('month', sent_at)::DATE AS sent_month, feature, if(isnan(cell), NULL, cell) AS cell
     FROM (SELECT DISTINCT ON (message_id) * FROM incoming_visits)
     UNPIVOT INCLUDE NULLS (cell FOR feature IN (age, pteducat, adas13, moca, cdrsb, faq, apoe4_count, gdtotal))
 ),

@@ -5,23 +5,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import as_text, zero_below
+from riskloom.functions.values import as_text
 from riskloom.jobs.common import core_cohort, output_folder
 from riskloom.models import families, learners
 from riskloom.models.bundle import ModelBundle
-from riskloom.operators.frames import small_frame, spread
-from riskloom.operators.joins import lookup
-from riskloom.operators.labels import balanced_weight, label_counts
-from riskloom.operators.logistic import fit_logistic, fit_logistic_per_group
+from riskloom.operators.frames import spread
+from riskloom.operators.logistic import balanced_coefficients, balanced_coefficients_per_group
 from riskloom.plans.training_run import RunSettings, TrainingRun
 from riskloom.plans.training_set import Cohort, TrainingSet
 from riskloom.presets import BASIC, EXTENDED, TARGET
-from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import CORE_FEATURES, read_table
 
-# Coefficients of a smaller magnitude are reported as 0.
-NEGLIGIBLE_COEFFICIENT = 1e-6
-
 
 def basic_training_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean, split, scale and balance the core export, rank six classifiers, store and explain the best."""
@@ -97,11 +91,7 @@ def saved_model_round_trip(spark: SparkSession, data_dir: str, output: str | Non
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the class-weighted logistic regression on all labelled visits and report its coefficients."""
     prepared = core_cohort(spark, data_dir).unsplit()
-    prepared.counts.require(1, "a logistic regression")
-    rows = prepared.rows.withColumns({"goal": F.col("label").cast("double"), "weight": balanced_weight(prepared.counts)})
-    terms = zip([*prepared.preprocessor.names, "intercept"], fit_logistic(rows, prepared.width, penalty=1.0))
-    coefficients = small_frame(spark, terms, "term string, coefficient double")
-    return coefficients.withColumn("coefficient", zero_below(F.col("coefficient"), NEGLIGIBLE_COEFFICIENT))
+    return balanced_coefficients(prepared.rows, prepared.counts, prepared.preprocessor.names)
 
 
 def site_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,22 +100,8 @@ def site_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_id", as_text(F.col("site")).alias("site"), *CORE_FEATURES, TARGET
     )
     prepared = Cohort.from_visits(visits, replace(BASIC, dropped=("site",)), keep=("site",)).unsplit()
-    sites = materialize(
-        prepared.rows.groupBy("site")
-        .agg(*label_counts(), F.count("*").alias("group_rows"))
-        .where((F.col("negatives") > 0) & (F.col("positives") > 0))
-    )
-    own_label_rows = F.when(F.col("label") == 1, F.col("positives")).otherwise(F.col("negatives"))
-    rows = lookup(prepared.rows, sites, ["site"]).withColumns(
-        {"goal": F.col("label").cast("double"), "weight": F.col("group_rows") / (2 * own_label_rows)}
-    )
-    terms = F.map_from_arrays(F.lit([*prepared.preprocessor.names, "intercept"]), "coefficients")
-    return (
-        fit_logistic_per_group(rows, sites, ["site"], prepared.width, penalty=1.0)
-        .join(sites, "site")
-        .select("site", F.col("group_rows").alias("site_rows"), F.explode(terms).alias("term", "value"))
-        .select("site", "term", "site_rows", zero_below(F.col("value"), NEGLIGIBLE_COEFFICIENT).alias("coefficient"))
-    )
+    fitted = balanced_coefficients_per_group(prepared.rows, "site", prepared.preprocessor.names)
+    return fitted.select("site", "term", F.col("group_rows").alias("site_rows"), "coefficient")
 
 
 def _scores(training_set: TrainingSet, learner: learners.Learner) -> DataFrame:

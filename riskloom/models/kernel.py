@@ -7,13 +7,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import number_per_row
+from riskloom.functions.arrays import chunks, number_per_row
 from riskloom.functions.rates import sigmoid
 from riskloom.models.families import KERNEL_SVM
 from riskloom.sources.folders import Location
 
 # Rows per step, so that a step's rows-by-landmarks matrices stay in the processor cache.
-_CHUNK_ROWS = 256
+_CHUNK_ROWS = 64
 
 
 def radial_kernel(matrix: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -21,13 +21,12 @@ def radial_kernel(matrix: np.ndarray, landmarks: np.ndarray, gamma: float) -> np
 
     Summing feature by feature, unlike a matrix product, gives equal rows bit-equal results.
     """
-    squared = np.zeros((len(matrix), len(landmarks)))
     by_feature = np.ascontiguousarray(landmarks.T)
-    for start in range(0, len(matrix), _CHUNK_ROWS):
-        chunk = slice(start, start + _CHUNK_ROWS)
-        for values, centres in zip(matrix[chunk].T, by_feature):
-            squared[chunk] += (values[:, None] - centres) ** 2
-    return np.exp(-gamma * squared)
+    squared = [
+        sum((values[:, None] - centres) ** 2 for values, centres in zip(rows.T, by_feature))
+        for rows in chunks(matrix, _CHUNK_ROWS)
+    ]
+    return np.exp(-gamma * np.vstack(squared))
 
 
 @dataclass(frozen=True)

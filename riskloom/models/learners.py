@@ -189,7 +189,9 @@ HISTOGRAM_BOOSTING = Boosting(
 KERNEL_SVM = KernelSvm()
 
 # In the order that breaks ties on a leaderboard.
-LEARNERS = (LOGISTIC_REGRESSION, RANDOM_FOREST, GRADIENT_BOOSTING, COST_SENSITIVE_BOOSTING, HISTOGRAM_BOOSTING, KERNEL_SVM)
+LEARNERS = (
+    LOGISTIC_REGRESSION, RANDOM_FOREST, GRADIENT_BOOSTING, COST_SENSITIVE_BOOSTING, HISTOGRAM_BOOSTING, KERNEL_SVM,
+)
 
 
 def _node_table(spark: SparkSession, fitted: MLWritable, cover: str) -> DataFrame:

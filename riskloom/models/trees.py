@@ -8,26 +8,24 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import StorageError
-from riskloom.functions.arrays import Shared, number_per_row, to_matrix
+from riskloom.functions.arrays import Shared, number_per_row
 from riskloom.functions.rates import predicted_label, sigmoid
 from riskloom.models.families import RANDOM_FOREST
-from riskloom.operators.frames import stack
 from riskloom.sources.folders import Location
 from riskloom.sources.scratch import materialize
 
 # A row goes left when its feature is at most the threshold. `cover` is the node's training weight.
-NODE_COLUMNS = ("tree_no", "node_no", "is_leaf", "feature_no", "threshold", "left_no", "right_no", "cover", "leaf_value")
+NODE_COLUMNS = (
+    "tree_no", "node_no", "is_leaf", "feature_no", "threshold", "left_no", "right_no", "cover", "leaf_value",
+)
 
 # About 200 MB. A larger model is applied in several passes, each with a share of its trees.
 MAX_BROADCAST_NODES = 4_000_000
 
-# Leaf values that cancel out leave a margin up to this size; it still means even odds.
-_ROUNDING_NOISE = 1e-13
-
 
 @dataclass(frozen=True)
 class Trees:
@@ -87,7 +85,7 @@ class TreeEnsemble:
 
     def with_output(self, prepared: DataFrame) -> DataFrame:
         """Add `model_output`, the quantity that Shapley values explain."""
-        summed = self.sum_over_trees(prepared, "model_output", _leaf_sum)
+        summed = self.sum_over_trees(prepared, "model_output", leaf_sum)
         return summed.withColumn("model_output", self.intercept + F.col("model_output") / self.divisor)
 
     def score(self, prepared: DataFrame) -> DataFrame:
@@ -132,44 +130,6 @@ class TreeEnsemble:
         return model
 
 
-def staged_loss(booster: TreeEnsemble, prepared: DataFrame) -> DataFrame:
-    """A booster's `log_loss` and `correct_rows` on labelled rows, for each number of `trees_used`."""
-    rows = prepared.select("label", "features", F.lit(booster.intercept).alias("margin"))
-    schema = "trees_used bigint, loss double, correct bigint, rows bigint"
-    task_sums, trees_before = [rows.mapInArrow(_staged_sums(None, 0), schema)], 0
-    for part in booster.parts:
-        rows = materialize(rows) if trees_before else rows
-        task_sums.append(rows.mapInArrow(_staged_sums(part, trees_before + 1), schema))
-        rows = rows.withColumn("margin", F.col("margin") + _leaf_sum(part))
-        trees_before += len(part.value.roots)
-    lowest_first = Window.partitionBy("rows").orderBy("log_loss", "trees_used")
-    return (
-        stack(task_sums)
-        .groupBy(F.col("trees_used").cast("int").alias("trees_used"))
-        .agg((F.sum("loss") / F.sum("rows")).alias("log_loss"), F.sum("correct").alias("correct_rows"), F.sum("rows").alias("rows"))
-        .withColumn("is_best", F.row_number().over(lowest_first) == 1)
-        .drop("rows")
-    )
-
-
-def _leaf_sum(part: Shared[Trees]) -> Column:
+def leaf_sum(part: Shared[Trees]) -> Column:
+    """The sum of the leaf values that a row's `features` reach, always added in tree order."""
     return number_per_row(lambda matrix: sum(part.value.leaf_values(matrix)), "features")
-
-
-def _staged_sums(part: Shared[Trees] | None, first_stage: int) -> Callable:
-    """A task function that sums each batch's loss after every tree of `part`, or before any tree."""
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            positive, margin = batch["label"].to_numpy() == 1, batch["margin"].to_numpy()
-            steps = part.value.leaf_values(to_matrix(batch["features"])) if part else [0.0]
-            stages = []
-            for stage, step in enumerate(steps, first_stage):
-                margin = margin + step
-                against = np.where(positive, -margin, margin)
-                loss = (np.maximum(against, 0.0) + np.log1p(np.exp(-np.abs(against)))).sum()
-                correct = ((margin > _ROUNDING_NOISE) == positive).sum()
-                stages.append({"trees_used": stage, "loss": loss, "correct": correct, "rows": len(batch)})
-            yield pa.RecordBatch.from_pylist(stages)
-
-    return sums

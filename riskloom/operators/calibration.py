@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import element
 from riskloom.functions.rates import sigmoid
+from riskloom.functions.values import zero_below
 from riskloom.operators.joins import lookup
 from riskloom.operators.labels import label_counts
-from riskloom.operators.logistic import fit_logistic_per_group
+from riskloom.operators.logistic import NEGLIGIBLE, fit_logistic_per_group
 from riskloom.sources.scratch import materialize
 
 
@@ -22,36 +24,45 @@ def calibrate(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     Groups that lack a label or have a single distinct score have no unique fit and are left out.
     """
-    score, negatives, positives = F.col("score"), F.col("negatives"), F.col("positives")
-    lowest, span = F.col("lowest"), F.col("span")
     scored = scored.select(*groups, "label", "score")
+    sigmoids = _fit_sigmoids(scored, groups)
+
+    def brier(probability: Column) -> Column:
+        return F.avg((F.col("label") - probability) ** 2)
+
+    calibrated = sigmoid(F.col("slope") * F.col("score") + F.col("intercept"))
+    return (
+        lookup(scored, sigmoids, groups)
+        .groupBy(*sigmoids.columns)
+        .agg(brier(F.col("score")).alias("brier_before"), brier(calibrated).alias("brier_after"))
+        .withColumns({name: zero_below(F.col(name), NEGLIGIBLE) for name in ("slope", "intercept")})
+    )
+
+
+def _fit_sigmoids(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    negatives, positives, lowest, span = map(F.col, ("negatives", "positives", "lowest", "span"))
     summary = materialize(
         scored.groupBy(*groups)
         .agg(
             *label_counts(),
             F.count("*").alias("group_rows"),
-            F.min(score).alias("lowest"),
-            (F.max(score) - F.min(score)).alias("span"),
+            F.min("score").alias("lowest"),
+            (F.max("score") - F.min("score")).alias("span"),
         )
         .where((negatives > 0) & (positives > 0) & (span > 0))
     )
     # Stretching each group's scores over [0, 1] keeps nearly constant scores well conditioned.
     stretched = lookup(scored, summary, groups).withColumns(
-        {"features": F.array((score - lowest) / span), "goal": smoothed_goal(negatives, positives), "weight": F.lit(1.0)}
+        {
+            "features": F.array((F.col("score") - lowest) / span),
+            "goal": smoothed_goal(negatives, positives),
+            "weight": F.lit(1.0),
+        }
     )
-    slope = F.col("coefficients")[0] / span
-    sigmoids = (
+    slope = element("coefficients", 0) / span
+    intercept = element("coefficients", 1) - slope * lowest
+    return (
         fit_logistic_per_group(stretched, summary, groups, width=1, penalty=0.0)
         .join(summary, list(groups))
-        .select(*groups, positives, negatives, slope.alias("slope"), (F.col("coefficients")[1] - slope * lowest).alias("intercept"))
-    )
-
-    def brier(probability: Column) -> Column:
-        return F.avg((F.col("label") - probability) ** 2)
-
-    calibrated = sigmoid(F.col("slope") * score + F.col("intercept"))
-    return (
-        lookup(scored, sigmoids, groups)
-        .groupBy(*sigmoids.columns)
-        .agg(brier(score).alias("brier_before"), brier(calibrated).alias("brier_after"))
+        .select(*groups, positives, negatives, slope.alias("slope"), intercept.alias("intercept"))
     )

@@ -12,14 +12,14 @@ BLOCK_POINTS = 512
 
 # Shrinks computed lower bounds by more than their rounding error, so no true neighbour is pruned.
 _SAFE = 1 - 1e-12
-_NO_ID = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Nested median cuts. Box n is cut along `axis[n]` into boxes `first_child[n]` and the next one.
+    """Nested median cuts. Box n is cut along `axis[n]` into box `first_child[n]` and the next one.
 
-    Uncut boxes, the cells, have `first_child` 0. `low` and `high` bound a box along its own axis.
+    Uncut boxes have `first_child` 0; they are the cells, and are numbered among themselves from 0.
+    `low` and `high` bound a box along its own axis.
     """
 
     axis: np.ndarray
@@ -35,42 +35,81 @@ class Cells:
         pending, boxes = deque([(points, -unbounded, unbounded)]), []
         while pending:
             inside, low, high = pending.popleft()
-            if len(inside) <= capacity or not np.ptp(inside, axis=0).any():
+            varies = (inside != inside[:1]).any(axis=0)
+            if len(inside) <= capacity or not varies.any():
                 boxes.append((0, 0.0, 0.0, 0.0, 0))
                 continue
-            axis = int(np.where(np.ptp(inside, axis=0) > 0, inside.var(axis=0), -1.0).argmax())
-            values = inside[:, axis]
-            median = np.median(values)
-            below = values < median if (values < median).sum() > (values > median).sum() else values <= median
-            cut = values[below].max() / 2 + values[~below].min() / 2
+            axis = int(np.where(varies, inside.var(axis=0), -1.0).argmax())
+            below, cut = _halves(inside[:, axis])
             boxes.append((axis, cut, low[axis], high[axis], len(boxes) + len(pending) + 1))
             on_axis = np.arange(len(low)) == axis
             pending.append((inside[below], low, np.where(on_axis, cut, high)))
             pending.append((inside[~below], np.where(on_axis, cut, low), high))
         return cls(*map(np.array, zip(*boxes)))
 
+    def __len__(self) -> int:
+        return int((self.first_child == 0).sum())
+
     def home(self, points: np.ndarray) -> np.ndarray:
         """The cell that holds each point."""
-        who, cell = self.within(points, np.full(len(points), -1.0))
-        return cell[np.argsort(who)]
-
-    def within(self, points: np.ndarray, squared_radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of point position and cell: the point's home and every cell within its radius."""
-        who, box, gap = np.arange(len(points)), np.zeros(len(points), int), np.zeros(len(points))
-        found_who, found_cell = [], []
-        while len(who):
-            arrived = self.first_child[box] == 0
-            found_who.append(who[arrived])
-            found_cell.append(box[arrived])
-            who, box, gap = who[~arrived], box[~arrived], gap[~arrived]
-            value = points[who, self.axis[box]]
-            upper = value > self.cut[box]
-            outside = np.maximum(np.maximum(self.low[box] - value, value - self.high[box]), 0.0)
-            far_gap = gap - outside**2 + (value - self.cut[box]) ** 2
-            cross = far_gap * _SAFE <= squared_radius[who]
-            box = np.concatenate([self.first_child[box] + upper, (self.first_child[box] + ~upper)[cross]])
-            who, gap = np.concatenate([who, who[cross]]), np.concatenate([gap, far_gap[cross]])
-        return np.concatenate(found_who), np.concatenate(found_cell)
+        box = np.zeros(len(points), int)
+        while len(descending := np.flatnonzero(self.first_child[box])):
+            at = box[descending]
+            box[descending] = self.first_child[at] + (points[descending, self.axis[at]] > self.cut[at])
+        return self._cell_number(box)
+
+    def others_within(self, points: np.ndarray, squared_radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's position and a cell, other than its home, that lies within its radius."""
+        point, box, squared_gap = np.arange(len(points)), np.zeros(len(points), int), np.zeros(len(points))
+        found = []
+        while len(point):
+            is_cell = self.first_child[box] == 0
+            found.append((point[is_cell], box[is_cell]))
+            point, box, squared_gap = point[~is_cell], box[~is_cell], squared_gap[~is_cell]
+
+            # The far half's distance differs from the whole box's only along the axis of the cut.
+            value = points[point, self.axis[box]]
+            outside_box = value - np.clip(value, self.low[box], self.high[box])
+            far_gap = squared_gap - outside_box**2 + (value - self.cut[box]) ** 2
+            crosses = far_gap * _SAFE <= squared_radius[point]
+
+            is_above = value > self.cut[box]
+            near_half, far_half = self.first_child[box] + is_above, self.first_child[box] + ~is_above
+            point = np.concatenate([point, point[crosses]])
+            box = np.concatenate([near_half, far_half[crosses]])
+            squared_gap = np.concatenate([squared_gap, far_gap[crosses]])
+        point, box = map(np.concatenate, zip(*found))
+        cell = self._cell_number(box)
+        away = cell != self.home(points)[point]
+        return point[away], cell[away]
+
+    def _cell_number(self, box: np.ndarray) -> np.ndarray:
+        return np.cumsum(self.first_child == 0)[box] - 1
+
+
+class Candidates:
+    """For each query, the `ids` and `squared` distances of its nearest points so far.
+
+    A list is ordered by distance, then id. Unfilled places have an infinite distance.
+    """
+
+    def __init__(self, squared_radius: np.ndarray, count: int):
+        self.squared_radius = squared_radius
+        self.ids = np.zeros((len(squared_radius), count), np.int64)
+        self.squared = np.full((len(squared_radius), count), np.inf)
+
+    def bound(self, queries: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The squared distance beyond which a point is of no use to these queries."""
+        return np.minimum(self.squared[queries, -1], self.squared_radius[queries])
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, squared: np.ndarray) -> None:
+        """Insert one point into each of these queries' lists, pushing out the last entry."""
+        ids, squared, places = ids[:, None], squared[:, None], np.arange(self.ids.shape[1])
+        held_ids, held = self.ids[queries], self.squared[queries]
+        stays = (held < squared) | ((held == squared) & (held_ids < ids))
+        is_new = places == stays.sum(axis=1, keepdims=True)
+        self.ids[queries] = np.where(stays, held_ids, np.where(is_new, ids, held_ids[:, places - 1]))
+        self.squared[queries] = np.where(stays, held, np.where(is_new, squared, held[:, places - 1]))
 
 
 class CellSearch:
@@ -78,54 +117,45 @@ class CellSearch:
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, count: int, reach: float):
         by_id = np.argsort(ids)
-        ids, points = ids[by_id], points[by_id]
-        self.count, self.squared_reach = count, reach**2
-        self.layout = Cells.fit(points, BLOCK_POINTS)
-        self.blocks = {block: (ids[own], points[own]) for block, own in positions_by_value(self.layout.home(points))}
-
-    def nearest(self, queries: np.ndarray, squared_radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and squared distances of each query's nearest points within its radius.
-
-        They are ordered by distance, then id. Unfilled places have an infinite distance.
-        """
-        best_ids = np.full((len(queries), self.count), _NO_ID)
-        best = np.full((len(queries), self.count), np.inf)
-        home = self.layout.home(queries)
-        for block, who in positions_by_value(home):
-            self._compare(block, queries, who, squared_radius, best_ids, best)
-        who, blocks = self.layout.within(queries, np.minimum(best[:, -1], squared_radius) * self.squared_reach)
-        away = blocks != home[who]
-        who, blocks = who[away], blocks[away]
+        self.ids, self.points, self.count, self.reach = ids[by_id], points[by_id], count, reach
+        self.blocks = Cells.fit(self.points, BLOCK_POINTS)
+        self.members = dict(positions_by_value(self.blocks.home(self.points)))
+
+    def nearest(self, queries: np.ndarray, squared_radius: np.ndarray) -> Candidates:
+        found = Candidates(squared_radius, self.count)
+        for block, asking in positions_by_value(self.blocks.home(queries)):
+            self._compare(block, queries, asking, found)
+        asking, blocks = self.blocks.others_within(queries, found.bound() * self.reach**2)
         for block, own in positions_by_value(blocks):
-            self._compare(block, queries, who[own], squared_radius, best_ids, best)
-        return best_ids, best
-
-    def _compare(self, block, queries, who, squared_radius, best_ids, best) -> None:
-        """Merge one block into the lists of the queries at positions `who`.
-
-        A matrix product gives lower bounds of all distances. Only points whose bound could enter
-        a list get their distance computed exactly, nearest first.
-        """
-        if block not in self.blocks:
-            return
-        ids, points = self.blocks[block]
-        near, asked = points - points[0], queries[who] - points[0]
-        bounds = np.column_stack([asked, (asked**2).sum(axis=1) * _SAFE, np.ones(len(asked))]) @ np.vstack(
-            [-2 * near.T, np.ones(len(near)), (near**2).sum(axis=1) * _SAFE]
-        )
-        places = np.arange(self.count)
-        for _ in ids:
-            closest = bounds.argmin(axis=1)
-            hopeful = bounds[np.arange(len(who)), closest] <= np.minimum(best[who, -1], squared_radius[who])
+            self._compare(block, queries, asking[own], found)
+        return found
+
+    def _compare(self, block: int, queries: np.ndarray, asking: np.ndarray, found: Candidates) -> None:
+        """Offer a block's points, nearest first, to the queries at positions `asking`."""
+        members = self.members.get(block, [])
+        ids, points = self.ids[members], self.points[members]
+        at_least = _lower_bounds(queries[asking], points)
+        for _ in members:
+            closest = at_least.argmin(axis=1)
+            hopeful = at_least[np.arange(len(asking)), closest] <= found.bound(asking)
             if not hopeful.any():
                 return
             if not hopeful.all():
-                who, bounds, closest = who[hopeful], bounds[hopeful], closest[hopeful]
-            bounds[np.arange(len(who)), closest] = np.inf
-            distance = ((queries[who] - points[closest]) ** 2).sum(axis=1, keepdims=True)
-            new_id = ids[closest, None]
-            ahead = (best[who] < distance) | ((best[who] == distance) & (best_ids[who] < new_id))
-            at_place = places == ahead.sum(axis=1, keepdims=True)
-            for lists, entry in ((best, distance), (best_ids, new_id)):
-                held = lists[who]
-                lists[who] = np.where(ahead, held, np.where(at_place, entry, held[:, places - 1]))
+                asking, at_least, closest = asking[hopeful], at_least[hopeful], closest[hopeful]
+            at_least[np.arange(len(asking)), closest] = np.inf
+            found.offer(asking, ids[closest], ((queries[asking] - points[closest]) ** 2).sum(axis=1))
+
+
+def _halves(values: np.ndarray) -> tuple[np.ndarray, float]:
+    """Which values form the lower half, keeping equal ones together, and a cut between the halves."""
+    median = np.median(values)
+    below = values < median if (values < median).sum() > (values > median).sum() else values <= median
+    return below, values[below].max() / 2 + values[~below].min() / 2
+
+
+def _lower_bounds(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """All squared distances from one matrix product, which is quick but may come out a little low."""
+    queries, points = queries - queries[0], points - queries[0]
+    left = np.column_stack([queries, _SAFE * (queries**2).sum(axis=1), np.ones(len(queries))])
+    right = np.column_stack([-2 * points, np.ones(len(points)), _SAFE * (points**2).sum(axis=1)])
+    return left @ right.T

@@ -29,6 +29,13 @@ def one_row_each(records: Iterable[Mapping[str, object]]) -> Column:
     return F.stack(F.lit(len(records)), *values).alias(*records[0])
 
 
+def feature_cells(prepared: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per element of `features`, which is replaced by `feature_no`, `value` and `feature`."""
+    # The plain posexplode adds a filter for empty arrays, which would compute the array twice.
+    cells = prepared.select("*", F.posexplode_outer("features").alias("feature_no", "value")).drop("features")
+    return cells.withColumn("feature", F.lit(list(names))[F.col("feature_no")])
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to share compute-heavy work among after a shuffle."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

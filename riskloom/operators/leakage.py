@@ -35,7 +35,9 @@ def audit_test_sets(visits: DataFrame, tested: DataFrame, features: Sequence[str
     leaked_rows = F.sum(F.when(leaks, F.col("rows")).otherwise(0))
     twins = overlap("inputs").agg(F.sum("rows").alias("test_rows"), leaked_rows.alias("twin_rows"))
     subjects = overlap("rid").agg(
-        F.count("*").alias("test_subjects"), F.count_if(leaks).alias("leaked_subjects"), leaked_rows.alias("leaked_rows")
+        F.count("*").alias("test_subjects"),
+        F.count_if(leaks).alias("leaked_subjects"),
+        leaked_rows.alias("leaked_rows"),
     )
     return (
         twins.join(subjects, "run_id", "left")

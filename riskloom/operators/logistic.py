@@ -1,8 +1,9 @@
 """Logistic regressions solved to full precision: one for a table, or one per group.
 
-Rows carry `features`, a `goal` in [0, 1] and a `weight`. The fit minimises the weighted
-cross-entropy plus `penalty / 2` times the squared coefficients; the intercept is not penalised.
-Newton's method needs about ten passes, and a pass only sums a few numbers per group.
+MLlib fits one model at a time and takes only 0/1 labels. Here rows carry `features`, a `goal` in
+[0, 1] and a `weight`. A fit minimises the weighted cross-entropy plus `penalty / 2` times the
+squared coefficients; the intercept is not penalised. Newton's method needs about ten passes, and a
+pass only sums a few numbers per group.
 """
 
 import logging
@@ -11,17 +12,23 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import positions_by_value, to_lists, to_matrix
+from riskloom.functions.values import zero_below
 from riskloom.operators.frames import small_frame, stack, task_count
+from riskloom.operators.joins import lookup
+from riskloom.operators.labels import ClassCounts, balanced_weight, label_counts
 from riskloom.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 1_000
 
+# Fitted values of a smaller magnitude are reported as 0.
+NEGLIGIBLE = 1e-6
+
 # A group up to this size is solved inside one task; a larger one by passes over the whole cluster.
 MAX_TASK_ROWS = 200_000
 
@@ -30,6 +37,33 @@ _GROUPS_PER_WAVE = 10_000
 _STEP_TOLERANCE = 1e-8
 
 
+def balanced_coefficients(prepared: DataFrame, counts: ClassCounts, names: Sequence[str]) -> DataFrame:
+    """`term` and `coefficient` of the class-weighted regression of `label`, with a penalty of 1."""
+    counts.require(1, "a logistic regression")
+    rows = prepared.withColumns({"goal": F.col("label").cast("double"), "weight": balanced_weight(counts)})
+    terms = zip([*names, "intercept"], fit_logistic(rows, len(names), penalty=1.0))
+    fitted = small_frame(prepared.sparkSession, terms, "term string, coefficient double")
+    return fitted.withColumn("coefficient", zero_below(F.col("coefficient"), NEGLIGIBLE))
+
+
+def balanced_coefficients_per_group(prepared: DataFrame, group: str, names: Sequence[str]) -> DataFrame:
+    """`balanced_coefficients`, with `group_rows`, for each non-null `group` that has both labels."""
+    negatives, positives = F.col("negatives"), F.col("positives")
+    counted = prepared.groupBy(group).agg(*label_counts(), F.count("*").alias("group_rows"))
+    sizes = materialize(counted.where((negatives > 0) & (positives > 0)))
+    own_label_rows = F.when(F.col("label") == 1, positives).otherwise(negatives)
+    rows = lookup(prepared, sizes, [group]).withColumns(
+        {"goal": F.col("label").cast("double"), "weight": F.col("group_rows") / (2 * own_label_rows)}
+    )
+    terms = F.map_from_arrays(F.lit([*names, "intercept"]), "coefficients")
+    return (
+        fit_logistic_per_group(rows, sizes, [group], len(names), penalty=1.0)
+        .join(sizes, group)
+        .select(group, "group_rows", F.explode(terms).alias("term", "coefficient"))
+        .withColumn("coefficient", zero_below(F.col("coefficient"), NEGLIGIBLE))
+    )
+
+
 def fit_logistic(rows: DataFrame, width: int, penalty: float) -> list[float]:
     """The coefficients of `width` features, followed by the intercept."""
     return _solve_across_tasks(rows.withColumn("problem", F.lit(0)), 1, width, penalty)[0].tolist()
@@ -42,25 +76,31 @@ def fit_logistic_per_group(
 
     `sizes` has one row per group. Both it and `rows` carry the group's row count as `group_rows`.
     """
+    spark = rows.sparkSession
     is_small = F.col("group_rows") <= MAX_TASK_ROWS
     key_schema = rows.select(*groups).schema.toDDL()
     schema = f"{key_schema}, coefficients array<double>"
 
     def solve_in_task(group: pa.Table) -> pa.Table:
-        sample = _design(group)
-        solution = _minimise(lambda _, trial: _moments(*sample, trial[0])[None], 1, width, penalty)
+        arrays = _arrays(group)
+        solution = _minimise(lambda _, trials: np.array([_moments(*arrays, trials[0])]), 1, width, penalty)
         return group.select(groups).slice(0, 1).append_column("coefficients", to_lists(solution))
 
-    small = rows.where(is_small).select(*groups, "features", "goal", "weight")
-    fits = [small.repartition(task_count(rows.sparkSession), *groups).groupBy(*groups).applyInArrow(solve_in_task, schema)]
-
+    def solve_wave(keys: Sequence[Row]) -> DataFrame:
+        numbered = small_frame(spark, [(*key, n) for n, key in enumerate(keys)], f"{key_schema}, problem int")
+        own_rows = rows.where(~is_small).join(F.broadcast(numbered), list(groups))
+        solutions = _solve_across_tasks(own_rows, len(keys), width, penalty).tolist()
+        return small_frame(spark, [(*key, solution) for key, solution in zip(keys, solutions)], schema)
+
+    small_fits = (
+        rows.where(is_small)
+        .select(*groups, "features", "goal", "weight")
+        .repartition(task_count(spark), *groups)
+        .groupBy(*groups)
+        .applyInArrow(solve_in_task, schema)
+    )
     large_groups = sizes.where(~is_small).select(*groups).toLocalIterator(prefetchPartitions=True)
-    for wave in batched(large_groups, _GROUPS_PER_WAVE):
-        numbered = small_frame(rows.sparkSession, [(*key, n) for n, key in enumerate(wave)], f"{key_schema}, problem int")
-        wave_rows = rows.where(~is_small).join(F.broadcast(numbered), list(groups))
-        solutions = _solve_across_tasks(wave_rows, len(wave), width, penalty).tolist()
-        fits.append(small_frame(rows.sparkSession, [(*key, fit) for key, fit in zip(wave, solutions)], schema))
-    return stack(fits)
+    return stack([small_fits, *map(solve_wave, batched(large_groups, _GROUPS_PER_WAVE))])
 
 
 def _solve_across_tasks(rows: DataFrame, problems: int, width: int, penalty: float) -> np.ndarray:
@@ -69,20 +109,8 @@ def _solve_across_tasks(rows: DataFrame, problems: int, width: int, penalty: flo
 
     def moments_at(active: np.ndarray, trials: np.ndarray) -> np.ndarray:
         trial_of = dict(zip(active.tolist(), trials))
-
-        def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = {}
-            for batch in batches:
-                design, goal, weight = _design(batch)
-                for problem, own in positions_by_value(batch["problem"].to_numpy()):
-                    if problem in trial_of:
-                        moments = _moments(design[own], goal[own], weight[own], trial_of[problem])
-                        sums[problem] = sums.get(problem, 0.0) + moments
-            if sums:
-                yield pa.record_batch({"problem": list(sums), "sums": to_lists(np.array(list(sums.values())))})
-
         totals = (
-            rows.mapInArrow(task_sums, "problem bigint, sums array<double>")
+            rows.mapInArrow(lambda batches: _task_moments(batches, trial_of), "problem bigint, sums array<double>")
             .select("problem", F.posexplode("sums").alias("moment", "value"))
             .groupBy("problem", "moment")
             .agg(F.sum("value").alias("value"))
@@ -94,7 +122,20 @@ def _solve_across_tasks(rows: DataFrame, problems: int, width: int, penalty: flo
     return _minimise(moments_at, problems, width, penalty)
 
 
-def _design(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _task_moments(batches: Iterator[pa.RecordBatch], trial_of: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    sums = {}
+    for batch in batches:
+        design, goal, weight = _arrays(batch)
+        for problem, own in positions_by_value(batch["problem"].to_numpy()):
+            if problem in trial_of:
+                moments = _moments(design[own], goal[own], weight[own], trial_of[problem])
+                sums[problem] = sums.get(problem, 0.0) + moments
+    if sums:
+        yield pa.record_batch({"problem": list(sums), "sums": to_lists(np.array(list(sums.values())))})
+
+
+def _arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The design matrix, whose last column is all ones, with the goals and the weights."""
     design = np.column_stack([to_matrix(rows["features"]), np.ones(len(rows))])
     return design, rows["goal"].to_numpy(), rows["weight"].to_numpy()
 
@@ -113,7 +154,10 @@ def _moments(design: np.ndarray, goal: np.ndarray, weight: np.ndarray, coefficie
 def _minimise(
     moments_at: Callable[[np.ndarray, np.ndarray], np.ndarray], problems: int, width: int, penalty: float
 ) -> np.ndarray:
-    """Newton's method on several problems at once. A step that raises the loss is halved."""
+    """Newton's method on several problems at once. A step that raises the loss is halved.
+
+    `moments_at` takes the numbers of the unsolved problems and a trial solution for each.
+    """
     terms = width + 1
     ridge = np.append(np.full(width, float(penalty)), 0.0)
     solution, step = np.zeros((problems, terms)), np.zeros((problems, terms))
@@ -125,12 +169,15 @@ def _minimise(
         loss = moments[:, 0] + 0.5 * trial**2 @ ridge
         gradient = moments[:, 1 : terms + 1] + ridge * trial
         hessian = moments[:, terms + 1 :].reshape(-1, terms, terms) + np.diag(ridge)
-        improved = loss <= best_loss[active] * (1 + 1e-11)
+
+        improved = loss <= best_loss[active] * (1 + 1e-9)
         moved = active[improved]
         solution[moved], best_loss[moved] = trial[improved], loss[improved]
         step[moved] = -np.einsum("pij,pj->pi", np.linalg.pinv(hessian[improved]), gradient[improved])
         step[active[~improved]] /= 2
-        active = active[(np.abs(step[active]) > _STEP_TOLERANCE * (1 + np.abs(solution[active]))).any(axis=1)]
+
+        unsettled = np.abs(step[active]) > _STEP_TOLERANCE * (1 + np.abs(solution[active]))
+        active = active[unsettled.any(axis=1)]
         if not len(active):
             return solution + step
     logger.warning("%d logistic fits did not converge in %d iterations", len(active), MAX_ITERATIONS)

@@ -8,14 +8,16 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import Shared, positions_by_value, to_lists, to_matrix
+from riskloom.functions.arrays import Shared, chunks, positions_by_value, to_lists, to_matrix
 from riskloom.functions.hashing import draw_fraction
 from riskloom.operators.cells import Cells, CellSearch
 from riskloom.operators.frames import task_count
@@ -36,6 +38,7 @@ MAX_CELL_ROWS = 250_000
 _MAX_CELLS = 2**16
 _SAMPLE_PER_CELL = 32
 
+_QUERIES_PER_STEP = 10_000
 _FOUND = "row_id bigint, neighbor_ids array<bigint>, squared array<double>"
 
 
@@ -107,70 +110,72 @@ def _fit_cells(points: DataFrame, size: int) -> Cells:
 
 def _search(points: DataFrame, size: int, count: int, reach: float) -> DataFrame:
     """Lists of up to `count` candidates: one from a row's own cell and one from each it visited."""
-    spark = points.sparkSession
-    layout = _fit_cells(points, size)
-    cells = Shared(spark, layout)
-    tasks = min(int((layout.first_child == 0).sum()), max(2 * task_count(spark), size // MAX_CELL_ROWS))
-
-    @F.arrow_udf("bigint")
-    def home_cell(features: pa.Array) -> pa.Array:
-        return pa.array(cells.value.home(to_matrix(features)))
-
-    def search_home(residents: pa.Table) -> pa.Table:
-        matrix = to_matrix(residents["features"])
-        search = CellSearch(residents["row_id"].to_numpy(), matrix, count, reach)
-        lists = [
-            search.nearest(queries, np.full(len(queries), np.inf))
-            for queries in np.array_split(matrix, math.ceil(len(matrix) / 10_000))
-        ]
-        ids, squared = map(np.concatenate, zip(*lists))
-        return residents.append_column("neighbor_ids", to_lists(ids)).append_column("squared", to_lists(squared))
+    cells = _fit_cells(points, size)
+    work = _CellWork(Shared(points.sparkSession, cells), count, reach)
+    tasks = min(len(cells), max(task_count(points.sparkSession), size // MAX_CELL_ROWS))
 
-    def send_visitors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            who, cell = cells.value.within(to_matrix(batch["features"]), batch["bound"].to_numpy() * reach**2)
-            away = cell != batch["cell"].to_numpy()[who]
-            yield batch.drop_columns("cell").take(who[away]).append_column("cell", pa.array(cell[away]))
-
-    def search_visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for residents, visitor_batches in _residents_and_visitors(batches):
-            search = CellSearch(residents["row_id"].to_numpy(), to_matrix(residents["features"]), count, reach)
-            for visitors in visitor_batches:
-                ids, squared = search.nearest(to_matrix(visitors["features"]), visitors["bound"].to_numpy())
-                lists = {"row_id": visitors["row_id"], "neighbor_ids": to_lists(ids), "squared": to_lists(squared)}
-                yield pa.record_batch(lists).filter(np.isfinite(squared[:, 0]))
+    def by_cell(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(tasks, "cell")
 
+    placed = points.withColumn("cell", F.arrow_udf(work.home_cell, "int")("features"))
     at_home = materialize(
-        points.withColumn("cell", home_cell("features"))
-        .repartition(tasks, "cell")
+        by_cell(placed)
         .groupBy("cell")
-        .applyInArrow(search_home, f"{_FOUND}, features array<double>, cell bigint")
+        .applyInArrow(lambda residents: work.search_home(residents), f"{_FOUND}, features array<double>, cell int")
     )
     found_at_home = at_home.select("row_id", "neighbor_ids", "squared")
-    if len(layout.first_child) == 1:
+    if len(cells) == 1:
         return found_at_home
     residents = at_home.select("row_id", "features", F.element_at("squared", -1).alias("bound"), "cell")
-    visitors = residents.mapInArrow(send_visitors, "row_id bigint, features array<double>, bound double, cell bigint")
-    return found_at_home.unionByName(
-        residents.withColumn("visiting", F.lit(0))
-        .unionByName(visitors.withColumn("visiting", F.lit(1)))
-        .repartition(tasks, "cell")
-        .sortWithinPartitions("cell", "visiting")
-        .mapInArrow(search_visited, _FOUND)
-    )
+    visitors = residents.mapInArrow(work.send_visitors, residents.schema)
+    everyone = residents.withColumn("visiting", F.lit(0)).unionByName(visitors.withColumn("visiting", F.lit(1)))
+    found_away = by_cell(everyone).sortWithinPartitions("cell", "visiting").mapInArrow(work.search_visited, _FOUND)
+    return found_at_home.unionByName(found_away)
 
 
-def _residents_and_visitors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Iterator[pa.RecordBatch]]]:
-    """Regroup sorted batches by cell. Residents are held together; visitors, who may be many, stream by."""
-    pieces = (
-        (divmod(key, 2), batch.take(own))
-        for batch in batches
-        for key, own in positions_by_value(2 * batch["cell"].to_numpy() + batch["visiting"].to_numpy())
-    )
-    resident_cell, residents = None, None
-    for (cell, visiting), group in groupby(pieces, key=lambda piece: piece[0]):
-        group_batches = (batch for _, batch in group)
-        if not visiting:
-            resident_cell, residents = cell, pa.Table.from_batches(group_batches)
-        elif cell == resident_cell:
-            yield residents, group_batches
+@dataclass(frozen=True)
+class _CellWork:
+    """What the tasks of a search do."""
+
+    cells: Shared[Cells]
+    count: int
+    reach: float
+
+    def home_cell(self, features: pa.Array) -> pa.Array:
+        return pa.array(self.cells.value.home(to_matrix(features)), pa.int32())
+
+    def search_home(self, residents: pa.Table) -> pa.Table:
+        search, matrix = self._search_among(residents), to_matrix(residents["features"])
+        found = [search.nearest(some, np.full(len(some), np.inf)) for some in chunks(matrix, _QUERIES_PER_STEP)]
+        ids, squared = np.vstack([lists.ids for lists in found]), np.vstack([lists.squared for lists in found])
+        return residents.append_column("neighbor_ids", to_lists(ids)).append_column("squared", to_lists(squared))
+
+    def send_visitors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bound = batch["bound"].to_numpy() * self.reach**2
+            positions, cells = self.cells.value.others_within(to_matrix(batch["features"]), bound)
+            yield batch.drop_columns("cell").take(positions).append_column("cell", pa.array(cells, pa.int32()))
+
+    def search_visited(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows arrive by cell, residents first. Those are held; visitors, who may be many, stream by."""
+        pieces = (
+            (divmod(key, 2), batch.take(own))
+            for batch in batches
+            for key, own in positions_by_value(2 * batch["cell"].to_numpy() + batch["visiting"].to_numpy())
+        )
+        searched_cell, search = None, None
+        for (cell, visiting), group in groupby(pieces, key=itemgetter(0)):
+            if not visiting:
+                searched_cell, search = cell, self._search_among(pa.Table.from_batches(rows for _, rows in group))
+            elif cell == searched_cell:
+                yield from (_answer(search, visitors) for _, visitors in group)
+
+    def _search_among(self, residents: pa.Table) -> CellSearch:
+        return CellSearch(residents["row_id"].to_numpy(), to_matrix(residents["features"]), self.count, self.reach)
+
+
+def _answer(search: CellSearch, visitors: pa.RecordBatch) -> pa.RecordBatch:
+    """The lists of those visitors who find anything within their bound."""
+    found = search.nearest(to_matrix(visitors["features"]), visitors["bound"].to_numpy())
+    lists = {"row_id": visitors["row_id"], "neighbor_ids": to_lists(found.ids), "squared": to_lists(found.squared)}
+    return pa.record_batch(lists).filter(np.isfinite(found.squared[:, 0]))

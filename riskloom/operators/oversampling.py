@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import array_of
@@ -53,22 +53,21 @@ class Smote:
         minority = materialize(
             with_position(needed.select("row_id", "label", "features"), ["label"], "row_id", "parent_no")
         )
-        parents = minority.select("parent_no", "label", F.col("row_id").alias("parent_id"), F.col("features").alias("parent"))
+        parents = minority.withColumnsRenamed({"row_id": "parent_id", "features": "parent"})
         ends = minority.select(F.col("row_id").alias("end_id"), F.col("features").alias("neighbor"))
         links = nearest_neighbors(minority, self.neighbors, self.reach).withColumnRenamed("row_id", "parent_id")
         # Many equal rows all name the same few neighbours. Each has those features itself, which
         # keeps such a crowd from meeting in one task of the join.
         end_id = F.when(F.col("distance") == 0, F.col("parent_id")).otherwise(F.col("neighbor_id"))
         return (
-            self._draws(rows, lacking, max(min(counts), 1))
+            self._draws(rows.sparkSession, lacking, max(min(counts), 1))
             .join(parents, "parent_no")
             .join(links, ["parent_id", "place"])
             .join(ends, end_id == F.col("end_id"))
             .select("sample_no", "label", "parent_id", "neighbor_id", "gap", self._interpolated().alias("features"))
         )
 
-    def _draws(self, rows: DataFrame, lacking: int, minority_rows: int) -> DataFrame:
-        spark = rows.sparkSession
+    def _draws(self, spark: SparkSession, lacking: int, minority_rows: int) -> DataFrame:
         tasks = max(spark.sparkContext.defaultParallelism, lacking // _DRAWS_PER_TASK)
         return spark.range(1, lacking + 1, numPartitions=tasks).select(
             F.col("id").alias("sample_no"),

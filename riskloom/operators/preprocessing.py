@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from riskloom.errors import InputError, StorageError
-from riskloom.functions.columns import array_of, column, quoted, require_columns, text_and_number_columns
+from riskloom.functions.columns import column, doubles, quoted, require_columns, text_and_number_columns
 from riskloom.functions.values import as_number, parse_double, population_deviation
 from riskloom.operators.encoding import TextEncoder, Vocabulary
+from riskloom.operators.frames import feature_cells
 from riskloom.operators.profiling import FEW_VALUES, exact_medians, is_sparse, number_cells
 from riskloom.presets import Preset
 from riskloom.session import run_concurrently
@@ -88,13 +89,13 @@ class Preprocessor:
         """Fit each numeric feature's mean and population deviation on rows that went through `clean`.
 
         The last bits of a distributed sum depend on task order, and training can amplify them.
-        `repeatable` rounds them away, at about eleven significant digits.
+        `repeatable` removes them by keeping about eleven significant digits.
         """
         numeric = [n for n, feature in enumerate(self.features) if feature.role == NUMERIC]
         moments = (
-            cleaned.select(F.posexplode("features").alias("position", "value"))
-            .where(F.col("position").isin(numeric))
-            .groupBy("position")
+            feature_cells(cleaned.select("features"), self.names)
+            .where(F.col("feature_no").isin(numeric))
+            .groupBy("feature_no")
             .agg(F.avg("value"), population_deviation(F.col("value")))
         )
         features = list(self.features)
@@ -114,18 +115,21 @@ class Preprocessor:
         arrived_as_text, _ = text_and_number_columns(rows, self.names)
         joined, codes = self.encoder.code_expressions(rows)
 
-        def cleaned(feature: Feature) -> Column:
-            if feature.name in codes:
-                return codes[feature.name].cast("double")
-            read = parse_double if feature.name in arrived_as_text else as_number
-            return F.coalesce(read(column(feature.name)), F.lit(feature.fill_value))
+        def number(name: str) -> Column:
+            if name in codes:
+                return codes[name]
+            return parse_double(column(name)) if name in arrived_as_text else F.expr(f"double({quoted(name)})")
 
-        kept = [column(name) for name in rows.columns if name != "features"]
-        return joined.select(*kept, F.array(*map(cleaned, self.features)).alias("features"))
+        numbers = F.array(*map(number, self.names)).cast("array<double>")
+        fill_values = doubles(feature.fill_value for feature in self.features)
+        filled = F.zip_with(numbers, fill_values, lambda value, fill: F.coalesce(as_number(value), fill))
+        return joined.withColumn("features", filled).drop(*set(joined.columns) - set(rows.columns))
 
     def scaled(self) -> Column:
         """The standardized form of the `features` that `clean` made."""
-        return array_of(f"(features[{n}] - {item.center}D) / {item.spread}D" for n, item in enumerate(self.features))
+        centers = doubles(feature.center for feature in self.features)
+        spreads = doubles(feature.spread for feature in self.features)
+        return F.transform("features", lambda value, n: (value - centers[n]) / spreads[n])
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `features`, ready for the model, to raw rows."""

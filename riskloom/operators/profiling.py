@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import array_of, column, element, text_and_number_columns
+from riskloom.functions.columns import column, doubles, element, text_and_number_columns
 from riskloom.functions.values import as_number, as_text, population_deviation
 from riskloom.operators.frames import one_row_each
 from riskloom.operators.labels import label_counts
@@ -82,7 +82,7 @@ def approximate_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     Each shard of the input is sketched into evenly spaced quantiles, and the estimate is the
     median of those, weighted by the shards' sizes.
     """
-    steps = array_of(f"{(n + 0.5) / _QUANTILES}D" for n in range(_QUANTILES))
+    steps = doubles((n + 0.5) / _QUANTILES for n in range(_QUANTILES))
     shards = (
         number_cells(_with_shard(rows, features), features, ["_shard"])
         .groupBy("feature", "_shard")

@@ -25,8 +25,8 @@ from riskloom.sources.scratch import materialize
 
 TEST_SHARE = Fraction(1, 5)
 
-# One pass learns this many bits of a boundary hash and returns at most 2**14 counts for it.
-BITS_PER_PASS = 14
+# One pass learns this many bits of a boundary hash and returns at most 2**10 counts for it.
+BITS_PER_PASS = 10
 
 
 def train_quotas(counts: ClassCounts, test_share: Fraction = TEST_SHARE) -> ClassCounts:

@@ -53,5 +53,6 @@ class LiveLeaderboards(MaintainedTable):
                 .agg(F.sum("negatives").alias("negatives"), F.sum("positives").alias("positives"))
             )
         self.histograms.upsert(totals.sortWithinPartitions("run_id"), number)
-        ranked = binned_auc(stored_like("run_id"), self.table.key).withColumn("place", place_by("auc_estimate", ["run_id"]))
+        estimates = binned_auc(stored_like("run_id"), self.table.key)
+        ranked = estimates.withColumn("place", place_by("auc_estimate", ["run_id"]))
         self.table.upsert(ranked.select("run_id", "model", "place", "positives", "negatives", "auc_estimate"), number)

@@ -40,7 +40,9 @@ class LivePredictions(MaintainedTable):
     def __init__(self, output: Location):
         super().__init__(output, "predictions", key=())
 
-    def start(self, messages: DataFrame, models: Mapping[int, ModelBundle], interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, messages: DataFrame, models: Mapping[int, ModelBundle], interval: str | None = None
+    ) -> StreamingQuery:
         def predictions(new_messages: DataFrame) -> DataFrame:
             scored = score_with_all(models, new_messages, ["message_id", "row_id"])
             return scored.select("message_id", "model_id", "row_id", "score", "prediction")

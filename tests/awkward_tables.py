@@ -25,7 +25,13 @@ ODD_FILES = {
     -3: ["   ", "1,1", "x"],
     -4: ['rid,"target_2yr', "1,1"],
     -5: ["target_2yr"],
-    -6: ['"a ""b""",,target_2yr,target_2yr,AGE,diagnosis', '1,2,1e0,0,3,"x, ""y"""', ',,"NA",,," NA"', '"",""', ",,,,,,"],
+    -6: [
+        '"a ""b""",,target_2yr,target_2yr,AGE,diagnosis',
+        '1,2,1e0,0,3,"x, ""y"""',
+        ',,"NA",,," NA"',
+        '"",""',
+        ",,,,,,",
+    ],
     -7: ["target_2yr,diagnosis", '1,a"b', '1,"a"b', '1, "a"', '1,"a" ', '1,"""', '1,""""', "\t", '"1",', "-0.0,\\"],
     -8: ["rid,target_2yr,wide", "9223372036854775807,1,9223372036854775808", "-9223372036854775808,0,1", " +5 ,0,2"],
     -9: ["target_2yr,diagnosis", '1,"' + 'long ""text"", ' * 5_000 + '"', "0," + "x" * 60_000, '"",' * 20_000],
@@ -87,7 +93,8 @@ def _change_messages(rows: list[dict]) -> None:
     first = rows[0]
     for n, text in enumerate(ODD_TEXTS * 8):
         recorded_at = first["recorded_at"] if n % 2 else None
-        rows.append({**first, "message_id": -n, "row_id": -(n % 3), "recorded_at": recorded_at, "ptgender": text, "moca": NAN})
+        version = {"message_id": -n, "row_id": -(n % 3), "recorded_at": recorded_at}
+        rows.append({**first, **version, "ptgender": text, "moca": NAN})
     rows += [rows[5]] * 100
 
 
@@ -109,7 +116,6 @@ def _change_scores(rows: list[dict]) -> None:
         }
         for model, score in scores.items():
             logged_label = 1 - label if model == "tied" and n % 10 == 0 else label
-            rows.append(
-                {**rows[n], "run_id": -1, "model": model, "row_id": row_id, "label": logged_label, "prediction": n % 2, "score": score}
-            )
+            key = {"run_id": -1, "model": model, "row_id": row_id}
+            rows.append({**rows[n], **key, "label": logged_label, "prediction": n % 2, "score": score})
     rows += [rows[-1]] * 50

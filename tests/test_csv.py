@@ -66,7 +66,7 @@ def test_quotes_are_strict(spark):
 def test_types_are_inferred_from_all_fields(spark, folder):
     (folder / "visits.csv").write_text('whole,gap,lab.value,note\n1,2,612,"a ""b"", c"\n+3,NA,>1700, NA\n')
     visits = read_csv(spark, str(folder))
-    assert visits.dtypes == [("row_id", "bigint"), ("whole", "bigint"), ("gap", "double"), ("lab.value", "string"), ("note", "string")]
+    assert visits.schema.simpleString() == "struct<row_id:bigint,whole:bigint,gap:double,lab.value:string,note:string>"
     assert sorted(map(tuple, visits.collect())) == [(1, 1, 2.0, "612", 'a "b", c'), (2, 3, None, ">1700", " NA")]
 
 
@@ -84,7 +84,7 @@ def test_rows_are_numbered_in_file_order_across_splits(spark, folder, small_spli
 def test_lines_are_numbered_across_splits(spark, folder, small_splits):
     for name in "ab":
         (folder / name).write_text("\n".join(map(str, range(1, 1_001))))
-    lines = number_lines(scan_lines(spark.read, str(folder))).where(F.col("line_no") == F.col("line_text").cast("bigint"))
+    lines = number_lines(scan_lines(spark.read, str(folder))).where("line_no = bigint(line_text)")
     assert [row["count"] for row in lines.groupBy("file_id").count().collect()] == [1_000, 1_000]
 
 

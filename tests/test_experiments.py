@@ -41,7 +41,8 @@ def test_each_horizon_gets_its_own_stored_model(spark, medium_dir, output):
     for found, target in zip(results, HORIZON_TARGETS.values()):
         assert (found.labelled_rows, found.positives) == (raw[target].isin([0, 1]).sum(), (raw[target] == 1).sum())
         assert found.test_rows == math.ceil(found.labelled_rows / 5)
-        assert found.train_rows == pytest.approx(1.6 * max(found.positives, found.labelled_rows - found.positives), abs=3)
+        majority = max(found.positives, found.labelled_rows - found.positives)
+        assert found.train_rows == pytest.approx(2 * 0.8 * majority, abs=3)
         assert found.roc_auc > 0.72
         assert ModelBundle.load(output / target).preprocessor.names == FEATURES
 

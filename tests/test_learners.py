@@ -11,7 +11,6 @@ from riskloom.jobs.common import core_cohort
 from riskloom.models import learners
 from riskloom.models.bundle import ModelBundle
 from riskloom.session import run_concurrently
-from riskloom.sources.folders import Location
 from riskloom.sources.tables import read_table
 from tests.brute_force import FEATURES, cleaned_visits, pairwise_auc, sigmoid
 from tests.helpers import assert_same_rows, frame, table
@@ -40,8 +39,10 @@ def test_logistic_regression_reaches_its_optimum(data):
     np.testing.assert_allclose([*(residual @ points + model.coefficients), residual.sum()], 0, atol=0.05)
 
 
-@pytest.mark.parametrize(("name", "estimator"), [("RANDOM_FOREST", RandomForestClassifier), ("COST_SENSITIVE_BOOSTING", GBTClassifier)])
-def test_node_tables_score_as_the_fitted_estimators_do(training_set, data, quick_learners, monkeypatch, name, estimator):
+@pytest.mark.parametrize(
+    ("name", "estimator"), [("RANDOM_FOREST", RandomForestClassifier), ("COST_SENSITIVE_BOOSTING", GBTClassifier)]
+)
+def test_node_tables_score_like_the_estimators(training_set, data, quick_learners, monkeypatch, name, estimator):
     fitted, fit = [], estimator.fit
 
     def recording_fit(self, rows):
@@ -52,11 +53,12 @@ def test_node_tables_score_as_the_fitted_estimators_do(training_set, data, quick
     rows = training_set.rows.orderBy("row_id")
     scores = frame(getattr(learners, name).fit(data).score(rows))["score"]
     vectors = rows.select(array_to_vector("features").alias("features"))
-    expected = [frame(model.transform(vectors).select(vector_to_array("probability")[1])).iloc[:, 0] for model in fitted]
+    probability = vector_to_array("probability")[1].alias("score")
+    expected = [frame(model.transform(vectors).select(probability))["score"] for model in fitted]
     np.testing.assert_allclose(scores, np.mean(expected, axis=0), atol=1e-12)
 
 
-def test_every_family_scores_raw_visits_alike_after_a_reload(spark, small_dir, training_set, data, quick_learners, output):
+def test_every_family_scores_alike_after_a_reload(spark, small_dir, training_set, data, quick_learners, output):
     visits = read_table(spark, small_dir, "core_visits")
 
     def round_trip(learner):
@@ -68,12 +70,13 @@ def test_every_family_scores_raw_visits_alike_after_a_reload(spark, small_dir, t
 
     run_concurrently(spark, round_trip, quick_learners)
     for number, lost in enumerate(["model.json", "features.json", "nodes", "part-00000-*"]):
-        partial = shutil.copytree((output / "random_forest").path, f"{output.path}/{number}", ignore=shutil.ignore_patterns(lost))
+        partial = output / f"partial-{number}"
+        shutil.copytree((output / "random_forest").path, partial.path, ignore=shutil.ignore_patterns(lost))
         with pytest.raises(StorageError, match="missing|incomplete"):
-            ModelBundle.load(Location(spark, partial))
+            ModelBundle.load(partial)
 
 
-def test_models_do_not_depend_on_the_layout_of_the_input(spark, small_dir, tmp_path, training_set, data, quick_learners):
+def test_models_do_not_depend_on_the_input_layout(spark, small_dir, tmp_path, training_set, data, quick_learners):
     read_table(spark, small_dir, "core_visits").repartition(11).write.parquet(str(tmp_path / "core_visits.parquet"))
     shuffled = core_cohort(spark, str(tmp_path)).split().balanced()
 
@@ -120,7 +123,7 @@ def test_a_reloaded_forest_scores_unlabelled_visits_too(spark, awkward_dir, quic
 
 def test_kernel_attributions_add_up_to_the_margin(spark, awkward_dir, quick_learners):
     cells = frame(explanation.explain_kernel_model(spark, awkward_dir))
-    visits = cells.groupby("row_id").agg({"shap": "sum", "base_value": "first", "margin": "first", "feature": "nunique"})
+    visits = cells.groupby("row_id").agg({"shap": "sum", "base_value": "first", "margin": "first"})
     assert len(visits) == len(cleaned_visits(table(awkward_dir, "core_visits")))
-    assert set(visits["feature"]) == {9}
+    assert len(cells) == 9 * len(visits)
     np.testing.assert_allclose(visits["shap"] + visits["base_value"], visits["margin"], atol=1e-8)

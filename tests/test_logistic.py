@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
 from riskloom.jobs import evaluation, training
@@ -40,9 +39,7 @@ def test_both_labels_are_needed(spark, small_dir, tmp_path):
 
 def test_running_out_of_iterations_is_reported(spark, monkeypatch, caplog):
     monkeypatch.setattr("riskloom.operators.logistic.MAX_ITERATIONS", 2)
-    rows = spark.range(10).select(
-        F.array(F.col("id") / 1).alias("features"), (F.col("id") > 4).cast("double").alias("goal"), F.lit(1.0).alias("weight")
-    )
+    rows = spark.range(10).selectExpr("array(double(id)) AS features", "double(id > 4) AS goal", "1D AS weight")
     fit_logistic(rows, width=1, penalty=0.01)
     assert "did not converge in 2 iterations" in caplog.text
 

@@ -36,7 +36,8 @@ def test_classes_are_balanced_by_rows_between_exact_neighbours(spark, request, t
     data_dir = request.getfixturevalue(tables)
     expected = standardized(cleaned_visits(table(data_dir, "core_visits")))
     balanced = sampling.smote_oversample(spark, data_dir)
-    real, synthetic = frame(balanced.where("NOT is_synthetic")).set_index("row_id"), frame(balanced.where("is_synthetic"))
+    real = frame(balanced.where("NOT is_synthetic")).set_index("row_id")
+    synthetic = frame(balanced.where("is_synthetic"))
     np.testing.assert_allclose(real.loc[expected.index, FEATURES], expected[FEATURES], atol=1e-9)
     assert real[["parent_id", "neighbor_id", "gap"]].isna().all(axis=None)
     assert real["label"].sum() + synthetic["label"].sum() == (real["label"] == 0).sum()

@@ -51,8 +51,8 @@ def test_text_is_coded_and_gaps_take_interpolated_medians(rows, cleaner):
 
 
 def test_roles_count_values_after_filling(cleaner):
-    roles = {feature.name: feature.role for feature in cleaner.features}
-    assert roles == {"sex": "categorical", "lab": "categorical", "under": "categorical", "even": "numeric", "const": "numeric"}
+    assert cleaner.names == ["sex", "lab", "under", "even", "const"]
+    assert [feature.role for feature in cleaner.features] == ["categorical"] * 3 + ["numeric"] * 2
     assert cleaner.code_positions == [0, 1]
 
 
@@ -70,7 +70,7 @@ def test_scaler_uses_the_population_deviation_and_spares_constants(rows):
 
 
 def test_unseen_text_gets_one_extra_code_and_numbers_may_arrive_as_text(spark, cleaner):
-    arriving = spark.createDataFrame([("X", "9", " 7.5", "n/a", "1d")], "sex string, lab string, under string, even string, const string")
+    arriving = spark.createDataFrame([("X", "9", " 7.5", "n/a", "1d")], cleaner.names)
     assert cleaner.clean(arriving).first().features == [3, 1, 7.5, 2.5, 0.1]
 
 

@@ -9,7 +9,8 @@ from tests.helpers import frame, table
 
 def test_medians_of_tiny_groups(spark, as_if_large):
     groups = {"even": [1.0, 2.0, 3.0, 4.0], "odd": [5.0, None, 1.0, 9.0], "none": [None], "huge": [1.5e308, 1.7e308]}
-    cells = spark.createDataFrame([(name, value) for name in groups for value in groups[name]], "name string, value double")
+    records = [(name, value) for name in groups for value in groups[name]]
+    cells = spark.createDataFrame(records, "name string, value double")
     medians = {row.name: row.median for row in exact_medians(cells, ["name"]).collect()}
     assert medians == {"even": 2.5, "odd": 5.0, "none": None, "huge": pytest.approx(1.6e308)}
 

@@ -40,7 +40,7 @@ def test_a_replayed_version_is_skipped(spark, output):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
     table = VersionedTable(output, ["key"])
     table.replace(entries(spark, a=1))
-    failing = entries(spark, a=2, b=2).withColumn("value", F.when(F.col("key") == "b", F.raise_error("lost")).otherwise(2))
+    failing = entries(spark, a=2, b=2).withColumn("value", F.expr("if(key = 'b', raise_error('lost'), value)"))
     with pytest.raises(Exception, match="lost"):
         table.upsert(failing)
     assert content(table) == {"a": 1}

@@ -33,7 +33,12 @@ def run_in_pieces(spark, awkward_dir, tmp_path, output, forget_last_batch):
 
 @pytest.mark.parametrize(
     "job",
-    [streams.stream_score_visits, streams.stream_label_join, streams.stream_feature_drift, streams.stream_confusion_metrics],
+    [
+        streams.stream_score_visits,
+        streams.stream_label_join,
+        streams.stream_feature_drift,
+        streams.stream_confusion_metrics,
+    ],
 )
 def test_batching_and_restarts_change_nothing(run_in_pieces, awkward_dir, job):
     assert_same_rows(run_in_pieces(job), duckdb_over(awkward_dir).sql(equivalent_sql(job.__name__)).to_arrow_table())

@@ -49,8 +49,8 @@ def test_a_full_size_run(spark, medium_dir, output, job, source, feature_count):
     published = pd.read_csv(f"{output.path}/leaderboard.csv")
     assert list(published) == ["Model", "Accuracy", "ROC-AUC", "F1-Score", "Sensitivity", "Specificity"]
     assert published[["Model", "ROC-AUC"]].values.tolist() == board[["model", "roc_auc"]].values.tolist()
-    stored = {"run.json", "report.json", "preprocessing", "leaderboard.csv", "explanation", f"{board['model'][0]}_best_model"}
-    assert set(output.names()) == stored
+    winner = f"{board['model'][0]}_best_model"
+    assert set(output.names()) == {"run.json", "report.json", "preprocessing", "leaderboard.csv", "explanation", winner}
     report = (output / "report.json").read_json()
     assert {"rid", "target_5yr"} <= set(report["dropped_columns"])
     assert sum(report["class_counts"]["balanced"].values()) == board["train_rows"][0]
