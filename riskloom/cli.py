@@ -69,6 +69,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         preset=PRESETS[options.preset].predicting(options.target),
         learners=tuple(learner for learner in LEARNERS if learner.family in options.models),
         seed=options.seed,
+        by_subject=options.by_subject,
         neighbor_reach=APPROXIMATE if options.approximate_neighbors else EXACT,
     )
     visits = read_visits(spark, options.input, options.format)
@@ -111,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--target", default=TARGET)
     train.add_argument("--models", nargs="+", choices=families, default=families)
     train.add_argument("--seed", type=int, default=SEED)
+    train.add_argument("--by-subject", action="store_true", help="hold out whole subjects instead of rows")
     train.add_argument("--approximate-neighbors", action="store_true", help="oversample faster on very large inputs")
     train.add_argument("--resumable", action="store_true", help="keep finished stages, and reuse those found")
     train.set_defaults(run=_train)

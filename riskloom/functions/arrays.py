@@ -1,6 +1,5 @@
 """Moving feature vectors between Arrow batches and NumPy inside tasks."""
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,8 +36,9 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def chunks(array: np.ndarray, size: int) -> list[np.ndarray]:
-    """Consecutive pieces of about `size` rows, and of one row at least."""
-    return np.array_split(array, math.ceil(len(array) / max(size, 1)))
+    """Consecutive pieces of up to `size` rows, and of one row at least."""
+    size = max(size, 1)
+    return [array[start : start + size] for start in range(0, len(array), size)]
 
 
 def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

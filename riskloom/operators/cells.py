@@ -1,11 +1,12 @@
 """Box-shaped cells of feature space: the unit by which the neighbour search is partitioned."""
 
 from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from riskloom.functions.arrays import positions_by_value
+from riskloom.functions.arrays import chunks, positions_by_value
 
 # A task compares queries with its cell's points in blocks of at most this many points.
 BLOCK_POINTS = 512
@@ -13,12 +14,15 @@ BLOCK_POINTS = 512
 # Shrinks computed lower bounds by more than their rounding error, so no true neighbour is pruned.
 _SAFE = 1 - 1e-12
 
+# Bounds a task's memory even if every point reaches every cell.
+_PAIRS_PER_STEP = 4_000_000
+
 
 @dataclass(frozen=True)
 class Cells:
     """Nested median cuts. Box n is cut along `axis[n]` into box `first_child[n]` and the next one.
 
-    Uncut boxes have `first_child` 0; they are the cells, and are numbered among themselves from 0.
+    Uncut boxes have `first_child` 0; they are the cells, and `cell_no` numbers them from 0.
     `low` and `high` bound a box along its own axis.
     """
 
@@ -27,6 +31,7 @@ class Cells:
     low: np.ndarray
     high: np.ndarray
     first_child: np.ndarray
+    cell_no: np.ndarray
 
     @classmethod
     def fit(cls, points: np.ndarray, capacity: int) -> "Cells":
@@ -45,10 +50,11 @@ class Cells:
             on_axis = np.arange(len(low)) == axis
             pending.append((inside[below], low, np.where(on_axis, cut, high)))
             pending.append((inside[~below], np.where(on_axis, cut, low), high))
-        return cls(*map(np.array, zip(*boxes)))
+        *cuts, first_child = map(np.array, zip(*boxes))
+        return cls(*cuts, first_child, cell_no=np.cumsum(first_child == 0) - 1)
 
     def __len__(self) -> int:
-        return int((self.first_child == 0).sum())
+        return int(self.cell_no[-1]) + 1
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """The cell that holds each point."""
@@ -56,10 +62,17 @@ class Cells:
         while len(descending := np.flatnonzero(self.first_child[box])):
             at = box[descending]
             box[descending] = self.first_child[at] + (points[descending, self.axis[at]] > self.cut[at])
-        return self._cell_number(box)
+        return self.cell_no[box]
+
+    def others_within(self, points: np.ndarray, squared_radius: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some points at a time, pairs of a point's position and a cell besides its home within its radius."""
+        home = self.home(points)
+        for some in chunks(np.arange(len(points)), _PAIRS_PER_STEP // len(self)):
+            position, cell = self._within(points[some], squared_radius[some])
+            away = cell != home[some[position]]
+            yield some[position[away]], cell[away]
 
-    def others_within(self, points: np.ndarray, squared_radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's position and a cell, other than its home, that lies within its radius."""
+    def _within(self, points: np.ndarray, squared_radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         point, box, squared_gap = np.arange(len(points)), np.zeros(len(points), int), np.zeros(len(points))
         found = []
         while len(point):
@@ -79,12 +92,7 @@ class Cells:
             box = np.concatenate([near_half, far_half[crosses]])
             squared_gap = np.concatenate([squared_gap, far_gap[crosses]])
         point, box = map(np.concatenate, zip(*found))
-        cell = self._cell_number(box)
-        away = cell != self.home(points)[point]
-        return point[away], cell[away]
-
-    def _cell_number(self, box: np.ndarray) -> np.ndarray:
-        return np.cumsum(self.first_child == 0)[box] - 1
+        return point, self.cell_no[box]
 
 
 class Candidates:
@@ -125,9 +133,9 @@ class CellSearch:
         found = Candidates(squared_radius, self.count)
         for block, asking in positions_by_value(self.blocks.home(queries)):
             self._compare(block, queries, asking, found)
-        asking, blocks = self.blocks.others_within(queries, found.bound() * self.reach**2)
-        for block, own in positions_by_value(blocks):
-            self._compare(block, queries, asking[own], found)
+        for asking, blocks in self.blocks.others_within(queries, found.bound() * self.reach**2):
+            for block, own in positions_by_value(blocks):
+                self._compare(block, queries, asking[own], found)
         return found
 
     def _compare(self, block: int, queries: np.ndarray, asking: np.ndarray, found: Candidates) -> None:

@@ -153,8 +153,10 @@ class _CellWork:
     def send_visitors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bound = batch["bound"].to_numpy() * self.reach**2
-            positions, cells = self.cells.value.others_within(to_matrix(batch["features"]), bound)
-            yield batch.drop_columns("cell").take(positions).append_column("cell", pa.array(cells, pa.int32()))
+            for positions, cells in self.cells.value.others_within(to_matrix(batch["features"]), bound):
+                for some in chunks(np.arange(len(cells)), _QUERIES_PER_STEP):
+                    visitors = batch.drop_columns("cell").take(positions[some])
+                    yield visitors.append_column("cell", pa.array(cells[some], pa.int32()))
 
     def search_visited(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows arrive by cell, residents first. Those are held; visitors, who may be many, stream by."""

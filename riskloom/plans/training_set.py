@@ -17,7 +17,7 @@ from riskloom.operators.metrics import evaluate
 from riskloom.operators.neighbors import EXACT
 from riskloom.operators.oversampling import Smote
 from riskloom.operators.preprocessing import Preprocessor
-from riskloom.operators.splitting import stratified_split, train_quotas
+from riskloom.operators.splitting import stratified_split, subject_split, train_quotas
 from riskloom.presets import SEED, Preset
 from riskloom.sources.folders import Location
 from riskloom.sources.scratch import materialize
@@ -38,9 +38,9 @@ def select_features(visits: DataFrame, preset: Preset) -> list[str]:
     return features
 
 
-def stage_counts(counts: ClassCounts) -> dict[str, ClassCounts]:
-    """The class counts at each stage; the exact split and oversampling fix them in advance."""
-    train = train_quotas(counts)
+def stage_counts(counts: ClassCounts, train: ClassCounts | None = None) -> dict[str, ClassCounts]:
+    """The class counts at each stage, by default for the stratified split, which fixes them in advance."""
+    train = train or train_quotas(counts)
     return {"labelled": counts, "train": train, "test": counts.without(train), "balanced": train.balanced()}
 
 
@@ -57,6 +57,7 @@ class Cohort:
     def from_visits(cls, visits: DataFrame, preset: Preset, seed: int = SEED, keep: tuple[str, ...] = ()) -> "Cohort":
         """Clean the labelled visits, carrying the columns in `keep` along."""
         features = select_features(visits, preset)
+        require_columns(visits, keep, "beside the features")
         rows = labelled(visits, preset.target)
         preprocessor = Preprocessor.fit(rows, features, preset)
         if not preprocessor.features:
@@ -68,6 +69,10 @@ class Cohort:
         """Hold out a stratified fifth of the rows."""
         return self.with_split(stratified_split(self.rows, self.counts, self.seed), train_quotas(self.counts))
 
+    def split_by_subject(self) -> "TrainingSet":
+        """Hold out a stratified fifth of the subjects. The cohort must have kept `rid`."""
+        return self.with_split(subject_split(self.rows, self.seed).select(*self.rows.columns, "split"))
+
     def with_split(self, rows: DataFrame, train_counts: ClassCounts | None = None) -> "TrainingSet":
         """Scale the cohort's `rows`, given with any `split` column, by their "train" part."""
         train = rows.where(F.col("split") == "train")

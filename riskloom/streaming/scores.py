@@ -11,6 +11,9 @@ from riskloom.sources.scratch import materialize
 from riskloom.sources.versioned import VersionedTable
 from riskloom.streaming.runner import MaintainedTable, start
 
+# Up to this many of a batch's runs are listed in a filter, which lets the scan skip other runs' files.
+_MAX_LISTED_RUNS = 200
+
 
 class LiveDailyMetrics(MaintainedTable):
     """Each model family's confusion counts and rates per day. A late row counts on its own day."""
@@ -38,12 +41,12 @@ class LiveLeaderboards(MaintainedTable):
 
     def _refresh(self, batch: DataFrame, number: int) -> None:
         added = materialize(score_histogram(batch, self.table.key))
-        first, last = added.agg(F.min("run_id"), F.max("run_id")).first()
+        runs = [row.run_id for row in added.select("run_id").distinct().take(_MAX_LISTED_RUNS + 1)]
+        may_be_touched = F.col("run_id").isin(runs) if len(runs) <= _MAX_LISTED_RUNS else F.lit(True)
 
         def stored_like(*keys: str) -> DataFrame:
-            # The range lets the scan skip files that hold none of the batch's runs.
-            in_range = self.histograms.read().where(F.col("run_id").between(first, last))
-            return in_range.join(added.select(*keys).distinct(), list(keys), "left_semi")
+            stored = self.histograms.read().where(may_be_touched)
+            return stored.join(added.select(*keys).distinct(), list(keys), "left_semi")
 
         totals = added
         if self.histograms.exists():

@@ -3,14 +3,19 @@ import shutil
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError, StorageError
 from riskloom.jobs import preparation
+from riskloom.models.stages import VisitPreparer
+from riskloom.operators.labels import labelled
 from riskloom.operators.preprocessing import Preprocessor
 from riskloom.plans.training_set import Cohort, select_features
 from riskloom.presets import BASIC, EXTENDED
 from riskloom.sources.folders import Location
+from riskloom.sources.tables import read_table
 from tests.brute_force import FEATURES, cleaned_visits, standardized
 from tests.helpers import assert_same_rows, frame, table
 
@@ -103,6 +108,15 @@ def test_preset_names_match_in_any_case_and_absent_ones_are_ignored(spark):
         select_features(visits.withColumn("Label", F.lit(1)), BASIC)
 
 
+def test_the_preprocessing_works_as_a_stored_mllib_stage(spark, small_dir, output):
+    visits = read_table(spark, small_dir, "core_visits")
+    fitted = Pipeline(stages=[VisitPreparer(BASIC), DecisionTreeClassifier()]).fit(labelled(visits))
+    fitted.save(output.path)
+    models = (fitted, PipelineModel.load(output.path))
+    assert fitted.stages[0].preprocessor.names == FEATURES
+    assert_same_rows(*(model.transform(visits).select("row_id", "prediction") for model in models))
+
+
 def test_basic_training_set_is_scaled_by_its_training_rows(spark, awkward_dir, output):
     result = frame(preparation.basic_training_set(spark, awkward_dir, output.path)).set_index("row_id")
     cleaned = cleaned_visits(table(awkward_dir, "core_visits"))
@@ -130,7 +144,7 @@ def test_extended_training_set_and_its_stored_preprocessing(spark, awkward_dir,
 
     folder = output / "training_set"
     stored, test = Preprocessor.load(folder / "preprocessing"), (folder / "test").read_parquet()
-    raw_test = spark.read.parquet(f"{awkward_dir}/extended_visits.parquet").join(test, "row_id", "left_semi")
+    raw_test = read_table(spark, awkward_dir, "extended_visits").join(test, "row_id", "left_semi")
     assert_same_rows(stored.transform(raw_test).select("row_id", *stored.named_columns()), test.drop("label"))
 
     partial = tmp_path / "partial"

@@ -133,6 +133,23 @@ def test_a_failed_explanation_does_not_fail_the_run(visits, quick_learners, outp
     assert "The explanation failed" in caplog.text
 
 
+def test_a_run_can_hold_out_whole_subjects(visits, output):
+    settings = RunSettings(BASIC, (learners.LOGISTIC_REGRESSION,), by_subject=True)
+    result = TrainingRun(visits, settings, output, resumable=True).run().first()
+    trained, tested = (
+        frame((output / "stages" / "prepared" / name).read_parquet().join(visits, "row_id"))
+        for name in ("balanced", "test")
+    )
+    assert result.test_rows == len(tested)
+    assert set(trained["rid"].dropna()).isdisjoint(tested["rid"])
+
+
+def test_a_folder_with_other_files_is_refused(visits, output):
+    (output / "report.json").write_json({})
+    with pytest.raises(StorageError, match="choose an empty folder"):
+        TrainingRun(visits, RunSettings(BASIC), output)
+
+
 def test_unusable_input_is_refused_before_anything_is_written(visits, output):
     few_positives = visits.where("target_2yr = 0").union(visits.where("target_2yr = 1").orderBy("row_id").limit(4))
     for rows, complaint in ((visits.drop("target_2yr"), "lacks target_2yr"), (few_positives, "Label 1 has 3 rows")):
