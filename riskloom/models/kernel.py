@@ -29,6 +29,25 @@ def radial_kernel(matrix: np.ndarray, landmarks: np.ndarray, gamma: float) -> np
     return np.exp(-gamma * np.vstack(squared))
 
 
+@dataclass(frozen=True)
+class KernelBasis:
+    """Coordinates in which a plain dot product approximates the kernel."""
+
+    gamma: float
+    landmarks: np.ndarray
+    whitening: np.ndarray
+
+    @classmethod
+    def spanned_by(cls, sample: np.ndarray, gamma: float) -> "KernelBasis":
+        landmarks = np.unique(sample, axis=0)
+        strengths, directions = np.linalg.eigh(radial_kernel(landmarks, landmarks, gamma))
+        kept = strengths > 1e-10 * strengths[-1]
+        return cls(gamma, landmarks, directions[:, kept] / np.sqrt(strengths[kept]))
+
+    def project(self, matrix: np.ndarray) -> np.ndarray:
+        return radial_kernel(matrix, self.landmarks, self.gamma) @ self.whitening
+
+
 @dataclass(frozen=True)
 class KernelModel:
     """The sign of the `margin` is the prediction; `sigmoid(slope * margin + offset)` is the score."""

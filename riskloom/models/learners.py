@@ -8,14 +8,15 @@ from typing import Protocol
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import array_per_row
+from riskloom.functions.arrays import Shared, array_per_row, to_matrix
 from riskloom.models import families
 from riskloom.models.families import Classifier
-from riskloom.models.kernel import KernelModel, radial_kernel
+from riskloom.models.kernel import KernelBasis, KernelModel
 from riskloom.models.linear import LinearModel
 from riskloom.models.training_data import TrainingData, Weighting
 from riskloom.models.trees import TreeEnsemble
@@ -24,7 +25,7 @@ from riskloom.operators.frames import stack
 from riskloom.operators.logistic import fit_logistic
 from riskloom.operators.splitting import sample_rows
 from riskloom.session import run_concurrently
-from riskloom.sources.scratch import scratch_path
+from riskloom.sources.scratch import materialize, scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -54,7 +55,6 @@ class Logistic:
             maxIter=self.max_iterations,
             regParam=1 / (self.c * data.counts.total),
             standardization=False,
-            tol=1e-9,
             weightCol="weight",
         ).fit(data.vectors("balanced", rows_per_task=25_000))
         if fitted.summary.totalIterations >= self.max_iterations:
@@ -123,7 +123,7 @@ class Boosting:
             minInstancesPerNode=self.min_leaf_rows,
             weightCol="weight",
             seed=data.seed,
-        ).fit(data.vectors(self.weighting, rows_per_task=8_000))
+        ).fit(data.vectors(self.weighting, rows_per_task=25_000))
         # A regression node's statistics start with its weight and its weighted sum of residuals.
         nodes = _node_table(data.rows.sparkSession, fitted, cover="stats[0]")
         # MLlib's margin is half the log-odds.
@@ -147,25 +147,29 @@ class KernelSvm:
     family: str = families.KERNEL_SVM
 
     def fit(self, data: TrainingData) -> KernelModel:
-        variance = data.rows.select(F.explode("features").alias("cell")).agg(F.var_pop("cell")).first()[0]
-        # Rounding hides the last bits of the distributed sum, which vary with task order.
-        gamma = float(f"{1 / (data.width * variance):.10e}") if variance else 1.0
-        sample = sample_rows(data.rows, self.landmarks, data.seed)
-        landmarks = np.unique([row.features for row in sample.select("features").collect()], axis=0)
-        strengths, directions = np.linalg.eigh(radial_kernel(landmarks, landmarks, gamma))
-        kept = strengths > 1e-10 * strengths[-1]
-        projection = directions[:, kept] / np.sqrt(strengths[kept])
-
-        projected = array_per_row(lambda matrix: radial_kernel(matrix, landmarks, gamma) @ projection, "features")
+        sample = sample_rows(data.rows, self.landmarks, data.seed).select("features").toArrow()
+        basis = KernelBasis.spanned_by(to_matrix(sample["features"]), self._gamma(data))
+        shared = Shared(data.rows.sparkSession, basis)
+        projected = array_per_row(lambda matrix: shared.value.project(matrix), "features")
+        # Projected rows are many times wider, so only the plain ones go to the shared folder.
+        rows = materialize(data.laid_out("balanced", rows_per_task=5_000))
         fitted = LinearSVC(
             maxIter=self.max_iterations,
             regParam=1 / (self.c * data.counts.total),
             standardization=False,
             tol=self.tolerance,
             weightCol="weight",
-        ).fit(data.vectors("balanced", rows_per_task=5_000, features=projected))
-        weights = projection @ fitted.coefficients.toArray()
-        return self._calibrated(KernelModel(gamma, landmarks.tolist(), weights.tolist(), fitted.intercept), data)
+        ).fit(rows.withColumn("features", array_to_vector(projected)))
+        weights = basis.whitening @ fitted.coefficients.toArray()
+        model = KernelModel(basis.gamma, basis.landmarks.tolist(), weights.tolist(), fitted.intercept)
+        return self._calibrated(model, data)
+
+    @staticmethod
+    def _gamma(data: TrainingData) -> float:
+        """One over the number of features times the variance of all cells."""
+        variance = data.rows.select(F.explode("features").alias("cell")).agg(F.var_pop("cell")).first()[0]
+        # Rounding hides the last bits of the distributed sum, which vary with task order.
+        return float(f"{1 / (data.width * variance):.10e}") if variance else 1.0
 
     @staticmethod
     def _calibrated(model: KernelModel, data: TrainingData) -> KernelModel:

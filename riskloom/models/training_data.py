@@ -37,15 +37,24 @@ class TrainingData:
             return balanced_weight(self.counts)
         return cost_weight(self.positive_weight if weighting == "cost" else 1.0)
 
-    def vectors(self, weighting: Weighting, rows_per_task: int, features: Column | None = None) -> DataFrame:
-        """`label`, `weight` and a `features` vector for MLlib.
+    def laid_out(self, weighting: Weighting, rows_per_task: int) -> DataFrame:
+        """`label`, `weight` and `features`, in partitions and an order that the rows alone decide.
 
-        MLlib samples by partition and position, so both are fixed here by the rows alone; a rerun
-        then gives the same model on any cluster. Every iteration merges statistics from all tasks,
-        so beyond `rows_per_task` tasks grow in size as well as in number.
+        MLlib samples by partition and position, so a rerun then gives the same model on any
+        cluster. Every iteration merges statistics from all tasks, so beyond `rows_per_task` the
+        tasks grow in size as well as in number.
         """
         rows = self.counts.total
         tasks = max(2, math.ceil(math.sqrt(rows / rows_per_task)), math.ceil(rows / MAX_ROWS_PER_TASK))
-        laid_out = self.rows.repartition(tasks, "row_id").sortWithinPartitions("row_id", "is_synthetic")
-        vector = array_to_vector(F.col("features") if features is None else features)
-        return materialize(laid_out.select("label", self.weight(weighting).alias("weight"), vector.alias("features")))
+        # Similar rows reach the same tree nodes, so keeping them together saves cache misses.
+        region = F.transform("features", lambda value: F.floor(value))
+        return (
+            self.rows.repartition(tasks, "row_id")
+            .withColumn("region", region)
+            .sortWithinPartitions("region", "row_id", "is_synthetic")
+            .select("label", self.weight(weighting).alias("weight"), "features")
+        )
+
+    def vectors(self, weighting: Weighting, rows_per_task: int) -> DataFrame:
+        """The `laid_out` rows, materialized, with `features` as an MLlib vector."""
+        return materialize(self.laid_out(weighting, rows_per_task).withColumn("features", array_to_vector("features")))

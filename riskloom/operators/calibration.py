@@ -25,7 +25,7 @@ def calibrate(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     Groups that lack a label or have a single distinct score have no unique fit and are left out.
     """
     scored = scored.select(*groups, "label", "score")
-    sigmoids = _fit_sigmoids(scored, groups)
+    sigmoids = materialize(_fit_sigmoids(scored, groups))
 
     def brier(probability: Column) -> Column:
         return F.avg((F.col("label") - probability) ** 2)

@@ -64,19 +64,24 @@ class TextEncoder:
 
     def code_expressions(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
         """`rows` joined to the large vocabularies, and an expression over them for each feature's code."""
-        codes = {}
+        joined, codes = rows, {}
         for name, vocabulary in self.vocabularies.items():
             text = as_text(column(name))
             if vocabulary.texts is not None:
                 codes[name] = _listed_code(text, vocabulary.texts)
                 continue
             code = f"_code_{len(codes)}"
-            entries = self.dictionary.where(F.col("feature") == name).select(
-                F.col("text_value").alias("_text"), F.col("code").alias(code)
+            entries = self.dictionary.where(F.col("feature") == name)
+            joined = lookup(
+                joined.withColumn("_text", text),
+                entries.select(F.col("text_value").alias("_text"), F.col("code").alias(code)),
+                ["_text"],
+                "left",
+                table_bytes=vocabulary.table_bytes,
+                key_source=rows.select(text.alias("_text")),
             )
-            rows = lookup(rows.withColumn("_text", text), entries, ["_text"], "left", vocabulary.table_bytes)
             codes[name] = F.coalesce(code, F.lit(vocabulary.size))
-        return rows, codes
+        return joined, codes
 
 
 def dictionaries(rows: DataFrame, features: Sequence[str]) -> DataFrame:

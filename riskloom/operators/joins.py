@@ -13,24 +13,30 @@ BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 48
 ROWS_PER_SALT = 1_000_000
 
-# At most this many keys are salted. Any other key then holds under a millionth of the rows.
-_MAX_HOT_KEYS = 1_000_000
+# At most this many keys are salted. The others, each under a 100,000th of the rows, join unsalted.
+_MAX_HOT_KEYS = 100_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", table_bytes: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    table_bytes: int | None = None,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that holds each key once, as an "inner" or a "left" join.
 
-    The table is measured, unless `table_bytes` already bounds its size, and broadcast if it is
-    small. Otherwise both sides are shuffled, with the rows of frequent keys split over many tasks.
+    The table is measured first, so it should be materialized. A small one is broadcast. Otherwise
+    both sides are shuffled, with the rows of frequent keys split over many tasks.
+
+    Args:
+        table_bytes: A known bound on the table's size, which spares measuring it.
+        key_source: The keys of `rows` in a frame that is cheaper to count than `rows` itself.
     """
-    if table_bytes is None:
-        table = materialize(table)
-        table_bytes = _measure(table)
-    if table_bytes <= BROADCAST_BYTES:
+    if (_measure(table) if table_bytes is None else table_bytes) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, keys, how)
+    return _salted_join(rows, table, keys, how, _hot_keys(rows if key_source is None else key_source, keys))
 
 
 def _measure(table: DataFrame) -> int:
@@ -47,15 +53,19 @@ def _width(value: Column, kind: DataType) -> Column:
     return F.lit(8)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    key_hash = F.xxhash64(*map(column, keys))
-    hot_keys = materialize(
-        rows.groupBy(key_hash.alias("_key_hash"))
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of the keys with too many rows for one task, and how many tasks each needs."""
+    return materialize(
+        rows.groupBy(F.xxhash64(*map(column, keys)).alias("_key_hash"))
         .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_MAX_HOT_KEYS)
     )
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot_keys: DataFrame) -> DataFrame:
+    key_hash = F.xxhash64(*map(column, keys))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

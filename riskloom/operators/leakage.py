@@ -27,7 +27,7 @@ def audit_test_sets(visits: DataFrame, tested: DataFrame, features: Sequence[str
     test_visits = materialize(tested.select("run_id", "row_id").distinct().join(visits, "row_id"))
 
     def overlap(key: str) -> GroupedData:
-        everywhere = visits.groupBy(key).agg(F.count("*").alias("all_rows"))
+        everywhere = materialize(visits.groupBy(key).agg(F.count("*").alias("all_rows")))
         in_run = test_visits.groupBy("run_id", key).agg(F.count("*").alias("rows"))
         return lookup(in_run, everywhere, [key]).groupBy("run_id")
 

@@ -94,7 +94,7 @@ def _surplus_copies(rows: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """Neighbours of the rows that were left out of the search: their first `k` copies."""
     crowds = points.groupBy("features").agg(F.sort_array(F.collect_list("row_id")).alias("ids"))
     return (
-        lookup(rows, crowds.where(F.size("ids") > k), ["features"])
+        lookup(rows, materialize(crowds.where(F.size("ids") > k)), ["features"])
         .where(F.col("row_id") > F.col("ids")[k])
         .select("row_id", F.posexplode(F.slice("ids", 1, k)).alias("place", "neighbor_id"))
         .withColumns({"place": F.col("place") + 1, "distance": F.lit(0.0)})

@@ -12,7 +12,7 @@ from riskloom.operators.labels import ClassCounts
 from riskloom.operators.neighbors import EXACT, NEIGHBORS, nearest_neighbors
 from riskloom.operators.ordering import with_position
 from riskloom.presets import SEED
-from riskloom.sources.scratch import materialize
+from riskloom.session import run_together
 
 _DRAWS_PER_TASK = 5_000_000
 
@@ -49,13 +49,16 @@ class Smote:
         lacking = max(counts) - min(counts)
         if lacking:
             counts.require(self.neighbors + 1, f"oversampling with {self.neighbors} neighbours")
-        needed = rows.where((F.col("label") == counts.minority) & F.lit(lacking > 0))
-        minority = materialize(
-            with_position(needed.select("row_id", "label", "features"), ["label"], "row_id", "parent_no")
+        is_parent = (F.col("label") == counts.minority) & F.lit(lacking > 0)
+        minority = rows.where(is_parent).select("row_id", "label", "features")
+        numbered, neighbors = run_together(
+            rows.sparkSession,
+            lambda: with_position(minority, ["label"], "row_id", "parent_no"),
+            lambda: nearest_neighbors(minority, self.neighbors, self.reach),
         )
-        parents = minority.withColumnsRenamed({"row_id": "parent_id", "features": "parent"})
+        parents = numbered.withColumnsRenamed({"row_id": "parent_id", "features": "parent"})
+        links = neighbors.withColumnRenamed("row_id", "parent_id")
         ends = minority.select(F.col("row_id").alias("end_id"), F.col("features").alias("neighbor"))
-        links = nearest_neighbors(minority, self.neighbors, self.reach).withColumnRenamed("row_id", "parent_id")
         # Many equal rows all name the same few neighbours. Each has those features itself, which
         # keeps such a crowd from meeting in one task of the join.
         end_id = F.when(F.col("distance") == 0, F.col("parent_id")).otherwise(F.col("neighbor_id"))

@@ -6,8 +6,6 @@ Prepared rows carry their inputs as one array column, `features`, in a fixed ord
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
-from operator import call
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,7 +18,7 @@ from riskloom.operators.encoding import TextEncoder, Vocabulary
 from riskloom.operators.frames import feature_cells
 from riskloom.operators.profiling import FEW_VALUES, exact_medians, is_sparse, number_cells
 from riskloom.presets import Preset
-from riskloom.session import run_concurrently
+from riskloom.session import run_together
 from riskloom.sources.folders import Location
 
 NUMERIC = "numeric"
@@ -58,9 +56,11 @@ class Preprocessor:
     def fit(cls, rows: DataFrame, names: Sequence[str], preset: Preset) -> "Preprocessor":
         """Learn codes, fill values and roles of the named columns. `with_scaler` adds the scaling."""
         texts, numbers = text_and_number_columns(rows, names)
-        profiled = numbers if preset.data_driven else []
-        steps = (partial(TextEncoder.fit, rows, texts), partial(_number_profiles, rows, profiled))
-        encoder, profiles = run_concurrently(rows.sparkSession, call, steps)
+        encoder, profiles = run_together(
+            rows.sparkSession,
+            lambda: TextEncoder.fit(rows, texts),
+            lambda: _number_profiles(rows, numbers if preset.data_driven else []),
+        )
         sparse = [name for name in numbers if name in profiles and profiles[name].sparse]
 
         def describe(name: str) -> Feature:

@@ -80,7 +80,7 @@ def _placements(visits: DataFrame, slots: range) -> DataFrame:
         *model, "score", *(f"{name}_before + {name} / 2 AS {name}" for name in shared)
     )
     return (
-        lookup(entries.drop("scores"), below, [*model, "score"])
+        lookup(entries.drop("scores"), materialize(below), [*model, "score"])
         .groupBy("run_id", "row_id", "label")
         .agg(
             *(

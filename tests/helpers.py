@@ -1,5 +1,6 @@
 """Comparing results, and reading test tables without Spark."""
 
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -18,12 +19,13 @@ def table(data_dir: str, name: str) -> pd.DataFrame:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pandas()
 
 
+@cache
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process connection with a view for each table of the folder."""
+    """An in-process connection that holds the folder's tables."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+        connection.sql(f"CREATE TABLE {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
