@@ -43,10 +43,16 @@ class Trees:
         nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
         field = {name: nodes[name].to_numpy() for name in NODE_COLUMNS}
         tree_key = field["tree_no"].astype(np.int64) << 32
-        child_numbers = [np.where(field["is_leaf"], field["node_no"], field[side]) for side in ("left_no", "right_no")]
+        node_key = tree_key + field["node_no"]
+        child_keys = np.column_stack(
+            [np.where(field["is_leaf"], node_key, tree_key + field[side]) for side in ("left_no", "right_no")]
+        )
+        children = np.searchsorted(node_key, child_keys)
+        if (node_key.take(children, mode="clip") != child_keys).any():
+            raise StorageError("A tree is incomplete: one of its splits leads to an absent node")
         return cls(
             roots=np.flatnonzero(field["node_no"] == 0),
-            children=np.searchsorted(tree_key + field["node_no"], tree_key[:, None] + np.column_stack(child_numbers)),
+            children=children,
             feature=np.where(field["is_leaf"], 0, field["feature_no"]).astype(np.intp),
             threshold=field["threshold"],
             cover=field["cover"],
@@ -57,10 +63,11 @@ class Trees:
         """Tree by tree, the value of the leaf that each row reaches."""
         cells, row_start = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
         for root in self.roots:
-            node, before = self.children[root].take(matrix[:, self.feature[root]] > self.threshold[root]), root
-            while (node != before).any():
+            goes_right = matrix[:, self.feature[root]] > self.threshold[root]
+            parent, node = root, self.children[root].take(goes_right)
+            while (node != parent).any():
                 goes_right = cells.take(row_start + self.feature.take(node)) > self.threshold.take(node)
-                node, before = self.children.take(2 * node + goes_right), node
+                parent, node = node, self.children.take(2 * node + goes_right)
             yield self.value.take(node)
 
 

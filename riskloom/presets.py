@@ -4,6 +4,8 @@ from dataclasses import dataclass, replace
 
 SEED = 42
 TARGET = "target_2yr"
+
+# The outcome column for each horizon, in years.
 HORIZON_TARGETS = {1: "target_1yr", 2: "target_2yr", 3: "target_3yr", 5: "target_5yr"}
 
 
@@ -44,6 +46,7 @@ class Preset:
         return replace(self, target=target, dropped=dropped)
 
 
+# The core export's identifiers and other outcomes, and its two coded features.
 BASIC = Preset(
     name="basic",
     dropped=("rid", "viscode", "examdate", "diagnosis", "target_1yr", "target_3yr", "target_5yr"),
@@ -51,6 +54,7 @@ BASIC = Preset(
     data_driven=False,
 )
 
+# The wide export also has a second visit code, a dementia flag and more coded demographics.
 EXTENDED = Preset(
     name="extended",
     dropped=(

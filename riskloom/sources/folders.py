@@ -1,8 +1,11 @@
 """Paths on any file system that Spark can reach, with all-or-nothing writes."""
 
+import csv
+import io
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -46,27 +49,31 @@ class Location:
     def create(self, write: Callable[["Location"], Any]) -> None:
         """Let `write` fill a new location, then move it here in one step."""
         self._refuse_existing()
-        staging = self._staging()
+        staging = Location(self.spark, self._hadoop_path.getParent().toString() or ".") / f"_{uuid.uuid4().hex}"
         write(staging)
-        self._take(staging)
+        self._refuse_existing()
+        if not self._file_system.rename(staging._hadoop_path, self._hadoop_path):
+            raise StorageError(f"Could not move {staging.path} to {self.path}")
 
-    def write_json(self, document: Any) -> None:
+    def write_text(self, text: str) -> None:
         def write(staging: Location) -> None:
-            stream = self._file_system.create(staging._hadoop_path, False)
-            try:
-                stream.write(json.dumps(document, indent=2).encode())
-            finally:
-                stream.close()
+            with closing(self._file_system.create(staging._hadoop_path, False)) as stream:
+                stream.write(text.encode())
 
         self.create(write)
 
+    def write_csv(self, lines: Iterable[Iterable]) -> None:
+        """Store a short report as a single CSV file."""
+        text = io.StringIO()
+        csv.writer(text, lineterminator="\n").writerows(lines)
+        self.write_text(text.getvalue())
+
+    def write_json(self, document: Any) -> None:
+        self.write_text(json.dumps(document, indent=2))
+
     def read_json(self) -> Any:
-        self.require()
-        stream = self._file_system.open(self._hadoop_path)
-        try:
+        with closing(self._file_system.open(self.require()._hadoop_path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def write_parquet(self, rows: DataFrame) -> DataFrame:
         """Store `rows` and return them as read back."""
@@ -74,16 +81,7 @@ class Location:
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def read_parquet(self) -> DataFrame:
-        self.require()
-        return self.spark.read.parquet(self.path)
-
-    def write_csv_report(self, rows: DataFrame) -> None:
-        """Store a short, already ordered report as a single headed CSV file."""
-        self._refuse_existing()
-        staging = self._staging()
-        rows.coalesce(1).write.csv(staging.path, header=True)
-        self._take(staging / staging.names("part-*")[0])
-        self._file_system.delete(staging._hadoop_path, True)
+        return self.spark.read.parquet(self.require().path)
 
     @cached_property
     def _hadoop_path(self):
@@ -96,11 +94,3 @@ class Location:
     def _refuse_existing(self) -> None:
         if self.exists():
             raise StorageError(f"{self.path} already exists; choose a new path")
-
-    def _staging(self) -> "Location":
-        return Location(self.spark, self._hadoop_path.getParent().toString()) / f"_{uuid.uuid4().hex}"
-
-    def _take(self, source: "Location") -> None:
-        self._refuse_existing()
-        if not self._file_system.rename(source._hadoop_path, self._hadoop_path):
-            raise StorageError(f"Could not move {source.path} to {self.path}")

@@ -60,8 +60,8 @@ def test_an_absent_table_is_named(output):
         VersionedTable(output).read()
 
 
-def test_a_report_is_one_file(spark, output):
-    (output / "report.csv").write_csv_report(entries(spark, a=1, b=2))
+def test_a_report_is_one_file(output):
+    (output / "report.csv").write_csv([("key", "value"), ("a", 1), ("b", 2)])
     assert Path(output.path, "report.csv").read_text() == "key,value\na,1\nb,2\n"
     assert output.names() == ["report.csv"]
 

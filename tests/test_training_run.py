@@ -152,7 +152,12 @@ def test_a_folder_with_other_files_is_refused(visits, output):
 
 def test_unusable_input_is_refused_before_anything_is_written(visits, output):
     few_positives = visits.where("target_2yr = 0").union(visits.where("target_2yr = 1").orderBy("row_id").limit(4))
-    for rows, complaint in ((visits.drop("target_2yr"), "lacks target_2yr"), (few_positives, "Label 1 has 3 rows")):
+    unusable = {
+        "lacks target_2yr": visits.drop("target_2yr"),
+        "Label 1 has 3 rows": few_positives,
+        "row_id is null or repeated": visits.union(few_positives),
+    }
+    for complaint, rows in unusable.items():
         with pytest.raises(InputError, match=complaint):
             TrainingRun(rows, RunSettings(BASIC), output).run()
     assert not output.exists()
