@@ -15,6 +15,7 @@ from riskloom.models.trees import NODE_COLUMNS, TreeEnsemble
 from riskloom.operators.encoding import TextEncoder, Vocabulary
 from riskloom.operators.frames import one_row_each, small_frame, stack
 from riskloom.operators.preprocessing import Feature, Preprocessor
+from riskloom.session import run_together
 from riskloom.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -30,10 +31,16 @@ def load_preprocessors(spark: SparkSession, data_dir: str) -> dict[int, Preproce
 
 def load_models(spark: SparkSession, data_dir: str) -> dict[int, ModelBundle]:
     """The stored models by id. Their nodes stay in Spark until a job needs them."""
-    inputs = _model_inputs(spark, data_dir)
     nodes = read_table(spark, data_dir, "stored_nodes")
     counted = nodes.groupBy("model_id").agg(F.count("*"), F.count_if(F.col("node_no") == 0))
-    sizes = {model_id: (node_count, tree_count) for model_id, node_count, tree_count in _collect(counted)}
+    models, inputs, sizes = run_together(
+        spark,
+        lambda: _collect(read_table(spark, data_dir, "stored_models").select("model_id", "family", "intercept")),
+        lambda: _model_inputs(spark, data_dir),
+        lambda: {model_id: (node_count, tree_count) for model_id, node_count, tree_count in _collect(counted)},
+    )
+    if not models:
+        raise StorageError(f"No model is stored in {data_dir}")
 
     def classifier(model_id: int, family: str, intercept: float) -> Classifier:
         if family == LOGISTIC_REGRESSION:
@@ -43,7 +50,6 @@ def load_models(spark: SparkSession, data_dir: str) -> dict[int, ModelBundle]:
         own_nodes = nodes.where(F.col("model_id") == model_id).select(*NODE_COLUMNS)
         return TreeEnsemble(family, own_nodes, *sizes[model_id], 0.0 if family == RANDOM_FOREST else intercept)
 
-    models = _collect(read_table(spark, data_dir, "stored_models").select("model_id", "family", "intercept"))
     return {row.model_id: ModelBundle(_preprocessor(inputs[row.model_id]), classifier(*row)) for row in sorted(models)}
 
 

@@ -70,6 +70,12 @@ def test_types_are_inferred_from_all_fields(spark, folder):
     assert sorted(map(tuple, visits.collect())) == [(1, 1, 2.0, "612", 'a "b", c'), (2, 3, None, ">1700", " NA")]
 
 
+def test_fields_may_span_lines_on_request(spark, folder):
+    (folder / "visits.csv").write_text('note,n\n"two\nlines",7\none,8\n')
+    visits = read_visits(spark, str(folder), "multiline-csv")
+    assert sorted(map(tuple, visits.collect())) == [(1, "two\nlines", 7), (2, "one", 8)]
+
+
 def test_every_marker_is_missing(spark, folder):
     (folder / "visits.csv").write_text("\n".join(["n,text", "0,word", *(f"0,{marker}" for marker in MISSING_MARKERS)]))
     assert read_csv(spark, str(folder)).where(F.col("text").isNull()).count() == 19
