@@ -1,10 +1,11 @@
 """Many-to-one joins that hold up when one key carries a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from riskloom.functions.columns import column
 from riskloom.sources.scratch import materialize
@@ -13,8 +14,8 @@ BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 48
 ROWS_PER_SALT = 1_000_000
 
-# At most this many keys are salted. The others, each under a 100,000th of the rows, join unsalted.
-_MAX_HOT_KEYS = 100_000
+# The list of hot keys is broadcast. Where it would be longer than this, each salt takes more rows.
+MAX_HOT_KEYS = 100_000
 
 
 def lookup(
@@ -24,6 +25,8 @@ def lookup(
     how: str = "inner",
     table_bytes: int | None = None,
     key_source: DataFrame | None = None,
+    counted_in: str | None = None,
+    strategy: str = "merge",
 ) -> DataFrame:
     """Join `rows` to a `table` that holds each key once, as an "inner" or a "left" join.
 
@@ -33,46 +36,54 @@ def lookup(
     Args:
         table_bytes: A known bound on the table's size, which spares measuring it.
         key_source: The keys of `rows` in a frame that is cheaper to count than `rows` itself.
+        counted_in: A column of `table` that already tells how many of `rows` have each key.
+        strategy: The join hint for shuffled sides, "merge" or "shuffle_hash".
     """
-    if (_measure(table) if table_bytes is None else table_bytes) <= BROADCAST_BYTES:
+    if (measure(table) if table_bytes is None else table_bytes) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, keys, how, _hot_keys(rows if key_source is None else key_source, keys))
+    key_hash = F.xxhash64(*map(column, keys))
+    if counted_in:
+        counts = table.where(column(counted_in) > ROWS_PER_SALT).groupBy(key_hash).sum(counted_in)
+    else:
+        counts = (rows if key_source is None else key_source).groupBy(key_hash).count()
+    hot_keys = _hot_keys(counts.toDF("_key_hash", "_rows"))
+    if hot_keys is None:
+        return rows.join(table.hint(strategy), list(keys), how)
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        side = side.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
+        return side.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
-def _measure(table: DataFrame) -> int:
+    salts = F.coalesce("_salts", F.lit(1))
+    # Salting by input partition also separates rows that are exact copies of each other.
+    split_rows = salted(rows, F.pmod(F.spark_partition_id(), salts))
+    copied_table = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return split_rows.join(copied_table.hint(strategy), [*keys, "_salt"], how).drop("_salt")
+
+
+def measure(table: DataFrame) -> int:
+    """About how many bytes the table takes in memory."""
     widths = (_width(column(field.name), field.dataType) for field in table.schema)
     return table.agg(F.sum(sum(widths, F.lit(ROW_OVERHEAD_BYTES)))).first()[0] or 0
 
 
 def _width(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return 8 + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(kind, ArrayType):
         elements = F.aggregate(value, F.lit(0), lambda total, item: total + _width(item, kind.elementType))
         return 16 + F.coalesce(elements, F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), F.lit(16))
     return F.lit(8)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the keys with too many rows for one task, and how many tasks each needs."""
-    return materialize(
-        rows.groupBy(F.xxhash64(*map(column, keys)).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_MAX_HOT_KEYS)
-    )
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot_keys: DataFrame) -> DataFrame:
-    key_hash = F.xxhash64(*map(column, keys))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        side = side.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
-        return side.withColumn("_salt", salt).drop("_key_hash", "_salts")
-
-    # Salting by input partition also separates rows that are exact copies of each other.
-    split_rows = salted(rows, F.pmod(F.spark_partition_id(), salts))
-    copied_table = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return split_rows.join(copied_table.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+def _hot_keys(counts: DataFrame) -> DataFrame | None:
+    """The hashes of the keys with too many rows for one task and how many tasks each needs, if there are any."""
+    frequent = materialize(counts.where(F.col("_rows") > ROWS_PER_SALT))
+    keys, rows = frequent.agg(F.count("*"), F.sum("_rows")).first()
+    if not keys:
+        return None
+    rows_per_salt = ROWS_PER_SALT if keys <= MAX_HOT_KEYS else math.ceil(rows / MAX_HOT_KEYS)
+    salts = F.ceil(F.col("_rows") / rows_per_salt)
+    return frequent.where(salts > 1).select("_key_hash", salts.alias("_salts"))

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +32,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and return them without their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: for wide rows whose readers need only some columns."""
+    return _write_table(rows, scratch_path(rows.sparkSession, "table"))
+
+
+class Workspace:
+    """A new folder for the Parquet intermediates of one operator, removed when the `with` block ends.
+
+    Whatever outlives the block must be materialized before it ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, scratch_path(spark, "work")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once and return them as read back."""
+        return _write_table(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
