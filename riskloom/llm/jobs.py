@@ -1,5 +1,7 @@
 """Ready-made jobs over the `documents` table (doc_id, text, lang, source, n_chars) of a data folder."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from riskloom.llm.vocabularies import PIECE_MODEL, WORD_TOKENIZER, vocabulary_pa
 from riskloom.operators.frames import spread
 from riskloom.sources.tables import read_table
 
+# DuckDB SQL that states two jobs' results directly; the tests hold the jobs to it.
+REPEATED_PASSAGES_SQL = (files(__package__) / "sql" / "repeated_passages.sql").read_text(encoding="utf-8")
+NEAR_COPY_GROUPS_SQL = (files(__package__) / "sql" / "near_copy_groups.sql").read_text(encoding="utf-8")
+
 
 def dropout_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with 10% merge dropout, and tell whether its ids decode to the same text."""
