@@ -14,6 +14,9 @@ BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 48
 ROWS_PER_SALT = 1_000_000
 
+# The `table_bytes` of a table that grows like the rows joined to it, and so is never worth measuring.
+LARGE = 2**63
+
 # The list of hot keys is broadcast. Where it would be longer than this, each salt takes more rows.
 MAX_HOT_KEYS = 100_000
 

@@ -79,7 +79,7 @@ def roc_curve(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     tp = F.col("positives_before") + F.col("positives")
     fp = F.col("negatives_before") + F.col("negatives")
     tn = F.col("negatives_total") - fp
-    return running_totals(by_score, groups, F.desc("score"), ["points", "positives", "negatives"]).select(
+    return running_totals(by_score, groups, "score", ["points", "positives", "negatives"], descending=True).select(
         *groups,
         (F.col("points_before") + 1).alias("point_no"),
         F.col("score").alias("threshold"),

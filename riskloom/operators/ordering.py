@@ -9,17 +9,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskloom.functions.hashing import draw_fraction
+from riskloom.operators.frames import task_count
+from riskloom.presets import SEED
 from riskloom.sources.scratch import materialize
 
 SLICE = "_slice"
 
+_SAMPLE_PER_SLICE = 50
 
-def sliced(rows: DataFrame, groups: Sequence[str], order: Column | str) -> DataFrame:
-    """Add `SLICE`, which never falls as the rows ascend by group and `order`.
 
-    The cuts are sampled anew at each evaluation, so materialize the result before using it twice.
+def sliced(rows: DataFrame, groups: Sequence[str], order: Column | str, descending: bool = False) -> DataFrame:
+    """Materialize rows that are distinct by group and `order`, and add `SLICE`, which never falls along a group.
+
+    A row finds its slice by binary search among sampled cut points. So no row moves until a window
+    over `SLICE` shuffles it, once.
     """
-    return rows.repartitionByRange(*groups, order).withColumn(SLICE, F.spark_partition_id())
+    rows, slices = materialize(rows), task_count(rows.sparkSession)
+    key = F.struct(*groups, order)
+    sample = rows.where(draw_fraction(SEED, "slices", key) * rows.count() < _SAMPLE_PER_SLICE * slices)
+    stride = F.ceil(F.size("keys") / slices)
+    keys = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    cuts = materialize(keys.select(F.filter("keys", lambda _, at: (at > 0) & (at % stride == 0)))).scalar()
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for bit in reversed(range((slices - 1).bit_length())):
+        passed = F.get(cuts, F.col(SLICE) + (2**bit - 1)) <= key
+        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**bit).otherwise(0))
+    return rows.withColumn(SLICE, -F.col(SLICE)) if descending else rows
 
 
 def sum_before(amount: str, window: WindowSpec) -> Column:
@@ -29,15 +45,15 @@ def sum_before(amount: str, window: WindowSpec) -> Column:
 
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Column | str, amounts: Sequence[str]
+    rows: DataFrame, groups: Sequence[str], order: Column | str, amounts: Sequence[str], descending: bool = False
 ) -> DataFrame:
     """Add `<amount>_before` and `<amount>_total` for each integer column in `amounts`.
 
     The first sums the group's rows that come earlier by `order`, the second all of its rows.
     No two rows of a group may tie on `order`; aggregate ties first.
     """
-    rows = materialize(sliced(rows, groups, order))
-    in_slice = Window.partitionBy(SLICE, *groups).orderBy(order)
+    rows = sliced(rows, groups, order, descending)
+    in_slice = Window.partitionBy(SLICE, *groups).orderBy(F.desc(order) if descending else order)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {}
     for amount in amounts:

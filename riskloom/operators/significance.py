@@ -1,18 +1,19 @@
 """Whether one model's ROC-AUC lead over another is larger than chance (DeLong et al., 1988)."""
 
-from itertools import combinations, permutations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import array_of
 from riskloom.functions.values import zero_below
-from riskloom.operators.frames import one_row_each
+from riskloom.operators.frames import stack
 from riskloom.operators.joins import lookup
 from riskloom.operators.labels import label_counts
 from riskloom.operators.ordering import running_totals
 from riskloom.sources.scratch import materialize
 
+# Runs with up to this many models are compared together, and larger ones in classes of doubling size.
+_SMALL_ROSTER = 8
+
 
 def paired_auc(scores: DataFrame) -> DataFrame:
     """Both ROC-AUCs, and the standard error of their difference, for each two models of a run.
@@ -22,17 +23,19 @@ def paired_auc(scores: DataFrame) -> DataFrame:
     scores are ranked once for all its partners; pairs are formed only in the final sums.
     """
     rosters = materialize(scores.groupBy("run_id").agg(F.sort_array(F.collect_set("model")).alias("models")))
-    slots = range(max(rosters.agg(F.max(F.size("models"))).first()[0] or 0, 2))
+    size_class = F.ceil(F.log2(F.greatest(F.size("models"), F.lit(_SMALL_ROSTER))))
+    widths = rosters.groupBy(size_class).agg(F.max(F.size("models"))).collect() or [(0, 1)]
+    return stack(_compare(scores, rosters.where(size_class == number), range(width)) for number, width in widths)
+
+
+def _compare(scores: DataFrame, rosters: DataFrame, slots: range) -> DataFrame:
+    """The comparisons of the runs in `rosters`, whose models each have one of the `slots`."""
     visits = materialize(
         lookup(scores, rosters, ["run_id"])
         .withColumn("slot", F.array_position("models", F.col("model")) - 1)
         .groupBy("run_id", "row_id", "label")
         .agg(array_of(f"max(if(slot = {slot}, score, null))" for slot in slots).alias("scores"))
     )
-    pairs = one_row_each(
-        {"a": a, "b": b, "below_a": F.col(f"below_{a}_{b}"), "below_b": F.col(f"below_{b}_{a}")}
-        for a, b in combinations(slots, 2)
-    )
 
     def among(label: int, value: Column) -> Column:
         return F.when(F.col("label") == label, value)
@@ -42,8 +45,9 @@ def paired_auc(scores: DataFrame) -> DataFrame:
     variance = F.col("variance_1") / negatives**2 / positives + F.col("variance_0") / positives**2 / negatives
     return (
         _placements(visits, slots)
-        .select("run_id", "label", pairs)
-        .where(difference.isNotNull())
+        .select("*", F.inline("placed").alias("a", "below_a"))
+        .select("*", F.inline(F.filter("placed", lambda other: other.slot > F.col("a"))).alias("b", "below_b"))
+        .withColumns({"below_a": F.col("below_a")[F.col("b")], "below_b": F.col("below_b")[F.col("a")]})
         .groupBy("run_id", "a", "b")
         .agg(
             *label_counts(),
@@ -64,9 +68,9 @@ def paired_auc(scores: DataFrame) -> DataFrame:
 
 
 def _placements(visits: DataFrame, slots: range) -> DataFrame:
-    """Per visit, `below_<a>_<b>`: the other label's visits, shared with model b, that model a scores lower.
+    """Per visit, `placed`: the `slot` of each model that scored it, with an array `below`.
 
-    Ties count half. It is null if model a did not score the visit.
+    Its element b counts the other label's visits, shared with model b, that this model scores lower. Ties count half.
     """
     model = ["run_id", "slot"]
     entries = visits.select("*", F.posexplode("scores").alias("slot", "score")).where(F.col("score").isNotNull())
@@ -76,16 +80,8 @@ def _placements(visits: DataFrame, slots: range) -> DataFrame:
         for partner in slots
     }
     by_score = entries.groupBy(*model, "score").agg(*(count.alias(name) for name, count in shared.items()))
-    below = running_totals(by_score, model, "score", list(shared)).selectExpr(
-        *model, "score", *(f"{name}_before + {name} / 2 AS {name}" for name in shared)
-    )
-    return (
-        lookup(entries.drop("scores"), materialize(below), [*model, "score"])
-        .groupBy("run_id", "row_id", "label")
-        .agg(
-            *(
-                F.expr(f"max(if(slot = {a}, if(label = 1, shared_0_{b}, shared_1_{b}), null)) AS below_{a}_{b}")
-                for a, b in permutations(slots, 2)
-            )
-        )
-    )
+    halves = (array_of(f"shared_{label}_{b}_before + shared_{label}_{b} / 2" for b in slots) for label in (1, 0))
+    totals = running_totals(by_score, model, "score", list(shared))
+    below = materialize(totals.select(*model, "score", F.array(*halves).alias("below")))
+    placed = F.collect_list(F.struct("slot", F.col("below")[F.col("label")].alias("below"))).alias("placed")
+    return lookup(entries.drop("scores"), below, [*model, "score"]).groupBy("run_id", "row_id", "label").agg(placed)
