@@ -25,7 +25,7 @@ from riskloom.operators.frames import stack
 from riskloom.operators.logistic import fit_logistic
 from riskloom.operators.splitting import sample_rows
 from riskloom.session import run_concurrently
-from riskloom.sources.scratch import materialize, scratch_path
+from riskloom.sources.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ class Logistic:
             regParam=1 / (self.c * data.counts.total),
             standardization=False,
             weightCol="weight",
-        ).fit(data.vectors("balanced", rows_per_task=25_000))
+        ).fit(data.vectors("balanced"))
         if fitted.summary.totalIterations >= self.max_iterations:
             logger.warning("Logistic regression did not converge in %d iterations", self.max_iterations)
         return LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
@@ -72,12 +72,12 @@ class Forest:
 
     trees: int = 200
     depth: int = 16
-    bins: int = 32
+    bins: int = 128
     groves: int = 8
     family: str = families.RANDOM_FOREST
 
     def fit(self, data: TrainingData) -> TreeEnsemble:
-        spark, vectors = data.rows.sparkSession, data.vectors("balanced", rows_per_task=500_000)
+        spark, vectors = data.rows.sparkSession, data.vectors("balanced")
 
         def grow(tree_numbers: np.ndarray) -> tuple[DataFrame, int]:
             first = int(tree_numbers[0])
@@ -104,7 +104,11 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Trees boosted on log loss, over features cut into at most `bins` bins."""
+    """Trees boosted on log loss, over features cut into at most `bins` bins.
+
+    Tree 0 is the starting estimate: it is fitted to the labels themselves and has weight 1. Only the
+    later trees, which follow the gradient, are shrunk by `rate`.
+    """
 
     family: str
     trees: int
@@ -123,7 +127,7 @@ class Boosting:
             minInstancesPerNode=self.min_leaf_rows,
             weightCol="weight",
             seed=data.seed,
-        ).fit(data.vectors(self.weighting, rows_per_task=25_000))
+        ).fit(data.vectors(self.weighting))
         # A regression node's statistics start with its weight and its weighted sum of residuals.
         nodes = _node_table(data.rows.sparkSession, fitted, cover="stats[0]")
         # MLlib's margin is half the log-odds.
@@ -142,8 +146,8 @@ class KernelSvm:
 
     c: float = 1.0
     landmarks: int = 256
-    max_iterations: int = 100
-    tolerance: float = 1e-3
+    max_iterations: int = 1_000
+    tolerance: float = 1e-6
     family: str = families.KERNEL_SVM
 
     def fit(self, data: TrainingData) -> KernelModel:
@@ -152,7 +156,7 @@ class KernelSvm:
         shared = Shared(data.rows.sparkSession, basis)
         projected = array_per_row(lambda matrix: shared.value.project(matrix), "features")
         # Projected rows are many times wider, so only the plain ones go to the shared folder.
-        rows = materialize(data.laid_out("balanced", rows_per_task=5_000))
+        rows = data.laid_out("balanced", expanded_width=self.landmarks)
         fitted = LinearSVC(
             maxIter=self.max_iterations,
             regParam=1 / (self.c * data.counts.total),
@@ -160,6 +164,8 @@ class KernelSvm:
             tol=self.tolerance,
             weightCol="weight",
         ).fit(rows.withColumn("features", array_to_vector(projected)))
+        if fitted.summary().totalIterations >= self.max_iterations:
+            logger.warning("The kernel classifier did not converge in %d iterations", self.max_iterations)
         weights = basis.whitening @ fitted.coefficients.toArray()
         model = KernelModel(basis.gamma, basis.landmarks.tolist(), weights.tolist(), fitted.intercept)
         return self._calibrated(model, data)

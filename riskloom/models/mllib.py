@@ -46,8 +46,7 @@ class MllibLearner:
     estimator: Estimator
 
     def fit(self, data: TrainingData) -> MllibClassifier:
-        vectors = data.vectors("balanced", rows_per_task=25_000)
-        return MllibClassifier(self.family, Pipeline(stages=[self.estimator]).fit(vectors))
+        return MllibClassifier(self.family, Pipeline(stages=[self.estimator]).fit(data.vectors("balanced")))
 
     def __repr__(self) -> str:
         """The settings without the estimator's random id, so that a resumed run recognises them."""

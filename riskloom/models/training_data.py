@@ -1,11 +1,12 @@
 """The rows that a learner is fitted on."""
 
 import math
-from dataclasses import dataclass
+import threading
+from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.labels import ClassCounts, balanced_weight, cost_weight
@@ -14,7 +15,17 @@ from riskloom.sources.scratch import materialize
 
 Weighting = Literal["none", "balanced", "cost"]
 
-MAX_ROWS_PER_TASK = 2_000_000
+# The session setting for how many bytes of training rows one task holds, and its default.
+TASK_BYTES_SETTING = "spark.riskloom.trainingTaskBytes"
+DEFAULT_TASK_BYTES = 128 * 2**20
+
+# Rows count as at least this many numbers wide, the width of the default kernel projection. So one
+# layout suits all the default learners.
+SHARED_WIDTH = 256
+
+
+def task_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
 
 
 @dataclass(frozen=True)
@@ -24,6 +35,7 @@ class TrainingData:
     Attributes:
         positive_weight: What a positive weighs in cost-sensitive learning: negatives over
             positives among all labelled rows, before any split or oversampling.
+        layouts: The stored layouts of `rows` by task count, which copies of this object share.
     """
 
     rows: DataFrame
@@ -31,30 +43,35 @@ class TrainingData:
     width: int
     positive_weight: float = 1.0
     seed: int = SEED
+    layouts: dict[int, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+    lock: threading.Lock = field(default_factory=threading.Lock, repr=False, compare=False)
 
     def weight(self, weighting: Weighting) -> Column:
         if weighting == "balanced":
             return balanced_weight(self.counts)
         return cost_weight(self.positive_weight if weighting == "cost" else 1.0)
 
-    def laid_out(self, weighting: Weighting, rows_per_task: int) -> DataFrame:
-        """`label`, `weight` and `features`, in partitions and an order that the rows alone decide.
+    def tasks(self, expanded_width: int = 0) -> int:
+        """In proportion to the rows' bytes, once a learner has expanded each to `expanded_width` numbers."""
+        size = 8 * max(self.width, expanded_width, SHARED_WIDTH) * self.counts.total
+        return max(2, math.ceil(size / task_bytes(self.rows.sparkSession)))
 
-        MLlib samples by partition and position, so a rerun then gives the same model on any
-        cluster. Every iteration merges statistics from all tasks, so beyond `rows_per_task` the
-        tasks grow in size as well as in number.
+    def laid_out(self, weighting: Weighting, expanded_width: int = 0) -> DataFrame:
+        """`label`, `weight` and `features`, from a layout that is stored once for all learners.
+
+        MLlib samples by partition and position. Both depend on the rows and the task size alone,
+        not on the cores, so a rerun gives the same model on any cluster.
         """
-        rows = self.counts.total
-        tasks = max(2, math.ceil(math.sqrt(rows / rows_per_task)), math.ceil(rows / MAX_ROWS_PER_TASK))
-        # Similar rows reach the same tree nodes, so keeping them together saves cache misses.
-        region = F.transform("features", lambda value: F.floor(value))
-        return (
-            self.rows.repartition(tasks, "row_id")
-            .withColumn("region", region)
-            .sortWithinPartitions("region", "row_id", "is_synthetic")
-            .select("label", self.weight(weighting).alias("weight"), "features")
-        )
-
-    def vectors(self, weighting: Weighting, rows_per_task: int) -> DataFrame:
-        """The `laid_out` rows, materialized, with `features` as an MLlib vector."""
-        return materialize(self.laid_out(weighting, rows_per_task).withColumn("features", array_to_vector("features")))
+        tasks = self.tasks(expanded_width)
+        with self.lock:
+            if tasks not in self.layouts:
+                # Similar rows reach the same tree nodes, so keeping them together saves cache misses.
+                region = F.transform("features", lambda value: F.floor(value))
+                dealt = self.rows.repartition(tasks, "row_id").withColumn("region", region)
+                ordered = dealt.sortWithinPartitions("region", "row_id", "is_synthetic")
+                self.layouts[tasks] = materialize(ordered.select("label", "features"))
+        return self.layouts[tasks].select("label", self.weight(weighting).alias("weight"), "features")
+
+    def vectors(self, weighting: Weighting) -> DataFrame:
+        """The `laid_out` rows with `features` as an MLlib vector."""
+        return self.laid_out(weighting).withColumn("features", array_to_vector("features"))

@@ -20,7 +20,7 @@ from riskloom.operators.preprocessing import Preprocessor
 from riskloom.operators.splitting import stratified_split, subject_split, train_quotas
 from riskloom.presets import SEED, Preset
 from riskloom.sources.folders import Location
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize_columns
 
 logger = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ class Cohort:
         preprocessor = Preprocessor.fit(rows, features, preset)
         if not preprocessor.features:
             raise InputError("No feature is left once dropped and sparse columns are removed")
-        cleaned = materialize(preprocessor.clean(spread(rows)).select("row_id", "label", "features", *keep))
+        cleaned = materialize_columns(preprocessor.clean(spread(rows)).select("row_id", "label", "features", *keep))
         return cls(cleaned, count_classes(cleaned), preprocessor, seed)
 
     def split(self) -> "TrainingSet":
@@ -135,5 +135,5 @@ class TrainingSet:
         folder.create(write)
 
     def _training_data(self, rows: DataFrame, counts: ClassCounts) -> TrainingData:
-        rows = materialize(rows.select("is_synthetic", "row_id", "label", "features"))
+        rows = materialize_columns(rows.select("is_synthetic", "row_id", "label", "features"))
         return TrainingData(rows, counts, self.width, self.counts.positive_weight, self.seed)

@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,6 +11,8 @@ from riskloom.jobs import explanation, training
 from riskloom.jobs.common import core_cohort
 from riskloom.models import learners
 from riskloom.models.bundle import ModelBundle
+from riskloom.models.training_data import TASK_BYTES_SETTING
+from riskloom.operators.labels import ClassCounts
 from riskloom.session import run_concurrently
 from riskloom.sources.tables import read_table
 from tests.brute_force import FEATURES, cleaned_visits, pairwise_auc, sigmoid
@@ -32,6 +35,39 @@ def test_only_training_rows_are_oversampled(training_set, data):
     assert tuple(rows.groupby("label").size()) == data.counts == training_set.train_counts.balanced()
 
 
+def test_tasks_grow_in_proportion_to_rows_and_width(spark, data):
+    million = replace(data, counts=ClassCounts(2**19, 2**19))
+    assert million.tasks() == 16
+    assert replace(data, counts=ClassCounts(100 * 2**19, 100 * 2**19)).tasks() == 1_600
+    assert million.tasks(expanded_width=1_024) == replace(million, width=1_024).tasks() == 64
+    spark.conf.set(TASK_BYTES_SETTING, 2**18)
+    try:
+        assert data.laid_out("none").rdd.getNumPartitions() == -(-data.counts.total // 128)
+    finally:
+        spark.conf.unset(TASK_BYTES_SETTING)
+
+
+def test_all_learners_share_one_stored_layout(spark, data, quick_learners):
+    fresh = replace(data, layouts={})
+    run_concurrently(spark, lambda learner: learner.fit(replace(fresh, positive_weight=2.0)), quick_learners)
+    assert len(fresh.layouts) == 1
+
+
+def test_only_the_trees_after_the_starting_estimate_are_shrunk(data):
+    def leaves(rate):
+        nodes = replace(learners.GRADIENT_BOOSTING, trees=2, rate=rate).fit(data).nodes
+        return frame(nodes.where("is_leaf").orderBy("tree_no", "node_no"))
+
+    full, shrunk = leaves(1.0), leaves(0.1)
+    np.testing.assert_allclose(shrunk["leaf_value"], full["leaf_value"] * np.where(full["tree_no"], 0.1, 1))
+
+
+@pytest.mark.parametrize(("iterations", "warned"), [(3, True), (learners.KERNEL_SVM.max_iterations, False)])
+def test_the_kernel_classifier_converges_or_warns(data, caplog, iterations, warned):
+    replace(learners.KERNEL_SVM, landmarks=32, max_iterations=iterations).fit(data)
+    assert ("did not converge" in caplog.text) == warned
+
+
 def test_logistic_regression_reaches_its_optimum(data):
     model, rows = learners.LOGISTIC_REGRESSION.fit(data), frame(data.rows)
     points = np.stack(rows["features"])
@@ -117,8 +153,11 @@ def test_a_reloaded_forest_scores_unlabelled_visits_too(spark, awkward_dir, quic
     assert sorted(scored["row_id"]) == sorted(table(awkward_dir, "extended_visits")["row_id"])
     assert (scored["score"] == scored["reloaded_score"]).all()
     assert (scored["label"].isna() == (scored["split"] == "unlabelled")).all()
-    trained = scored[scored["split"] == "train"]
-    assert pairwise_auc(trained["label"], trained["score"]) > 0.76
+
+
+def test_a_reloaded_forest_is_good_on_its_test_rows(spark, medium_dir, quick_learners):
+    tested = frame(training.saved_model_round_trip(spark, medium_dir)).query("split == 'test'")
+    assert pairwise_auc(tested["label"], tested["reloaded_score"]) >= 0.76
 
 
 def test_kernel_attributions_add_up_to_the_margin(spark, awkward_dir, quick_learners):

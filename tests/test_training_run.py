@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.classification import NaiveBayes
 
 from riskloom.errors import InputError, StorageError
-from riskloom.jobs import training
+from riskloom.jobs import explanation, training
 from riskloom.models import learners
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.mllib import MllibLearner
@@ -95,6 +95,19 @@ def test_a_resumed_run_equals_an_uninterrupted_one(visits, quick_learners, outpu
             TrainingRun(other_visits, other_settings, folder, resumable=True)
 
 
+def test_the_resumed_and_the_explained_job_agree_on_the_winner(spark, small_dir, quick_learners, output):
+    board = frame(training.resume_training_run(spark, small_dir, (output / "resumed").path))
+    attempts = board.set_index("model")["attempt"]
+    assert [attempts[learner.family] for learner in quick_learners] == [1, 1, 2, 2, 2, 2]
+
+    cells = frame(explanation.explain_winner(spark, small_dir, (output / "whole").path))
+    assert len({Path(output.path, run, "leaderboard.csv").read_text() for run in ("resumed", "whole")}) == 1
+    assert set(cells["model"]) == {board["model"][0]}
+    assert len(cells) == 9 * min(1_000, board["train_rows"][0])
+    samples = cells.groupby("sample_no").agg({"shap": "sum", "base_value": "first", "model_output": "first"})
+    np.testing.assert_allclose(samples["shap"] + samples["base_value"], samples["model_output"], atol=1e-9)
+
+
 def test_synthetic_rows_are_explained_only_after_all_real_ones(visits, quick_learners, output):
     run = TrainingRun(visits, RunSettings(BASIC, (learners.GRADIENT_BOOSTING,)), output)
     train_rows = run.run().first().train_rows
