@@ -21,6 +21,10 @@ class Shared[T]:
     def value(self) -> T:
         return self._kind(**self._fields.value)
 
+    def release(self) -> None:
+        """Free every copy. Nothing that uses the value may be computed afterwards."""
+        self._fields.destroy()
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists, as a matrix with one row per list."""
@@ -49,6 +53,13 @@ def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(values[positions[0]]), positions
 
 
+def ranks_within(groups: np.ndarray, *order: np.ndarray) -> np.ndarray:
+    """Each element's place from 0 among those of its group, by the `order` arrays in turn."""
+    sorting, ranks = np.lexsort([*reversed(order), groups]), np.empty(len(groups), int)
+    ranks[sorting] = np.arange(len(groups)) - groups[sorting].searchsorted(groups[sorting])
+    return ranks
+
+
 def number_per_row(compute: Callable[[np.ndarray], np.ndarray], vectors: Column | str) -> Column:
     """Apply a matrix-to-vector function to batches of an array column."""
 

@@ -6,7 +6,7 @@ from riskloom.jobs.common import output_folder
 from riskloom.models.catalog import for_each_model, load_models, of_family, score_with_all
 from riskloom.models.families import GRADIENT_BOOSTING
 from riskloom.models.staged_loss import staged_loss
-from riskloom.operators.frames import small_frame, spread
+from riskloom.operators.frames import spread
 from riskloom.operators.labels import labelled
 from riskloom.operators.metrics import evaluate
 from riskloom.operators.revisions import latest_labels, latest_messages
@@ -24,13 +24,12 @@ def score_incoming_visits(spark: SparkSession, data_dir: str, output: str | None
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how the stored models really did on incoming visits, now that their outcomes are reported."""
-    models = load_models(spark, data_dir)
     visits = latest_messages(read_table(spark, data_dir, "incoming_visits"))
     known = visits.join(latest_labels(read_table(spark, data_dir, "outcome_reports")), "row_id")
-    results = evaluate(score_with_all(models, known, ["label"]), ["model_id"])
-    families = [(model_id, model.classifier.family) for model_id, model in models.items()]
+    results = evaluate(score_with_all(load_models(spark, data_dir), known, ["label"]), ["model_id"])
     return (
-        small_frame(spark, families, "model_id bigint, family string")
+        read_table(spark, data_dir, "stored_models")
+        .select("model_id", "family")
         .join(results, "model_id", "left")
         .fillna(0, [name for name in results.columns if name != "roc_auc"])
     )

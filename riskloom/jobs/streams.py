@@ -6,8 +6,8 @@ Run again on the same `output`, each continues with the files added since.
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs.common import output_folder
-from riskloom.models.catalog import load_models, load_preprocessors
-from riskloom.sources.tables import read_feed
+from riskloom.models.catalog import load_models
+from riskloom.sources.tables import read_feed, read_table
 from riskloom.streaming.scores import LiveDailyMetrics, LiveLeaderboards
 from riskloom.streaming.visits import LiveFeatureDrift, LiveLabelledVisits, LivePredictions
 
@@ -30,7 +30,8 @@ def stream_label_join(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_feature_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch month by month whether incoming features drift away from each stored model's scaler."""
     drift = LiveFeatureDrift(output_folder(spark, output))
-    drift.start(read_feed(spark, data_dir, "incoming_visits"), load_preprocessors(spark, data_dir)).awaitTermination()
+    scalers = read_table(spark, data_dir, "stored_features")
+    drift.start(read_feed(spark, data_dir, "incoming_visits"), scalers).awaitTermination()
     return drift.read()
 
 

@@ -36,7 +36,8 @@ class ModelBundle:
 
     @classmethod
     def load(cls, folder: Location) -> "ModelBundle":
-        """Read a stored bundle, raising `StorageError` if any part of it is missing."""
+        """Read a stored bundle, or a folder's newest, raising `StorageError` if any part of it is missing."""
+        folder = folder.latest()
         return cls(Preprocessor.load(folder / "preprocessing"), load_classifier(folder))
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,88 +16,132 @@ from riskloom.operators.encoding import TextEncoder, Vocabulary
 from riskloom.operators.frames import one_row_each, small_frame, stack
 from riskloom.operators.preprocessing import Feature, Preprocessor
 from riskloom.session import run_together
+from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
-# Models and their features become part of a query's plan, so these two tables must stay small.
-MAX_CATALOG_ROWS = 10_000
+# Models become part of a query's plan, so a catalogue is worked through this many at a time.
+MODELS_PER_WAVE = 8
 
+type ModelWaves = Iterable[Mapping[int, ModelBundle]]
 
-def load_preprocessors(spark: SparkSession, data_dir: str) -> dict[int, Preprocessor]:
-    """Each stored model's preprocessing, by model id."""
-    return {model_id: _preprocessor(inputs) for model_id, inputs in _model_inputs(spark, data_dir).items()}
 
+class Waves[T]:
+    """All entries of a catalogue of any size, as consecutive mappings by model id. Only the first is kept."""
 
-def load_models(spark: SparkSession, data_dir: str) -> dict[int, ModelBundle]:
-    """The stored models by id. Their nodes stay in Spark until a job needs them."""
-    nodes = read_table(spark, data_dir, "stored_nodes")
-    counted = nodes.groupBy("model_id").agg(F.count("*"), F.count_if(F.col("node_no") == 0))
-    models, inputs, sizes = run_together(
-        spark,
-        lambda: _collect(read_table(spark, data_dir, "stored_models").select("model_id", "family", "intercept")),
-        lambda: _model_inputs(spark, data_dir),
-        lambda: {model_id: (node_count, tree_count) for model_id, node_count, tree_count in _collect(counted)},
-    )
-    if not models:
-        raise StorageError(f"No model is stored in {data_dir}")
+    def __init__(self, listing: DataFrame, load: Callable[[list[Row]], dict[int, T]]):
+        self._listing, self._load = listing, load
+        self._first = self._next_wave(listing)
+        if not self._first:
+            raise StorageError("No model is stored")
 
-    def classifier(model_id: int, family: str, intercept: float) -> Classifier:
-        if family == LOGISTIC_REGRESSION:
-            return LinearModel([row.coefficient for row in inputs[model_id]], intercept)
-        if family not in TREE_FAMILIES or model_id not in sizes:
-            raise StorageError(f"Stored model {model_id}, a {family}, is neither linear nor has trees")
-        own_nodes = nodes.where(F.col("model_id") == model_id).select(*NODE_COLUMNS)
-        return TreeEnsemble(family, own_nodes, *sizes[model_id], 0.0 if family == RANDOM_FOREST else intercept)
+    def __iter__(self) -> Iterator[dict[int, T]]:
+        wave = self._first
+        while len(wave) == MODELS_PER_WAVE:
+            yield wave
+            wave = self._next_wave(self._listing.where(F.col("model_id") > max(wave)))
+        if wave:
+            yield wave
 
-    return {row.model_id: ModelBundle(_preprocessor(inputs[row.model_id]), classifier(*row)) for row in sorted(models)}
+    def _next_wave(self, remaining: DataFrame) -> dict[int, T]:
+        entries = remaining.orderBy("model_id").take(MODELS_PER_WAVE)
+        return self._load(entries) if entries else {}
 
 
-def of_family(models: Mapping[int, ModelBundle], *families: str) -> dict[int, ModelBundle]:
-    return {model_id: model for model_id, model in models.items() if model.classifier.family in families}
+def load_preprocessors(spark: SparkSession, data_dir: str) -> Waves[Preprocessor]:
+    """Each stored model's preprocessing."""
+    features = read_table(spark, data_dir, "stored_features")
 
+    def load(models: list[Row]) -> dict[int, Preprocessor]:
+        return {model_id: _preprocessor(inputs) for model_id, inputs in _model_inputs(features, models).items()}
 
-def tree_models(models: Mapping[int, ModelBundle]) -> dict[int, ModelBundle]:
+    return Waves(features.select("model_id").distinct(), load)
+
+
+def load_models(spark: SparkSession, data_dir: str) -> Waves[ModelBundle]:
+    """The stored models. Their nodes stay in Spark until a job needs them."""
+    features, nodes = (read_table(spark, data_dir, name) for name in ("stored_features", "stored_nodes"))
+
+    def load(models: list[Row]) -> dict[int, ModelBundle]:
+        counted = _rows_of(nodes, models).groupBy("model_id").agg(F.count("*"), F.count_if(F.col("node_no") == 0))
+        inputs, counts = run_together(spark, lambda: _model_inputs(features, models), counted.collect)
+        sizes = {model_id: size for model_id, *size in counts}
+
+        def classifier(model_id: int, family: str, intercept: float) -> Classifier:
+            if family == LOGISTIC_REGRESSION:
+                return LinearModel([row.coefficient for row in inputs[model_id]], intercept)
+            if family not in TREE_FAMILIES or model_id not in sizes:
+                raise StorageError(f"Stored model {model_id}, a {family}, is neither linear nor has trees")
+            own_nodes = nodes.where(F.col("model_id") == model_id).select(*NODE_COLUMNS)
+            return TreeEnsemble(family, own_nodes, *sizes[model_id], 0.0 if family == RANDOM_FOREST else intercept)
+
+        return {row.model_id: ModelBundle(_preprocessor(inputs[row.model_id]), classifier(*row)) for row in models}
+
+    return Waves(read_table(spark, data_dir, "stored_models").select("model_id", "family", "intercept"), load)
+
+
+def of_family(waves: ModelWaves, *families: str) -> ModelWaves:
+    for models in waves:
+        yield {model_id: model for model_id, model in models.items() if model.classifier.family in families}
+
+
+def tree_models(waves: ModelWaves) -> ModelWaves:
     """The models made of trees. The others are reported as skipped."""
-    kept = of_family(models, *TREE_FAMILIES)
-    for model_id in models.keys() - kept.keys():
-        logger.warning("Skipping model %d: %s is not a tree model", model_id, models[model_id].classifier.family)
-    return kept
+    for models in waves:
+        (kept,) = of_family([models], *TREE_FAMILIES)
+        for model_id in models.keys() - kept.keys():
+            logger.warning("Skipping model %d: %s is not a tree model", model_id, models[model_id].classifier.family)
+        yield kept
+
+
+def for_each_wave[T](waves: Iterable[T], work: Callable[[T], DataFrame]) -> DataFrame:
+    """The rows that `work` gives for all waves. Those of one are stored before the next begins."""
+    results = []
+    for wave in waves:
+        if results:
+            results[-1] = materialize(results[-1])
+        results.append(work(wave))
+    return stack(results)
 
 
 def for_each_model(
-    spark: SparkSession, models: Mapping[int, ModelBundle], work: Callable[[ModelBundle], DataFrame], schema: str
+    spark: SparkSession, waves: ModelWaves, work: Callable[[ModelBundle], DataFrame], schema: str
 ) -> DataFrame:
     """Each model's rows from `work`, in the columns of `schema` after `model_id`; none without models."""
     empty = small_frame(spark, [], f"model_id bigint, {schema}")
-    tagged = (work(model).withColumn("model_id", F.lit(model_id)) for model_id, model in models.items())
-    return stack([empty, *(rows.select(*empty.columns) for rows in tagged)])
 
+    def of_wave(models: Mapping[int, ModelBundle]) -> DataFrame:
+        tagged = (work(model).withColumn("model_id", F.lit(model_id)) for model_id, model in models.items())
+        return stack([empty, *(rows.select(*empty.columns) for rows in tagged)])
+
+    return for_each_wave(waves, of_wave)
 
-def score_with_all(models: Mapping[int, ModelBundle], visits: DataFrame, kept: Sequence[str]) -> DataFrame:
+
+def score_with_all(waves: ModelWaves, visits: DataFrame, kept: Sequence[str]) -> DataFrame:
     """The `kept` columns with `model_id`, `score` and `prediction` for each visit and model.
 
-    The visits, a table or a stream, are read once for all models.
+    The visits are read once for all models of a wave.
     """
-    results = []
-    for number, (model_id, model) in enumerate(models.items()):
-        own = {name: f"_{name}_{number}" for name in ("score", "prediction")}
-        visits = model.score(visits).withColumnsRenamed(own)
-        results.append({"model_id": F.lit(model_id).cast("bigint"), **{name: F.col(own[name]) for name in own}})
-    return visits.select(*kept, one_row_each(results))
+
+    def of_wave(models: Mapping[int, ModelBundle]) -> DataFrame:
+        rows, results = visits, []
+        for number, (model_id, model) in enumerate(models.items()):
+            own = {name: f"_{name}_{number}" for name in ("score", "prediction")}
+            rows = model.score(rows).withColumnsRenamed(own)
+            results.append({"model_id": F.lit(model_id).cast("bigint"), **{name: F.col(own[name]) for name in own}})
+        return rows.select(*kept, one_row_each(results))
+
+    return for_each_wave(waves, of_wave)
 
 
-def _collect(table: DataFrame) -> list[Row]:
-    rows = table.take(MAX_CATALOG_ROWS + 1)
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise StorageError(f"The stored models have over {MAX_CATALOG_ROWS} inputs; spread them over several folders")
-    return rows
+def _rows_of(table: DataFrame, models: Sequence[Row]) -> DataFrame:
+    return table.where(F.col("model_id").isin([model.model_id for model in models]))
 
 
-def _model_inputs(spark: SparkSession, data_dir: str) -> dict[int, list[Row]]:
+def _model_inputs(features: DataFrame, models: Sequence[Row]) -> dict[int, list[Row]]:
     inputs = defaultdict(list)
-    rows = _collect(read_table(spark, data_dir, "stored_features"))
-    for row in sorted(rows, key=lambda row: (row.model_id, row.feature_no)):
+    for row in sorted(_rows_of(features, models).collect(), key=lambda row: (row.model_id, row.feature_no)):
         inputs[row.model_id].append(row)
     return inputs
 

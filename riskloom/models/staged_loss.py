@@ -13,8 +13,6 @@ from riskloom.models.trees import TreeEnsemble, Trees, leaf_sum
 from riskloom.operators.frames import stack
 from riskloom.sources.scratch import materialize
 
-# Leaf values that cancel out leave a margin up to this size; it still means even odds.
-_ROUNDING_NOISE = 1e-13
 _SUMS = "trees_used bigint, loss double, correct_rows bigint, rows bigint"
 
 
@@ -25,10 +23,11 @@ def staged_loss(booster: TreeEnsemble, prepared: DataFrame) -> DataFrame:
     """
     rows = prepared.select("label", "features", F.lit(booster.intercept).alias("margin"))
     batch_sums, trees_before = [], 0
-    for part in booster.parts:
-        rows = materialize(rows) if trees_before else rows
-        batch_sums.append(rows.mapInArrow(partial(_sums_by_stage, part, trees_before), _SUMS))
-        rows = rows.withColumn("margin", F.col("margin") + leaf_sum(part))
+    for part in booster.parts():
+        sums = rows.mapInArrow(partial(_sums_by_stage, part, trees_before), _SUMS)
+        if not booster.is_one_part:
+            sums, rows = materialize(sums), materialize(rows.withColumn("margin", F.col("margin") + leaf_sum(part)))
+        batch_sums.append(sums)
         trees_before += len(part.value.roots)
     stages = stack(batch_sums).groupBy(F.col("trees_used").cast("int").alias("trees_used"))
     totals = stages.agg(*(F.sum(name).alias(name) for name in ("loss", "correct_rows", "rows")))
@@ -56,5 +55,6 @@ def _sums_by_stage(
 def _stage_sums(trees_used: int, margin: np.ndarray, positive: np.ndarray) -> dict:
     against_label = np.where(positive, -margin, margin)
     loss = np.maximum(against_label, 0.0) + np.log1p(np.exp(-np.abs(margin)))
-    correct = (margin > _ROUNDING_NOISE) == positive
+    with np.errstate(over="ignore"):
+        correct = (1 / (1 + np.exp(-margin)) > 0.5) == positive
     return {"trees_used": trees_used, "loss": loss.sum(), "correct_rows": correct.sum(), "rows": len(margin)}

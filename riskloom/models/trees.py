@@ -107,22 +107,43 @@ class TreeEnsemble:
         of_part: Callable[[Shared[Trees]], Column],
         plus: Callable[[Column, Column], Column] = add,
     ) -> DataFrame:
-        """Add column `name`: the sum of `of_part` over the shares of the trees, each in a pass of its own."""
-        first, *others = self.parts
-        rows = rows.withColumn(name, of_part(first))
-        for part in others:
-            rows = materialize(rows).withColumn(name, plus(F.col(name), of_part(part)))
-        return rows
+        """Add column `name`: the sum of `of_part`, a function of `features`, over the shares of the trees.
+
+        Several shares each take a pass of their own, which carries only the features and the sum so far.
+        """
+        if self.is_one_part:
+            return rows.withColumn(name, of_part(self._whole))
+        rows = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
+        sums = rows.select("_serial", "features")
+        for part in self.parts():
+            own = of_part(part)
+            sums = materialize(sums.withColumn(name, plus(F.col(name), own) if name in sums.columns else own))
+        return rows.drop(name).join(sums.drop("features"), "_serial").drop("_serial")
+
+    @property
+    def is_one_part(self) -> bool:
+        return self.node_count <= MAX_BROADCAST_NODES
+
+    def parts(self) -> Iterator[Shared[Trees]]:
+        """The trees in order, in shares small enough to broadcast.
+
+        Unless the model `is_one_part`, a share is released when the next is asked for, so whatever
+        uses it must be materialized by then.
+        """
+        if self.is_one_part:
+            yield self._whole
+            return
+        numbers = sorted(root.tree_no for root in self.nodes.where(F.col("node_no") == 0).collect())
+        for own in np.array_split(numbers, min(math.ceil(self.node_count / MAX_BROADCAST_NODES), len(numbers))):
+            part = _broadcast(self.nodes.where(F.col("tree_no").isin(own.tolist())))
+            try:
+                yield part
+            finally:
+                part.release()
 
     @cached_property
-    def parts(self) -> list[Shared[Trees]]:
-        """The trees in order, in shares small enough to broadcast. Usually there is just one."""
-        shares = [self.nodes]
-        if self.node_count > MAX_BROADCAST_NODES:
-            numbers = sorted(root.tree_no for root in self.nodes.where(F.col("node_no") == 0).collect())
-            count = min(math.ceil(self.node_count / MAX_BROADCAST_NODES), len(numbers))
-            shares = [self.nodes.where(F.col("tree_no").isin(own.tolist())) for own in np.array_split(numbers, count)]
-        return [Shared(share.sparkSession, Trees.from_nodes(share.toArrow())) for share in shares]
+    def _whole(self) -> Shared[Trees]:
+        return _broadcast(self.nodes)
 
     def save(self, folder: Location) -> None:
         (folder / "nodes").write_parquet(self.nodes)
@@ -140,3 +161,7 @@ class TreeEnsemble:
 def leaf_sum(part: Shared[Trees]) -> Column:
     """The sum of the leaf values that a row's `features` reach, always added in tree order."""
     return number_per_row(lambda matrix: sum(part.value.leaf_values(matrix)), "features")
+
+
+def _broadcast(nodes: DataFrame) -> Shared[Trees]:
+    return Shared(nodes.sparkSession, Trees.from_nodes(nodes.toArrow()))

@@ -1,13 +1,11 @@
 """Retraining on fresh data, and keeping the new model only if it is better."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.bundle import ModelBundle
-from riskloom.models.catalog import score_with_all
+from riskloom.models.catalog import ModelWaves, score_with_all
 from riskloom.models.learners import Learner
 from riskloom.operators.metrics import roc_auc
 from riskloom.plans.training_set import Cohort
@@ -19,13 +17,14 @@ logger = logging.getLogger(__name__)
 
 
 def challenge(
-    visits: DataFrame, preset: Preset, learner: Learner, incumbents: Mapping[int, ModelBundle], output: Location
+    visits: DataFrame, preset: Preset, learner: Learner, incumbents: ModelWaves, output: Location
 ) -> DataFrame:
     """Train on `visits` and compare with each incumbent on the same test visits.
 
     The new model is stored at `output` only if it beats them all.
     """
-    raw_inputs = tuple(dict.fromkeys(name for model in incumbents.values() for name in model.preprocessor.names))
+    used = (name for models in incumbents for model in models.values() for name in model.preprocessor.names)
+    raw_inputs = tuple(dict.fromkeys(used))
     training_set = Cohort.from_visits(visits, preset, keep=raw_inputs).split()
     challenger = learner.fit(training_set.balanced())
     retrained_auc = F.lit(training_set.evaluate(challenger).roc_auc).cast("double")

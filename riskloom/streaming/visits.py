@@ -1,6 +1,6 @@
 """Streams over the feed of visit messages: scoring, labelling and drift."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,18 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.columns import column
 from riskloom.functions.values import as_number, population_deviation
-from riskloom.models.bundle import ModelBundle
-from riskloom.models.catalog import score_with_all
+from riskloom.models.catalog import ModelWaves, score_with_all
 from riskloom.operators.frames import one_row_each
-from riskloom.operators.preprocessing import NUMERIC, Preprocessor
+from riskloom.operators.preprocessing import NUMERIC
 from riskloom.operators.revisions import MESSAGE_ORDER, REPORT_ORDER, usable_reports, without_nan
 from riskloom.sources.folders import Location
-from riskloom.sources.tables import CORE_FEATURES
+from riskloom.sources.tables import CORE_FEATURES, VISIT_TYPES
 from riskloom.streaming.runner import MaintainedTable
 
+_NUMBER_FEATURES = [name for name in CORE_FEATURES if VISIT_TYPES[name] == "double"]
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each message once, however often and however much later it is redelivered.
+
+def distinct_messages(messages: DataFrame, *needed: str) -> DataFrame:
+    """Each `message_id` once with its `needed` columns, however often and however late it is redelivered.
 
     A stream's `dropDuplicates` shuffles every copy, so a flood of them is thinned out beforehand.
     """
@@ -31,6 +32,7 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
             _, first_copies = np.unique(batch["message_id"].to_numpy(), return_index=True)
             yield batch.take(first_copies)
 
+    messages = messages.select("message_id", *needed)
     return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
 
 
@@ -40,14 +42,12 @@ class LivePredictions(MaintainedTable):
     def __init__(self, output: Location):
         super().__init__(output, "predictions", key=())
 
-    def start(
-        self, messages: DataFrame, models: Mapping[int, ModelBundle], interval: str | None = None
-    ) -> StreamingQuery:
+    def start(self, messages: DataFrame, models: ModelWaves, interval: str | None = None) -> StreamingQuery:
         def predictions(new_messages: DataFrame) -> DataFrame:
             scored = score_with_all(models, new_messages, ["message_id", "row_id"])
             return scored.select("message_id", "model_id", "row_id", "score", "prediction")
 
-        return self.follow(distinct_messages(messages), interval, predictions)
+        return self.follow(distinct_messages(messages, "row_id", *CORE_FEATURES), interval, predictions)
 
 
 class LiveLabelledVisits(MaintainedTable):
@@ -76,39 +76,42 @@ class LiveLabelledVisits(MaintainedTable):
 
 
 class LiveFeatureDrift(MaintainedTable):
-    """Month by month, each numeric input's mean and deviation against its model's scaler."""
+    """Month by month, each numeric input's mean and deviation against its model's scaler.
+
+    The stream keeps moments per month and feature only; any number of models are compared with those.
+    """
 
     def __init__(self, output: Location):
         super().__init__(output, "feature_drift", ["sent_month", "model_id", "feature"])
 
-    def start(
-        self, messages: DataFrame, preprocessors: Mapping[int, Preprocessor], interval: str | None = None
-    ) -> StreamingQuery:
-        inputs = one_row_each(
-            {
-                "model_id": F.lit(model_id).cast("bigint"),
-                "feature": feature.name,
-                "center": feature.center,
-                "spread": feature.spread,
-                "fill_value": feature.fill_value,
-                "value": as_number(column(feature.name)),
-            }
-            for model_id, preprocessor in preprocessors.items()
-            for feature in preprocessor.features
-            if feature.role == NUMERIC
-        )
-        filled = F.coalesce("value", "fill_value")
-        drift = (
-            distinct_messages(messages)
-            .select(F.trunc(F.col("sent_at").cast("date"), "month").alias("sent_month"), inputs)
-            .groupBy(*self.table.key, "center", "spread")
+    def start(self, messages: DataFrame, stored_features: DataFrame, interval: str | None = None) -> StreamingQuery:
+        cells = one_row_each({"feature": name, "value": as_number(column(name))} for name in _NUMBER_FEATURES)
+        deviation = population_deviation(F.col("value"))
+        moments = (
+            distinct_messages(messages, "sent_at", *_NUMBER_FEATURES)
+            .select(F.trunc(F.col("sent_at").cast("date"), "month").alias("sent_month"), cells)
+            .groupBy("sent_month", "feature")
             .agg(
                 F.count("*").alias("messages"),
                 F.count_if(F.col("value").isNull()).alias("missing_rows"),
-                F.avg(filled).alias("mean"),
-                population_deviation(filled).alias("deviation"),
+                F.when(deviation == 0, F.min("value")).otherwise(F.avg("value")).alias("present_mean"),
+                deviation.alias("present_deviation"),
             )
-            .withColumn("shift", (F.col("mean") - F.col("center")) / F.col("spread"))
-            .withColumn("spread_ratio", F.col("deviation") / F.col("spread"))
         )
-        return self.follow(drift.drop("center", "spread"), interval)
+        inputs = stored_features.where(F.col("feature_role") == NUMERIC)
+        return self.follow(moments, interval, lambda changed: _drift(inputs.join(changed, "feature")))
+
+
+def _drift(rows: DataFrame) -> DataFrame:
+    """Mix each model's fill value into the moments of the present values, and compare with its scaler."""
+    filled = F.col("missing_rows") / F.col("messages")
+    gap = F.coalesce(F.col("present_mean") - F.col("fill_value"), F.lit(0.0))
+    mean = F.col("fill_value") + (1 - filled) * gap
+    deviation = F.sqrt((1 - filled) * (F.coalesce("present_deviation", F.lit(0.0)) ** 2 + filled * gap**2))
+    return rows.select(
+        *("sent_month", "model_id", "feature", "messages", "missing_rows"),
+        mean.alias("mean"),
+        deviation.alias("deviation"),
+        ((mean - F.col("center")) / F.col("spread")).alias("shift"),
+        (deviation / F.col("spread")).alias("spread_ratio"),
+    )

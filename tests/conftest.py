@@ -18,14 +18,20 @@ def spark():
     session.stop()
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytest.ExitCode.USAGE_ERROR)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +57,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr("riskloom.operators.neighbors.MAX_CELL_ROWS", 40)
     monkeypatch.setattr("riskloom.operators.splitting.BITS_PER_PASS", 4)
     monkeypatch.setattr("riskloom.models.trees.MAX_BROADCAST_NODES", 2_000)
+    monkeypatch.setattr("riskloom.models.catalog.MODELS_PER_WAVE", 2)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -76,7 +83,8 @@ def quick_learners(monkeypatch):
     }
     for name, learner in smaller.items():
         monkeypatch.setattr(learners, name, learner)
-    return tuple(smaller.values())
+    monkeypatch.setattr(learners, "LEARNERS", tuple(smaller.values()))
+    return learners.LEARNERS
 
 
 @pytest.fixture

@@ -59,8 +59,9 @@ def ranked(attributions):
     )
 
 
-@pytest.mark.parametrize("explain", [explain_rows, explain_sample])
-def test_a_small_tree_and_a_lone_leaf(spark, explain):
+@pytest.mark.parametrize(("explain", "max_sample"), [(explain_rows, 2), (explain_sample, 2), (explain_sample, 1)])
+def test_a_small_tree_and_a_lone_leaf(spark, monkeypatch, explain, max_sample):
+    monkeypatch.setattr("riskloom.explain.tree_shap.MAX_SAMPLE_ROWS", max_sample)
     nodes = [
         (0, 0, False, 0, 3.25, 1, 7, 100.0, 0.0),
         (0, 1, True, -1, 0.0, -1, -1, 60.0, 0.1),

@@ -7,9 +7,10 @@ import pytest
 
 from riskloom.jobs import streams
 from riskloom.jobs.common import equivalent_sql
-from riskloom.sources.tables import FEED_SCHEMAS
+from riskloom.sources.tables import FEED_SCHEMAS, read_table
+from riskloom.streaming.visits import distinct_messages
 from tests.brute_force import assert_within_binning_error
-from tests.helpers import assert_same_rows, duckdb_over, frame, table
+from tests.helpers import assert_same_rows, duckdb_over, frame, plan_of, table
 
 
 @pytest.fixture
@@ -44,9 +45,16 @@ def test_batching_and_restarts_change_nothing(run_in_pieces, awkward_dir, job):
     assert_same_rows(run_in_pieces(job), duckdb_over(awkward_dir).sql(equivalent_sql(job.__name__)).to_arrow_table())
 
 
-def test_live_leaderboards(spark, run_in_pieces, awkward_dir):
+@pytest.mark.parametrize("listed_runs", [200, 1])
+def test_live_leaderboards(spark, run_in_pieces, awkward_dir, monkeypatch, listed_runs):
+    monkeypatch.setattr("riskloom.streaming.scores._MAX_LISTED_RUNS", listed_runs)
     result = run_in_pieces(streams.stream_leaderboards)
     assert_same_rows(result, streams.stream_leaderboards(spark, awkward_dir))
     boards = frame(result).sort_values(["run_id", "auc_estimate", "model"], ascending=[True, False, True])
     assert_within_binning_error(boards, table(awkward_dir, "holdout_scores"))
     assert (boards["place"] == boards.groupby("run_id").cumcount() + 1).all()
+
+
+def test_removing_redeliveries_reads_only_the_needed_columns(spark, small_dir):
+    messages = distinct_messages(read_table(spark, small_dir, "incoming_visits"), "moca")
+    assert "ReadSchema: struct<message_id:bigint,moca:double>" in plan_of(messages)
