@@ -4,9 +4,11 @@ A draw is a hash of the seed, its purpose and the row's key. It does not depend
 partitioning, and a retried task draws the same values again.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import column
+
 
 def draw(seed: int, purpose: str, *keys: Column | str) -> Column:
     """A pseudo-random signed 64-bit integer."""
@@ -21,3 +23,9 @@ def draw_below(bound: int, seed: int, purpose: str, *keys: Column | str) -> Colu
 def draw_fraction(seed: int, purpose: str, *keys: Column | str) -> Column:
     """A pseudo-random double in [0, 1)."""
     return F.shiftrightunsigned(draw(seed, purpose, *keys), 11) / float(2**53)
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of a row's whole content. Hashing skips nulls, so where they are is hashed as well."""
+    values = [column(name) for name in rows.columns]
+    return F.xxhash64(*values, *(value.isNull() for value in values))

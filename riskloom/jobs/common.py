@@ -16,6 +16,11 @@ def output_folder(spark: SparkSession, output: str | None) -> Location:
     return Location(spark, output or scratch_path(spark, "output"))
 
 
+def new_version(spark: SparkSession, output: str | None, name: str) -> Location:
+    """Where this run's result `name` goes. Those of earlier runs into the same `output` stay beside it."""
+    return (output_folder(spark, output) / name).next_version()
+
+
 def core_cohort(spark: SparkSession, data_dir: str) -> Cohort:
     """The core export's labelled visits under the basic cleaning."""
     return Cohort.from_visits(read_table(spark, data_dir, "core_visits"), BASIC)

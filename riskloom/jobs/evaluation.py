@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import as_text
-from riskloom.jobs.common import output_folder
+from riskloom.jobs.common import new_version, output_folder
 from riskloom.models.families import TREE_FAMILIES
 from riskloom.operators import leaderboards, metrics
 from riskloom.operators.calibration import calibrate
 from riskloom.operators.frames import one_row_each
+from riskloom.operators.joins import lookup
 from riskloom.operators.significance import paired_auc
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import read_table
@@ -56,7 +57,7 @@ def run_leaderboards(spark: SparkSession, data_dir: str, output: str | None = No
     ranked = leaderboards.rank_models(metrics.evaluate(scores.where(metrics.is_usable()), LOGGED_MODEL), ["run_id"])
     boards = materialize(ranked.select(*LOGGED_MODEL, "place", *metrics.METRICS))
     published = boards.orderBy("run_id", "place").select(F.col("run_id").alias("Run"), *leaderboards.headed_columns())
-    (output_folder(spark, output) / "leaderboards").create(lambda folder: published.write.csv(folder.path, header=True))
+    new_version(spark, output, "leaderboards").create(lambda folder: published.write.csv(folder.path, header=True))
     return boards
 
 
@@ -71,14 +72,10 @@ def best_model_per_run(spark: SparkSession, data_dir: str, output: str | None =
 def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how each model family performs per clinic, gender and race, pooling all runs."""
     subgroups = one_row_each({"dimension": name, "subgroup": as_text(F.col(name))} for name in SUBGROUP_DIMENSIONS)
-    scored = (
-        _usable_scores(spark, data_dir)
-        .groupBy("row_id", "model", "label", "prediction", "score")
-        .agg(F.count("*").alias("copies"))
-        .join(read_table(spark, data_dir, "extended_visits").select("row_id", *SUBGROUP_DIMENSIONS), "row_id")
-        .select("model", "label", "prediction", "score", "copies", subgroups)
-    )
-    return metrics.evaluate(scored, ["model", "dimension", "subgroup"], F.col("copies"))
+    visits = read_table(spark, data_dir, "extended_visits").select("row_id", *SUBGROUP_DIMENSIONS)
+    scored = lookup(_usable_scores(spark, data_dir), visits, ["row_id"])
+    cells = scored.select("model", "label", "prediction", "score", subgroups)
+    return metrics.evaluate(cells, ["model", "dimension", "subgroup"])
 
 
 def paired_auc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

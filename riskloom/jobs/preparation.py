@@ -1,15 +1,16 @@
 """Jobs that fit, store and apply the preprocessing."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column, element, text_and_number_columns
 from riskloom.functions.values import as_label, as_number, as_text, how_many, parse_double
-from riskloom.jobs.common import core_cohort, labelled_wide_visits, output_folder
-from riskloom.models.catalog import load_preprocessors
+from riskloom.jobs.common import core_cohort, labelled_wide_visits, new_version, output_folder
+from riskloom.models.catalog import for_each_wave, load_preprocessors
 from riskloom.operators.encoding import TextEncoder, dictionaries
 from riskloom.operators.frames import feature_cells, one_row_each, small_frame
 from riskloom.operators.labels import labelled, target_value
@@ -45,7 +46,7 @@ def scaler_statistics(spark: SparkSession, data_dir: str, output: str | None = N
 def basic_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the core export into stored, scaled training and test sets with their preprocessing."""
     training_set = core_cohort(spark, data_dir).split()
-    training_set.save(output_folder(spark, output) / "training_set")
+    training_set.save(new_version(spark, output, "training_set"))
     return training_set.rows.select("row_id", "label", "split", *training_set.preprocessor.named_columns())
 
 
@@ -56,7 +57,7 @@ def extended_training_set(spark: SparkSession, data_dir: str, output: str | None
     """
     cohort = Cohort.from_visits(read_table(spark, data_dir, "extended_visits"), EXTENDED)
     training_set = replace(cohort, rows=cohort.rows.withColumn("cleaned", F.col("features"))).split()
-    training_set.save(output_folder(spark, output) / "training_set")
+    training_set.save(new_version(spark, output, "training_set"))
     features, position = training_set.preprocessor.features, F.col("feature_no")
     return feature_cells(training_set.rows, training_set.preprocessor.names).select(
         "row_id",
@@ -115,7 +116,7 @@ def impute_medians(spark: SparkSession, data_dir: str, output: str | None = None
     rows, features = labelled_wide_visits(spark, data_dir)
     _, numbers = text_and_number_columns(rows, features)
     imputer = Preprocessor.fit(rows, numbers, EXTENDED)
-    imputer.save(output_folder(spark, output) / "preprocessing")
+    imputer.save(new_version(spark, output, "preprocessing"))
     filled = _by_name(imputer, "features", numbers)
     return imputer.clean(rows).select(
         "row_id", *(value.alias(name) for name, value in filled.items()), _filled_cells(imputer).alias("filled_cells")
@@ -126,7 +127,7 @@ def prepare_unlabelled_visits(spark: SparkSession, data_dir: str, output: str |
     """Fit and store the extended preprocessing on labelled visits, then apply it to the others."""
     visits = read_table(spark, data_dir, "extended_visits")
     cleaner = Preprocessor.fit(labelled(visits), select_features(visits, EXTENDED), EXTENDED)
-    folder = output_folder(spark, output) / "preprocessing"
+    folder = new_version(spark, output, "preprocessing")
     cleaner.with_scaler(cleaner.clean(labelled(visits))).save(folder)
     stored = Preprocessor.load(folder)
     prepared = stored.transform(visits.where(as_label(target_value(visits)).isNull())).select("row_id", "features")
@@ -136,8 +137,12 @@ def prepare_unlabelled_visits(spark: SparkSession, data_dir: str, output: str |
 def apply_stored_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw visits into each stored model's inputs, using its codes, fill values and scaler."""
     visits = read_table(spark, data_dir, "core_visits")
+    return for_each_wave(load_preprocessors(spark, data_dir), partial(_model_inputs, visits))
+
+
+def _model_inputs(visits: DataFrame, preprocessors: Mapping[int, Preprocessor]) -> DataFrame:
     per_model = []
-    for model_id, preprocessor in load_preprocessors(spark, data_dir).items():
+    for model_id, preprocessor in preprocessors.items():
         inputs = f"_inputs_{len(per_model)}"
         visits = preprocessor.transform(visits).withColumnRenamed("features", inputs)
         unseen = how_many(

@@ -5,12 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import as_text
-from riskloom.jobs.common import core_cohort, output_folder
+from riskloom.functions.values import as_text, zero_below
+from riskloom.jobs.common import core_cohort, new_version, output_folder
 from riskloom.models import families, learners
 from riskloom.models.bundle import ModelBundle
-from riskloom.operators.frames import spread
-from riskloom.operators.logistic import balanced_coefficients, balanced_coefficients_per_group
+from riskloom.operators.frames import small_frame, spread
+from riskloom.operators.logistic import NEGLIGIBLE, balanced_coefficients_per_group, fit_logistic
 from riskloom.plans.training_run import RunSettings, TrainingRun
 from riskloom.plans.training_set import Cohort, TrainingSet
 from riskloom.presets import BASIC, EXTENDED, TARGET
@@ -75,7 +75,7 @@ def saved_model_round_trip(spark: SparkSession, data_dir: str, output: str | Non
     visits = read_table(spark, data_dir, "extended_visits")
     training_set = Cohort.from_visits(visits, EXTENDED).split()
     trained = training_set.bundle(learners.RANDOM_FOREST.fit(training_set.balanced()))
-    folder = output_folder(spark, output) / "model"
+    folder = new_version(spark, output, "model")
     trained.save(folder)
     before = trained.score(spread(visits)).withColumnRenamed("score", "trained_score")
     return (
@@ -91,7 +91,15 @@ def saved_model_round_trip(spark: SparkSession, data_dir: str, output: str | Non
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the class-weighted logistic regression on all labelled visits and report its coefficients."""
     prepared = core_cohort(spark, data_dir).unsplit()
-    return balanced_coefficients(prepared.rows, prepared.counts, prepared.preprocessor.names)
+    prepared.counts.require(1, "a logistic regression")
+    data = prepared.unbalanced()
+    fitted = learners.LOGISTIC_REGRESSION.fit(data)
+    # MLlib stops a few digits short of the optimum, whatever its tolerance; Newton steps supply those.
+    rows = data.laid_out("balanced").withColumn("goal", F.col("label").cast("double"))
+    values = fit_logistic(rows, data.width, penalty=1.0, start=[*fitted.coefficients, fitted.intercept])
+    terms = zip([*prepared.preprocessor.names, "intercept"], values)
+    reported = small_frame(spark, terms, "term string, coefficient double")
+    return reported.withColumn("coefficient", zero_below(F.col("coefficient"), NEGLIGIBLE))
 
 
 def site_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from riskloom.functions.arrays import positions_by_value, to_lists, to_matrix
 from riskloom.functions.values import zero_below
 from riskloom.operators.frames import small_frame, stack, task_count
 from riskloom.operators.joins import lookup
-from riskloom.operators.labels import ClassCounts, balanced_weight, label_counts
+from riskloom.operators.labels import label_counts
 from riskloom.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -37,17 +38,8 @@ _GROUPS_PER_WAVE = 10_000
 _STEP_TOLERANCE = 1e-8
 
 
-def balanced_coefficients(prepared: DataFrame, counts: ClassCounts, names: Sequence[str]) -> DataFrame:
-    """`term` and `coefficient` of the class-weighted regression of `label`, with a penalty of 1."""
-    counts.require(1, "a logistic regression")
-    rows = prepared.withColumns({"goal": F.col("label").cast("double"), "weight": balanced_weight(counts)})
-    terms = zip([*names, "intercept"], fit_logistic(rows, len(names), penalty=1.0))
-    fitted = small_frame(prepared.sparkSession, terms, "term string, coefficient double")
-    return fitted.withColumn("coefficient", zero_below(F.col("coefficient"), NEGLIGIBLE))
-
-
 def balanced_coefficients_per_group(prepared: DataFrame, group: str, names: Sequence[str]) -> DataFrame:
-    """`balanced_coefficients`, with `group_rows`, for each non-null `group` that has both labels."""
+    """The class-weighted regression with a penalty of 1, for each non-null `group` that has both labels."""
     negatives, positives = F.col("negatives"), F.col("positives")
     counted = prepared.groupBy(group).agg(*label_counts(), F.count("*").alias("group_rows"))
     sizes = materialize(counted.where((negatives > 0) & (positives > 0)))
@@ -64,9 +56,9 @@ def balanced_coefficients_per_group(prepared: DataFrame, group: str, names: Sequ
     )
 
 
-def fit_logistic(rows: DataFrame, width: int, penalty: float) -> list[float]:
-    """The coefficients of `width` features, followed by the intercept."""
-    return _solve_across_tasks(rows.withColumn("problem", F.lit(0)), 1, width, penalty)[0].tolist()
+def fit_logistic(rows: DataFrame, width: int, penalty: float, start: ArrayLike = 0.0) -> list[float]:
+    """The coefficients of `width` features, followed by the intercept. A good `start` saves passes."""
+    return _solve_across_tasks(rows.withColumn("problem", F.lit(0)), 1, width, penalty, start)[0].tolist()
 
 
 def fit_logistic_per_group(
@@ -82,14 +74,14 @@ def fit_logistic_per_group(
     schema = f"{key_schema}, coefficients array<double>"
 
     def solve_in_task(group: pa.Table) -> pa.Table:
-        arrays = _arrays(group)
-        solution = _minimise(lambda _, trials: np.array([_moments(*arrays, trials[0])]), 1, width, penalty)
+        arrays, start = _arrays(group), np.zeros((1, width + 1))
+        solution = _minimise(lambda _, trials: np.array([_moments(*arrays, trials[0])]), start, penalty)
         return group.select(groups).slice(0, 1).append_column("coefficients", to_lists(solution))
 
     def solve_wave(keys: Sequence[Row]) -> DataFrame:
         numbered = small_frame(spark, [(*key, n) for n, key in enumerate(keys)], f"{key_schema}, problem int")
         own_rows = rows.where(~is_small).join(F.broadcast(numbered), list(groups))
-        solutions = _solve_across_tasks(own_rows, len(keys), width, penalty).tolist()
+        solutions = _solve_across_tasks(own_rows, len(keys), width, penalty, 0.0).tolist()
         return small_frame(spark, [(*key, solution) for key, solution in zip(keys, solutions)], schema)
 
     small_fits = (
@@ -103,7 +95,7 @@ def fit_logistic_per_group(
     return stack([small_fits, *map(solve_wave, batched(large_groups, _GROUPS_PER_WAVE))])
 
 
-def _solve_across_tasks(rows: DataFrame, problems: int, width: int, penalty: float) -> np.ndarray:
+def _solve_across_tasks(rows: DataFrame, problems: int, width: int, penalty: float, start: ArrayLike) -> np.ndarray:
     """Solve the problems numbered by the `problem` column; their rows stay where they are."""
     rows = materialize(rows.select("problem", "features", "goal", "weight"))
 
@@ -119,7 +111,7 @@ def _solve_across_tasks(rows: DataFrame, problems: int, width: int, penalty: flo
         )
         return totals["value"].to_numpy().reshape(len(active), -1)
 
-    return _minimise(moments_at, problems, width, penalty)
+    return _minimise(moments_at, np.full((problems, width + 1), start), penalty)
 
 
 def _task_moments(batches: Iterator[pa.RecordBatch], trial_of: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -152,15 +144,15 @@ def _moments(design: np.ndarray, goal: np.ndarray, weight: np.ndarray, coefficie
 
 
 def _minimise(
-    moments_at: Callable[[np.ndarray, np.ndarray], np.ndarray], problems: int, width: int, penalty: float
+    moments_at: Callable[[np.ndarray, np.ndarray], np.ndarray], start: np.ndarray, penalty: float
 ) -> np.ndarray:
     """Newton's method on several problems at once. A step that raises the loss is halved.
 
     `moments_at` takes the numbers of the unsolved problems and a trial solution for each.
     """
-    terms = width + 1
-    ridge = np.append(np.full(width, float(penalty)), 0.0)
-    solution, step = np.zeros((problems, terms)), np.zeros((problems, terms))
+    problems, terms = start.shape
+    ridge = np.append(np.full(terms - 1, float(penalty)), 0.0)
+    solution, step = start.copy(), np.zeros((problems, terms))
     best_loss = np.full(problems, np.inf)
     active = np.arange(problems)
     for _ in range(MAX_ITERATIONS):

@@ -156,7 +156,8 @@ class Preprocessor:
 
     @classmethod
     def load(cls, folder: Location) -> "Preprocessor":
-        """Read what `save` stored, refusing it if any part is missing."""
+        """Read what `save` stored here or in the newest version, refusing it if any part is missing."""
+        folder = folder.latest()
         manifest = (folder / "features.json").read_json()
         vocabularies = {name: Vocabulary(**known) for name, known in manifest["vocabularies"].items()}
         entries = sum(known.size for known in vocabularies.values() if known.texts is None)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import StorageError
 
+_VERSIONS = "v" + "[0-9]" * 6
+
 
 @dataclass(frozen=True)
 class Location:
@@ -46,6 +48,16 @@ class Location:
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
         return sorted(status.getPath().getName() for status in matches)
 
+    def next_version(self) -> "Location":
+        """A numbered place in this folder, after all earlier ones, for a result that each run makes anew."""
+        versions = self.names(_VERSIONS)
+        return self / f"v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
+
+    def latest(self) -> "Location":
+        """The newest version in this folder, or the folder itself if it has none."""
+        versions = self.names(_VERSIONS)
+        return self / versions[-1] if versions else self
+
     def create(self, write: Callable[["Location"], Any]) -> None:
         """Let `write` fill a new location, then move it here in one step."""
         self._refuse_existing()

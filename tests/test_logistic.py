@@ -7,7 +7,7 @@ from riskloom.errors import InputError
 from riskloom.jobs import evaluation, training
 from riskloom.operators.logistic import fit_logistic
 from tests.brute_force import FEATURES, cleaned_visits, sigmoid, standardized, usable_scores
-from tests.helpers import frame, table
+from tests.helpers import assert_same_rows, frame, table
 
 
 def assert_optimal(rows, terms):
@@ -54,6 +54,13 @@ def test_coefficients_per_site(spark, awkward_dir, either_path):
         assert_optimal(own, fitted[site])
 
 
+def test_large_groups_give_the_same_fits_in_several_waves(spark, awkward_dir, as_if_large, monkeypatch):
+    at_once = training.site_logistic_models(spark, awkward_dir)
+    assert at_once.where("site_rows > 60 AND term = 'intercept'").count() > 1
+    monkeypatch.setattr("riskloom.operators.logistic._GROUPS_PER_WAVE", 1)
+    assert_same_rows(training.site_logistic_models(spark, awkward_dir), at_once)
+
+
 def test_calibration_per_logged_model(spark, awkward_dir, either_path):
     groups = usable_scores(table(awkward_dir, "holdout_scores")).groupby(["run_id", "model"])
     fits = frame(evaluation.platt_calibration(spark, awkward_dir))

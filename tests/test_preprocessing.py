@@ -125,7 +125,7 @@ def test_basic_training_set_is_scaled_by_its_training_rows(spark, awkward_dir, o
     expected = standardized(cleaned, fitted_on=cleaned[result["split"] == "train"])
     np.testing.assert_allclose(result[FEATURES], expected[FEATURES], atol=1e-8)
     for split in ("train", "test"):
-        stored = frame((output / "training_set" / split).read_parquet()).set_index("row_id").sort_index()
+        stored = frame(((output / "training_set").latest() / split).read_parquet()).set_index("row_id").sort_index()
         assert stored.equals(result[result["split"] == split].drop(columns="split").sort_index())
 
 
@@ -142,7 +142,7 @@ def test_extended_training_set_and_its_stored_preprocessing(spark, awkward_dir,
         expected = own["filled"] if categorical else (own["filled"] - train.mean()) / (train.std(ddof=0) or 1)
         np.testing.assert_allclose(own["value"], expected, atol=1e-8)
 
-    folder = output / "training_set"
+    folder = (output / "training_set").latest()
     stored, test = Preprocessor.load(folder / "preprocessing"), (folder / "test").read_parquet()
     raw_test = read_table(spark, awkward_dir, "extended_visits").join(test, "row_id", "left_semi")
     assert_same_rows(stored.transform(raw_test).select("row_id", *stored.named_columns()), test.drop("label"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import StorageError
 from riskloom.jobs import ingestion, scoring
-from riskloom.sources.scratch import shared_folder
+from riskloom.sources.inputs import read_visits
+from riskloom.sources.scratch import Workspace, materialize, shared_folder
 from riskloom.sources.tables import read_table
 from riskloom.sources.versioned import VersionedTable
 from riskloom.sources.visit_store import VisitStore
@@ -87,3 +88,24 @@ def test_merging_in_any_order_or_twice_gives_the_same_table(spark, awkward_dir,
         store.merge(messages.where(F.pmod("message_id", F.lit(3)) == batch))
     assert_same_rows(store.records().select(*at_once.columns), at_once)
     assert store.visits().columns == export.columns
+
+
+def test_a_catalog_table_is_numbered_alike_in_any_layout(spark):
+    rows = spark.range(300).selectExpr("nullif(id % 40, 0) AS `lab.value`", "id % 2 AS `order`")
+    numbered = []
+    for layout in (rows, rows.repartition(5)):
+        layout.createOrReplaceTempView("unnumbered")
+        numbered.append(sorted(read_visits(spark, "unnumbered", "table").collect()))
+    assert numbered[0] == numbered[1]
+    assert [row.row_id for row in numbered[0]] == list(range(1, 301))
+    assert sorted((row[1:] for row in numbered[0]), key=str) == sorted(map(tuple, rows.collect()), key=str)
+
+
+def test_a_workspace_removes_its_own_tables_only(spark):
+    with Workspace(spark) as outer:
+        kept = outer.store(entries(spark, a=1))
+        with Workspace(spark) as inner:
+            temporary = inner.store(kept)
+            result = materialize(temporary)
+        assert not any(Path(name.removeprefix("file:")).exists() for name in temporary.inputFiles())
+        assert kept.collect() == result.collect() == [("a", 1)]
