@@ -6,13 +6,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from riskloom.functions.arrays import chunks, positions_by_value
+from riskloom.functions.arrays import chunks, positions_by_value, ranks_within
 
 # A task compares queries with its cell's points in blocks of at most this many points.
 BLOCK_POINTS = 512
 
 # Shrinks computed lower bounds by more than their rounding error, so no true neighbour is pruned.
-_SAFE = 1 - 1e-12
+SAFE = 1 - 1e-12
 
 # Bounds a task's memory even if every point reaches every cell.
 _PAIRS_PER_STEP = 4_000_000
@@ -64,15 +64,20 @@ class Cells:
             box[descending] = self.first_child[at] + (points[descending, self.axis[at]] > self.cut[at])
         return self.cell_no[box]
 
-    def others_within(self, points: np.ndarray, squared_radius: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Some points at a time, pairs of a point's position and a cell besides its home within its radius."""
+    def others_within(
+        self, points: np.ndarray, squared_radius: np.ndarray, beam: int | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some points at a time, pairs of a point's position and a cell besides its home within its radius.
+
+        With a `beam`, a point follows only that many of its nearest boxes down each level.
+        """
         home = self.home(points)
         for some in chunks(np.arange(len(points)), _PAIRS_PER_STEP // len(self)):
-            position, cell = self._within(points[some], squared_radius[some])
+            position, cell = self._within(points[some], squared_radius[some], beam)
             away = cell != home[some[position]]
             yield some[position[away]], cell[away]
 
-    def _within(self, points: np.ndarray, squared_radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _within(self, points: np.ndarray, squared_radius: np.ndarray, beam: int | None) -> tuple[np.ndarray, ...]:
         point, box, squared_gap = np.arange(len(points)), np.zeros(len(points), int), np.zeros(len(points))
         found = []
         while len(point):
@@ -84,13 +89,16 @@ class Cells:
             value = points[point, self.axis[box]]
             outside_box = value - np.clip(value, self.low[box], self.high[box])
             far_gap = squared_gap - outside_box**2 + (value - self.cut[box]) ** 2
-            crosses = far_gap * _SAFE <= squared_radius[point]
+            crosses = far_gap * SAFE <= squared_radius[point]
 
             is_above = value > self.cut[box]
             near_half, far_half = self.first_child[box] + is_above, self.first_child[box] + ~is_above
             point = np.concatenate([point, point[crosses]])
             box = np.concatenate([near_half, far_half[crosses]])
             squared_gap = np.concatenate([squared_gap, far_gap[crosses]])
+            if beam:
+                followed = ranks_within(point, squared_gap, box) < beam
+                point, box, squared_gap = point[followed], box[followed], squared_gap[followed]
         point, box = map(np.concatenate, zip(*found))
         return point, self.cell_no[box]
 
@@ -164,6 +172,6 @@ def _halves(values: np.ndarray) -> tuple[np.ndarray, float]:
 def _lower_bounds(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """All squared distances from one matrix product, which is quick but may come out a little low."""
     queries, points = queries - queries[0], points - queries[0]
-    left = np.column_stack([queries, _SAFE * (queries**2).sum(axis=1), np.ones(len(queries))])
-    right = np.column_stack([-2 * points, np.ones(len(points)), _SAFE * (points**2).sum(axis=1)])
+    left = np.column_stack([queries, SAFE * (queries**2).sum(axis=1), np.ones(len(queries))])
+    right = np.column_stack([-2 * points, np.ones(len(points)), SAFE * (points**2).sum(axis=1)])
     return left @ right.T

@@ -3,12 +3,14 @@
 1. Of rows with equal features, only as many take part as a neighbour list can hold.
 2. A sample cuts feature space into cells of similar size, and each row is searched in its own cell.
    That gives an upper bound on how far its neighbours can be.
-3. A row is then sent to just those other cells that lie within this bound, and the finds are merged.
+3. A row is sent to the nearest other cells whose rows come within this bound, which tightens it.
+4. It then visits just those further cells that are still within the bound, and the finds are merged.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import Shared, chunks, positions_by_value, to_lists, to_matrix
+from riskloom.functions.arrays import Shared, chunks, positions_by_value, ranks_within, to_lists, to_matrix
+from riskloom.functions.columns import array_of
 from riskloom.functions.hashing import draw_fraction
-from riskloom.operators.cells import Cells, CellSearch
+from riskloom.operators.cells import SAFE, Cells, CellSearch
 from riskloom.operators.frames import task_count
 from riskloom.operators.joins import lookup
 from riskloom.presets import SEED
@@ -31,11 +34,16 @@ NEIGHBORS = 5
 EXACT = 1.0
 APPROXIMATE = 0.5
 
+# How many other cells a row visits first in an exact search, and at all in an approximate one.
+FIRST_VISITS = 16
+APPROXIMATE_VISITS = 24
+
 MIN_CELL_ROWS = 1_024
 MAX_CELL_ROWS = 250_000
 
 # Together these bound the sample that is collected to place the cuts, at about two million rows.
-_MAX_CELLS = 2**16
+# Where that leaves more than `MAX_CELL_ROWS` to a cell, each cell is dealt into parts of that size.
+MAX_CELLS = 2**16
 _SAMPLE_PER_CELL = 32
 
 _QUERIES_PER_STEP = 10_000
@@ -45,8 +53,8 @@ _FOUND = "row_id bigint, neighbor_ids array<bigint>, squared array<double>"
 def nearest_neighbors(rows: DataFrame, k: int = NEIGHBORS, reach: float = EXACT) -> DataFrame:
     """`neighbor_id` and `distance` for each `row_id` and `place`, from 1 to `k`; ties go to lower ids.
 
-    `rows` has a unique `row_id` and finite `features`. With `reach` below 1 fewer cells are searched:
-    distances stay true, and a neighbour is at most `1 / reach` times as far as the exact one.
+    `rows` has a unique `row_id` and finite `features`. With `reach` below 1 a row visits fewer cells, and
+    `APPROXIMATE_VISITS` at most. Distances stay true, and `recall` measures what is missed.
     """
     rows = rows.select("row_id", "features")
     copy_no = F.row_number().over(Window.partitionBy("features").orderBy("row_id"))
@@ -101,36 +109,72 @@ def _surplus_copies(rows: DataFrame, points: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _fit_cells(points: DataFrame, size: int) -> Cells:
-    cell_rows = max(min(16 * math.isqrt(size), MAX_CELL_ROWS), MIN_CELL_ROWS, size // _MAX_CELLS)
+def _fit_cells(points: DataFrame, size: int) -> tuple[Cells, int]:
+    """The cells, and how many parts each must be dealt into to fit a task."""
+    cell_rows = max(min(16 * math.isqrt(size), MAX_CELL_ROWS), MIN_CELL_ROWS, size // MAX_CELLS)
     sample = points.where(draw_fraction(SEED, "cells", "row_id") < _SAMPLE_PER_CELL / cell_rows).toArrow()
     sampled = to_matrix(sample.sort_by("row_id")["features"]) if len(sample) else np.zeros((0, 1))
-    return Cells.fit(sampled, _SAMPLE_PER_CELL)
+    return Cells.fit(sampled, _SAMPLE_PER_CELL), math.ceil(cell_rows / MAX_CELL_ROWS)
 
 
 def _search(points: DataFrame, size: int, count: int, reach: float) -> DataFrame:
     """Lists of up to `count` candidates: one from a row's own cell and one from each it visited."""
-    cells = _fit_cells(points, size)
-    work = _CellWork(Shared(points.sparkSession, cells), count, reach)
-    tasks = min(len(cells), max(task_count(points.sparkSession), size // MAX_CELL_ROWS))
-
-    def by_cell(rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(tasks, "cell")
+    spark = points.sparkSession
+    cells, parts = _fit_cells(points, size)
+    work = _CellWork(Shared(spark, cells), count, reach, parts)
+    tasks = min(len(cells) * parts, max(task_count(spark), size // MAX_CELL_ROWS))
 
-    placed = points.withColumn("cell", F.arrow_udf(work.home_cell, "int")("features"))
+    # From here on, the column `cell` numbers the parts of all cells.
+    own_part = F.arrow_udf(work.home_cell, "int")("features") * parts + F.pmod(F.hash("row_id"), F.lit(parts))
     at_home = materialize(
-        by_cell(placed)
+        points.withColumn("cell", own_part)
+        .repartitionById(tasks, "cell")
         .groupBy("cell")
         .applyInArrow(lambda residents: work.search_home(residents), f"{_FOUND}, features array<double>, cell int")
     )
-    found_at_home = at_home.select("row_id", "neighbor_ids", "squared")
-    if len(cells) == 1:
-        return found_at_home
+    found = at_home.select("row_id", "neighbor_ids", "squared")
+    if len(cells) * parts == 1:
+        return found
     residents = at_home.select("row_id", "features", F.element_at("squared", -1).alias("bound"), "cell")
-    visitors = residents.mapInArrow(work.send_visitors, residents.schema)
-    everyone = residents.withColumn("visiting", F.lit(0)).unionByName(visitors.withColumn("visiting", F.lit(1)))
-    found_away = by_cell(everyone).sortWithinPartitions("cell", "visiting").mapInArrow(work.search_visited, _FOUND)
-    return found_at_home.unionByName(found_away)
+    extents = Shared(spark, _Extents.measure(residents, len(cells), parts))
+
+    def visit(senders: DataFrame, ranks: range) -> DataFrame:
+        visitors = senders.mapInArrow(partial(work.send_visitors, extents, ranks), residents.schema)
+        everyone = residents.withColumn("visiting", F.lit(0)).unionByName(visitors.withColumn("visiting", F.lit(1)))
+        by_cell = everyone.repartitionById(tasks, "cell").sortWithinPartitions("cell", "visiting")
+        return by_cell.mapInArrow(work.search_visited, _FOUND)
+
+    nearby = visit(residents, range(FIRST_VISITS if reach == EXACT else APPROXIMATE_VISITS))
+    if reach != EXACT or len(cells) <= FIRST_VISITS + 1:
+        return found.unionByName(nearby)
+    found = found.unionByName(materialize(nearby))
+    tightened = F.element_at(F.sort_array(F.flatten(F.collect_list("squared"))), count).alias("bound")
+    senders = residents.drop("bound").join(found.groupBy("row_id").agg(tightened), "row_id")
+    return found.unionByName(visit(senders.select(residents.columns), range(FIRST_VISITS, len(cells))))
+
+
+@dataclass(frozen=True)
+class _Extents:
+    """The smallest box around each cell's rows. Unlike the cell, it is bounded along every feature."""
+
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def measure(cls, residents: DataFrame, cells: int, parts: int) -> "_Extents":
+        width = len(residents.first().features)
+        corners = (array_of(f"{side}(features[{n}])" for n in range(width)).alias(side) for side in ("min", "max"))
+        measured = residents.groupBy(F.expr(f"cell div {parts}").alias("whole")).agg(*corners).toArrow()
+        low, high = np.full((2, cells, width), np.inf)
+        for corner, side in ((low, "min"), (high, "max")):
+            corner[measured["whole"].to_numpy()] = to_matrix(measured[side])
+        return cls(low, high)
+
+    def squared_gaps(self, points: np.ndarray, positions: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        gaps = np.zeros(len(cells))
+        for values, low, high in zip(points.T, self.low.T, self.high.T):
+            gaps += (values[positions] - np.clip(values[positions], low[cells], high[cells])) ** 2
+        return gaps * SAFE
 
 
 @dataclass(frozen=True)
@@ -140,6 +184,7 @@ class _CellWork:
     cells: Shared[Cells]
     count: int
     reach: float
+    parts: int
 
     def home_cell(self, features: pa.Array) -> pa.Array:
         return pa.array(self.cells.value.home(to_matrix(features)), pa.int32())
@@ -150,13 +195,28 @@ class _CellWork:
         ids, squared = np.vstack([lists.ids for lists in found]), np.vstack([lists.squared for lists in found])
         return residents.append_column("neighbor_ids", to_lists(ids)).append_column("squared", to_lists(squared))
 
-    def send_visitors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send_visitors(
+        self, extents: Shared[_Extents], ranks: range, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Copy each row to the other cells within its bound that have these `ranks` by nearness."""
         for batch in batches:
-            bound = batch["bound"].to_numpy() * self.reach**2
-            for positions, cells in self.cells.value.others_within(to_matrix(batch["features"]), bound):
-                for some in chunks(np.arange(len(cells)), _QUERIES_PER_STEP):
-                    visitors = batch.drop_columns("cell").take(positions[some])
-                    yield visitors.append_column("cell", pa.array(cells[some], pa.int32()))
+            for positions, cells in self._routes(batch, extents.value, ranks):
+                for some in chunks(np.arange(len(cells) * self.parts), _QUERIES_PER_STEP):
+                    route, part = np.divmod(some, self.parts)
+                    visitors, target = batch.take(positions[route]), cells[route] * self.parts + part
+                    away = target != visitors["cell"].to_numpy()
+                    yield visitors.drop_columns("cell").append_column("cell", pa.array(target, pa.int32())).filter(away)
+
+    def _routes(self, batch: pa.RecordBatch, extents: _Extents, ranks: range) -> Iterator[tuple[np.ndarray, ...]]:
+        points, bound = to_matrix(batch["features"]), batch["bound"].to_numpy()
+        if self.parts > 1 and ranks.start == 0:
+            yield np.arange(len(points)), batch["cell"].to_numpy() // self.parts
+        beam = None if self.reach == EXACT else 2 * ranks.stop
+        for positions, cells in self.cells.value.others_within(points, bound * self.reach**2, beam):
+            gaps = extents.squared_gaps(points, positions, cells)
+            rank = ranks_within(positions, gaps, cells)
+            chosen = (gaps <= bound[positions]) & (rank >= ranks.start) & (rank < ranks.stop)
+            yield positions[chosen], cells[chosen]
 
     def search_visited(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows arrive by cell, residents first. Those are held; visitors, who may be many, stream by."""
