@@ -110,3 +110,29 @@ def test_the_upload_stream_survives_restarts_and_a_replayed_batch(spark, folder,
     forget_last_batch()
     ingest_uploads(str(folder), store).awaitTermination()
     assert_all_uploads_stored(store)
+
+
+def test_table_folder_and_stream_agree_on_marks_and_line_ends(spark, folder, tmp_path, output):
+    # A made-up spreadsheet export: a byte order mark, CRLF endings and a bare carriage return in a field.
+    lines = ["\ufefftarget_2yr,diagnosis", "1,first\rsecond", "", "0,a,b", "0,last"]
+    (folder / "export.csv").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+    numbered = spark.createDataFrame([(1, *line) for line in enumerate(lines, 1)], ["file_id", "line_no", "line_text"])
+    numbered.write.parquet(str(tmp_path / "export_lines.parquet"))
+    from_table, from_folder, from_stream = (ExportStore(output / name) for name in ("table", "folder", "stream"))
+    ingestion.ingest_csv_exports(spark, str(tmp_path), from_table.location.path)
+    ingestion.ingest_csv_exports(spark, "", from_folder.location.path, csv_folder=str(folder))
+    ingest_uploads(str(folder), from_stream).awaitTermination()
+    for store in (from_table, from_folder, from_stream):
+        assert store.ledger().drop("file_id").collect() == [(True, 2, 1, 2, 1)]
+        assert dict(store.visits().select("line_no", "diagnosis").collect()) == {2: "first\rsecond", 5: "last"}
+
+
+def test_the_ledger_is_compacted_and_a_load_may_store_no_visit(spark, folder, output, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.export_store.LEDGER_EVERY", 2)
+    stored = []
+    for name in ("no_target.csv", "first.csv", "reordered.csv"):
+        upload(folder, name)
+        stored.append(ingestion.ingest_csv_exports(spark, "", output.path, csv_folder=str(folder)).count())
+    assert stored == [0, 2, 3]
+    assert_all_uploads_stored(ExportStore(output))
+    assert all("load-00000002" in path for path in ExportStore(output).ledger().inputFiles())
