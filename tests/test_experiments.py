@@ -1,19 +1,19 @@
 import math
+from dataclasses import replace
 
 import pytest
 
 from riskloom.jobs import experiments
-from riskloom.jobs.common import core_cohort
 from riskloom.models import learners
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.catalog import load_models
 from riskloom.models.linear import LinearModel
-from riskloom.plans.experiments import tune_booster
 from riskloom.plans.retraining import challenge
 from riskloom.presets import BASIC, HORIZON_TARGETS
 from riskloom.sources.tables import read_table
 from tests.brute_force import FEATURES, cleaned_visits
 from tests.helpers import frame, table
+from tests.result_columns import assert_promised_columns
 
 pytestmark = pytest.mark.usefixtures("quick_learners")
 
@@ -47,12 +47,14 @@ def test_each_horizon_gets_its_own_stored_model(spark, medium_dir, output):
         assert ModelBundle.load(output / target).preprocessor.names == FEATURES
 
 
-def test_rebalancing_raises_sensitivity(spark, medium_dir, visits):
+def test_rebalancing_raises_sensitivity(spark, medium_dir, visits, monkeypatch):
+    monkeypatch.setattr(learners, "COST_SENSITIVE_BOOSTING", replace(learners.COST_SENSITIVE_BOOSTING, trees=10))
     results = frame(experiments.rebalancing_comparison(spark, medium_dir)).set_index("strategy")
     weight = (visits["label"] == 0).sum() / visits["label"].sum()
     assert results["positive_weight"].to_dict() == {"none": 1, "weight": weight, "smote": 1, "both": weight}
     assert results.loc["none", ["train_rows", "test_rows"]].sum() == len(visits)
     assert results["sensitivity"].idxmin() == "none"
+    assert results["roc_auc"].min() >= 0.76
 
 
 def test_holding_out_subjects_shares_none(spark, medium_dir, visits):
@@ -64,22 +66,28 @@ def test_holding_out_subjects_shares_none(spark, medium_dir, visits):
     assert min(by_row.roc_auc, by_subject.roc_auc) > 0.74
 
 
-def test_presets_are_compared_on_one_split(spark, small_dir):
-    results = frame(experiments.preset_comparison(spark, small_dir)).set_index(["preset", "model"]).sort_index()
+def test_presets_are_compared_on_one_split(spark, medium_dir):
+    results = frame(experiments.preset_comparison(spark, medium_dir)).set_index(["preset", "model"]).sort_index()
     assert list(results["feature_count"]) == [9, 9, 24, 24]
     assert results["test_rows"].nunique() == results["train_rows"].nunique() == 1
     gain = results["roc_auc"]["extended"] - results["roc_auc"]["basic"]
     assert list(results["auc_gain"]) == [0, 0, *gain]
+    assert (results["roc_auc"] >= [0.55, 0.76] * 2).all()
 
 
-def test_only_the_best_validated_booster_is_tested_and_stored(spark, small_dir, output):
-    cohort = core_cohort(spark, small_dir)
-    results = frame(tune_booster(cohort, learners.GRADIENT_BOOSTING, (3, 1), (0.1, 0.3), output))
+def test_only_the_best_validated_booster_is_tested_and_stored(spark, medium_dir, visits, output):
+    ((output / "model").next_version() / "settings.json").write_json({"of": "an earlier run"})
+    tuned = experiments.tune_boosting(spark, medium_dir, output.path)
+    assert_promised_columns("tune_boosting", tuned)
+    results = frame(tuned)
+    assert results[["max_depth", "rate_percent"]].values.tolist() == [[3, 10], [3, 30], [6, 10], [6, 30]]
     best = results.loc[results["validation_auc"].idxmax()]
     assert list(results.index[results["chosen"]]) == list(results["test_auc"].dropna().index) == [best.name]
-    assert best["test_rows"] == math.ceil(cohort.counts.total / 5)
-    assert best["validation_rows"] == math.ceil((cohort.counts.total - best["test_rows"]) / 5)
-    stored = (output / "settings.json").read_json()
+    assert best["test_auc"] >= 0.76
+    assert best["test_rows"] == math.ceil(len(visits) / 5)
+    assert best["validation_rows"] == math.ceil((len(visits) - best["test_rows"]) / 5)
+    assert ModelBundle.load(output / "model").classifier.tree_count == 100
+    stored = ((output / "model").latest() / "settings.json").read_json()
     assert (stored["depth"], round(100 * stored["rate"])) == (best["max_depth"], best["rate_percent"])
 
 
@@ -91,16 +99,20 @@ def test_retraining_uses_the_newest_features_and_labels(spark, awkward_dir, outp
     genders = {row.row_id: row.ptgender for row in exported + messages}
     labels = {row.row_id: row.target_2yr for row in exported + reports if row.target_2yr in (0, 1)}
     expected = sorted((row_id, genders[row_id], labels[row_id]) for row_id in genders.keys() & labels.keys())
-    refreshed = (output / "labelled_visits").read_parquet().select("row_id", "ptgender", "target_2yr")
+    refreshed = (output / "labelled_visits").latest().read_parquet().select("row_id", "ptgender", "target_2yr")
     assert sorted(map(tuple, refreshed.collect())) == expected
     assert set(results["test_rows"]) == {math.ceil(len(expected) / 5)}
     assert (results["beaten"] == (results["retrained_auc"] > results["stored_auc"])).all()
     assert (output / "model").exists() == results["beaten"].all()
 
 
+def test_the_retrained_forest_is_good(spark, medium_dir):
+    assert frame(experiments.retrain_on_late_outcomes(spark, medium_dir))["retrained_auc"].min() >= 0.76
+
+
 def test_a_challenger_is_kept_only_if_it_beats_all(spark, medium_dir, output):
-    visits, stored = read_table(spark, medium_dir, "core_visits"), load_models(spark, medium_dir)
+    visits, (stored,) = read_table(spark, medium_dir, "core_visits"), load_models(spark, medium_dir)
     coin = {1: ModelBundle(next(iter(stored.values())).preprocessor, LinearModel([0.0], 0.0))}
-    for name, incumbents in {"kept": coin, "discarded": coin | stored}.items():
+    for name, incumbents in {"kept": [coin], "discarded": [coin, stored]}.items():
         challenge(visits, BASIC, learners.LOGISTIC_REGRESSION, incumbents, output / name)
     assert output.names() == ["kept"]

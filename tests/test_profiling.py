@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.explain.summaries import summary
 from riskloom.jobs import profiling
 from riskloom.operators.profiling import approximate_distinct_counts, approximate_medians, exact_medians
 from tests.helpers import frame, table
@@ -42,3 +43,14 @@ def test_sketches_keep_their_bounds_on_many_values(spark):
         assert row.distinct_estimate == pytest.approx(600_000, rel=0.05)
     for row in approximate_medians(rows, rows.columns).collect():
         assert abs(row.median_estimate) == pytest.approx(300_000, abs=600)
+
+
+def test_bands_too_large_to_sort_whole_keep_exact_medians(spark):
+    cells = spark.range(90_001).selectExpr(
+        "1 AS model", "0 AS feature_no", "'age' AS feature", "double(id % 10) AS value", "tan(id) * (id % 10) AS shap"
+    )
+    bands = frame(summary(cells, "model")).sort_values("band")
+    assert bands["row_count"].min() >= 9_000
+    values = frame(cells)
+    band = 10 * (values["value"].rank(method="min") - 1) // len(values)
+    np.testing.assert_allclose(bands["median_shap"], values.groupby(band)["shap"].median(), rtol=1e-12)
