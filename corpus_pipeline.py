@@ -1,21 +1,27 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of (spark, docs, sf_dir). All but the last return the columns they were given.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.columns import boxed, unboxed
 from riskloom.llm.jaccard_join import drop_near_duplicates
 from riskloom.llm.language_id import LanguageIdentifier
-from riskloom.llm.packing import pack_pieces
+from riskloom.llm.packing import assemble_sequences, pack_pieces
 from riskloom.llm.secret_scan import mask_secrets, scan_secrets
 from riskloom.llm.shingles import Similarity
 from riskloom.llm.substring_dedup import remove_repeats
 from riskloom.llm.token_pieces import token_pieces
 from riskloom.llm.vocabularies import WORD_TOKENIZER, vocabulary_path
 from riskloom.operators.frames import spread
+from riskloom.session import build_session
+from riskloom.sources.folders import Location
 from riskloom.sources.scratch import Workspace
 from riskloom.sources.tables import read_table
 
@@ -68,6 +74,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return pack(spark, spread(docs), sf_dir)
 
 
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into padded training sequences.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    options, spark = parser.parse_args(arguments), build_session()
+    Location(spark, options.output).write_parquet(assemble_sequences(run(spark, options.data_dir)))
+
+
 def _editable(docs: DataFrame) -> DataFrame:
     """`doc_id` and `text`, with the other columns put away so that no operator's result replaces them."""
     rows = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
@@ -77,3 +91,7 @@ def _editable(docs: DataFrame) -> DataFrame:
 def _edited(rows: DataFrame, changed: str) -> DataFrame:
     n_chars = F.when(F.expr(changed), F.length("text")).otherwise(F.col("row.n_chars"))
     return unboxed(rows, text=F.col("text"), n_chars=n_chars)
+
+
+if __name__ == "__main__":
+    main()
