@@ -36,7 +36,8 @@ class BlockedBloomFilter:
         The filter is broadcast while it is small enough; beyond that, rows are shuffled to their blocks.
         """
         size = self.block_count * (ROW_OVERHEAD_BYTES + 8 * len(BLOCK_WORDS))
-        probed = lookup(rows.withColumn("_block", _block(name, self.block_count)), self.blocks, ["_block"], "left", size)
+        placed = rows.withColumn("_block", _block(name, self.block_count))
+        probed = lookup(placed, self.blocks, ["_block"], "left", size)
         all_set = reduce(operator.and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(name).items()))
         possible = F.isnotnull(name) & F.coalesce(all_set, F.lit(False))
         return probed.withColumn(result, possible).drop("_block", *BLOCK_WORDS)

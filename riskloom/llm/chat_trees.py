@@ -72,8 +72,8 @@ def format_chat_trees(
 
     content = (F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text"))
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("last"), "turn", *content)))
-    by_conversation = in_small_batches(turns).groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-    conversations = by_conversation.agg(F.transform(in_order, lambda row: row.dropFields("last", "turn")).alias("turns"))
+    said = F.transform(in_order, lambda row: row.dropFields("last", "turn")).alias("turns")
+    conversations = in_small_batches(turns).groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(said)
     ordered = (
         conversations.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
         .repartitionByRange("path", "conv_id")

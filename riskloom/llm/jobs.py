@@ -75,7 +75,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject each document by fixed limits and by its distance from its language and source."""
-    return judge_quality(read_table(spark, data_dir, "documents"))
+    verdicts = judge_quality(read_table(spark, data_dir, "documents"))
+    details = ("distance", "n_lines", "n_capitals")
+    return verdicts.select(*verdicts.drop(*details).columns, *details)
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

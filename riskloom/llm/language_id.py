@@ -56,9 +56,8 @@ class LanguageIdentifier:
         sizes = labelled.dropna(subset="lang").groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1)
         if len(sizes) > MAX_LANGUAGES:
             raise InputError(f"The column lang has more than {MAX_LANGUAGES} values")
-        rates = [(language, sample_docs / count) for language, count in sizes]
-        rated = labelled.join(F.broadcast(small_frame(labelled.sparkSession, rates, "lang string, rate double")), "lang")
-        sample = rated.where(draw_fraction(seed, "language sample", "text") < F.col("rate")).dropna()
+        sized = labelled.join(F.broadcast(small_frame(labelled.sparkSession, sizes, "lang string, docs long")), "lang")
+        sample = sized.where(draw_fraction(seed, "language sample", "text") < sample_docs / F.col("docs")).dropna()
         texts = sample.select("lang", F.make_valid_utf8("text").alias("text")).distinct()
         dictionaries = {}
         with Workspace(labelled.sparkSession) as work:

@@ -72,9 +72,8 @@ def filter_urls(
     # As a generator's output the URL is made canonical once, not again in every filter that reads it.
     rows = boxed(pages, canonical=F.explode(F.array(canonical_url("url"))))
     probed = bloom.probe(rows, "canonical", "possible")
-    hits = lookup(
-        probed.where("possible"), listed.withColumn("listed", F.lit(True)), ["canonical"], "left", strategy="shuffle_hash"
-    )
+    confirmed = listed.withColumn("listed", F.lit(True))
+    hits = lookup(probed.where("possible"), confirmed, ["canonical"], "left", strategy="shuffle_hash")
     rows = hits.unionByName(probed.where(~F.col("possible")), allowMissingColumns=True)
     rows = rows.withColumns({"host": host_of("row.url"), "path": path_of("row.url"), "listed": F.isnotnull("listed")})
     return unboxed(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.frames import small_frame
+from tests.helpers import plan_of
 
 ODD_TEXTS = (
     None,
@@ -44,9 +45,5 @@ def edited(random: Random, words: list[str], changes: int) -> list[str]:
     return [invented_words(random, 1)[0] if place in replaced else word for place, word in enumerate(words)]
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def assert_built_in_only(rows: DataFrame) -> None:
     assert not any(step in plan_of(rows) for step in _PYTHON_STEPS)

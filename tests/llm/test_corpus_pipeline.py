@@ -8,7 +8,6 @@ import corpus_pipeline
 from riskloom.llm.vocabularies import WORD_TOKENIZER, vocabulary_path
 from riskloom.operators.frames import small_frame
 from riskloom.sources.scratch import materialize_columns
-from tests.helpers import frame
 from tests.llm.rows import with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -61,13 +60,18 @@ def test_each_stage_makes_its_decisions_and_leaves_the_rest_alone(spark, docs, t
     assert len(rows) == len(texts)
 
 
-def test_a_run_packs_all_that_is_left(spark, docs, texts, tmp_path):
+def test_a_run_packs_all_that_is_left(spark, docs, texts, tmp_path, output):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    pieces = frame(corpus_pipeline.run(spark, str(tmp_path))).set_index("doc_id")
-    assert sorted(pieces.index) == [*range(40), 108, 112]
-    assert pieces["sequence_id"].nunique() == -(-pieces["length"].sum() // 4096)
-    ids = Tokenizer.from_file(str(vocabulary_path(WORD_TOKENIZER))).encode(texts[7]).ids
-    assert list(memoryview(pieces["ids"][7]).cast("I")) == [*ids, 2]
+    corpus_pipeline.main([str(tmp_path), output.path])
+    sequences = output.read_parquet().collect()
+    packed = {
+        piece.doc_id: sequence.input_ids[piece.offset : piece.offset + piece.length]
+        for sequence in sequences
+        for piece in sequence.pieces
+    }
+    assert sorted(packed) == [*range(40), 108, 112]
+    assert len(sequences) == -(-sum(map(len, packed.values())) // 4096)
+    assert packed[7] == [*Tokenizer.from_file(str(vocabulary_path(WORD_TOKENIZER))).encode(texts[7]).ids, 2]
 
 
 @pytest.mark.parametrize("records", [[], [(None, None, None, None, None), (1, "", None, None, None)]], ids=len)

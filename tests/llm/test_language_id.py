@@ -25,7 +25,8 @@ def labelled(spark, records):
 @pytest.fixture(scope="module")
 def identifier(spark):
     useless = [(None, "no label"), ("xx", None), ("xx", "123 €")]
-    return LanguageIdentifier.fit(with_clashing_columns(labelled(spark, [*SENTENCES.items(), *useless]), "rate", "word"))
+    rows = labelled(spark, [*SENTENCES.items(), *useless])
+    return LanguageIdentifier.fit(with_clashing_columns(rows, "docs", "word"))
 
 
 def guesses(spark, identifier, texts):

@@ -94,7 +94,8 @@ def test_sequences_give_back_every_odd_document(spark, ids_of):
 
 
 def test_a_common_length_is_packed_alike_in_any_layout(spark, either_join):
-    pieces = spark.range(9_000).selectExpr("id AS doc_id", "0 AS start", "if(id % 3 = 0, 7, 1 + id * id % 61) AS length")
+    length = "if(id % 3 = 0, 7, 1 + id * id % 61) AS length"
+    pieces = spark.range(9_000).selectExpr("id AS doc_id", "0 AS start", length)
     packed = pack_pieces(pieces, 100)
     assert sequence_sizes(frame(packed), 100).mean() > 99.5
     assert_same_rows(packed, pack_pieces(pieces.repartition(5), 100))

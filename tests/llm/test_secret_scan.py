@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import jobs
 from riskloom.llm.secret_scan import CHARACTER_CLASSES, mask_secrets, peak_entropy, scan_secrets
-from tests.llm.rows import ODD_TEXTS, assert_built_in_only, documents, plan_of, with_clashing_columns
+from tests.helpers import plan_of
+from tests.llm.rows import ODD_TEXTS, assert_built_in_only, documents, with_clashing_columns
 
 HEX = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"
 RANDOM_KEY = "q7Zp2Lx9Vb4Nc8Rt1Ky6Wm3Hs5Jd"
@@ -65,7 +66,8 @@ def test_entropy_finds_keys_of_no_known_shape_even_inside_padding(spark):
 
 
 def test_the_allow_list_suppresses_entropy_findings_only(spark):
-    harmless = ["31415926535897932384626", f"sha512-{RANDOM_KEY}", f"EXAMPLE{RANDOM_KEY}", "quick_brown_fox/JumpsOverLazy"]
+    harmless = ["31415926535897932384626", "quick_brown_fox/JumpsOverLazy"]
+    harmless += [f"sha512-{RANDOM_KEY}", f"EXAMPLE{RANDOM_KEY}"]
     assert not any(spans_in(spark, harmless))
     assert all(spans_in(spark, harmless, allow_list=()))
     assert spans_in(spark, [f"token={RANDOM_KEY}"], allow_list=[RANDOM_KEY]) == [[("assign", 0, 34)]]

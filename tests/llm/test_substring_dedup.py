@@ -18,7 +18,8 @@ def split(text):
 
 def covered_places(records, width):
     """For each record, the places of its words that a window of a smaller id covers."""
-    windows = [[words[at : at + width] for at in range(len(words) - width + 1)] for words in (split(t) for _, t in records)]
+    texts = (split(text) for _, text in records)
+    windows = [[words[at : at + width] for at in range(len(words) - width + 1)] for words in texts]
     first = {}
     for (doc_id, _), own in zip(records, windows):
         for window in own if doc_id is not None else ():
