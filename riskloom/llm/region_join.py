@@ -14,13 +14,14 @@ from riskloom.llm.components import local_roots
 from riskloom.llm.shingles import Similarity
 from riskloom.llm.voronoi import PivotDistances, region_links
 from riskloom.operators.frames import stack
-from riskloom.operators.joins import ROW_OVERHEAD_BYTES, lookup
+from riskloom.operators.joins import LARGE, lookup
 from riskloom.sources.scratch import Workspace
 
 # A region is joined in one task up to this weight: its shingles plus `MEMBER_WEIGHT` per member.
 TASK_WEIGHT = 2**20
 MEMBER_WEIGHT = 1024
 
+_MEMBER_COLUMNS = ("region", "doc_id", "size", "oddity", "home")
 _LINK_SCHEMA = "doc_id long, other_id long"
 
 
@@ -29,7 +30,7 @@ class RegionJoin:
     """Finds the links within regions.
 
     Attributes:
-        sets: `doc_id`, `size` and `shingles` of all members.
+        sets: `doc_id` and `shingles` of all members.
         every_link: Otherwise only enough links are found to connect the same documents, which
             spares comparing or listing all pairs of a large group of near copies.
     """
@@ -40,7 +41,7 @@ class RegionJoin:
     work: Workspace
 
     def links(self, members: DataFrame) -> DataFrame:
-        """Linked `doc_id` and `other_id`, some repeated, among the `members` (region, doc_id, size) of each region."""
+        """Linked `doc_id` and `other_id`, some repeated, within each region of the `members` from `seed_regions`."""
         members, leaves, found = members.withColumn("home", F.lit(True)), [], []
         while True:
             too_large = (F.col("weight") > TASK_WEIGHT) & (F.col("members") > 2)
@@ -57,16 +58,16 @@ class RegionJoin:
             leaves.append(self._tiles(dense.select(members.columns)))
 
     def _with_sets(self, members: DataFrame) -> DataFrame:
-        size = self.sets.agg(F.sum(8 * F.col("size") + ROW_OVERHEAD_BYTES)).first()[0] or 0
-        return lookup(members, self.sets.drop("size"), ["doc_id"], table_bytes=size)
+        return lookup(members, self.sets, ["doc_id"], table_bytes=LARGE)
 
     def _placed(self, members: DataFrame) -> DataFrame:
         """Measure the members of large regions against pivots, one task-sized share of a region at a time."""
         similarity = self.similarity
         draw = F.xxhash64("region", "doc_id")
-        members = members.select("region", "doc_id", "size", "home", _shares("weight").alias("shares"))
+        members = members.select(*_MEMBER_COLUMNS, _shares("weight").alias("shares"))
         slots = members.where("home").groupBy("region", "shares", F.pmod(draw, F.lit(voronoi.PIVOTS)))
-        pivots = self._with_sets(slots.agg(F.min_by("doc_id", draw).alias("doc_id"))).select(
+        most_typical = F.min_by("doc_id", F.struct("oddity", draw)).alias("doc_id")
+        pivots = self._with_sets(slots.agg(most_typical)).select(
             "region", _each_below(F.col("shares")).alias("share"), "doc_id", "shingles"
         )
         rows = self._with_sets(members).withColumn("share", F.pmod(draw, "shares"))
@@ -74,7 +75,8 @@ class RegionJoin:
         shares = rows.groupBy("region", "share").cogroup(self.work.store(pivots).groupBy("region", "share"))
         return shares.applyInArrow(
             lambda share, own_pivots: _place(share, own_pivots, similarity),
-            "region long, doc_id long, size long, home boolean, nearest long, cells array<long>, core_pivot long",
+            "region long, doc_id long, size long, oddity long, home boolean, "
+            "nearest long, cells array<long>, core_pivot long",
         )
 
     def _split(self, placed: DataFrame, regions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,7 +92,7 @@ class RegionJoin:
         verdicts = self.work.store(costs.join(regions, "region").select("region", "members", worthwhile))
         judged = lookup(placed, verdicts, ["region"], counted_in="members")
         cells = in_cells(judged.where("worthwhile"))
-        members = cells.select(F.xxhash64("region", "cell").alias("region"), "doc_id", "size", "home")
+        members = cells.withColumn("region", F.xxhash64("region", "cell")).select(*_MEMBER_COLUMNS)
         return members.distinct(), judged.where(~F.col("worthwhile"))
 
     def _tiles(self, members: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ class RegionJoin:
                 links = np.concatenate([_leaf_links(region.values, similarity, every_link) for region in batch[0]])
                 yield pa.record_batch({"doc_id": links[:, 0], "other_id": links[:, 1]})
 
-        rows = self._with_sets(members.drop("size")).repartition("region")
+        rows = self._with_sets(members.select("region", "doc_id", "home")).repartition("region")
         regions = rows.groupBy("region").agg(F.collect_list(F.struct("doc_id", "home", "shingles")).alias("members"))
         return regions.select("members").mapInArrow(join, _LINK_SCHEMA)
 
@@ -166,7 +168,7 @@ def _place(share: pa.Table, pivots: pa.Table, similarity: Similarity) -> pa.Tabl
     windows, in_core = measured.windows(), measured.linked[:, groups == core].any(axis=1)
     return pa.table(
         {
-            **{name: share[name] for name in ("region", "doc_id", "size", "home")},
+            **{name: share[name] for name in _MEMBER_COLUMNS},
             "nearest": measured.nearest(),
             "cells": as_lists(np.nonzero(windows)[1].copy(), offsets_of(windows.sum(axis=1))),
             "core_pivot": pa.array(np.full(len(share), ordered[core][0]), mask=~in_core),

@@ -6,11 +6,11 @@ therefore found through shingles. Linked sets share shingles in their prefixes (
 Wang et al., 2012), so each set joins the regions of the first holders of its prefix shingles.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.shingles import Similarity
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import LARGE, lookup
 from riskloom.sources.scratch import Workspace
 
 # A shingle in more prefixes than this opens no region. The sets that rely on such shingles get new
@@ -23,46 +23,70 @@ def seed_regions(
 ) -> tuple[DataFrame, DataFrame]:
     """Regions such that every linked pair shares one, from the texts and the sketches of their distinct sets.
 
-    Returns the members (`region`, `doc_id`, `size`) and their whole sets (`doc_id`, `size`, `shingles`).
+    Returns the members (`region`, `doc_id`, `size`, `oddity`) and their whole sets (`doc_id`, `shingles`).
+    `oddity` is at least the number of shingles that a set has to itself; a low one marks a good pivot.
     """
-    crowded = F.col("holders") > MAX_HOLDERS
-    shared = _with_holders(prefixes.select("doc_id", F.explode("shingles").alias("shingle")), work)
-    overlaps = shared.groupBy("doc_id").agg(
-        F.count("*").alias("shared"),
-        F.count_if(crowded).alias("crowded"),
-        F.collect_set(F.when(~crowded, F.col("pivot"))).alias("pivots"),
-    )
-    needs = prefixes.groupBy("doc_id").agg(F.min("needed").alias("needed"), F.max("size").alias("size"))
-    candidates = work.store(overlaps.join(needs, "doc_id").where(F.col("shared") >= F.col("needed")))
-
-    wanted = candidates.select("doc_id", (F.col("crowded") >= F.col("needed")).alias("in_crowd"))
+    candidates = work.store(_candidates(prefixes, work))
+    wanted = candidates.select("doc_id", "in_crowd")
     chosen = lookup(texts, wanted, ["doc_id"]).distinct()
     sketched = chosen.select("doc_id", "in_crowd", similarity.sketch("text", whole=True).alias("set"))
     sets = work.store(sketched.select("doc_id", "in_crowd", "set.*"))
 
-    visits = candidates.select("doc_id", "size", "pivots")
+    visits = candidates.select("doc_id", "size", F.col("size").alias("oddity"), "pivots")
     if not wanted.where("in_crowd").isEmpty():
         visits = visits.unionByName(_pivots_of_rarest(sets.where("in_crowd"), similarity, work))
-    members = visits.select(F.explode("pivots").alias("region"), "doc_id", "size")
-    members = work.store(members.groupBy("region", "doc_id").agg(F.max("size").alias("size")))
-    return _distinct_regions(members, work), sets.select("doc_id", "size", "shingles")
+    members = visits.withColumn("region", F.explode("pivots")).groupBy("region", "doc_id")
+    members = work.store(members.agg(F.max("size").alias("size"), F.min("oddity").alias("oddity")))
+    return _distinct_regions(members, work), sets.select("doc_id", "shingles")
 
 
-def _with_holders(rows: DataFrame, work: Workspace) -> DataFrame:
-    """The rows whose `shingle` is in several, with their number (`holders`) and least id (`pivot`)."""
-    counted = rows.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("pivot"))
-    return lookup(rows, work.store(counted.where(F.col("holders") > 1)), ["shingle"], counted_in="holders")
+def _candidates(prefixes: DataFrame, work: Workspace) -> DataFrame:
+    """The sets that share enough of their prefix to have a partner, with their `pivots` and whether `in_crowd`.
+
+    Partners have `needed` prefix shingles in common and must meet through just one. So after allowing for
+    its crowded shingles, each set may ignore just under half of that number, and it ignores its least
+    supported pivots. These are mostly chance matches, which would otherwise copy it to many regions.
+    """
+    shared = _with_holders(prefixes.select("doc_id", F.explode("shingles").alias("shingle")), work)
+    support = shared.groupBy("doc_id", F.when(F.col("holders") <= MAX_HOLDERS, F.col("pivot")).alias("pivot")).count()
+    needs = prefixes.groupBy("doc_id").agg(F.min("needed").alias("needed"), F.max("size").alias("size"))
+    crowded, count, needed = F.isnull("pivot"), F.col("count"), F.col("needed")
+    weakest_first = Window.partitionBy("doc_id").orderBy(~crowded, count, "pivot")
+    return (
+        support.join(needs, "doc_id")
+        .withColumn("essential", F.sum(F.when(crowded, count).otherwise(2 * count)).over(weakest_first) >= needed)
+        .where("essential")
+        .groupBy("doc_id", "size")
+        .agg(F.collect_list("pivot").alias("pivots"), F.bool_or(crowded).alias("in_crowd"))
+    )
+
+
+def _with_holders(rows: DataFrame, work: Workspace, *more: Column) -> DataFrame:
+    """The rows whose `shingle` is in several, with their number (`holders`), least id (`pivot`) and `more`."""
+    counted = rows.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("pivot"), *more)
+    shared = work.store(counted.where(F.col("holders") > 1))
+    return lookup(rows, shared, ["shingle"], table_bytes=LARGE, counted_in="holders")
 
 
 def _pivots_of_rarest(sets: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """The `pivots` of each set's prefix by frequency. Shingles of its own come first in it and have none."""
-    identity = ("doc_id", "size", F.xxhash64("set_hash").alias("variant"))
-    shared = _with_holders(sets.select(*identity, F.explode("shingles").alias("shingle")), work)
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle", "pivot")))
-    ordered = shared.groupBy("doc_id", "size", "variant").agg(rarest_first["pivot"].alias("pivots"))
-    in_prefix = F.size("pivots") - F.ceil(F.col("size") * similarity.percent / 100) + 1
-    pivots = F.array_distinct(F.slice("pivots", 1, F.greatest(in_prefix, F.lit(0)).cast("int")))
-    return ordered.select("doc_id", "size", pivots.alias("pivots"))
+    """The `pivots` of the shingles that could be the rarest that a set has in common with a partner.
+
+    With those that follow it, such a shingle must make up the overlap that even its smallest holder
+    would need (Xiao et al., 2008).
+    """
+    size, percent, shared_count = F.col("size"), similarity.percent, F.size("rarest_first")
+
+    def could_be_first(shingle: Column, at: Column) -> Column:
+        partner_size = F.greatest(shingle.smallest, F.ceil(size * percent / 100))
+        return (shared_count - at).cast("long") * (100 + percent) >= percent * (size + partner_size)
+
+    variant = F.xxhash64("set_hash").alias("variant")
+    rows = sets.select("doc_id", "size", variant, F.explode("shingles").alias("shingle"))
+    shared = _with_holders(rows, work, F.min("size").alias("smallest"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle", "pivot", "smallest")))
+    ordered = shared.groupBy("doc_id", "size", "variant").agg(rarest_first.alias("rarest_first"))
+    pivots = F.array_distinct(F.filter("rarest_first", could_be_first)["pivot"])
+    return ordered.select("doc_id", "size", (size - shared_count).alias("oddity"), pivots.alias("pivots"))
 
 
 def _distinct_regions(members: DataFrame, work: Workspace) -> DataFrame:

@@ -96,10 +96,27 @@ def test_one_large_region_is_split_over_the_cluster_without_losing_a_link(spark,
     sketches = documents(spark, enumerate(texts)).select("doc_id", similarity.sketch("text", whole=True).alias("set"))
     with Workspace(spark) as work:
         sets = work.store(sketches.select("doc_id", "set.size", "set.shingles"))
-        links = RegionJoin(sets, similarity, True, work).links(sets.selectExpr("0L AS region", "doc_id", "size"))
+        members = sets.selectExpr("0L AS region", "doc_id", "size", "size AS oddity")
+        links = RegionJoin(sets.drop("size"), similarity, True, work).links(members)
         assert {tuple(sorted(link)) for link in links.collect()} == all_links(texts, similarity)
 
 
+def test_a_large_group_of_near_copies_takes_few_comparisons_each(spark, monkeypatch):
+    random, compared, measure = Random(5), spark.sparkContext.accumulator(0), PivotDistances.between
+    source = invented_words(random, 200)
+    texts = [" ".join(edited(random, source, doc_id % 8)) for doc_id in range(8_000)]
+
+    def counting(sets, pivots, similarity):
+        compared.add(len(sets) * len(pivots))
+        return measure(sets, pivots, similarity)
+
+    monkeypatch.setattr(PivotDistances, "between", counting)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(3, 90))
+    linked = {doc_id for doc_id, text in enumerate(texts) if all_links([texts[0], text], Similarity(3, 90))}
+    assert {row.doc_id for row in groups.where("component_id = 0").collect()} == linked
+    assert len(linked) < compared.value < 200 * len(texts)
+
+
 def test_the_threshold_is_inclusive(spark):
     texts = [" ".join(map(str, range(words))) for words in (100, 90, 80)]
     groups = near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(1, 90))
