@@ -45,7 +45,8 @@ def candidate_passages(texts: DataFrame, min_words: int, work: Workspace) -> Dat
         passages = _cut_out(texts, _joined_up(anchored.where(crowded)), work)
         windows = _shared_anchors(passages, min_words, min_words, work)
         stretches = stretches.unionByName(_families(windows, "window", F.col("doc_id") == F.col("first_doc")))
-    return _cut_out(texts, stretches, work)
+    # A row that is repeated many times must not swell its family's references.
+    return _cut_out(texts, stretches, work).distinct()
 
 
 def anchor_runs(texts: list[bytes], gram_words: int, min_words: int) -> dict[str, np.ndarray]:
