@@ -17,11 +17,11 @@ from riskloom.llm.columns import or_empty
 ID_BYTES = 4
 
 # A worker remembers the ids of this many words, which takes about 100 MB.
-CACHED_WORDS = 690_000
+CACHED_WORDS = 700_000
 
 _LONGEST_CACHED_WORD = 48
 _WORD_AND_PUNCTUATION = re.compile(rb"(.*[A-Za-z])([!#$%&*,.:;?]+)")
-_PROBE = "It's 12  o'clock,\n\tisn't it?! Déjà vu... (a.k.a. STOP)."
+_PROBE = "It's 12  o'clock,\n\tisn't it?! Déjà vu... (a.k.a. STOP). Plain WORDS stay plain."
 
 
 class WordCache(dict):
@@ -29,11 +29,16 @@ class WordCache(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        if parts := _WORD_AND_PUNCTUATION.fullmatch(word):
+        """Variants of a word are quick to derive from it, so they get only the first quarter of the room."""
+        if word.isalpha() and word.islower():
+            ids, room = _packed([token.id for token in self._model.tokenize(word.decode())]), CACHED_WORDS
+        elif parts := _WORD_AND_PUNCTUATION.fullmatch(word):
             ids, room = self[parts[1]] + self[parts[2]], CACHED_WORDS // 4
+        elif word != word.lower() and word.decode().isalpha():
+            ids, room = self[word.lower()], CACHED_WORDS // 4
         else:
             ids, room = self.whole(word), CACHED_WORDS
         if len(self) < room and len(word) <= _LONGEST_CACHED_WORD:
@@ -41,8 +46,7 @@ class WordCache(dict):
         return ids
 
     def whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
     def by_word(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
@@ -58,8 +62,8 @@ def token_pieces(
     row yields its own pieces, whether its `doc_id` is null or repeated.
 
     Args:
-        by_word: Tokenize each distinct word once, which is many times quicker. The tokenizer must drop
-            white space and split letters from punctuation; one that plainly does not is refused.
+        by_word: Tokenize each distinct word once, which is many times quicker. The tokenizer must drop white
+            space, ignore case and split letters from punctuation; one that plainly does not is refused.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     if by_word:
@@ -74,7 +78,7 @@ def token_pieces(
             shared.value["cache"] = _new_cache(shared.value["definition"])
         encode = shared.value["cache"].by_word if by_word else shared.value["cache"].whole
         for batch in batches:
-            documents = [encode(text) + struct.pack("<I", end_id) for text in batch["text"].to_pylist()]
+            documents = [encode(text) + _packed([end_id]) for text in batch["text"].to_pylist()]
             yield _pieces(batch["doc_id"], documents, window)
 
     text = F.make_valid_utf8(or_empty("text")).cast("binary").alias("text")
@@ -82,6 +86,10 @@ def token_pieces(
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _new_cache(definition: str) -> WordCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
