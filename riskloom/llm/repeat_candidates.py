@@ -29,6 +29,7 @@ PASSAGE_WORDS = 512
 FAMILY_WORDS = 4096
 
 _PORTION_BYTES = 2**18
+_RUN_SCHEMA = "anchor long, doc_id long, start long, end long"
 
 
 def candidate_passages(texts: DataFrame, min_words: int, work: Workspace) -> DataFrame:
@@ -38,12 +39,12 @@ def candidate_passages(texts: DataFrame, min_words: int, work: Workspace) -> Dat
     and `is_probe`. Every repeated window lies in a probe, and its first occurrence in a reference of the
     same family.
     """
-    anchored = work.store(_shared_anchors(texts.withColumn("start", F.lit(0)), -(-min_words // 4), min_words, work))
+    anchored = work.store(_shared_anchors(_winnowed(texts, min_words, work), work))
     crowded = F.col("holders") > MAX_HOLDERS
     stretches = _families(anchored.where(~crowded), "anchor", F.col("doc_id") < F.col("last_doc"))
     if not anchored.where(crowded).isEmpty():
         passages = _cut_out(texts, _joined_up(anchored.where(crowded)), work)
-        windows = _shared_anchors(passages, min_words, min_words, work)
+        windows = _repeated_windows(passages, min_words, work)
         stretches = stretches.unionByName(_families(windows, "window", F.col("doc_id") == F.col("first_doc")))
     # A row that is repeated many times must not swell its family's references.
     return _cut_out(texts, stretches, work).distinct()
@@ -66,20 +67,64 @@ def anchor_runs(texts: list[bytes], gram_words: int, min_words: int) -> dict[str
     return {"anchor": anchors[firsts].view(np.int64), "row": rows[firsts], "start": firsts - base, "end": ends - base}
 
 
-def _shared_anchors(passages: DataFrame, gram_words: int, min_words: int, work: Workspace) -> DataFrame:
-    """The anchor runs whose anchor several documents hold, with `holders`, `first_doc`, `last_doc` and `place`."""
+def _located_runs(passages: pa.RecordBatch, gram_words: int, min_words: int) -> Iterator[pa.RecordBatch]:
+    """The anchor runs of some passages, placed in their documents."""
+    texts = passages["text"].to_pylist()
+    for portion in portions(texts, _PORTION_BYTES):
+        runs = anchor_runs(texts[portion], gram_words, min_words)
+        doc_ids, shift = (passages[name].to_numpy()[portion][runs["row"]] for name in ("doc_id", "start"))
+        columns = [runs["anchor"], doc_ids, runs["start"] + shift, runs["end"] + shift]
+        yield pa.record_batch(columns, ["anchor", "doc_id", "start", "end"])
+
 
+def _winnowed(texts: DataFrame, min_words: int, work: Workspace) -> DataFrame:
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for portion in portions(texts, _PORTION_BYTES):
-                runs = anchor_runs(texts[portion], gram_words, min_words)
-                doc_ids, shift = (batch[name].to_numpy()[portion][runs["row"]] for name in ("doc_id", "start"))
-                columns = [runs["anchor"], doc_ids, runs["start"] + shift, runs["end"] + shift]
-                yield pa.record_batch(columns, ["anchor", "doc_id", "start", "end"])
+            yield from _located_runs(batch, -(-min_words // 4), min_words)
+
+    whole_texts = texts.select("doc_id", F.lit(0).alias("start"), F.col("text").cast("binary"))
+    return work.store(whole_texts.mapInArrow(winnow, _RUN_SCHEMA))
+
+
+def _repeated_windows(passages: DataFrame, min_words: int, work: Workspace) -> DataFrame:
+    """Stretches whose windows several documents hold, each with one that holds them first: `first_doc` and `place`."""
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _combined(pa.Table.from_batches(_located_runs(batch, min_words, min_words))).to_batches()
 
     encoded = passages.select("doc_id", "start", F.col("text").cast("binary"))
-    runs = work.store(encoded.mapInArrow(winnow, "anchor long, doc_id long, start long, end long"))
+    rows = work.store(encoded.mapInArrow(combine, f"{_RUN_SCHEMA}, first_doc long, place long"))
+    paired = rows.where(F.isnull("anchor")).drop("anchor")
+    unpaired = rows.where(F.isnotnull("anchor")).drop("first_doc", "place")
+    return paired.union(_shared_anchors(unpaired, work).select(paired.columns))
+
+
+def _combined(windows: pa.Table) -> pa.Table:
+    """Pair off the windows that repeat within a batch, so that a much-copied one is shuffled once per batch.
+
+    Returns the windows of their first holder in the batch, followed by the paired stretches, which have no anchor.
+    """
+    anchors, doc_ids, starts = (windows[name].to_numpy() for name in ("anchor", "doc_id", "start"))
+    order = np.lexsort((doc_ids, anchors))
+    is_first, first = run_starts(anchors[order]), np.empty_like(order)
+    first[order] = order[is_first][np.cumsum(is_first) - 1]
+    follows = doc_ids > doc_ids[first]
+    paired = follows.copy()
+    paired[first[follows]] = True
+    keys = {"first_doc": doc_ids[first], "place": starts[first] // FAMILY_WORDS, "near": starts // PASSAGE_WORDS}
+    stretches = (
+        pa.table({name: windows[name] for name in ("doc_id", "start", "end")} | keys)
+        .filter(paired)
+        .group_by(["doc_id", *keys], use_threads=False)
+        .aggregate([("start", "min"), ("end", "max")])
+        .rename_columns({"start_min": "start", "end_max": "end"})
+    )
+    return pa.concat_tables([windows.filter(~follows), stretches.drop_columns("near")], promote_options="default")
+
+
+def _shared_anchors(runs: DataFrame, work: Workspace) -> DataFrame:
+    """The anchor runs whose anchor several documents hold, with `holders`, `first_doc`, `last_doc` and `place`."""
     anchors = runs.groupBy("anchor").agg(
         F.count("*").alias("holders"),
         F.min("doc_id").alias("first_doc"),
