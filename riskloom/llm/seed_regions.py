@@ -51,10 +51,11 @@ def _candidates(prefixes: DataFrame, work: Workspace) -> DataFrame:
     support = shared.groupBy("doc_id", F.when(F.col("holders") <= MAX_HOLDERS, F.col("pivot")).alias("pivot")).count()
     needs = prefixes.groupBy("doc_id").agg(F.min("needed").alias("needed"), F.max("size").alias("size"))
     crowded, count, needed = F.isnull("pivot"), F.col("count"), F.col("needed")
-    weakest_first = Window.partitionBy("doc_id").orderBy(~crowded, count, "pivot")
+    of_set = Window.partitionBy("doc_id")
+    allowance_used = F.sum(F.when(crowded, count).otherwise(2 * count)).over(of_set.orderBy(~crowded, count, "pivot"))
     return (
         support.join(needs, "doc_id")
-        .withColumn("essential", F.sum(F.when(crowded, count).otherwise(2 * count)).over(weakest_first) >= needed)
+        .withColumn("essential", F.least(F.sum(count).over(of_set), allowance_used) >= needed)
         .where("essential")
         .groupBy("doc_id", "size")
         .agg(F.collect_list("pivot").alias("pivots"), F.bool_or(crowded).alias("in_crowd"))
