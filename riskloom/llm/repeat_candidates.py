@@ -1,7 +1,7 @@
 """Choosing which passages belong in a reference shard, and which must be streamed through it.
 
 Streaming every document through every shard would be quadratic. Instead each window of words gets an
-anchor, the least hash of the shorter word sequences in it (winnowing; Schleimer et al., 2003). Equal
+anchor, the least hash of its half-length word sequences (winnowing; Schleimer et al., 2003). Equal
 windows have equal anchors, so only passages that share one need to meet. They form a family, named
 after the first document with that anchor.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import offsets_of, portions, run_starts
 from riskloom.llm.columns import words_of
 from riskloom.llm.hashing import gram_hashes, sliding_minimum, word_hashes
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import LARGE, lookup
 from riskloom.sources.scratch import Workspace
 
 # An anchor found more often than this, such as a stock phrase, would gather too many different passages.
@@ -80,7 +80,7 @@ def _located_runs(passages: pa.RecordBatch, gram_words: int, min_words: int) ->
 def _winnowed(texts: DataFrame, min_words: int, work: Workspace) -> DataFrame:
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _located_runs(batch, -(-min_words // 4), min_words)
+            yield from _located_runs(batch, -(-min_words // 2), min_words)
 
     whole_texts = texts.select("doc_id", F.lit(0).alias("start"), F.col("text").cast("binary"))
     return work.store(whole_texts.mapInArrow(winnow, _RUN_SCHEMA))
@@ -132,7 +132,7 @@ def _shared_anchors(runs: DataFrame, work: Workspace) -> DataFrame:
         F.min(F.floor(F.col("start") / FAMILY_WORDS)).alias("place"),
     )
     shared = work.store(anchors.where(F.col("first_doc") < F.col("last_doc")))
-    return lookup(runs, shared, ["anchor"], counted_in="holders").drop("anchor")
+    return lookup(runs, shared, ["anchor"], table_bytes=LARGE, counted_in="holders").drop("anchor")
 
 
 def _families(runs: DataFrame, kind: str, is_reference: Column) -> DataFrame:
