@@ -35,19 +35,24 @@ _RUN_SCHEMA = "anchor long, doc_id long, start long, end long"
 def candidate_passages(texts: DataFrame, min_words: int, work: Workspace) -> DataFrame:
     """Passages of `texts` (doc_id, text) that may hold `min_words` words of another document.
 
-    Returns `family`, `doc_id`, `text_hash` (of the document), `start` (in words), `text`, `is_reference`
-    and `is_probe`. Every repeated window lies in a probe, and its first occurrence in a reference of the
-    same family.
+    Returns distinct, stored rows of `family`, `doc_id`, `text_hash` (of the document), `start` (in words),
+    `text`, its `bytes`, `is_reference` and `is_probe`. Every repeated window lies in a probe, and its first
+    occurrence in a reference of the same family. The texts are read twice and joined once.
     """
-    anchored = work.store(_shared_anchors(_winnowed(texts, min_words, work), work))
+    from_the_start = F.lit(0).cast("long")
+    anchored = work.store(_shared_anchors(_winnowed(texts, min_words, work), work)).withColumn("origin", from_the_start)
     crowded = F.col("holders") > MAX_HOLDERS
     stretches = _families(anchored.where(~crowded), "anchor", F.col("doc_id") < F.col("last_doc"))
-    if not anchored.where(crowded).isEmpty():
-        passages = _cut_out(texts, _joined_up(anchored.where(crowded)), work)
-        windows = _repeated_windows(passages, min_words, work)
-        stretches = stretches.unionByName(_families(windows, "window", F.col("doc_id") == F.col("first_doc")))
-    # A row that is repeated many times must not swell its family's references.
-    return _cut_out(texts, stretches, work).distinct()
+    stretches = stretches.unionByName(_joined_up(anchored.where(crowded)), allowMissingColumns=True)
+    documents = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": from_the_start})
+    passages = _cut_out(documents, stretches, work)
+
+    # Passages with crowded anchors have no family yet. Their repeated windows are cut from them in turn.
+    crowds = passages.where(F.isnull("family")).select("doc_id", "text_hash", F.col("start").alias("origin"), "text")
+    if crowds.isEmpty():
+        return passages
+    stretches = _families(_repeated_windows(crowds, min_words, work), "window", F.col("doc_id") == F.col("first_doc"))
+    return passages.where(F.isnotnull("family")).unionByName(_cut_out(crowds, stretches, work))
 
 
 def anchor_runs(texts: list[bytes], gram_words: int, min_words: int) -> dict[str, np.ndarray]:
@@ -68,21 +73,22 @@ def anchor_runs(texts: list[bytes], gram_words: int, min_words: int) -> dict[str
 
 
 def _located_runs(passages: pa.RecordBatch, gram_words: int, min_words: int) -> Iterator[pa.RecordBatch]:
-    """The anchor runs of some passages, placed in their documents."""
+    """The anchor runs of some passages, placed in their documents, with the `origin` where their passage begins."""
     texts = passages["text"].to_pylist()
     for portion in portions(texts, _PORTION_BYTES):
         runs = anchor_runs(texts[portion], gram_words, min_words)
-        doc_ids, shift = (passages[name].to_numpy()[portion][runs["row"]] for name in ("doc_id", "start"))
-        columns = [runs["anchor"], doc_ids, runs["start"] + shift, runs["end"] + shift]
-        yield pa.record_batch(columns, ["anchor", "doc_id", "start", "end"])
+        doc_ids, origins = (passages[name].to_numpy()[portion][runs["row"]] for name in ("doc_id", "origin"))
+        columns = [runs["anchor"], doc_ids, runs["start"] + origins, runs["end"] + origins, origins]
+        yield pa.record_batch(columns, ["anchor", "doc_id", "start", "end", "origin"])
 
 
 def _winnowed(texts: DataFrame, min_words: int, work: Workspace) -> DataFrame:
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _located_runs(batch, -(-min_words // 2), min_words)
+            for runs in _located_runs(batch, -(-min_words // 2), min_words):
+                yield runs.drop_columns("origin")
 
-    whole_texts = texts.select("doc_id", F.lit(0).alias("start"), F.col("text").cast("binary"))
+    whole_texts = texts.select("doc_id", F.lit(0).alias("origin"), F.col("text").cast("binary"))
     return work.store(whole_texts.mapInArrow(winnow, _RUN_SCHEMA))
 
 
@@ -93,8 +99,8 @@ def _repeated_windows(passages: DataFrame, min_words: int, work: Workspace) -> D
         for batch in batches:
             yield from _combined(pa.Table.from_batches(_located_runs(batch, min_words, min_words))).to_batches()
 
-    encoded = passages.select("doc_id", "start", F.col("text").cast("binary"))
-    rows = work.store(encoded.mapInArrow(combine, f"{_RUN_SCHEMA}, first_doc long, place long"))
+    encoded = passages.select("doc_id", "origin", F.col("text").cast("binary"))
+    rows = work.store(encoded.mapInArrow(combine, f"{_RUN_SCHEMA}, origin long, first_doc long, place long"))
     paired = rows.where(F.isnull("anchor")).drop("anchor")
     unpaired = rows.where(F.isnotnull("anchor")).drop("first_doc", "place")
     return paired.union(_shared_anchors(unpaired, work).select(paired.columns))
@@ -114,9 +120,9 @@ def _combined(windows: pa.Table) -> pa.Table:
     paired[first[follows]] = True
     keys = {"first_doc": doc_ids[first], "place": starts[first] // FAMILY_WORDS, "near": starts // PASSAGE_WORDS}
     stretches = (
-        pa.table({name: windows[name] for name in ("doc_id", "start", "end")} | keys)
+        pa.table({name: windows[name] for name in ("doc_id", "origin", "start", "end")} | keys)
         .filter(paired)
-        .group_by(["doc_id", *keys], use_threads=False)
+        .group_by(["doc_id", "origin", *keys], use_threads=False)
         .aggregate([("start", "min"), ("end", "max")])
         .rename_columns({"start_min": "start", "end_max": "end"})
     )
@@ -148,17 +154,21 @@ def _joined_up(runs: DataFrame, *keys: Column, **flags: Column) -> DataFrame:
     """One stretch for the runs that start near each other. Words in between do no harm: the automaton decides."""
     near = F.floor(F.col("start") / PASSAGE_WORDS).alias("near")
     any_flags = (F.bool_or(flag).alias(name) for name, flag in flags.items())
-    stretches = runs.groupBy("doc_id", near, *keys)
+    stretches = runs.groupBy("doc_id", "origin", near, *keys)
     return stretches.agg(F.min("start").alias("start"), F.max("end").alias("end"), *any_flags).drop("near")
 
 
-def _cut_out(texts: DataFrame, stretches: DataFrame, work: Workspace) -> DataFrame:
-    """Replace the `end` of each stretch by its `text`, and add its document's `text_hash`."""
-    fields = [name for name in stretches.columns if name != "doc_id"]
-    wanted = work.store(stretches.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("stretches")))
-    documents = lookup(texts, wanted, ["doc_id"]).select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), words_of("text").alias("words"), "stretches"
+def _cut_out(sources: DataFrame, stretches: DataFrame, work: Workspace) -> DataFrame:
+    """Store the passages that the stretches mark in `sources`: texts that begin at word `origin` of a document."""
+    keys = ["doc_id", "origin"]
+    marks = F.collect_list(F.struct(*stretches.drop(*keys).columns)).alias("stretches")
+    marked = lookup(sources, work.store(stretches.groupBy(*keys).agg(marks)), keys)
+    split = marked.select(*keys, "text_hash", words_of("text").alias("words"), "stretches")
+    first, count = F.col("start") - F.col("origin") + 1, F.col("end") - F.col("start")
+    passages = (
+        split.select(*keys, "text_hash", "words", F.inline("stretches"))
+        .withColumn("text", F.array_join(F.slice("words", first.cast("int"), count.cast("int")), " "))
+        .drop("origin", "words", "end")
     )
-    words = F.slice("words", (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int"))
-    passages = documents.select("doc_id", "text_hash", "words", F.inline("stretches"))
-    return passages.withColumn("text", F.array_join(words, " ")).drop("words", "end")
+    # A row that is repeated many times must not swell its family's references.
+    return work.store(passages.distinct().withColumn("bytes", F.octet_length("text") + 1))

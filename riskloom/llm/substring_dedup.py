@@ -69,9 +69,6 @@ def _repeated_spans(texts: DataFrame, min_words: int) -> DataFrame:
     """`doc_id`, `text_hash` and the sorted, possibly overlapping `spans` of each text that has repeats."""
     with Workspace(texts.sparkSession) as work:
         passages = candidate_passages(texts, min_words, work)
-        passages = work.store(
-            passages.withColumns({"bytes": F.octet_length("text") + 1, "number": F.monotonically_increasing_id()})
-        )
         loads = (F.sum(F.col(f"is_{role}").cast("int") * F.col("bytes")).alias(role) for role in ("reference", "probe"))
         families = work.store(passages.groupBy("family").agg(*loads))
         popular = F.broadcast(_popular_families(families))
@@ -115,7 +112,7 @@ def _match_in_shards(passages: DataFrame, families: DataFrame, min_words: int) -
     load = F.sum(F.col("reference") * F.col("copies") / SHARD_BYTES + F.col("probe") / PROBE_BYTES)
     shards = math.ceil(families.agg(load).first()[0] or 1)
     copies = F.coalesce("copies", F.lit(1))
-    own_copy = F.pmod(F.xxhash64("number"), copies)
+    own_copy = F.pmod(F.xxhash64("doc_id", "text_hash", "start"), copies)
     visited = F.when(F.col("is_reference"), F.sequence(F.lit(0), copies - 1)).otherwise(F.array(own_copy))
     return (
         lookup(passages, families.where(F.col("copies") > 1).select("family", "copies"), ["family"], "left")

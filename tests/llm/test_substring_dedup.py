@@ -83,6 +83,15 @@ def test_many_small_shards_and_copies_of_them_change_nothing(spark, as_if_large,
     assert_equals_comparing_all_windows(documents(spark, records), records, 12)
 
 
+def test_a_much_quoted_passage_is_cut_wherever_it_lies_in_a_document(spark):
+    random = Random(2)
+    quoted = invented_words(random, 1200)
+    texts = [invented_words(random, 29 * number) + quoted[number : 1200 - number] for number in range(45)]
+    texts += [quoted[:60] + invented_words(random, 600) + quoted[500:560]]
+    records = [(number // 2, " ".join(words)) for number, words in enumerate(random.sample(texts, len(texts)))]
+    assert_equals_comparing_all_windows(documents(spark, records), records, 50)
+
+
 def test_odd_rows(spark):
     long_text = " ".join(invented_words(Random(1), 100_000))
     records = [*enumerate(ODD_TEXTS * 2), (None, "p q r"), (30, "p q r s"), (30, "p q r s"), (31, "x q r s")]
