@@ -15,6 +15,8 @@ from riskloom.sources.scratch import materialize
 # A block is one cache line of 64-bit words, and a key sets one bit in each word of one block.
 BLOCK_WORDS = tuple(f"_word_{number}" for number in range(8))
 
+_BLOCK_BYTES = ROW_OVERHEAD_BYTES + 8 * len(BLOCK_WORDS)
+
 
 @dataclass(frozen=True)
 class BlockedBloomFilter:
@@ -26,7 +28,7 @@ class BlockedBloomFilter:
     @classmethod
     def build(cls, keys: DataFrame, name: str, bits_per_key: float = 16) -> Self:
         """Insert the column `name`. At 16 bits per key, about one absent key in 1,000 seems present."""
-        block_count = max(math.ceil(keys.count() * bits_per_key / (64 * len(BLOCK_WORDS))), 1)
+        block_count = _block_count(keys.count(), bits_per_key)
         words = (F.bit_or(bit).alias(word) for word, bit in _bits(name).items())
         return cls(materialize(keys.groupBy(_block(name, block_count).alias("_block")).agg(*words)), block_count)
 
@@ -35,14 +37,22 @@ class BlockedBloomFilter:
 
         The filter is broadcast while it is small enough; beyond that, rows are shuffled to their blocks.
         """
-        size = self.block_count * (ROW_OVERHEAD_BYTES + 8 * len(BLOCK_WORDS))
         placed = rows.withColumn("_block", _block(name, self.block_count))
-        probed = lookup(placed, self.blocks, ["_block"], "left", size)
+        probed = lookup(placed, self.blocks, ["_block"], "left", self.block_count * _BLOCK_BYTES)
         all_set = reduce(operator.and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(name).items()))
         possible = F.isnotnull(name) & F.coalesce(all_set, F.lit(False))
         return probed.withColumn(result, possible).drop("_block", *BLOCK_WORDS)
 
 
+def filter_bytes(keys: int, bits_per_key: float) -> int:
+    """The most memory that a filter of this many keys takes."""
+    return _block_count(keys, bits_per_key) * _BLOCK_BYTES
+
+
+def _block_count(keys: int, bits_per_key: float) -> int:
+    return max(math.ceil(keys * bits_per_key / (64 * len(BLOCK_WORDS))), 1)
+
+
 def _block(name: str, block_count: int) -> Column:
     return F.pmod(F.xxhash64(F.lit("block"), name), F.lit(block_count))
 

@@ -13,6 +13,7 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.region_join import RegionJoin
 from riskloom.llm.seed_regions import seed_regions
 from riskloom.llm.shingles import Similarity
+from riskloom.llm.sparse_join import sparse_lookup
 from riskloom.operators.joins import lookup
 from riskloom.sources.scratch import Workspace, materialize
 
@@ -48,7 +49,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     groups = near_duplicate_groups(docs, similarity).dropna()
     ids = groups.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("leads")).count()
     affected = materialize(ids.where(~F.col("leads") | (F.col("count") > 1)))
-    rows = lookup(boxed(docs, doc_id=F.col("doc_id").cast("long")), affected, ["doc_id"], "left")
+    rows = sparse_lookup(boxed(docs, doc_id=F.col("doc_id").cast("long")), affected, ["doc_id"], "left")
     kept = rows.where(F.isnull("leads")).select("row")
     if not affected.where("leads").isEmpty():
         first = F.min_by("row", F.struct("row.text", F.to_json("row"))).alias("row")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import offsets_of, portions, run_starts
 from riskloom.llm.columns import words_of
 from riskloom.llm.hashing import gram_hashes, sliding_minimum, word_hashes
+from riskloom.llm.sparse_join import sparse_lookup
 from riskloom.operators.joins import LARGE, lookup
 from riskloom.sources.scratch import Workspace
 
@@ -162,7 +163,7 @@ def _cut_out(sources: DataFrame, stretches: DataFrame, work: Workspace) -> DataF
     """Store the passages that the stretches mark in `sources`: texts that begin at word `origin` of a document."""
     keys = ["doc_id", "origin"]
     marks = F.collect_list(F.struct(*stretches.drop(*keys).columns)).alias("stretches")
-    marked = lookup(sources, work.store(stretches.groupBy(*keys).agg(marks)), keys)
+    marked = sparse_lookup(sources, work.store(stretches.groupBy(*keys).agg(marks)), keys)
     split = marked.select(*keys, "text_hash", words_of("text").alias("words"), "stretches")
     first, count = F.col("start") - F.col("origin") + 1, F.col("end") - F.col("start")
     passages = (

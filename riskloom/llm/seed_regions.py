@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.shingles import Similarity
+from riskloom.llm.sparse_join import sparse_lookup
 from riskloom.operators.joins import LARGE, lookup
 from riskloom.sources.scratch import Workspace
 
@@ -28,7 +29,7 @@ def seed_regions(
     """
     candidates = work.store(_candidates(prefixes, work))
     wanted = candidates.select("doc_id", "in_crowd")
-    chosen = lookup(texts, wanted, ["doc_id"]).distinct()
+    chosen = sparse_lookup(texts, wanted, ["doc_id"]).distinct()
     sketched = chosen.select("doc_id", "in_crowd", similarity.sketch("text", whole=True).alias("set"))
     sets = work.store(sketched.select("doc_id", "in_crowd", "set.*"))
 

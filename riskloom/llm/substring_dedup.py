@@ -18,6 +18,7 @@ from riskloom.functions.arrays import Shared
 from riskloom.llm.batches import in_small_batches
 from riskloom.llm.columns import boxed, or_empty, unboxed
 from riskloom.llm.repeat_candidates import candidate_passages
+from riskloom.llm.sparse_join import sparse_lookup
 from riskloom.llm.suffix_automaton import SuffixAutomaton
 from riskloom.operators.frames import small_frame
 from riskloom.operators.joins import lookup
@@ -54,7 +55,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     texts = in_small_batches(docs).select(doc_id.alias("doc_id"), or_empty("text").alias("text")).dropna()
     repeats = _repeated_spans(texts, min_words)
     rows = boxed(docs, doc_id=doc_id, text_hash=F.xxhash64("text"))
-    rows = lookup(rows, repeats, ["doc_id", "text_hash"], "left")
+    rows = sparse_lookup(rows, repeats, ["doc_id", "text_hash"], "left")
     affected_text = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("binary"))
     removed = F.coalesce("cut.spans", F.array().cast(_SPANS_TYPE))
     return unboxed(

@@ -5,6 +5,8 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from riskloom.llm.bloom import filter_bytes
+from riskloom.llm.sparse_join import BITS_PER_KEY
 from riskloom.llm.vocabularies import WORD_TOKENIZER, vocabulary_path
 from riskloom.operators.frames import small_frame
 from riskloom.sources.scratch import materialize_columns
@@ -60,6 +62,14 @@ def test_each_stage_makes_its_decisions_and_leaves_the_rest_alone(spark, docs, t
     assert len(rows) == len(texts)
 
 
+def test_deduplication_decides_the_same_when_only_filters_can_be_broadcast(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr("riskloom.operators.joins.BROADCAST_BYTES", filter_bytes(1, BITS_PER_KEY))
+    distinct = materialize_columns(corpus_pipeline.keep_one_per_group(spark, docs, ""))
+    rows = corpus_pipeline.cut_repeated_passages(spark, distinct, "").select("doc_id", "text").collect()
+    kept = {doc_id: text for doc_id, text in texts.items() if doc_id not in (104, 106, 110)}
+    assert sorted(rows) == sorted((kept | {108: texts[108].partition("|")[0] + "| "}).items())
+
+
 def test_a_run_packs_all_that_is_left(spark, docs, texts, tmp_path, output):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     corpus_pipeline.main([str(tmp_path), output.path])
