@@ -17,7 +17,6 @@ from riskloom.llm.shingles import Similarity
 from riskloom.llm.substring_dedup import remove_repeats
 from riskloom.llm.token_pieces import token_pieces
 from riskloom.llm.vocabularies import PIECE_MODEL, WORD_TOKENIZER, vocabulary_path
-from riskloom.operators.frames import spread
 from riskloom.sources.tables import read_table
 
 # DuckDB SQL that states two jobs' results directly; the tests hold the jobs to it.
@@ -75,7 +74,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject each document by fixed limits and by its distance from its language and source."""
-    verdicts = judge_quality(read_table(spark, data_dir, "documents"))
+    verdicts = judge_quality(_documents(spark, data_dir))
     details = ("distance", "n_lines", "n_capitals")
     return verdicts.select(*verdicts.drop(*details).columns, *details)
 
@@ -94,4 +93,8 @@ def held_out_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    """The table, dealt over all cores only if it has too few files and row groups for a scan to do that."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if len(docs.inputFiles()) >= cores or docs.select(F.spark_partition_id()).distinct().count() >= cores:
+        return docs
+    return docs.repartition(cores)
