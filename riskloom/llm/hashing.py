@@ -1,10 +1,14 @@
 """64-bit hashes of words and word sequences, for whole batches at once."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
+from riskloom.llm.batches import offsets_of
+
 # The odd constants of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -17,8 +21,44 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+@dataclass(frozen=True)
+class HashedWords:
+    """The words of some texts, which are split at ASCII white space and laid end to end.
+
+    Attributes:
+        lengths: The bytes of each word.
+        offsets: Where each text's words start, followed by where the last text's end.
+    """
+
+    hashes: np.ndarray
+    lengths: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[bytes]) -> Self:
+        """Words of up to 16 bytes are read in place as two integers, which spares a Python object for each."""
+        content = b" ".join([b"", *texts, b" " * 8])
+        codes = np.frombuffer(content, np.uint8)
+        in_gap = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+        edges = np.flatnonzero(in_gap[1:] != in_gap[:-1]) + 1
+        starts, ends = edges[::2], edges[1::2]
+        lengths = ends - starts
+        eight_bytes_at = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+        excess_bits = (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
+        head, tail = (eight_bytes_at[at] << excess_bits for at in (starts, np.maximum(ends - 8, starts)))
+        hashes = mixed(mixed(head + lengths.view(np.uint64) * np.uint64(GOLDEN)) ^ tail)
+        longer = np.flatnonzero(lengths > 16)
+        long_words = (content[start:end] for start, end in zip(starts[longer].tolist(), ends[longer].tolist()))
+        hashes[longer] = np.fromiter(map(xxh3_64_intdigest, long_words), np.uint64, len(longer))
+        return cls(hashes, lengths, starts.searchsorted(offsets_of(len(text) + 1 for text in texts)))
+
+    def padded(self, width: int) -> Self:
+        """With empty words after each text that has some words, but fewer than `width`."""
+        counts = np.diff(self.offsets)
+        missing = np.where(counts > 0, np.maximum(width - counts, 0), 0)
+        places = np.repeat(self.offsets[1:], missing)
+        hashes, lengths = (np.insert(values, places, 0) for values in (self.hashes, self.lengths))
+        return type(self)(hashes, lengths, offsets_of(counts + missing))
 
 
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

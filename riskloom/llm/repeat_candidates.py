@@ -7,16 +7,15 @@ after the first document with that anchor.
 """
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import offsets_of, portions, run_starts
+from riskloom.llm.batches import portions, run_starts
 from riskloom.llm.columns import words_of
-from riskloom.llm.hashing import gram_hashes, sliding_minimum, word_hashes
+from riskloom.llm.hashing import HashedWords, gram_hashes, sliding_minimum
 from riskloom.llm.sparse_join import sparse_lookup
 from riskloom.operators.joins import LARGE, lookup
 from riskloom.sources.scratch import Workspace
@@ -58,18 +57,16 @@ def candidate_passages(texts: DataFrame, min_words: int, work: Workspace) -> Dat
 
 def anchor_runs(texts: list[bytes], gram_words: int, min_words: int) -> dict[str, np.ndarray]:
     """For each run of consecutive windows with the same `anchor`: its text's `row`, and its `start` and `end`."""
-    split = [text.split() for text in texts]
-    offsets = offsets_of(map(len, split))
-    grams = gram_hashes(word_hashes(list(chain.from_iterable(split))), gram_words)
-    anchors = sliding_minimum(grams, min_words - gram_words + 1)
-    row_of_word = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    words = HashedWords.of(texts)
+    anchors = sliding_minimum(gram_hashes(words.hashes, gram_words), min_words - gram_words + 1)
+    row_of_word = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
     rows = row_of_word[: len(anchors)]
     rows = np.where(rows == row_of_word[min_words - 1 :], rows, -1)
     firsts = np.flatnonzero(run_starts(anchors) | run_starts(rows))
     ends = np.append(firsts, len(anchors))[1:] + min_words - 1
     within_text = rows[firsts] >= 0
     firsts, ends = firsts[within_text], ends[within_text]
-    base = offsets[rows[firsts]]
+    base = words.offsets[rows[firsts]]
     return {"anchor": anchors[firsts].view(np.int64), "row": rows[firsts], "start": firsts - base, "end": ends - base}
 
 

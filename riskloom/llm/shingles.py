@@ -1,7 +1,7 @@
 """Sets of word shingles, and when two of them count as alike."""
 
 from dataclasses import dataclass
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from xxhash import xxh3_128_digest
 from riskloom.errors import InputError
 from riskloom.llm.batches import as_lists, offsets_of, portions, run_starts
 from riskloom.llm.columns import or_empty
-from riskloom.llm.hashing import gram_hashes, word_hashes
+from riskloom.llm.hashing import HashedWords, gram_hashes
 
 _LENGTH_BITS = 6
 _PORTION_BYTES = 2**18
@@ -48,15 +48,13 @@ class Similarity:
 
     def shingle_sets(self, texts: list[bytes]) -> list[np.ndarray]:
         """Each text's distinct shingles, ascending. Long shingles, which tend to be rare, come first."""
-        split = [text.lower().split() for text in texts]
-        split = [words + [b""] * (self.words - len(words)) if 0 < len(words) < self.words else words for words in split]
-        words = list(chain.from_iterable(split))
-        ends = offsets_of(map(len, words))
+        words = HashedWords.of([text.lower() for text in texts]).padded(self.words)
+        ends = offsets_of(words.lengths)
         shortness = np.maximum(2**_LENGTH_BITS - 1 - (ends[self.words :] - ends[: -self.words]), 0)
-        hashes = gram_hashes(word_hashes(words), self.words) >> _LENGTH_BITS + 1
+        hashes = gram_hashes(words.hashes, self.words) >> _LENGTH_BITS + 1
         shingles = shortness << 63 - _LENGTH_BITS | hashes.view(np.int64)
-        starts = offsets_of(map(len, split)).tolist()
-        ordered = (np.sort(shingles[at : at + max(len(own) - self.words + 1, 0)]) for at, own in zip(starts, split))
+        bounds = pairwise(words.offsets.tolist())
+        ordered = (np.sort(shingles[start : max(end - self.words + 1, start)]) for start, end in bounds)
         return [values[run_starts(values)] for values in ordered]
 
     def sketch(self, text: Column | str, whole: bool) -> Column:
