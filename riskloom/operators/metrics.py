@@ -50,13 +50,17 @@ def roc_auc(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def evaluate(scored: DataFrame, groups: Sequence[str], copies: Column | None = None) -> DataFrame:
     """Confusion counts and all five metrics, from one pass over the rows."""
-    by_score = (
+    totals = _exact_area(counts_by_score(scored, groups, copies), groups, list(CONFUSION_CELLS))
+    return totals.withColumns(confusion_rates()).select(*groups, *CONFUSION_CELLS, *METRICS)
+
+
+def counts_by_score(scored: DataFrame, groups: Sequence[str], copies: Column | None = None) -> DataFrame:
+    """Confusion counts, `positives` and `negatives` for each distinct score of a group."""
+    return (
         scored.groupBy(*groups, "score")
         .agg(*confusion_counts(copies))
         .withColumns({"positives": F.col("tp") + F.col("fn"), "negatives": F.col("tn") + F.col("fp")})
     )
-    totals = _exact_area(by_score, groups, list(CONFUSION_CELLS))
-    return totals.withColumns(confusion_rates()).select(*groups, *CONFUSION_CELLS, *METRICS)
 
 
 def score_histogram(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
