@@ -23,7 +23,8 @@ from riskloom.jobs import (
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.learners import LEARNERS
 from riskloom.operators.neighbors import APPROXIMATE, EXACT
-from riskloom.plans.training_run import RunSettings, TrainingRun
+from riskloom.plans.publishing import PublishedRun, train_and_publish
+from riskloom.plans.training_run import RunSettings
 from riskloom.presets import PRESETS, SEED, TARGET
 from riskloom.session import build_session
 from riskloom.sources.export_store import ExportStore
@@ -73,13 +74,15 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         neighbor_reach=APPROXIMATE if options.approximate_neighbors else EXACT,
     )
     visits = read_visits(spark, options.input, options.format)
-    TrainingRun(visits, settings, Location(spark, options.output), options.resumable).run().show(truncate=False)
+    train_and_publish(visits, settings, Location(spark, options.output), options.resumable).show(truncate=False)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     # The model decides which CSV columns are text, so none may be turned into numbers beforehand.
     visits = read_visits(spark, options.input, options.format, infer_types=False)
-    scored = ModelBundle.load(Location(spark, options.model)).score(visits)
+    folder = Location(spark, options.model)
+    run = PublishedRun.current(folder)
+    scored = (run.winner() if run.exists() else ModelBundle.load(folder)).score(visits)
     Location(spark, options.output).write_parquet(scored.select("row_id", "score", "prediction"))
 
 
@@ -106,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
 
     train = commands.add_parser("train", help="rank classifiers on an export, then store and explain the best")
     train.add_argument("input", help="visits with a 0/1 target column")
-    train.add_argument("output", help="folder for the leaderboard, the winner and its explanation")
+    train.add_argument("output", help="folder where this run replaces the last as the current one")
     train.add_argument("--format", choices=FORMATS)
     train.add_argument("--preset", choices=PRESETS, default="basic")
     train.add_argument("--target", default=TARGET)
@@ -118,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     train.set_defaults(run=_train)
 
     score = commands.add_parser("score", help="score raw visits with a stored model")
-    score.add_argument("model", help="a model folder, such as a run's <family>_best_model")
+    score.add_argument("model", help="a model folder, or the output folder of `train` for its current winner")
     score.add_argument("input")
     score.add_argument("output", help="new Parquet folder for the scores")
     score.add_argument("--format", choices=FORMATS)

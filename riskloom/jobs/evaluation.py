@@ -9,6 +9,7 @@ from riskloom.functions.values import as_text
 from riskloom.jobs.common import new_version, output_folder
 from riskloom.models.families import TREE_FAMILIES
 from riskloom.operators import leaderboards, metrics
+from riskloom.operators.bootstrap import metric_intervals
 from riskloom.operators.calibration import calibrate
 from riskloom.operators.frames import one_row_each
 from riskloom.operators.joins import lookup
@@ -83,6 +84,11 @@ def paired_auc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return paired_auc(_usable_scores(spark, data_dir))
 
 
+def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a 95% interval around each logged model's five metrics, to show how far one test set can be trusted."""
+    return metric_intervals(_usable_scores(spark, data_dir), LOGGED_MODEL)
+
+
 def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the sigmoid that turns each logged model's scores, which balancing inflates, into probabilities."""
     return calibrate(_usable_scores(spark, data_dir), LOGGED_MODEL)

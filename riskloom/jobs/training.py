@@ -9,24 +9,28 @@ from riskloom.functions.values import as_text, zero_below
 from riskloom.jobs.common import core_cohort, new_version, output_folder
 from riskloom.models import families, learners
 from riskloom.models.bundle import ModelBundle
-from riskloom.operators.frames import small_frame, spread
+from riskloom.models.export import export_model, scaled_nodes
+from riskloom.operators.frames import small_frame, spread, stack
 from riskloom.operators.logistic import NEGLIGIBLE, balanced_coefficients_per_group, fit_logistic
+from riskloom.operators.revisions import align_labels
+from riskloom.plans.publishing import PublishedRun, train_and_publish
 from riskloom.plans.training_run import RunSettings, TrainingRun
 from riskloom.plans.training_set import Cohort, TrainingSet
 from riskloom.presets import BASIC, EXTENDED, TARGET
+from riskloom.sources.scratch import materialize_columns
 from riskloom.sources.tables import CORE_FEATURES, read_table
 
 
 def basic_training_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean, split, scale and balance the core export, rank six classifiers, store and explain the best."""
     visits = read_table(spark, data_dir, "core_visits")
-    return TrainingRun(visits, RunSettings(BASIC), output_folder(spark, output)).run().drop("attempt")
+    return train_and_publish(visits, RunSettings(BASIC), output_folder(spark, output)).drop("attempt")
 
 
 def extended_training_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Do the same for the wide export, dropping sparse columns, filling medians and inferring roles."""
     visits = read_table(spark, data_dir, "extended_visits")
-    return TrainingRun(visits, RunSettings(EXTENDED), output_folder(spark, output)).run().drop("attempt")
+    return train_and_publish(visits, RunSettings(EXTENDED), output_folder(spark, output)).drop("attempt")
 
 
 def resume_training_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -38,6 +42,21 @@ def resume_training_run(spark: SparkSession, data_dir: str, output: str | None =
     return leaderboard.drop("feature_count", "tn", "fp", "fn", "tp")
 
 
+def replace_published_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the basic run, then replace it by one on the late labels; each scores its own labelled visits."""
+    exported, folder = read_table(spark, data_dir, "core_visits"), output_folder(spark, output)
+    labels = align_labels(exported, read_table(spark, data_dir, "outcome_reports"))
+    targets = labels.select("row_id", F.col("label").cast("double").alias(TARGET))
+    relabelled = materialize_columns(exported.drop(TARGET).join(targets, "row_id").select(*exported.columns))
+
+    def publish_and_score(run_no: int, visits: DataFrame) -> DataFrame:
+        train_and_publish(visits, RunSettings(BASIC), folder)
+        scored = PublishedRun.current(folder).score_labelled(visits)
+        return scored.select(F.lit(run_no).alias("run_no"), "row_id", "label", "split", "winner", "roc_auc", "score")
+
+    return stack([publish_and_score(1, exported), publish_and_score(2, relabelled)])
+
+
 def logistic_regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the linear baseline on the balanced training set and score every labelled visit."""
     return _scores(core_cohort(spark, data_dir).split(), learners.LOGISTIC_REGRESSION)
@@ -88,6 +107,13 @@ def saved_model_round_trip(spark: SparkSession, data_dir: str, output: str | Non
     )
 
 
+def export_boosted_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train the cost-sensitive booster, export it as tables that the scoring jobs read, and list its nodes."""
+    training_set, folder = core_cohort(spark, data_dir).split(), new_version(spark, output, "catalogue")
+    export_model(training_set.bundle(learners.COST_SENSITIVE_BOOSTING.fit(training_set.balanced())), folder)
+    return scaled_nodes(folder)
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the class-weighted logistic regression on all labelled visits and report its coefficients."""
     prepared = core_cohort(spark, data_dir).unsplit()

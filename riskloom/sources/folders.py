@@ -31,6 +31,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._hadoop_path.getName()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -63,9 +67,13 @@ class Location:
         self._refuse_existing()
         staging = Location(self.spark, self._hadoop_path.getParent().toString() or ".") / f"_{uuid.uuid4().hex}"
         write(staging)
-        self._refuse_existing()
-        if not self._file_system.rename(staging._hadoop_path, self._hadoop_path):
-            raise StorageError(f"Could not move {staging.path} to {self.path}")
+        staging.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Give this location, in one step, a name that nothing has yet."""
+        target._refuse_existing()
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise StorageError(f"Could not move {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
         def write(staging: Location) -> None:
@@ -83,9 +91,16 @@ class Location:
     def write_json(self, document: Any) -> None:
         self.write_text(json.dumps(document, indent=2))
 
-    def read_json(self) -> Any:
+    def read_text(self) -> str:
         with closing(self._file_system.open(self.require()._hadoop_path)) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
+
+    def read_csv(self) -> list[dict[str, str]]:
+        """The lines of a short report, by heading."""
+        return list(csv.DictReader(io.StringIO(self.read_text())))
+
+    def read_json(self) -> Any:
+        return json.loads(self.read_text())
 
     def write_parquet(self, rows: DataFrame) -> DataFrame:
         """Store `rows` and return them as read back."""

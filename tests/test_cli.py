@@ -11,9 +11,11 @@ def test_training_on_a_csv_export_and_scoring_with_the_winner(spark, medium_dir,
     visits.to_csv(export, index=False)
 
     assert main(["train", export, run, "--models", "logistic_regression", "--approximate-neighbors"]) == 0
-    assert list(pd.read_csv(f"{run}/leaderboard.csv")["Model"]) == ["logistic_regression"]
-    assert main(["score", f"{run}/logistic_regression_best_model", export, scores]) == 0
-    scored = pd.read_parquet(scores).sort_values("row_id")
+    assert list(pd.read_csv(f"{run}/v000001/leaderboard.csv")["Model"]) == ["logistic_regression"]
+    assert main(["score", f"{run}/v000001/logistic_regression_best_model", export, f"{scores}/named"]) == 0
+    assert main(["score", run, export, f"{scores}/current"]) == 0
+    scored, by_current = (pd.read_parquet(f"{scores}/{name}").sort_values("row_id") for name in ("named", "current"))
+    assert list(scored["score"]) == list(by_current["score"])
     assert list(scored["row_id"]) == list(range(1, len(visits) + 1))
     assert pairwise_auc(visits["TARGET_2YR"], scored["score"]) > 0.55
 

@@ -46,11 +46,13 @@ def test_a_full_size_run(spark, medium_dir, output, job, source, feature_count):
     assert set(board["feature_count"]) == {feature_count}
     assert set(board["test_rows"]) == set(board[["tn", "fp", "fn", "tp"]].sum(axis=1)) == {math.ceil(labelled_rows / 5)}
 
+    output = output.latest()
     published = pd.read_csv(f"{output.path}/leaderboard.csv")
     assert list(published) == ["Model", "Accuracy", "ROC-AUC", "F1-Score", "Sensitivity", "Specificity"]
     assert published[["Model", "ROC-AUC"]].values.tolist() == board[["model", "roc_auc"]].values.tolist()
     winner = f"{board['model'][0]}_best_model"
-    assert set(output.names()) == {"run.json", "report.json", "preprocessing", "leaderboard.csv", "explanation", winner}
+    folders = {"preprocessing", "held_out", "explanation", winner}
+    assert set(output.names()) == {"run.json", "report.json", "leaderboard.csv", *folders}
     report = (output / "report.json").read_json()
     assert {"rid", "target_5yr"} <= set(report["dropped_columns"])
     assert sum(report["class_counts"]["balanced"].values()) == board["train_rows"][0]
