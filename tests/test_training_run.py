@@ -103,7 +103,7 @@ def test_the_resumed_and_the_explained_job_agree_on_the_winner(spark, small_dir,
     assert [attempts[learner.family] for learner in quick_learners] == [1, 1, 2, 2, 2, 2]
 
     cells = frame(explanation.explain_winner(spark, small_dir, (output / "whole").path))
-    assert len({Path(output.path, run, "leaderboard.csv").read_text() for run in ("resumed", "whole")}) == 1
+    assert len({Path(output.path, run, "leaderboard.csv").read_text() for run in ("resumed", "whole/v000001")}) == 1
     assert set(cells["model"]) == {board["model"][0]}
     assert len(cells) == 9 * min(1_000, board["train_rows"][0])
     samples = cells.groupby("sample_no").agg({"shap": "sum", "base_value": "first", "model_output": "first"})
