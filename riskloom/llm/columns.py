@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column
 
+# The language of a text that has none, or none that is known.
+UNDETERMINED = "und"
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))

@@ -11,13 +11,13 @@ from riskloom.llm.batches import offsets_of
 
 # The odd constants of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
-_MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
-    values = (values ^ (values >> 30)) * np.uint64(_MIXERS[0])
-    values = (values ^ (values >> 27)) * np.uint64(_MIXERS[1])
+    values = (values ^ (values >> 30)) * np.uint64(MIXERS[0])
+    values = (values ^ (values >> 27)) * np.uint64(MIXERS[1])
     return values ^ (values >> 31)
 
 

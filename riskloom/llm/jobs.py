@@ -1,10 +1,15 @@
-"""Ready-made jobs over the `documents` table (doc_id, text, lang, source, n_chars) of a data folder."""
+"""Ready-made jobs over the tables of a data folder.
+
+These are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic) and
+`embeddings` (vec_id, embedding, label).
+"""
 
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.collocations import mine_collocations
 from riskloom.llm.columns import words_of
 from riskloom.llm.jaccard_join import near_duplicate_groups
 from riskloom.llm.language_id import LanguageIdentifier
@@ -16,12 +21,20 @@ from riskloom.llm.secret_scan import SHAPES, scan_secrets
 from riskloom.llm.shingles import Similarity
 from riskloom.llm.substring_dedup import remove_repeats
 from riskloom.llm.token_pieces import token_pieces
+from riskloom.llm.toxicity import ToxicityScorer
+from riskloom.llm.vector_codes import VectorCodec
 from riskloom.llm.vocabularies import PIECE_MODEL, WORD_TOKENIZER, vocabulary_path
+from riskloom.operators.joins import lookup
+from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import read_table
 
-# DuckDB SQL that states two jobs' results directly; the tests hold the jobs to it.
+# DuckDB SQL that states three jobs' results directly; the tests hold the jobs to it.
 REPEATED_PASSAGES_SQL = (files(__package__) / "sql" / "repeated_passages.sql").read_text(encoding="utf-8")
 NEAR_COPY_GROUPS_SQL = (files(__package__) / "sql" / "near_copy_groups.sql").read_text(encoding="utf-8")
+TOP_COLLOCATIONS_SQL = (files(__package__) / "sql" / "top_collocations.sql").read_text(encoding="utf-8")
+
+# A document is taken for toxic from this score on.
+TOXIC_SCORE = 0.7
 
 
 def dropout_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -92,9 +105,48 @@ def held_out_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identifier.identify(docs).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every usable embedding to four bytes, and give its error and the total error of its label."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codec = VectorCodec.fit(vectors)
+    # Inside a struct, null labels are equal to each other.
+    coded = materialize(codec.encode(vectors).select("vec_id", "code", "error", F.struct("label").alias("group")))
+    totals = coded.groupBy("group").agg(F.try_sum("error").alias("label_error"), F.count("*").alias("vectors"))
+    return lookup(coded, materialize(totals), ["group"], counted_in="vectors").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codec.digest()).alias("codebooks_sha256"),
+    )
+
+
+def held_out_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labels of two thirds of the documents, and score every one with the words that count."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    scorer = ToxicityScorer.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return scorer.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.array_join("terms", " ").alias("terms"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most cohesive phrases of two to five words that occur 100 times or more."""
+    return mine_collocations(_documents(spark, data_dir))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "documents")
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table, dealt over all cores only if it has too few files and row groups for a scan to do that."""
-    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    if len(docs.inputFiles()) >= cores or docs.select(F.spark_partition_id()).distinct().count() >= cores:
-        return docs
-    return docs.repartition(cores)
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores or rows.select(F.spark_partition_id()).distinct().count() >= cores:
+        return rows
+    return rows.repartition(cores)

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from riskloom.errors import InputError
 from riskloom.functions.hashing import draw_fraction
 from riskloom.llm.batches import in_small_batches
-from riskloom.llm.columns import boxed, unboxed
+from riskloom.llm.columns import UNDETERMINED, boxed, unboxed
 from riskloom.operators.frames import small_frame
 from riskloom.sources.scratch import Workspace
 
-UNDETERMINED = "und"
-
 # Bounds the broadcast dictionaries. More distinct labels than this are not a list of languages.
 MAX_LANGUAGES = 1024
 
