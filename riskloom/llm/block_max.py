@@ -13,7 +13,7 @@ import numpy as np
 from riskloom.functions.arrays import ranks_within
 from riskloom.llm.batches import offsets_of, run_starts
 
-BLOCK_ROWS = 32
+BLOCK_ROWS = 16
 _LEADING_TERMS = 3
 
 # Queries are answered in groups that touch about this many blocks of terms, which bounds a task's memory.

@@ -27,6 +27,7 @@ WITH pieces AS (
     JOIN counts AS rest ON rest.lang = cuts.lang AND rest.words = cuts.words[cut + 1:]
     QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, cut) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM scored
 QUALIFY rank <= 2000

@@ -86,9 +86,9 @@ class ToxicityScorer:
             counted = _within(work.store(_with_counts(sample, vocabulary)), settings.max_postings)
             examples = _Examples.of(counted.toArrow().sort_by([("doc_id", "ascending"), ("hash", "ascending")]))
             votes = _held_out_votes(counted, examples, weights, settings.neighbors)
-            slope, intercept = _sigmoid(votes, examples.class_counts, count_classes(labelled))
+            calibration = _sigmoid(votes, examples.class_counts, count_classes(labelled))
         index = BlockMaxIndex.build(unit_vectors(examples.counts, weights[-1]), len(vocabulary))
-        return cls(vocabulary, weights[-1], index, examples.doc_ids, examples.toxic, settings.neighbors, slope, intercept)
+        return cls(vocabulary, weights[-1], index, examples.doc_ids, examples.toxic, settings.neighbors, *calibration)
 
     def score(self, docs: DataFrame, evidence: int = 3) -> DataFrame:
         """Add `score`, the calibrated chance that the whole `text` is toxic, and the grounds for it. No shuffle.

@@ -31,6 +31,7 @@ PHRASE_ENDS = b".,;:!?\n\x0b\x0c\r"
 # The id that stands for such an end, and for a word that is too rare to be numbered.
 BREAK = 0
 
+_KEY = ("lang", "word")
 _ROW_WORDS = 1024
 _NORMALISED = bytes.maketrans(
     string.ascii_uppercase.encode() + b"\t" + PHRASE_ENDS,
@@ -73,14 +74,14 @@ class NumberedCorpus:
         texts = in_small_batches(docs).select(F.col("lang").cast("binary"), or_empty("text").cast("binary"))
         blocks = work.store(texts.mapInArrow(_blocks, from_arrow_schema(_BLOCK_SCHEMA)))
         words = blocks.where(F.isnotnull("word")).select(
-            *(F.col(name).cast("string").alias(name) for name in ("lang", "word")), "block", "code", "uses"
+            *(F.col(name).cast("string").alias(name) for name in _KEY), "block", "code", "uses"
         )
-        counts = work.store(words.groupBy("lang", "word").agg(F.sum("uses").alias("count"), F.count("*").alias("blocks")))
-        frequent = with_position(counts.where(F.col("count") >= min_count), [], F.struct("lang", "word"), "word_id")
+        counts = work.store(words.groupBy(*_KEY).agg(F.sum("uses").alias("count"), F.count("*").alias("blocks")))
+        frequent = with_position(counts.where(F.col("count") >= min_count), [], F.struct(*_KEY), "word_id")
         vocabulary = work.store(frequent.withColumn("word_id", F.col("word_id") + 1))
         size, numbered_words = vocabulary.agg(F.count("*"), F.sum("count")).first()
 
-        translations = lookup(words, vocabulary, ["lang", "word"], counted_in="blocks").select("block", "code", "word_id")
+        translations = lookup(words, vocabulary, _KEY, counted_in="blocks").select("block", "code", "word_id")
         coded = blocks.where(F.isnotnull("codes")).select("block", "codes")
         by_block = translations.unionByName(coded, allowMissingColumns=True).groupBy("block")
         translate = partial(_translated, np.min_scalar_type(size))
@@ -118,7 +119,8 @@ def _coded(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
 def _block_rows(block: int, **given: pa.Array | np.ndarray) -> pa.RecordBatch:
     size = len(next(iter(given.values())))
     given["block"] = np.full(size, block)
-    return pa.record_batch([given.get(field.name, pa.nulls(size, field.type)) for field in _BLOCK_SCHEMA], _BLOCK_SCHEMA)
+    columns = [given.get(field.name, pa.nulls(size, field.type)) for field in _BLOCK_SCHEMA]
+    return pa.record_batch(columns, _BLOCK_SCHEMA)
 
 
 def _in_rows(ids: np.ndarray) -> pa.Array:

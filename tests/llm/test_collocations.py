@@ -50,8 +50,9 @@ def direct_rows(records, rules):
 
 def invented_corpus():
     random = Random(1)
-    parts = ["New York", "NEW", "york", "a", "b", "é", "É", "😀", "￮", "a a a a a a", "one two three four five six"]
-    gaps = [" "] * 12 + ["\t", "  ", ". ", ",", "\r\n", "\x0b", "?!", " "]
+    parts = ["New York", "NEW", "york", "a", "b", "é", "É", "😀", "\uffee"]
+    parts += ["a a a a a a", "one two three four five six"]
+    gaps = [" "] * 12 + ["\t", "  ", ". ", ",", "\r\n", "\x0b", "?!", "\u00a0"]
 
     def text(words):
         chosen = (random.choice(parts) if random.random() < 0.8 else f"w{random.randrange(400)}" for _ in range(words))

@@ -152,7 +152,7 @@ def test_an_empty_table_can_be_fitted(spark):
 
 def test_the_job_finds_held_out_toxic_documents_without_their_labels(spark, medium_dir, corpus, tmp_path):
     result = jobs.held_out_toxicity(spark, medium_dir)
-    assert result.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert result.schema.simpleString().startswith("struct<doc_id:bigint,held_out:boolean,score:double,predicted:int")
     scored, labels = frame(result).set_index("doc_id").sort_index(), table(medium_dir, "labels")
     assert scored["held_out"].tolist() == [zlib.crc32(str(n).encode()) % 3 == 1 for n in sorted(corpus.index)]
     assert (scored["predicted"] == (scored["score"] >= 0.7)).all()
