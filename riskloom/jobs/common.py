@@ -1,5 +1,6 @@
 """What the jobs share."""
 
+from contextlib import AbstractContextManager
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from riskloom.operators.labels import labelled
 from riskloom.plans.training_set import Cohort, select_features
 from riskloom.presets import BASIC, EXTENDED
 from riskloom.sources.folders import Location
+from riskloom.sources.releases import Releases
 from riskloom.sources.scratch import scratch_path
 from riskloom.sources.tables import read_table
 
@@ -16,9 +18,9 @@ def output_folder(spark: SparkSession, output: str | None) -> Location:
     return Location(spark, output or scratch_path(spark, "output"))
 
 
-def new_version(spark: SparkSession, output: str | None, name: str) -> Location:
-    """Where this run's result `name` goes. Those of earlier runs into the same `output` stay beside it."""
-    return (output_folder(spark, output) / name).next_version()
+def new_version(spark: SparkSession, output: str | None, name: str) -> AbstractContextManager[Location]:
+    """Publish what the block writes as this run's result `name`. Earlier runs' versions stay beside it."""
+    return Releases(output_folder(spark, output) / name).publish()
 
 
 def core_cohort(spark: SparkSession, data_dir: str) -> Cohort:

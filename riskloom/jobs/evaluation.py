@@ -58,7 +58,8 @@ def run_leaderboards(spark: SparkSession, data_dir: str, output: str | None = No
     ranked = leaderboards.rank_models(metrics.evaluate(scores.where(metrics.is_usable()), LOGGED_MODEL), ["run_id"])
     boards = materialize(ranked.select(*LOGGED_MODEL, "place", *metrics.METRICS))
     published = boards.orderBy("run_id", "place").select(F.col("run_id").alias("Run"), *leaderboards.headed_columns())
-    new_version(spark, output, "leaderboards").create(lambda folder: published.write.csv(folder.path, header=True))
+    with new_version(spark, output, "leaderboards") as folder:
+        published.write.csv(folder.path, header=True)
     return boards
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import column, element, text_and_number_columns
-from riskloom.functions.values import as_label, as_number, as_text, how_many, parse_double
+from riskloom.functions.values import as_label, as_number, how_many, parse_double
 from riskloom.jobs.common import core_cohort, labelled_wide_visits, new_version, output_folder
 from riskloom.models.catalog import for_each_wave, load_preprocessors
 from riskloom.operators.encoding import TextEncoder, dictionaries
@@ -46,7 +46,8 @@ def scaler_statistics(spark: SparkSession, data_dir: str, output: str | None = N
 def basic_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the core export into stored, scaled training and test sets with their preprocessing."""
     training_set = core_cohort(spark, data_dir).split()
-    training_set.save(new_version(spark, output, "training_set"))
+    with new_version(spark, output, "training_set") as folder:
+        training_set.save(folder)
     return training_set.rows.select("row_id", "label", "split", *training_set.preprocessor.named_columns())
 
 
@@ -57,7 +58,8 @@ def extended_training_set(spark: SparkSession, data_dir: str, output: str | None
     """
     cohort = Cohort.from_visits(read_table(spark, data_dir, "extended_visits"), EXTENDED)
     training_set = replace(cohort, rows=cohort.rows.withColumn("cleaned", F.col("features"))).split()
-    training_set.save(new_version(spark, output, "training_set"))
+    with new_version(spark, output, "training_set") as folder:
+        training_set.save(folder)
     features, position = training_set.preprocessor.features, F.col("feature_no")
     return feature_cells(training_set.rows, training_set.preprocessor.names).select(
         "row_id",
@@ -116,7 +118,8 @@ def impute_medians(spark: SparkSession, data_dir: str, output: str | None = None
     rows, features = labelled_wide_visits(spark, data_dir)
     _, numbers = text_and_number_columns(rows, features)
     imputer = Preprocessor.fit(rows, numbers, EXTENDED)
-    imputer.save(new_version(spark, output, "preprocessing"))
+    with new_version(spark, output, "preprocessing") as folder:
+        imputer.save(folder)
     filled = _by_name(imputer, "features", numbers)
     return imputer.clean(rows).select(
         "row_id", *(value.alias(name) for name, value in filled.items()), _filled_cells(imputer).alias("filled_cells")
@@ -127,8 +130,8 @@ def prepare_unlabelled_visits(spark: SparkSession, data_dir: str, output: str |
     """Fit and store the extended preprocessing on labelled visits, then apply it to the others."""
     visits = read_table(spark, data_dir, "extended_visits")
     cleaner = Preprocessor.fit(labelled(visits), select_features(visits, EXTENDED), EXTENDED)
-    folder = new_version(spark, output, "preprocessing")
-    cleaner.with_scaler(cleaner.clean(labelled(visits))).save(folder)
+    with new_version(spark, output, "preprocessing") as folder:
+        cleaner.with_scaler(cleaner.clean(labelled(visits))).save(folder)
     stored = Preprocessor.load(folder)
     prepared = stored.transform(visits.where(as_label(target_value(visits)).isNull())).select("row_id", "features")
     return feature_cells(prepared, stored.names).select("row_id", "feature", "feature_no", "value")
@@ -143,16 +146,18 @@ def apply_stored_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
 def _model_inputs(visits: DataFrame, preprocessors: Mapping[int, Preprocessor]) -> DataFrame:
     per_model = []
     for model_id, preprocessor in preprocessors.items():
-        inputs = f"_inputs_{len(per_model)}"
-        visits = preprocessor.transform(visits).withColumnRenamed("features", inputs)
-        unseen = how_many(
-            ~as_text(column(name)).isin(known.texts) for name, known in preprocessor.encoder.vocabularies.items()
+        inputs, unseen = (f"_{name}_{len(per_model)}" for name in ("inputs", "unseen"))
+        has_extra_code = (
+            element("features", preprocessor.names.index(name)) == known.size
+            for name, known in preprocessor.encoder.vocabularies.items()
         )
+        added = {inputs: preprocessor.scaled(), unseen: how_many(has_extra_code)}
+        visits = preprocessor.clean(visits).withColumns(added).drop("features")
         per_model.append(
             {
                 "model_id": F.lit(model_id).cast("bigint"),
                 **_by_name(preprocessor, inputs, CORE_FEATURES),
-                "unseen_text": unseen > 0,
+                "unseen_text": F.col(unseen) > 0,
                 "filled_cells": _filled_cells(preprocessor),
             }
         )

@@ -5,8 +5,8 @@ import io
 import json
 import uuid
 from collections.abc import Callable, Iterable
-from contextlib import closing
-from dataclasses import dataclass
+from contextlib import closing, suppress
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Any
 
@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import StorageError
 
-_VERSIONS = "v" + "[0-9]" * 6
+VERSION_NAMES = "v" + "[0-9]" * 6
+
+# Where a folder of versions keeps the numbered lists of those that are published.
+MANIFESTS = "_manifests"
 
 
 @dataclass(frozen=True)
@@ -23,13 +26,17 @@ class Location:
 
     Writes go to a hidden sibling that is renamed when complete, so whatever exists is whole. Like
     Spark's streaming checkpoints, this expects one writer and a file system with atomic renames.
+
+    Attributes:
+        in_place: Write here and below without renaming, as something else tells readers when all is complete.
     """
 
     spark: SparkSession
     path: str
+    in_place: bool = field(default=False, compare=False)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return replace(self, path=f"{self.path.rstrip('/')}/{name}")
 
     @property
     def name(self) -> str:
@@ -54,17 +61,27 @@ class Location:
 
     def next_version(self) -> "Location":
         """A numbered place in this folder, after all earlier ones, for a result that each run makes anew."""
-        versions = self.names(_VERSIONS)
+        versions = self.names(VERSION_NAMES)
         return self / f"v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
 
+    def manifest(self) -> dict[str, dict]:
+        """What `Releases` has published in this folder, by version. A manifest that a stop cut short is skipped."""
+        for name in reversed((self / MANIFESTS).names(VERSION_NAMES)):
+            with suppress(json.JSONDecodeError):
+                return (self / MANIFESTS / name).read_json()
+        return {}
+
     def latest(self) -> "Location":
-        """The newest version in this folder, or the folder itself if it has none."""
-        versions = self.names(_VERSIONS)
-        return self / versions[-1] if versions else self
+        """The newest published version in this folder, or the folder itself if it has none."""
+        versions = self.manifest()
+        return self / max(versions) if versions else self
 
     def create(self, write: Callable[["Location"], Any]) -> None:
         """Let `write` fill a new location, then move it here in one step."""
         self._refuse_existing()
+        if self.in_place:
+            write(self)
+            return
         staging = Location(self.spark, self._hadoop_path.getParent().toString() or ".") / f"_{uuid.uuid4().hex}"
         write(staging)
         staging.move_to(self)
