@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,9 @@ MAX_CELLS = 2**16
 _SAMPLE_PER_CELL = 32
 
 _QUERIES_PER_STEP = 10_000
-_FOUND = "row_id bigint, neighbor_ids array<bigint>, squared array<double>"
+
+# A list of candidates for one row, with their squared distances. Unfilled places are infinitely far.
+FOUND_SCHEMA = "row_id bigint, neighbor_ids array<bigint>, squared array<double>"
 
 
 def nearest_neighbors(rows: DataFrame, k: int = NEIGHBORS, reach: float = EXACT) -> DataFrame:
@@ -56,22 +59,55 @@ def nearest_neighbors(rows: DataFrame, k: int = NEIGHBORS, reach: float = EXACT)
     `rows` has a unique `row_id` and finite `features`. With `reach` below 1 a row visits fewer cells, and
     `APPROXIMATE_VISITS` at most. Distances stay true, and `recall` measures what is missed.
     """
-    rows = rows.select("row_id", "features")
-    copy_no = F.row_number().over(Window.partitionBy("features").orderBy("row_id"))
-    points = materialize(rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
-    size, most_copies = points.agg(F.count("*"), F.max("copy_no")).first()
-
+    searched = SearchedRows.of(rows, k)
     # A row finds itself too, so one more than k is searched for.
-    found = _search(points.drop("copy_no"), size, k + 1, reach)
-    nearest_first = Window.partitionBy("row_id").orderBy("squared", "neighbor_id")
-    neighbors = (
-        found.select("row_id", F.inline(F.arrays_zip("neighbor_ids", "squared")).alias("neighbor_id", "squared"))
-        .where((F.col("neighbor_id") != F.col("row_id")) & (F.col("squared") < math.inf))
-        .withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= k)
-        .select("row_id", "place", "neighbor_id", F.sqrt("squared").alias("distance"))
-    )
-    return neighbors.unionByName(_surplus_copies(rows, points, k)) if most_copies == k + 1 else neighbors
+    return searched.neighbors(_search(searched.points, searched.size, k + 1, reach))
+
+
+class NeighborSearch(Protocol):
+    def neighbors(self, rows: DataFrame, k: int) -> DataFrame:
+        """Rows like those of `nearest_neighbors`."""
+
+
+@dataclass(frozen=True)
+class ReachSearch:
+    """The search of this module, at a fixed `reach`."""
+
+    reach: float = EXACT
+
+    def neighbors(self, rows: DataFrame, k: int) -> DataFrame:
+        return nearest_neighbors(rows, k, self.reach)
+
+
+@dataclass(frozen=True)
+class SearchedRows:
+    """All `rows`, and the `size` materialized `points` among them that a search for `k` neighbours needs."""
+
+    rows: DataFrame
+    points: DataFrame
+    size: int
+    k: int
+    has_surplus: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, k: int) -> Self:
+        rows = rows.select("row_id", "features")
+        copy_no = F.row_number().over(Window.partitionBy("features").orderBy("row_id"))
+        points = materialize(rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
+        size, most_copies = points.agg(F.count("*"), F.max("copy_no")).first()
+        return cls(rows, points.drop("copy_no"), size, k, most_copies == k + 1)
+
+    def neighbors(self, found: DataFrame) -> DataFrame:
+        """The neighbours of all rows, from the points' lists of candidates, in which no pair occurs twice."""
+        nearest_first = Window.partitionBy("row_id").orderBy("squared", "neighbor_id")
+        neighbors = (
+            found.select("row_id", F.inline(F.arrays_zip("neighbor_ids", "squared")).alias("neighbor_id", "squared"))
+            .where((F.col("neighbor_id") != F.col("row_id")) & (F.col("squared") < math.inf))
+            .withColumn("place", F.row_number().over(nearest_first))
+            .where(F.col("place") <= self.k)
+            .select("row_id", "place", "neighbor_id", F.sqrt("squared").alias("distance"))
+        )
+        return neighbors.unionByName(_surplus_copies(self.rows, self.points, self.k)) if self.has_surplus else neighbors
 
 
 def recall(rows: DataFrame, reach: float, k: int = NEIGHBORS) -> DataFrame:
@@ -130,7 +166,7 @@ def _search(points: DataFrame, size: int, count: int, reach: float) -> DataFrame
         points.withColumn("cell", own_part)
         .repartitionById(tasks, "cell")
         .groupBy("cell")
-        .applyInArrow(lambda residents: work.search_home(residents), f"{_FOUND}, features array<double>, cell int")
+        .applyInArrow(lambda residents: work.search_home(residents), f"{FOUND_SCHEMA}, features array<double>, cell int")
     )
     found = at_home.select("row_id", "neighbor_ids", "squared")
     if len(cells) * parts == 1:
@@ -142,7 +178,7 @@ def _search(points: DataFrame, size: int, count: int, reach: float) -> DataFrame
         visitors = senders.mapInArrow(partial(work.send_visitors, extents, ranks), residents.schema)
         everyone = residents.withColumn("visiting", F.lit(0)).unionByName(visitors.withColumn("visiting", F.lit(1)))
         by_cell = everyone.repartitionById(tasks, "cell").sortWithinPartitions("cell", "visiting")
-        return by_cell.mapInArrow(work.search_visited, _FOUND)
+        return by_cell.mapInArrow(work.search_visited, FOUND_SCHEMA)
 
     nearby = visit(residents, range(FIRST_VISITS if reach == EXACT else APPROXIMATE_VISITS))
     if reach != EXACT or len(cells) <= FIRST_VISITS + 1:

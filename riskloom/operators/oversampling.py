@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import array_of
 from riskloom.functions.hashing import draw_below, draw_fraction
 from riskloom.operators.labels import ClassCounts
-from riskloom.operators.neighbors import EXACT, NEIGHBORS, nearest_neighbors
+from riskloom.operators.neighbors import APPROXIMATE, NEIGHBORS, NeighborSearch, ReachSearch
 from riskloom.operators.ordering import with_position
+from riskloom.operators.projections import ProjectionSearch
 from riskloom.presets import SEED
 from riskloom.session import run_together
 
+# The ways to find neighbours, by name. The caller chooses; the size of the input never does.
+SEARCHES = {"exact": ReachSearch(), "nearby": ReachSearch(APPROXIMATE), "projections": ProjectionSearch()}
+
 _DRAWS_PER_TASK = 5_000_000
 
 
@@ -23,13 +27,13 @@ class Smote:
 
     Attributes:
         code_positions: Features that are whole-number codes, truncated after interpolation.
-        reach: How thoroughly neighbours are searched; see `nearest_neighbors`.
+        search: How the neighbours are found, such as one of `SEARCHES`.
     """
 
     width: int
     code_positions: Sequence[int] = ()
     neighbors: int = NEIGHBORS
-    reach: float = EXACT
+    search: NeighborSearch = ReachSearch()
     seed: int = SEED
 
     def balance(self, rows: DataFrame, counts: ClassCounts) -> DataFrame:
@@ -54,7 +58,7 @@ class Smote:
         numbered, neighbors = run_together(
             rows.sparkSession,
             lambda: with_position(minority, ["label"], "row_id", "parent_no"),
-            lambda: nearest_neighbors(minority, self.neighbors, self.reach),
+            lambda: self.search.neighbors(minority, self.neighbors),
         )
         parents = numbered.withColumnsRenamed({"row_id": "parent_id", "features": "parent"})
         links = neighbors.withColumnRenamed("row_id", "parent_id")

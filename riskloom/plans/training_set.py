@@ -14,8 +14,8 @@ from riskloom.models.training_data import TrainingData
 from riskloom.operators.frames import spread
 from riskloom.operators.labels import ClassCounts, count_classes, labelled
 from riskloom.operators.metrics import evaluate
-from riskloom.operators.neighbors import EXACT
-from riskloom.operators.oversampling import Smote
+from riskloom.operators.neighbors import NeighborSearch, ReachSearch
+from riskloom.operators.oversampling import SEARCHES, Smote
 from riskloom.operators.preprocessing import Preprocessor
 from riskloom.operators.splitting import stratified_split, subject_split, train_quotas
 from riskloom.presets import SEED, Preset
@@ -52,6 +52,7 @@ class Cohort:
     counts: ClassCounts
     preprocessor: Preprocessor
     seed: int = SEED
+    search: NeighborSearch = ReachSearch()
 
     @classmethod
     def from_visits(cls, visits: DataFrame, preset: Preset, seed: int = SEED, keep: tuple[str, ...] = ()) -> "Cohort":
@@ -63,7 +64,7 @@ class Cohort:
         if not preprocessor.features:
             raise InputError("No feature is left once dropped and sparse columns are removed")
         cleaned = materialize_columns(preprocessor.clean(spread(rows)).select("row_id", "label", "features", *keep))
-        return cls(cleaned, count_classes(cleaned), preprocessor, seed)
+        return cls(cleaned, count_classes(cleaned), preprocessor, seed, SEARCHES[preset.neighbor_search])
 
     def split(self) -> "TrainingSet":
         """Hold out a stratified fifth of the rows."""
@@ -78,13 +79,14 @@ class Cohort:
         train = rows.where(F.col("split") == "train")
         preprocessor = self.preprocessor.with_scaler(train, repeatable=True)
         scaled = rows.withColumn("features", preprocessor.scaled())
-        return TrainingSet(scaled, self.counts, train_counts or count_classes(train), preprocessor, self.seed)
+        train_counts = train_counts or count_classes(train)
+        return TrainingSet(scaled, self.counts, train_counts, preprocessor, self.seed, self.search)
 
-    def unsplit(self) -> "TrainingSet":
-        """Use all rows for training, as for a final model."""
-        preprocessor = self.preprocessor.with_scaler(self.rows)
+    def unsplit(self, repeatable: bool = False) -> "TrainingSet":
+        """Use all rows for training, as for a final model. See `Preprocessor.with_scaler` for `repeatable`."""
+        preprocessor = self.preprocessor.with_scaler(self.rows, repeatable)
         scaled = self.rows.withColumns({"features": preprocessor.scaled(), "split": F.lit("train")})
-        return TrainingSet(scaled, self.counts, self.counts, preprocessor, self.seed)
+        return TrainingSet(scaled, self.counts, self.counts, preprocessor, self.seed, self.search)
 
 
 @dataclass(frozen=True)
@@ -96,6 +98,7 @@ class TrainingSet:
     train_counts: ClassCounts
     preprocessor: Preprocessor
     seed: int = SEED
+    search: NeighborSearch = ReachSearch()
 
     @property
     def width(self) -> int:
@@ -104,12 +107,12 @@ class TrainingSet:
     def part(self, split: str) -> DataFrame:
         return self.rows.where(F.col("split") == split)
 
-    def smote(self, reach: float = EXACT) -> Smote:
-        return Smote(self.width, self.preprocessor.code_positions, reach=reach, seed=self.seed)
+    def smote(self) -> Smote:
+        return Smote(self.width, self.preprocessor.code_positions, search=self.search, seed=self.seed)
 
-    def balanced(self, reach: float = EXACT) -> TrainingData:
+    def balanced(self) -> TrainingData:
         """The training rows, with the rarer label oversampled. Other splits are never touched."""
-        rows = self.smote(reach).balance(self.part("train"), self.train_counts)
+        rows = self.smote().balance(self.part("train"), self.train_counts)
         return self._training_data(rows, self.train_counts.balanced())
 
     def unbalanced(self) -> TrainingData:

@@ -21,6 +21,7 @@ class Preset:
         categorical: Features that are never scaled.
         data_driven: Drop sparse features, fill gaps with medians and leave features with few
             values unscaled. Without it every feature stays and gaps become 0.
+        neighbor_search: How oversampling finds neighbours; a name in `oversampling.SEARCHES`.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Preset:
     categorical: tuple[str, ...]
     data_driven: bool
     target: str = TARGET
+    neighbor_search: str = "exact"
 
     def drops(self, column: str) -> bool:
         return column.lower() in {name.lower() for name in self.dropped}
@@ -55,6 +57,7 @@ BASIC = Preset(
 )
 
 # The wide export also has a second visit code, a dementia flag and more coded demographics.
+# Its features are too many for an exact neighbour search to scale.
 EXTENDED = Preset(
     name="extended",
     dropped=(
@@ -63,6 +66,7 @@ EXTENDED = Preset(
     ),
     categorical=("ptgender", "apoe4", "apoe4_count", "ptraccat", "ptethcat", "ptmarry"),
     data_driven=True,
+    neighbor_search="projections",
 )
 
 PRESETS = {preset.name: preset for preset in (BASIC, EXTENDED)}
