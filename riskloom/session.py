@@ -1,7 +1,8 @@
 """Spark session defaults, and running independent Spark jobs side by side."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from functools import partial
 from typing import Any
 
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_CANCEL_EVERY_SECONDS = 0.02
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; without `master`, spark-submit decides where it runs."""
@@ -34,13 +38,35 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Call each step from its own thread and return the results in order.
 
     A step such as a model fit is a long chain of short Spark jobs. Overlapping several chains
-    keeps the executors busy.
+    keeps the executors busy. Once a step fails, the Spark jobs of the others are cancelled and that
+    failure is raised. The session's other jobs go on.
     """
+    context, tag = spark.sparkContext, f"riskloom-{uuid.uuid4().hex}"
+
+    def tagged(step: Callable[[], Any]) -> Any:
+        context.addJobTag(tag)
+        context.setInterruptOnCancel(True)
+        return step()
+
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in futures]
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), step) for step in steps]
+        try:
+            ended = wait(futures, return_when=FIRST_EXCEPTION).done
+            return [future.result() for future in futures if future in ended]
+        finally:
+            # A step may be between two jobs, so cancelling once is not enough.
+            while wait(futures, _CANCEL_EVERY_SECONDS).not_done:
+                context.cancelJobsWithTag(tag)
 
 
 def run_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """`work` on every item, all at the same time."""
     return run_together(spark, *(partial(work, item) for item in items))
+
+
+def use_pool(spark: SparkSession, name: str) -> None:
+    """Put the jobs of the calling step, and of the steps that it starts, in a scheduler pool.
+
+    Under fair scheduling each pool gets an equal share of the cores, however many jobs it has at a time.
+    """
+    spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
