@@ -4,8 +4,10 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.errors import InputError, StorageError
 from riskloom.jobs import (
@@ -22,14 +24,16 @@ from riskloom.jobs import (
 )
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.learners import LEARNERS
-from riskloom.operators.neighbors import APPROXIMATE, EXACT
+from riskloom.operators.oversampling import SEARCHES
 from riskloom.plans.publishing import PublishedRun, train_and_publish
 from riskloom.plans.training_run import RunSettings
 from riskloom.presets import PRESETS, SEED, TARGET
 from riskloom.session import build_session
+from riskloom.sources.csv_files import load_csv
 from riskloom.sources.export_store import ExportStore
 from riskloom.sources.folders import Location
 from riskloom.sources.inputs import FORMATS, read_visits
+from riskloom.sources.releases import Releases
 from riskloom.streaming.uploads import ingest_uploads
 
 logger = logging.getLogger(__name__)
@@ -66,12 +70,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    preset = PRESETS[options.preset].predicting(options.target)
     settings = RunSettings(
-        preset=PRESETS[options.preset].predicting(options.target),
+        preset=replace(preset, neighbor_search=options.neighbors or preset.neighbor_search),
         learners=tuple(learner for learner in LEARNERS if learner.family in options.models),
         seed=options.seed,
         by_subject=options.by_subject,
-        neighbor_reach=APPROXIMATE if options.approximate_neighbors else EXACT,
     )
     visits = read_visits(spark, options.input, options.format)
     train_and_publish(visits, settings, Location(spark, options.output), options.resumable).show(truncate=False)
@@ -92,6 +96,21 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     store.ledger().show()
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    declared = StructType.fromDDL(options.types) if options.types else ()
+    types = {field.name: field.dataType.simpleString() for field in declared}
+    load_csv(options.input, Location(spark, options.output), types).printSchema()
+
+
+def _versions(spark: SparkSession, options: argparse.Namespace) -> None:
+    releases = Releases(Location(spark, options.folder))
+    removable = releases.removable() if options.keep is None else releases.retire(options.keep)
+    for folder in removable:
+        print(f"removable  {folder.path}")
+    for release in releases.listed():
+        print(f"published  {release.folder.path}  {release.size} bytes  {release.notes or ''}".rstrip())
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     stores_itself = "output" in inspect.signature(job).parameters
@@ -116,7 +135,10 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--models", nargs="+", choices=families, default=families)
     train.add_argument("--seed", type=int, default=SEED)
     train.add_argument("--by-subject", action="store_true", help="hold out whole subjects instead of rows")
-    train.add_argument("--approximate-neighbors", action="store_true", help="oversample faster on very large inputs")
+    train.add_argument("--neighbors", choices=SEARCHES, help="how oversampling finds them; by default as the preset")
+    train.add_argument(
+        "--approximate-neighbors", dest="neighbors", action="store_const", const="nearby", help="--neighbors nearby"
+    )
     train.add_argument("--resumable", action="store_true", help="keep finished stages, and reuse those found")
     train.set_defaults(run=_train)
 
@@ -133,6 +155,17 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--every", metavar="INTERVAL", help='keep watching the folder, for example every "1 minute"')
     ingest.set_defaults(run=_ingest)
 
+    load = commands.add_parser("load", help="publish CSV files with one header as a typed Parquet table")
+    load.add_argument("input")
+    load.add_argument("output", help="folder that gets the table as its next version")
+    load.add_argument("--types", help='column types such as "age double, site string"; the others are inferred')
+    load.set_defaults(run=_load)
+
+    versions = commands.add_parser("versions", help="list a result's versions and the folders that may be removed")
+    versions.add_argument("folder")
+    versions.add_argument("--keep", type=int, metavar="N", help="first retire all but the newest N")
+    versions.set_defaults(run=_versions)
+
     run = commands.add_parser("run", help="run a ready-made job over a data folder")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir")

@@ -34,3 +34,14 @@ def test_running_a_job_by_name(spark, small_dir, tmp_path):
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())
+
+
+def test_loading_csv_twice_and_retiring_the_first_version(spark, tmp_path, capsys):
+    (tmp_path / "export.csv").write_text('site,age\n007,70\n"a\nb",71\n')
+    for _ in range(2):
+        assert main(["load", str(tmp_path / "export.csv"), str(tmp_path / "visits"), "--types", "age int"]) == 0
+    assert pd.read_parquet(tmp_path / "visits" / "v000002").dtypes["age"] == "int32"
+    capsys.readouterr()
+    assert main(["versions", str(tmp_path / "visits"), "--keep", "1"]) == 0
+    listing = [line.split()[:2] for line in capsys.readouterr().out.splitlines()]
+    assert listing == [["removable", f"{tmp_path}/visits/v000001"], ["published", f"{tmp_path}/visits/v000002"]]

@@ -70,9 +70,9 @@ def test_types_are_inferred_from_all_fields(spark, folder):
     assert sorted(map(tuple, visits.collect())) == [(1, 1, 2.0, "612", 'a "b", c'), (2, 3, None, ">1700", " NA")]
 
 
-def test_fields_may_span_lines_on_request(spark, folder):
+def test_fields_may_span_lines_by_default(spark, folder):
     (folder / "visits.csv").write_text('note,n\n"two\nlines",7\none,8\n')
-    visits = read_visits(spark, str(folder), "multiline-csv")
+    visits = read_visits(spark, str(folder))
     assert sorted(map(tuple, visits.collect())) == [(1, "two\nlines", 7), (2, "one", 8)]
 
 
@@ -136,3 +136,13 @@ def test_the_ledger_is_compacted_and_a_load_may_store_no_visit(spark, folder, ou
     assert stored == [0, 2, 3]
     assert_all_uploads_stored(ExportStore(output))
     assert all("load-00000002" in path for path in ExportStore(output).ledger().inputFiles())
+
+
+def test_one_byte_order_mark_is_ignored_in_matching_but_kept_in_inferred_names(spark, tmp_path):
+    lines = [(marks, 1, "\ufeff" * marks + "target_2yr") for marks in range(3)]
+    numbered = spark.createDataFrame(lines, ["file_id", "line_no", "line_text"])
+    numbered.write.parquet(str(tmp_path / "export_lines.parquet"))
+    validated = ingestion.validate_csv_exports(spark, str(tmp_path))
+    assert dict(validated.select("file_id", "has_target").collect()) == {0: True, 1: True, 2: False}
+    inferred = ingestion.infer_csv_types(spark, str(tmp_path)).orderBy("file_id")
+    assert [row.column_name for row in inferred.collect()] == [header for *_, header in lines]
