@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import Shared, array_per_row, to_matrix
+from riskloom.functions.hashing import draw
 from riskloom.models import families
 from riskloom.models.families import Classifier
 from riskloom.models.kernel import KernelBasis, KernelModel
@@ -23,9 +24,9 @@ from riskloom.models.trees import TreeEnsemble
 from riskloom.operators.calibration import smoothed_goal
 from riskloom.operators.frames import stack
 from riskloom.operators.logistic import fit_logistic
-from riskloom.operators.splitting import sample_rows
+from riskloom.operators.splitting import deal, even_folds, sample_rows
 from riskloom.session import run_concurrently
-from riskloom.sources.scratch import scratch_path
+from riskloom.sources.scratch import materialize_columns, scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -142,17 +143,48 @@ class KernelSvm:
 
     The exact problem is quadratic in the rows. Projecting them onto sampled `landmarks` (Williams
     and Seeger, 2001) makes it a linear one with the same loss and penalty.
+
+    Margins on a model's own training rows are too confident. So the sigmoid is fitted on held-out ones:
+    each of the `folds` is scored by a model of the others (Platt, 1999). The final model learns from all rows.
     """
 
     c: float = 1.0
     landmarks: int = 256
     max_iterations: int = 1_000
     tolerance: float = 1e-6
+    folds: int = 5
     family: str = families.KERNEL_SVM
 
     def fit(self, data: TrainingData) -> KernelModel:
+        model, _ = self.cross_fit(data)
+        # Margins that carry no signal could give a falling sigmoid; the plain one is used then.
+        return model if model.slope > 1e-9 else replace(model, slope=1.0, offset=0.0)
+
+    def cross_fit(self, data: TrainingData) -> tuple[KernelModel, DataFrame]:
+        """The model with the best sigmoid, and the rows with the `fold` and `heldout_margin` that gave it."""
+        data.counts.require(2, "calibrating on held-out rows")
+        sizes, gamma = even_folds(data.counts, self.folds), self._gamma(data)
+        fold = deal(data.rows, draw(data.seed, "calibration", "is_synthetic", "row_id"), sizes)
+        without_each = [data.part(fold != number, data.counts.without(own)) for number, own in sizes.items()]
+        whole, *models = run_concurrently(
+            data.rows.sparkSession, lambda rows: self._uncalibrated(rows, gamma), [data, *without_each]
+        )
+        margins = (
+            data.rows.where(fold == number).withColumns({"fold": F.lit(number), "heldout_margin": model.margin()})
+            for number, model in zip(sizes, models)
+        )
+        held_out = materialize_columns(stack(margins))
+        goals = held_out.select(
+            F.array("heldout_margin").alias("features"),
+            smoothed_goal(*map(F.lit, data.counts)).alias("goal"),
+            F.lit(1.0).alias("weight"),
+        )
+        slope, offset = fit_logistic(goals, width=1, penalty=0.0)
+        return replace(whole, slope=round(slope, 10), offset=round(offset, 10)), held_out
+
+    def _uncalibrated(self, data: TrainingData, gamma: float) -> KernelModel:
         sample = sample_rows(data.rows, self.landmarks, data.seed).select("features").toArrow()
-        basis = KernelBasis.spanned_by(to_matrix(sample["features"]), self._gamma(data))
+        basis = KernelBasis.spanned_by(to_matrix(sample["features"]), gamma)
         shared = Shared(data.rows.sparkSession, basis)
         projected = array_per_row(lambda matrix: shared.value.project(matrix), "features")
         # Projected rows are many times wider, so only the plain ones go to the shared folder.
@@ -167,8 +199,7 @@ class KernelSvm:
         if fitted.summary().totalIterations >= self.max_iterations:
             logger.warning("The kernel classifier did not converge in %d iterations", self.max_iterations)
         weights = basis.whitening @ fitted.coefficients.toArray()
-        model = KernelModel(basis.gamma, basis.landmarks.tolist(), weights.tolist(), fitted.intercept)
-        return self._calibrated(model, data)
+        return KernelModel(basis.gamma, basis.landmarks.tolist(), weights.tolist(), fitted.intercept)
 
     @staticmethod
     def _gamma(data: TrainingData) -> float:
@@ -177,17 +208,6 @@ class KernelSvm:
         # Rounding hides the last bits of the distributed sum, which vary with task order.
         return float(f"{1 / (data.width * variance):.10e}") if variance else 1.0
 
-    @staticmethod
-    def _calibrated(model: KernelModel, data: TrainingData) -> KernelModel:
-        margins = data.rows.select(
-            F.array(model.margin()).alias("features"),
-            smoothed_goal(*map(F.lit, data.counts)).alias("goal"),
-            F.lit(1.0).alias("weight"),
-        )
-        slope, offset = fit_logistic(margins, width=1, penalty=0.0)
-        # Margins that carry no signal could give a falling sigmoid; the plain one is kept then.
-        return replace(model, slope=round(slope, 10), offset=round(offset, 10)) if slope > 1e-9 else model
-
 
 LOGISTIC_REGRESSION = Logistic()
 RANDOM_FOREST = Forest()

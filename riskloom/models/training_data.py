@@ -46,6 +46,10 @@ class TrainingData:
     layouts: dict[int, DataFrame] = field(default_factory=dict, repr=False, compare=False)
     lock: threading.Lock = field(default_factory=threading.Lock, repr=False, compare=False)
 
+    def part(self, condition: Column, counts: ClassCounts) -> "TrainingData":
+        """The rows that meet `condition`, which have these class counts, as training data of their own."""
+        return TrainingData(self.rows.where(condition), counts, self.width, self.positive_weight, self.seed)
+
     def weight(self, weighting: Weighting) -> Column:
         if weighting == "balanced":
             return balanced_weight(self.counts)

@@ -6,7 +6,7 @@ expression, so the rows are neither sorted nor shuffled.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -49,6 +49,19 @@ def stratified_split(
     return rows.withColumn("split", deal(rows, draw(seed, "split", "row_id"), parts))
 
 
+def train_cutoffs(rows: DataFrame, counts: ClassCounts, seed: int = SEED) -> list[int]:
+    """Two numbers from which `split_at` repeats the `stratified_split` of these rows."""
+    train, hashed = stratified_split(rows, counts, seed).where(F.col("split") == "train"), draw(seed, "split", "row_id")
+    return list(train.agg(*(F.max(F.when(F.col("label") == label, hashed)) for label in (0, 1))).first())
+
+
+def split_at(cutoffs: Sequence[int], seed: int = SEED) -> Column:
+    """The `split` of a row by its `row_id` and `label`; null without a label."""
+    cutoff = F.when(F.col("label") == 0, cutoffs[0]).when(F.col("label") == 1, cutoffs[1])
+    is_train = draw(seed, "split", "row_id") <= cutoff
+    return F.when(is_train, "train").when(~is_train, "test")
+
+
 def validation_split(rows: DataFrame, counts: ClassCounts, seed: int = SEED) -> DataFrame:
     """Like `stratified_split`, with a fifth of the training rows set aside as "validation"."""
     counts.require(3, "a stratified split in three")
@@ -68,6 +81,16 @@ def stratified_folds(rows: DataFrame, counts: ClassCounts, folds: int, seed: int
     return rows.withColumn("fold", deal(rows, draw(seed, "fold", "row_id"), parts))
 
 
+def even_folds(counts: ClassCounts, folds: int) -> dict[int, ClassCounts]:
+    """Class counts for `deal`, by fold from 1. Folds differ by one row at most, in all and in each label."""
+
+    def share(rows: int, fold: int) -> int:
+        return rows // folds + (fold <= rows % folds)
+
+    negatives = {fold: share(counts.negatives, fold) for fold in range(1, folds + 1)}
+    return {fold: ClassCounts(own, share(counts.total, fold) - own) for fold, own in negatives.items()}
+
+
 def subject_key() -> Column:
     """Who a row belongs to: its `rid`, or the row itself if it has none."""
     return F.struct(F.col("rid").isNull().alias("anonymous"), F.coalesce("rid", "row_id").alias("id"))
