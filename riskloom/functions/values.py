@@ -40,6 +40,12 @@ def parse_bigint(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
+def parse_date(text: Column) -> Column:
+    """Read a real date written exactly like 2019-03-25 or 03/25/2019; anything else is null."""
+    year_first = F.regexp_replace(text, r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$1-$2")
+    return F.when(year_first.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), year_first.try_cast("date"))
+
+
 def how_many(conditions: Iterable[Column]) -> Column:
     """The number of conditions, none of them null, that hold for a row."""
     return sum((condition.cast("int") for condition in conditions), F.lit(0))

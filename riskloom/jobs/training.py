@@ -5,21 +5,27 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import as_text, zero_below
+from riskloom.functions.values import as_label, as_text, zero_below
 from riskloom.jobs.common import core_cohort, new_version, output_folder
 from riskloom.models import families, learners
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.export import export_model, scaled_nodes
 from riskloom.operators.frames import small_frame, spread, stack
+from riskloom.operators.labels import target_value
 from riskloom.operators.logistic import NEGLIGIBLE, balanced_coefficients_per_group, fit_logistic
 from riskloom.operators.revisions import align_labels
 from riskloom.plans.publishing import PublishedRun, train_and_publish
+from riskloom.plans.schedule import score_on_schedule, train_on_schedule
 from riskloom.plans.training_run import RunSettings, TrainingRun
 from riskloom.plans.training_set import Cohort, TrainingSet
 from riskloom.presets import BASIC, EXTENDED, TARGET
+from riskloom.sources.releases import Releases
 from riskloom.sources.scratch import materialize_columns
 from riskloom.sources.tables import CORE_FEATURES, read_table
 
+# A new forest takes effect on 1 January of these years.
+RETRAINING_YEARS = (2014, 2017, 2020)
+
 
 def basic_training_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean, split, scale and balance the core export, rank six classifiers, store and explain the best."""
@@ -57,6 +63,20 @@ def replace_published_run(spark: SparkSession, data_dir: str, output: str | None
     return stack([publish_and_score(1, exported), publish_and_score(2, relabelled)])
 
 
+def replay_scheduled_retraining(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain the forest every three years on the outcomes known then, and score each visit as on its day.
+
+    Once the scores are stored, the superseded versions are retired, so that their folders can be removed.
+    """
+    visits, models = read_table(spark, data_dir, "core_visits"), Releases(output_folder(spark, output) / "model")
+    train_on_schedule(visits, BASIC, learners.RANDOM_FOREST, RETRAINING_YEARS, models)
+    scored = score_on_schedule(spread(visits), models).withColumn("label", as_label(target_value(visits)))
+    with new_version(spark, output, "scores") as folder:
+        scores = folder.write_parquet(scored.select("row_id", "label", "version", "known_rows", "score"))
+    models.retire(keep=1)
+    return scores
+
+
 def logistic_regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the linear baseline on the balanced training set and score every labelled visit."""
     return _scores(core_cohort(spark, data_dir).split(), learners.LOGISTIC_REGRESSION)
@@ -89,13 +109,28 @@ def kernel_svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(core_cohort(spark, data_dir).split(), learners.KERNEL_SVM)
 
 
+def calibrate_kernel_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the kernel classifier gets its probabilities: each row's fold and margins, and the fitted sigmoid.
+
+    Test rows have no fold. Training rows, synthetic ones too, also have the margin of a model that never saw them.
+    """
+    training_set = core_cohort(spark, data_dir).split()
+    model, held_out = learners.KERNEL_SVM.cross_fit(training_set.balanced())
+    test = training_set.part("test").withColumn("is_synthetic", F.lit(False))
+    rows = held_out.withColumn("split", F.lit("train")).unionByName(test, allowMissingColumns=True)
+    scored = model.score(rows).withColumns({"slope": F.lit(model.slope), "intercept": F.lit(model.offset)})
+    return scored.select(
+        "is_synthetic", "row_id", "label", "split", "fold", "heldout_margin", "margin", "slope", "intercept", "score"
+    )
+
+
 def saved_model_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train a forest on the wide export, store it, and score all raw visits before and after reloading."""
     visits = read_table(spark, data_dir, "extended_visits")
     training_set = Cohort.from_visits(visits, EXTENDED).split()
     trained = training_set.bundle(learners.RANDOM_FOREST.fit(training_set.balanced()))
-    folder = new_version(spark, output, "model")
-    trained.save(folder)
+    with new_version(spark, output, "model") as folder:
+        trained.save(folder)
     before = trained.score(spread(visits)).withColumnRenamed("score", "trained_score")
     return (
         ModelBundle.load(folder)
@@ -109,8 +144,9 @@ def saved_model_round_trip(spark: SparkSession, data_dir: str, output: str | Non
 
 def export_boosted_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the cost-sensitive booster, export it as tables that the scoring jobs read, and list its nodes."""
-    training_set, folder = core_cohort(spark, data_dir).split(), new_version(spark, output, "catalogue")
-    export_model(training_set.bundle(learners.COST_SENSITIVE_BOOSTING.fit(training_set.balanced())), folder)
+    training_set = core_cohort(spark, data_dir).split()
+    with new_version(spark, output, "catalogue") as folder:
+        export_model(training_set.bundle(learners.COST_SENSITIVE_BOOSTING.fit(training_set.balanced())), folder)
     return scaled_nodes(folder)
 
 
