@@ -1,7 +1,6 @@
 """The models in service, which are kept in three tables: models, their features and their nodes."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,10 +10,10 @@ from riskloom.errors import StorageError
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.families import LOGISTIC_REGRESSION, RANDOM_FOREST, TREE_FAMILIES, Classifier
 from riskloom.models.linear import LinearModel
+from riskloom.models.stored_inputs import StoredInputs
 from riskloom.models.trees import NODE_COLUMNS, TreeEnsemble
-from riskloom.operators.encoding import TextEncoder, Vocabulary
 from riskloom.operators.frames import one_row_each, small_frame, stack
-from riskloom.operators.preprocessing import Feature, Preprocessor
+from riskloom.operators.preprocessing import Preprocessor
 from riskloom.session import run_together
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import read_table
@@ -51,32 +50,35 @@ class Waves[T]:
 
 def load_preprocessors(spark: SparkSession, data_dir: str) -> Waves[Preprocessor]:
     """Each stored model's preprocessing."""
-    features = read_table(spark, data_dir, "stored_features")
+    stored = StoredInputs.open(spark, data_dir)
 
     def load(models: list[Row]) -> dict[int, Preprocessor]:
-        return {model_id: _preprocessor(inputs) for model_id, inputs in _model_inputs(features, models).items()}
+        inputs = stored.load([model.model_id for model in models])
+        return {model_id: own.preprocessor for model_id, own in inputs.items()}
 
-    return Waves(features.select("model_id").distinct(), load)
+    return Waves(stored.features.select("model_id").distinct(), load)
 
 
 def load_models(spark: SparkSession, data_dir: str) -> Waves[ModelBundle]:
     """The stored models. Their nodes stay in Spark until a job needs them."""
-    features, nodes = (read_table(spark, data_dir, name) for name in ("stored_features", "stored_nodes"))
+    stored, nodes = StoredInputs.open(spark, data_dir), read_table(spark, data_dir, "stored_nodes")
 
     def load(models: list[Row]) -> dict[int, ModelBundle]:
-        counted = _rows_of(nodes, models).groupBy("model_id").agg(F.count("*"), F.count_if(F.col("node_no") == 0))
-        inputs, counts = run_together(spark, lambda: _model_inputs(features, models), counted.collect)
+        model_ids = [model.model_id for model in models]
+        by_model = nodes.where(F.col("model_id").isin(model_ids)).groupBy("model_id")
+        counted = by_model.agg(F.count("*"), F.count_if(F.col("node_no") == 0))
+        inputs, counts = run_together(spark, lambda: stored.load(model_ids), counted.collect)
         sizes = {model_id: size for model_id, *size in counts}
 
         def classifier(model_id: int, family: str, intercept: float) -> Classifier:
             if family == LOGISTIC_REGRESSION:
-                return LinearModel([row.coefficient for row in inputs[model_id]], intercept)
+                return LinearModel(inputs[model_id].coefficients, intercept)
             if family not in TREE_FAMILIES or model_id not in sizes:
                 raise StorageError(f"Stored model {model_id}, a {family}, is neither linear nor has trees")
             own_nodes = nodes.where(F.col("model_id") == model_id).select(*NODE_COLUMNS)
             return TreeEnsemble(family, own_nodes, *sizes[model_id], 0.0 if family == RANDOM_FOREST else intercept)
 
-        return {row.model_id: ModelBundle(_preprocessor(inputs[row.model_id]), classifier(*row)) for row in models}
+        return {row.model_id: ModelBundle(inputs[row.model_id].preprocessor, classifier(*row)) for row in models}
 
     return Waves(read_table(spark, data_dir, "stored_models").select("model_id", "family", "intercept"), load)
 
@@ -133,20 +135,3 @@ def score_with_all(waves: ModelWaves, visits: DataFrame, kept: Sequence[str]) ->
         return rows.select(*kept, one_row_each(results))
 
     return for_each_wave(waves, of_wave)
-
-
-def _rows_of(table: DataFrame, models: Sequence[Row]) -> DataFrame:
-    return table.where(F.col("model_id").isin([model.model_id for model in models]))
-
-
-def _model_inputs(features: DataFrame, models: Sequence[Row]) -> dict[int, list[Row]]:
-    inputs = defaultdict(list)
-    for row in sorted(_rows_of(features, models).collect(), key=lambda row: (row.model_id, row.feature_no)):
-        inputs[row.model_id].append(row)
-    return inputs
-
-
-def _preprocessor(inputs: Sequence[Row]) -> Preprocessor:
-    features = [Feature(row.feature, row.feature_role, row.fill_value, row.center, row.spread) for row in inputs]
-    vocabularies = {row.feature: Vocabulary.listing(row.categories) for row in inputs if row.categories}
-    return Preprocessor(features, TextEncoder(vocabularies))

@@ -1,4 +1,4 @@
-"""Writing a trained model as the three catalogue tables that the scoring and explanation jobs read."""
+"""Writing a trained model as the catalogue tables that the scoring and explanation jobs read."""
 
 from datetime import UTC, datetime
 
@@ -9,12 +9,16 @@ from riskloom.errors import StorageError
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.families import GRADIENT_BOOSTING, LOGISTIC_REGRESSION, RANDOM_FOREST
 from riskloom.models.linear import LinearModel
+from riskloom.models.stored_inputs import CATEGORY_TABLE
 from riskloom.models.trees import NODE_COLUMNS, TreeEnsemble
 from riskloom.operators.frames import small_frame
 from riskloom.operators.preprocessing import Preprocessor
 from riskloom.sources.folders import Location
 from riskloom.sources.tables import read_table
 
+# A vocabulary up to this size is stored as one array. A larger one gets a row per category in a further table.
+MAX_ARRAY_BYTES = 2**20
+
 _MODEL_SCHEMA = "model_id bigint, family string, intercept double, saved_at timestamp_ntz"
 _FEATURE_SCHEMA = (
     "model_id bigint, feature_no int, feature string, feature_role string, categories array<string>, "
@@ -47,6 +51,10 @@ def export_model(model: ModelBundle, folder: Location, model_id: int = 1) -> Non
         "stored_features": _feature_table(spark, model_id, model.preprocessor, coefficients).coalesce(1),
         "stored_nodes": nodes,
     }
+    if in_table := _too_large_for_arrays(model.preprocessor):
+        entries = model.preprocessor.encoder.dictionary.where(F.col("feature").isin(in_table))
+        owner = F.lit(model_id).cast("bigint").alias("model_id")
+        tables[CATEGORY_TABLE] = entries.select(owner, "feature", "code", "text_value")
 
     def write(staging: Location) -> None:
         for name, rows in tables.items():
@@ -72,6 +80,10 @@ def scaled_nodes(folder: Location) -> DataFrame:
     )
 
 
+def _too_large_for_arrays(fitted: Preprocessor) -> list[str]:
+    return [name for name, known in fitted.encoder.vocabularies.items() if known.table_bytes > MAX_ARRAY_BYTES]
+
+
 def _feature_table(spark: SparkSession, model_id: int, fitted: Preprocessor, coefficients: list[float]) -> DataFrame:
     listed = {name: vocabulary.texts for name, vocabulary in fitted.encoder.vocabularies.items()}
     records = [
@@ -81,8 +93,8 @@ def _feature_table(spark: SparkSession, model_id: int, fitted: Preprocessor, coe
     features = small_frame(spark, records, _FEATURE_SCHEMA)
     if fitted.encoder.dictionary is None:
         return features
-    # The catalogue keeps a feature's categories in one array, however many they are.
+    entries = fitted.encoder.dictionary.where(~F.col("feature").isin(_too_large_for_arrays(fitted)))
     in_order = F.sort_array(F.collect_list(F.struct("code", "text_value")))["text_value"]
-    large = fitted.encoder.dictionary.groupBy("feature").agg(in_order.alias("texts"))
-    joined = features.join(large, "feature", "left").withColumn("categories", F.coalesce("categories", "texts"))
+    arrays = entries.groupBy("feature").agg(in_order.alias("texts"))
+    joined = features.join(arrays, "feature", "left").withColumn("categories", F.coalesce("categories", "texts"))
     return joined.select(*features.columns)

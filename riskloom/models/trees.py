@@ -4,17 +4,17 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskloom.errors import StorageError
-from riskloom.functions.arrays import Shared, number_per_row
+from riskloom.functions.arrays import Shared, array_per_row, chunks, number_per_row, to_lists, to_matrix
 from riskloom.functions.rates import predicted_label, sigmoid
 from riskloom.models.families import RANDOM_FOREST
+from riskloom.operators.frames import task_count
 from riskloom.sources.folders import Location
 from riskloom.sources.scratch import materialize
 
@@ -23,8 +23,11 @@ NODE_COLUMNS = (
     "tree_no", "node_no", "is_leaf", "feature_no", "threshold", "left_no", "right_no", "cover", "leaf_value",
 )
 
-# About 200 MB. A larger model is applied in several passes, each with a share of its trees.
+# About 200 MB. A larger model is cut into shares of trees, which meet the rows in blocks of `BLOCK_ROWS`.
 MAX_BROADCAST_NODES = 4_000_000
+BLOCK_ROWS = 1_000_000
+
+_ROWS_PER_STEP = 10_000
 
 
 @dataclass(frozen=True)
@@ -71,6 +74,10 @@ class Trees:
             yield self.value.take(node)
 
 
+# Gives one number, or one row of numbers, for each row of a feature matrix.
+TreeKernel = Callable[[Trees, np.ndarray], np.ndarray]
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
     """A forest outputs the mean leaf value, a probability; a booster its intercept plus the sum, in log-odds."""
@@ -92,7 +99,7 @@ class TreeEnsemble:
 
     def with_output(self, prepared: DataFrame) -> DataFrame:
         """Add `model_output`, the quantity that Shapley values explain."""
-        summed = self.sum_over_trees(prepared, "model_output", leaf_sum)
+        summed = self.sum_over_trees(prepared, "model_output", _leaf_sums)
         return summed.withColumn("model_output", self.intercept + F.col("model_output") / self.divisor)
 
     def score(self, prepared: DataFrame) -> DataFrame:
@@ -100,25 +107,45 @@ class TreeEnsemble:
         scored = self.with_output(prepared).withColumn("score", output if self.is_forest else sigmoid(output))
         return scored.withColumn("prediction", predicted_label(F.col("score"))).drop("model_output")
 
-    def sum_over_trees(
-        self,
-        rows: DataFrame,
-        name: str,
-        of_part: Callable[[Shared[Trees]], Column],
-        plus: Callable[[Column, Column], Column] = add,
-    ) -> DataFrame:
-        """Add column `name`: the sum of `of_part`, a function of `features`, over the shares of the trees.
+    def sum_over_trees(self, rows: DataFrame, name: str, compute: TreeKernel, as_array: bool = False) -> DataFrame:
+        """Add column `name`: what `compute` gives for each row's `features`, summed over the shares of the trees.
 
-        Several shares each take a pass of their own, which carries only the features and the sum so far.
+        A model of one share is broadcast. The nodes of a larger one are shuffled and never reach the driver.
         """
         if self.is_one_part:
-            return rows.withColumn(name, of_part(self._whole))
+            whole, per_row = self._whole, array_per_row if as_array else number_per_row
+            return rows.withColumn(name, per_row(lambda matrix: compute(whole.value, matrix), "features"))
         rows = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
-        sums = rows.select("_serial", "features")
-        for part in self.parts():
-            own = of_part(part)
-            sums = materialize(sums.withColumn(name, plus(F.col(name), own) if name in sums.columns else own))
-        return rows.drop(name).join(sums.drop("features"), "_serial").drop("_serial")
+        # Adding in the order of the shares gives equal rows bit-equal sums.
+        terms = F.sort_array(F.collect_list(F.struct("share", "values")))["values"]
+        total = F.aggregate(
+            terms,
+            F.array().cast("array<double>"),
+            lambda sums, values: F.zip_with(sums, values, lambda before, own: F.coalesce(before, F.lit(0.0)) + own),
+        )
+        sums = self._by_share(rows, compute).groupBy("_serial").agg((total if as_array else total[0]).alias(name))
+        return rows.drop(name).join(sums, "_serial").drop("_serial")
+
+    def _by_share(self, rows: DataFrame, compute: TreeKernel) -> DataFrame:
+        """The `values` of each `_serial` under each `share`. A task holds one block of rows and one share."""
+        shares = min(math.ceil(self.node_count / MAX_BROADCAST_NODES), self.tree_count)
+        blocks = math.ceil(max(rows.count() / BLOCK_ROWS, task_count(rows.sparkSession) / shares))
+
+        def apply(block: pa.Table, nodes: pa.Table) -> pa.Table:
+            if not len(block) or not len(nodes):
+                return pa.table({})
+            trees, matrix = Trees.from_nodes(nodes), to_matrix(block["features"])
+            values = np.concatenate([compute(trees, some) for some in chunks(matrix, _ROWS_PER_STEP)])
+            return block.select(["_serial", "share"]).append_column("values", to_lists(values.reshape(len(block), -1)))
+
+        def tiled(side: DataFrame, block: Column, share: Column) -> GroupedData:
+            placed = side.select("*", block.alias("block"), share.alias("share"))
+            return placed.repartition(blocks * shares, "block", "share").groupBy("block", "share")
+
+        every_block, every_share = (F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in (blocks, shares))
+        row_tiles = tiled(rows.select("_serial", "features"), F.pmod(F.hash("_serial"), F.lit(blocks)), every_share)
+        node_tiles = tiled(self.nodes, every_block, F.pmod("tree_no", F.lit(shares)).cast("int"))
+        return row_tiles.cogroup(node_tiles).applyInArrow(apply, "_serial bigint, share int, values array<double>")
 
     @property
     def is_one_part(self) -> bool:
@@ -160,7 +187,11 @@ class TreeEnsemble:
 
 def leaf_sum(part: Shared[Trees]) -> Column:
     """The sum of the leaf values that a row's `features` reach, always added in tree order."""
-    return number_per_row(lambda matrix: sum(part.value.leaf_values(matrix)), "features")
+    return number_per_row(lambda matrix: _leaf_sums(part.value, matrix), "features")
+
+
+def _leaf_sums(trees: Trees, matrix: np.ndarray) -> np.ndarray:
+    return sum(trees.leaf_values(matrix))
 
 
 def _broadcast(nodes: DataFrame) -> Shared[Trees]:

@@ -46,8 +46,7 @@ class TextEncoder:
         if not features:
             return cls({})
         counts = materialize(_text_counts(rows, features))
-        entry_bytes = F.octet_length("text_value") + ROW_OVERHEAD_BYTES
-        sizes = counts.groupBy("feature").agg(F.count("*"), F.sum(entry_bytes)).collect()
+        sizes = counts.groupBy("feature").agg(F.count("*"), F.sum(entry_bytes(F.col("text_value")))).collect()
         large = {name: Vocabulary(size, None, total) for name, size, total in sizes if total > INLINE_BYTES}
         is_large = F.col("feature").isin(list(large))
         listed = counts.where(~is_large).select("feature", "text_value").collect()
@@ -84,6 +83,11 @@ class TextEncoder:
         return joined, codes
 
 
+def entry_bytes(text: Column) -> Column:
+    """What one text adds to the size of a vocabulary."""
+    return F.coalesce(F.octet_length(text), F.lit(0)) + ROW_OVERHEAD_BYTES
+
+
 def dictionaries(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Every feature's distinct texts, each with its `code` and `row_count`."""
     return _with_codes(_text_counts(rows, features))

@@ -1,11 +1,37 @@
 """Catalogues and models too large to hold at once give the same results piece by piece."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom.errors import StorageError
+from riskloom.explain.tree_shap import explain_rows
 from riskloom.functions.arrays import Shared
 from riskloom.jobs import scoring
-from riskloom.models.catalog import load_models, load_preprocessors
-from tests.helpers import assert_same_rows, table
+from riskloom.models.bundle import ModelBundle
+from riskloom.models.catalog import load_models, load_preprocessors, of_family
+from riskloom.models.export import export_model
+from riskloom.models.families import RANDOM_FOREST
+from riskloom.models.linear import LinearModel
+from riskloom.operators.encoding import TextEncoder, Vocabulary
+from riskloom.operators.frames import small_frame
+from riskloom.operators.preprocessing import NUMERIC, Feature, Preprocessor
+from riskloom.sources.tables import read_table
+from tests.helpers import assert_same_rows, plan_of, table
+
+
+@pytest.fixture
+def collected(spark, monkeypatch):
+    """The column names, and the size as text, of every result that reaches the driver."""
+    seen, kind = [], type(spark.range(0))
+    for name in ("collect", "toArrow"):
+
+        def recording(rows, action=getattr(kind, name)):
+            result = action(rows)
+            seen.append((rows.columns, len(str(result if isinstance(result, list) else result.to_pylist()))))
+            return result
+
+        monkeypatch.setattr(kind, name, recording)
+    return seen
 
 
 @pytest.mark.parametrize("load", [load_models, load_preprocessors])
@@ -18,16 +44,61 @@ def test_waves_hold_every_model_once_and_can_be_read_again(spark, small_dir, mon
 
 
 def test_one_share_of_trees_is_held_at_a_time(spark, small_dir, monkeypatch):
-    at_once, events = scoring.score_incoming_visits(spark, small_dir), []
+    at_once, events = scoring.boosting_loss_by_round(spark, small_dir), []
 
     def tracked(session, trees):
         events.append("sent")
         return Shared(session, trees)
 
-    monkeypatch.setattr("riskloom.models.trees.MAX_BROADCAST_NODES", 1_000)
+    monkeypatch.setattr("riskloom.models.trees.MAX_BROADCAST_NODES", 500)
     monkeypatch.setattr("riskloom.models.catalog.MODELS_PER_WAVE", 1)
     monkeypatch.setattr("riskloom.models.trees.Shared", tracked)
     monkeypatch.setattr("pyspark.Broadcast.destroy", lambda _: events.append("released"))
-    assert_same_rows(scoring.score_incoming_visits(spark, small_dir), at_once)
+    assert_same_rows(scoring.boosting_loss_by_round(spark, small_dir), at_once)
     assert len(events) >= 10
     assert events == ["sent", "released"] * (len(events) // 2)
+
+
+def test_a_forest_of_several_shares_is_applied_without_collecting_a_node(spark, small_dir, monkeypatch, collected):
+    def results():
+        ((forest,),) = (wave.values() for wave in of_family(load_models(spark, small_dir), RANDOM_FOREST))
+        prepared = forest.preprocessor.transform(read_table(spark, small_dir, "core_visits"))
+        scored = forest.classifier.score(prepared.select("row_id", "features"))
+        return explain_rows(forest.classifier, scored, forest.preprocessor.names).toArrow()
+
+    at_once = results()
+    collected.clear()
+    monkeypatch.setattr("riskloom.models.trees.MAX_BROADCAST_NODES", 1_000)
+    monkeypatch.setattr("riskloom.models.trees.BLOCK_ROWS", 300)
+    assert_same_rows(results(), at_once)
+    assert not any("node_no" in names for names, _ in collected)
+
+
+def test_a_million_categories_are_exported_and_loaded_as_a_table(spark, output, collected):
+    size = 1_000_000
+    dictionary = spark.range(size).selectExpr("'note' AS feature", "id AS code", "concat('note ', id) AS text_value")
+    encoder = TextEncoder({"note": Vocabulary(size, None, 60 * size)}, dictionary)
+    trained = ModelBundle(Preprocessor([Feature("note", NUMERIC, 0.0, 5e5, 3e5)], encoder), LinearModel([1.0], 0.0))
+    export_model(trained, output)
+    (models,) = load_models(spark, output.path)
+    notes = {"note 0": 0, "note 999999": 999_999, "unseen": size, None: size}
+    visits = small_frame(spark, notes.items(), "note string, code long")
+    expected = visits.withColumn("score", 1 / (1 + F.exp((5e5 - F.col("code")) / 3e5)))
+    assert_same_rows(models[1].score(visits).drop("prediction"), expected)
+    assert max(length for _, length in collected) < 1_000
+    assert read_table(spark, output.path, "stored_features").first().categories is None
+
+    (output / "stored_categories.parquet").move_to(output / "elsewhere")
+    with pytest.raises(StorageError, match="categories of note in stored model 1 are missing"):
+        load_models(spark, output.path)
+
+
+def test_a_long_stored_array_is_joined_and_a_repeated_text_has_its_first_code(spark, small_dir, output, collected):
+    texts = F.expr("transform(sequence(0, 49999), place -> concat('text ', place % 40000))")
+    features = read_table(spark, small_dir, "stored_features").where("feature = 'ptgender'").limit(1)
+    (output / "stored_features.parquet").write_parquet(features.withColumn("categories", texts))
+    ((stored,),) = (wave.values() for wave in load_preprocessors(spark, output.path))
+    coded = stored.encoder.transform(small_frame(spark, [["text 7"], ["text 39999"], ["other"]], "ptgender string"))
+    assert "text 12345" not in plan_of(coded)
+    assert sorted(code for (code,) in coded.collect()) == [7, 39_999, 50_000]
+    assert max(length for _, length in collected) < 1_000
