@@ -1,31 +1,135 @@
-"""The preprocessing as a stage for `pyspark.ml.Pipeline` and its tuners.
+"""The training workflow as stages for `pyspark.ml.Pipeline` and its tuners. All can be saved, fitted or not.
 
-Inside a `CrossValidator`, codes, fill values and scaler are then fitted on each training fold alone.
+    Pipeline(stages=[HoldoutSplitter(), VisitPreparer(), Oversampler(), OutcomeClassifier(family="random_forest")])
+
+Fitted on a raw export, this learns what a training run learns, and its model scores raw visits. Inside a
+`CrossValidator`, codes, fill values, scaler and synthetic rows come from each training fold alone.
 """
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame
+from dataclasses import asdict, replace
+from typing import Any, Self
 
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.errors import InputError
+from riskloom.functions.values import as_label
+from riskloom.models import learners
+from riskloom.models.bundle import load_classifier
+from riskloom.models.families import RANDOM_FOREST, Classifier
+from riskloom.models.training_data import TrainingData
+from riskloom.operators.labels import count_classes, labelled, target_value
+from riskloom.operators.neighbors import NEIGHBORS
+from riskloom.operators.oversampling import SEARCHES, Smote
 from riskloom.operators.preprocessing import Preprocessor
-from riskloom.presets import BASIC, Preset
+from riskloom.operators.splitting import split_at, train_cutoffs
+from riskloom.presets import BASIC, SEED, TARGET, Preset
 from riskloom.sources.folders import Location
+from riskloom.sources.scratch import materialize_columns
+
+# The key in the metadata of `features` that lists the positions of whole-number codes.
+CODE_POSITIONS = "code_positions"
+
+
+def _param(name: str, purpose: str, converter: Any = None) -> Param:
+    return Param(Params._dummy(), name, purpose, converter)
+
+
+class _Configured(Params, DefaultParamsReadable, DefaultParamsWritable):
+    """A stage that consists of its parameters, which its constructor takes by name."""
+
+    seed = _param("seed", "seed of all random draws", TypeConverters.toInt)
+    defaults: dict[str, Any] = {}
+
+    def __init__(self, **values: Any):
+        super().__init__()
+        self._setDefault(seed=SEED, **self.defaults)
+        self._set(**values)
+
+
+class _Stored(MLWritable, MLReadable):
+    """A stage that keeps its content in files of its own."""
+
+    def store(self, folder: Location) -> None:
+        raise NotImplementedError
+
+    @classmethod
+    def restore(cls, folder: Location) -> Self:
+        raise NotImplementedError
+
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader(cls)
+
+
+class _HoldoutParams(_Configured):
+    target = _param("target", "the column that holds the 0/1 outcome", TypeConverters.toString)
+    defaults = {"target": TARGET}
+
+
+class HoldoutSplitter(_HoldoutParams, Estimator):
+    """Holds out a stratified fifth of the labelled visits, which need a unique `row_id`."""
+
+    def _fit(self, dataset: DataFrame) -> "HoldoutModel":
+        target, seed = self.getOrDefault("target"), self.getOrDefault("seed")
+        rows = labelled(dataset, target)
+        return HoldoutModel(target=target, seed=seed, cutoffs=train_cutoffs(rows, count_classes(rows), seed))
 
 
-class VisitPreparer(Estimator):
-    """Fits a preset's cleaning and scaler on visits; a `label` column is not taken for a feature."""
+class HoldoutModel(_HoldoutParams, Model):
+    """Adds `label` and `split`, both null for unlabelled visits. A table without the target passes unchanged."""
+
+    cutoffs = _param("cutoffs", "for each label, the highest hash of a training row")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        target, seed, cutoffs = map(self.getOrDefault, ("target", "seed", "cutoffs"))
+        if not {target.lower(), "row_id"} <= set(map(str.lower, dataset.columns)):
+            return dataset
+        rows = dataset.withColumn("label", as_label(target_value(dataset, target)))
+        return rows.withColumn("split", split_at(cutoffs, seed))
+
+
+class VisitPreparer(Estimator, _Stored):
+    """Fits a preset's cleaning and scaler on visits; `label` and `split` are not taken for features.
+
+    After a `HoldoutSplitter`, the cleaning is fitted on the labelled visits and the scaler on the training ones.
+    """
 
     def __init__(self, preset: Preset = BASIC):
         super().__init__()
         self.preset = preset
 
     def _fit(self, dataset: DataFrame) -> "VisitPreparerModel":
-        cleaner = Preprocessor.fit(dataset, self.preset.features(dataset.drop("label").columns), self.preset)
-        return VisitPreparerModel(cleaner.with_scaler(cleaner.clean(dataset)))
+        is_split = "split" in dataset.columns
+        rows = dataset.dropna(subset="split") if is_split else dataset
+        cleaner = Preprocessor.fit(rows, self.preset.features(rows.drop("label", "split").columns), self.preset)
+        return VisitPreparerModel(cleaner.with_scaler(cleaner.clean(_training_part(rows)), repeatable=is_split))
+
+    def store(self, folder: Location) -> None:
+        (folder / "preset.json").write_json(asdict(self.preset))
+
+    @classmethod
+    def restore(cls, folder: Location) -> Self:
+        preset = Preset(**(folder / "preset.json").read_json())
+        return cls(replace(preset, dropped=tuple(preset.dropped), categorical=tuple(preset.categorical)))
 
 
-class VisitPreparerModel(Model, MLWritable, MLReadable):
+class VisitPreparerModel(Model, _Stored):
     """Adds `features` as an MLlib vector."""
 
     def __init__(self, preprocessor: Preprocessor):
@@ -33,26 +137,117 @@ class VisitPreparerModel(Model, MLWritable, MLReadable):
         self.preprocessor = preprocessor
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.preprocessor.transform(dataset).withColumn("features", array_to_vector("features"))
+        prepared = self.preprocessor.transform(dataset).withColumn("features", array_to_vector("features"))
+        return prepared.withMetadata("features", {CODE_POSITIONS: self.preprocessor.code_positions})
 
-    def write(self) -> MLWriter:
-        return _Writer(self)
+    def store(self, folder: Location) -> None:
+        self.preprocessor.save(folder / "preprocessing")
 
     @classmethod
-    def read(cls) -> MLReader:
-        return _Reader()
+    def restore(cls, folder: Location) -> Self:
+        return cls(Preprocessor.load(folder / "preprocessing"))
+
+
+class Oversampler(_Configured, Estimator):
+    """Makes the synthetic rows that balance the training rows, for the later stages to be fitted on."""
+
+    neighbors = _param("neighbors", "among how many near rows a partner is drawn", TypeConverters.toInt)
+    search = _param("search", f"how they are found: {', '.join(SEARCHES)}", TypeConverters.toString)
+    defaults = {"neighbors": NEIGHBORS, "search": BASIC.neighbor_search}
+
+    def _fit(self, dataset: DataFrame) -> "OversamplerModel":
+        rows = materialize_columns(_training_part(dataset).select("row_id", "label", _as_array()))
+        neighbors, search, seed = map(self.getOrDefault, ("neighbors", "search", "seed"))
+        codes = dataset.schema["features"].metadata.get(CODE_POSITIONS, ())
+        balanced = Smote(_width(rows), codes, neighbors, SEARCHES[search], seed).balance(rows, count_classes(rows))
+        synthetic = materialize_columns(balanced.where("is_synthetic").select("is_synthetic", *rows.columns))
+        return OversamplerModel(dataset, synthetic.withColumn("features", array_to_vector("features")))
+
+
+class OversamplerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds the `synthetic` rows to the very DataFrame that it was `fitted_on`, as a pipeline in training passes it.
+
+    Any other DataFrame goes through unchanged, so scoring never invents rows, and a saved model holds none.
+    """
+
+    def __init__(self, fitted_on: DataFrame | None = None, synthetic: DataFrame | None = None):
+        super().__init__()
+        self.fitted_on, self.synthetic = fitted_on, synthetic
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        if dataset is not self.fitted_on:
+            return dataset
+        added = self.synthetic.withColumn("split", F.lit("train")) if "split" in dataset.columns else self.synthetic
+        return dataset.withColumn("is_synthetic", F.lit(False)).unionByName(added, allowMissingColumns=True)
+
+
+class OutcomeClassifier(_Configured, Estimator):
+    """Fits one of the six model families on the training rows' `features` and `label`."""
+
+    family = _param("family", "the model family", TypeConverters.toString)
+    settings = _param("settings", "what to change of that family's learner, such as {'trees': 50}")
+    defaults = {"family": RANDOM_FOREST, "settings": {}}
+
+    def _fit(self, dataset: DataFrame) -> "OutcomeModel":
+        family, settings, seed = map(self.getOrDefault, ("family", "settings", "seed"))
+        known = {learner.family: learner for learner in learners.LEARNERS}
+        if family not in known:
+            raise InputError(f"Unknown family {family}; choose one of {', '.join(known)}")
+        if "is_synthetic" not in dataset.columns:
+            dataset = dataset.withColumn("is_synthetic", F.lit(False))
+        rows = materialize_columns(_training_part(dataset).select("is_synthetic", "row_id", "label", _as_array()))
+        positive_weight = count_classes(dataset.where(~F.col("is_synthetic"))).positive_weight
+        data = TrainingData(rows, count_classes(rows), _width(rows), positive_weight, seed)
+        return OutcomeModel(replace(known[family], **settings).fit(data))
+
+
+class OutcomeModel(Model, _Stored):
+    """Adds `score`, the probability of label 1, and `prediction`."""
+
+    def __init__(self, classifier: Classifier):
+        super().__init__()
+        self.classifier = classifier
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        scored = self.classifier.score(dataset.withColumn("features", _as_array()))
+        return scored.withColumn("features", array_to_vector("features"))
+
+    def store(self, folder: Location) -> None:
+        self.classifier.save(folder / "classifier")
+
+    @classmethod
+    def restore(cls, folder: Location) -> Self:
+        return cls(load_classifier(folder / "classifier"))
+
+
+def _training_part(dataset: DataFrame) -> DataFrame:
+    return dataset.where(F.col("split") == "train") if "split" in dataset.columns else dataset
+
+
+def _as_array() -> Column:
+    return vector_to_array(F.col("features")).alias("features")
+
+
+def _width(rows: DataFrame) -> int:
+    if not (first := rows.first()):
+        raise InputError("There is no row to train on")
+    return len(first.features)
 
 
 class _Writer(MLWriter):
-    def __init__(self, model: VisitPreparerModel):
+    def __init__(self, stage: _Stored):
         super().__init__()
-        self.model = model
+        self.stage = stage
 
     def saveImpl(self, path: str) -> None:
-        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession)
-        self.model.preprocessor.save(Location(self.sparkSession, path) / "preprocessing")
+        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession)
+        self.stage.store(Location(self.sparkSession, path))
 
 
 class _Reader(MLReader):
-    def load(self, path: str) -> VisitPreparerModel:
-        return VisitPreparerModel(Preprocessor.load(Location(self.sparkSession, path) / "preprocessing"))
+    def __init__(self, kind: type[_Stored]):
+        super().__init__()
+        self.kind = kind
+
+    def load(self, path: str) -> _Stored:
+        return self.kind.restore(Location(self.sparkSession, path))
