@@ -31,7 +31,7 @@ def radial_kernel(matrix: np.ndarray, landmarks: np.ndarray, gamma: float) -> np
 
 @dataclass(frozen=True)
 class KernelBasis:
-    """Coordinates in which a plain dot product approximates the kernel."""
+    """Times `whitening`, a row's similarities to the landmarks have dot products that approximate the kernel."""
 
     gamma: float
     landmarks: np.ndarray
@@ -44,9 +44,6 @@ class KernelBasis:
         kept = strengths > 1e-10 * strengths[-1]
         return cls(gamma, landmarks, directions[:, kept] / np.sqrt(strengths[kept]))
 
-    def project(self, matrix: np.ndarray) -> np.ndarray:
-        return radial_kernel(matrix, self.landmarks, self.gamma) @ self.whitening
-
 
 @dataclass(frozen=True)
 class KernelModel:

@@ -1,28 +1,30 @@
-"""The six classifiers that a training run compares, all fitted by distributed MLlib estimators."""
+"""The six classifiers that a training run compares. All but the kernel one are fitted by MLlib."""
 
 import logging
 import math
 import threading
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Protocol
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import Shared, array_per_row, to_matrix
+from riskloom.functions.arrays import to_matrix
 from riskloom.functions.hashing import draw
 from riskloom.models import families
 from riskloom.models.families import Classifier
+from riskloom.models.hinge import HingeProblem, fit_hinges
 from riskloom.models.kernel import KernelBasis, KernelModel
 from riskloom.models.linear import LinearModel
 from riskloom.models.training_data import TrainingData, Weighting
 from riskloom.models.trees import TreeEnsemble
 from riskloom.operators.calibration import smoothed_goal
 from riskloom.operators.frames import stack
+from riskloom.operators.labels import ClassCounts
 from riskloom.operators.logistic import fit_logistic
 from riskloom.operators.splitting import deal, even_folds, sample_rows
 from riskloom.session import run_concurrently
@@ -163,12 +165,11 @@ class KernelSvm:
     def cross_fit(self, data: TrainingData) -> tuple[KernelModel, DataFrame]:
         """The model with the best sigmoid, and the rows with the `fold` and `heldout_margin` that gave it."""
         data.counts.require(2, "calibrating on held-out rows")
-        sizes, gamma = even_folds(data.counts, self.folds), self._gamma(data)
+        sizes = even_folds(data.counts, self.folds)
         fold = deal(data.rows, draw(data.seed, "calibration", "is_synthetic", "row_id"), sizes)
-        without_each = [data.part(fold != number, data.counts.without(own)) for number, own in sizes.items()]
-        whole, *models = run_concurrently(
-            data.rows.sparkSession, lambda rows: self._uncalibrated(rows, gamma), [data, *without_each]
-        )
+        rows = data.laid_out("none").select("label", fold.alias("fold"), "features")
+        problems = self._problems(data, fold, sizes)
+        whole, *models = fit_hinges(rows, problems, self.c, self.tolerance, self.max_iterations)
         margins = (
             data.rows.where(fold == number).withColumns({"fold": F.lit(number), "heldout_margin": model.margin()})
             for number, model in zip(sizes, models)
@@ -182,24 +183,16 @@ class KernelSvm:
         slope, offset = fit_logistic(goals, width=1, penalty=0.0)
         return replace(whole, slope=round(slope, 10), offset=round(offset, 10)), held_out
 
-    def _uncalibrated(self, data: TrainingData, gamma: float) -> KernelModel:
-        sample = sample_rows(data.rows, self.landmarks, data.seed).select("features").toArrow()
-        basis = KernelBasis.spanned_by(to_matrix(sample["features"]), gamma)
-        shared = Shared(data.rows.sparkSession, basis)
-        projected = array_per_row(lambda matrix: shared.value.project(matrix), "features")
-        # Projected rows are many times wider, so only the plain ones go to the shared folder.
-        rows = data.laid_out("balanced", expanded_width=self.landmarks)
-        fitted = LinearSVC(
-            maxIter=self.max_iterations,
-            regParam=1 / (self.c * data.counts.total),
-            standardization=False,
-            tol=self.tolerance,
-            weightCol="weight",
-        ).fit(rows.withColumn("features", array_to_vector(projected)))
-        if fitted.summary().totalIterations >= self.max_iterations:
-            logger.warning("The kernel classifier did not converge in %d iterations", self.max_iterations)
-        weights = basis.whitening @ fitted.coefficients.toArray()
-        return KernelModel(basis.gamma, basis.landmarks.tolist(), weights.tolist(), fitted.intercept)
+    def _problems(self, data: TrainingData, fold: Column, sizes: Mapping[int, ClassCounts]) -> list[HingeProblem]:
+        """The problem of all rows, then one without each fold. Even its landmarks come from the other folds."""
+        sample = sample_rows(data.rows.withColumn("fold", fold), 3 * self.landmarks, data.seed).toArrow()
+        points, folds, gamma = to_matrix(sample["features"]), sample["fold"].to_numpy(), self._gamma(data)
+
+        def without(number: int, counts: ClassCounts) -> HingeProblem:
+            basis = KernelBasis.spanned_by(points[folds != number][: self.landmarks], gamma)
+            return HingeProblem(basis, number, data.counts.without(counts))
+
+        return [without(0, ClassCounts(0, 0)), *(without(*own) for own in sizes.items())]
 
     @staticmethod
     def _gamma(data: TrainingData) -> float:

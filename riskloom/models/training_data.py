@@ -46,10 +46,6 @@ class TrainingData:
     layouts: dict[int, DataFrame] = field(default_factory=dict, repr=False, compare=False)
     lock: threading.Lock = field(default_factory=threading.Lock, repr=False, compare=False)
 
-    def part(self, condition: Column, counts: ClassCounts) -> "TrainingData":
-        """The rows that meet `condition`, which have these class counts, as training data of their own."""
-        return TrainingData(self.rows.where(condition), counts, self.width, self.positive_weight, self.seed)
-
     def weight(self, weighting: Weighting) -> Column:
         if weighting == "balanced":
             return balanced_weight(self.counts)
@@ -61,7 +57,7 @@ class TrainingData:
         return max(2, math.ceil(size / task_bytes(self.rows.sparkSession)))
 
     def laid_out(self, weighting: Weighting, expanded_width: int = 0) -> DataFrame:
-        """`label`, `weight` and `features`, from a layout that is stored once for all learners.
+        """The rows with their `weight`, from a layout that is stored once for all learners.
 
         MLlib samples by partition and position. Both depend on the rows and the task size alone,
         not on the cores, so a rerun gives the same model on any cluster.
@@ -73,8 +69,8 @@ class TrainingData:
                 region = F.transform("features", lambda value: F.floor(value))
                 dealt = self.rows.repartition(tasks, "row_id").withColumn("region", region)
                 ordered = dealt.sortWithinPartitions("region", "row_id", "is_synthetic")
-                self.layouts[tasks] = materialize(ordered.select("label", "features"))
-        return self.layouts[tasks].select("label", self.weight(weighting).alias("weight"), "features")
+                self.layouts[tasks] = materialize(ordered.select("is_synthetic", "row_id", "label", "features"))
+        return self.layouts[tasks].withColumn("weight", self.weight(weighting))
 
     def vectors(self, weighting: Weighting) -> DataFrame:
         """The `laid_out` rows with `features` as an MLlib vector."""

@@ -6,16 +6,26 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from riskloom.jobs import training
 from riskloom.jobs.common import core_cohort
 from riskloom.models import learners
+from riskloom.models.hinge import ROUNDINGS
+from riskloom.models.kernel import radial_kernel
 from riskloom.operators.labels import ClassCounts
 from riskloom.operators.splitting import even_folds
 from tests.brute_force import pairwise_auc, sigmoid
 from tests.helpers import frame, table
 from tests.result_columns import assert_promised_columns
 
+SMALL_SVM = replace(learners.KERNEL_SVM, landmarks=32)
+
+
+@pytest.fixture(scope="module")
+def data(spark, small_dir):
+    return core_cohort(spark, small_dir).split().balanced()
+
 
 @given(st.integers(0, 50), st.integers(0, 50), st.integers(1, 7))
 def test_folds_are_even_in_all_and_in_each_label(negatives, positives, folds):
@@ -24,24 +34,31 @@ def test_folds_are_even_in_all_and_in_each_label(negatives, positives, folds):
     assert np.ptp(sizes, axis=0).max() <= 1 and np.ptp(sizes.sum(axis=1)) <= 1
 
 
-def test_no_row_calibrates_a_model_that_learned_from_it(spark, small_dir, monkeypatch):
-    data, fitted, fit = core_cohort(spark, small_dir).split().balanced(), {}, learners.KernelSvm._uncalibrated
+def test_no_row_calibrates_a_model_that_learned_from_its_fold(data, monkeypatch):
+    monkeypatch.setattr(learners.KernelSvm, "_gamma", staticmethod(lambda _: 0.1))
+    _, held_out = SMALL_SVM.cross_fit(data)
+    witnesses = held_out.where("fold = 1 AND row_id % 5 = 0")
+    is_changed = (F.col("fold") == 1) & (F.col("row_id") % 5 != 0)
+    changed = held_out.withColumn("features", F.when(is_changed, F.reverse("features")).otherwise(F.col("features")))
+    _, again = SMALL_SVM.cross_fit(replace(data, rows=changed.select(data.rows.columns), layouts={}))
+    before, after = (frame(rows).set_index("row_id").sort_index() for rows in (held_out, again))
+    moved = (after["heldout_margin"] - before["heldout_margin"]).abs()
+    assert len(moved) == data.counts.total
+    assert moved[frame(witnesses)["row_id"]].max() < 1e-8 < 1e-2 < moved[before["fold"] != 1].mean()
 
-    def recording(self, rows, gamma):
-        model = fitted[frozenset(frame(rows.rows)["row_id"])] = fit(self, rows, gamma)
-        return model
 
-    monkeypatch.setattr(learners.KernelSvm, "_uncalibrated", recording)
-    model, held_out = replace(learners.KERNEL_SVM, landmarks=16, max_iterations=5).cross_fit(data)
-    rows = frame(held_out)
-    everyone = frozenset(rows["row_id"])
-    assert len(everyone) == len(rows) == data.counts.total and len(fitted) == 6
-    assert model.weights == fitted[everyone].weights
-    for _, fold in rows.groupby("fold"):
-        others = fitted[everyone - set(fold["row_id"])]
-        squared = ((np.stack(fold["features"])[:, None] - np.array(others.landmarks)) ** 2).sum(axis=2)
-        margins = np.exp(-others.gamma * squared) @ others.weights + others.intercept
-        np.testing.assert_allclose(fold["heldout_margin"], margins, atol=1e-9)
+def test_the_hinge_loss_is_within_a_thousandth_of_its_dual_bound(spark, data, monkeypatch):
+    monkeypatch.setattr("riskloom.models.hinge.FAN_IN", 2)
+    monkeypatch.setattr("riskloom.models.training_data.DEFAULT_TASK_BYTES", 2**19)
+    model, rows = replace(SMALL_SVM, tolerance=1e-12).fit(data), frame(data.rows)
+    landmarks, weights, signs = np.array(model.landmarks), np.array(model.weights), 2.0 * rows["label"].to_numpy() - 1
+    to_rows, among = (radial_kernel(own, landmarks, model.gamma) for own in (np.stack(rows["features"]), landmarks))
+    shortfall = 1 - signs * (to_rows @ weights + model.intercept)
+    primal = np.maximum(shortfall, 0).sum() + weights @ among @ weights / 2
+    multipliers = np.clip(0.5 + shortfall / (2 * ROUNDINGS[-1]), 0, 1)
+    pull = (multipliers * signs) @ to_rows
+    assert abs(multipliers @ signs) < 1e-3
+    assert 0 <= primal - (multipliers.sum() - pull @ np.linalg.solve(among, pull) / 2) < primal / 1000
 
 
 def test_the_full_size_sigmoid_is_the_best_for_the_held_out_margins(spark, medium_dir):
