@@ -7,19 +7,17 @@ from typing import Self
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
-from riskloom.functions.hashing import draw_fraction
+from riskloom.functions.hashing import draw
 from riskloom.llm.batches import in_small_batches
 from riskloom.llm.columns import UNDETERMINED, boxed, unboxed
-from riskloom.operators.frames import small_frame
+from riskloom.operators.joins import lookup
+from riskloom.operators.ordering import running_totals, with_position
 from riskloom.sources.scratch import Workspace
 
-# Bounds the broadcast dictionaries. More distinct labels than this are not a list of languages.
-MAX_LANGUAGES = 1024
-
 # Texts are compressed in blocks of this size; in a longer one, its own past would outweigh the dictionary.
 BLOCK_BYTES = 2048
 
@@ -29,6 +27,11 @@ _NOT_LETTERS = (string.punctuation + string.digits).encode()
 _TO_SPACES = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
 
+def has_letter(text: str) -> Column:
+    """Whether the named column holds a letter; null for null."""
+    return F.col(text).rlike(r"\p{L}")
+
+
 def plain_words(text: str) -> list[bytes]:
     """The words in lower case, split at ASCII digits and punctuation, which say little about the language."""
     return text.lower().encode().translate(_TO_SPACES).split()
@@ -41,31 +44,40 @@ class LanguageIdentifier:
     dictionaries: Mapping[str, bytes]
 
     @classmethod
-    def fit(cls, labelled: DataFrame, sample_docs: int = 2000, dictionary_bytes: int = 2**16, seed: int = 0) -> Self:
+    def fit(
+        cls,
+        labelled: DataFrame,
+        sample_docs: int = 2000,
+        dictionary_bytes: int = 2**16,
+        max_languages: int = 1024,
+        seed: int = 0,
+    ) -> Self:
         """Learn from `text` and `lang`. Rows where either is null, or the text has no letter, teach nothing.
 
-        A dictionary lists the words found in most documents of its language, the commonest last, where
-        they are cheapest to refer to. A few wrong labels or much-copied texts therefore hardly show in it.
+        A dictionary lists the words found in most distinct texts of its language, the commonest last, where
+        they are cheapest to refer to. A few wrong labels therefore hardly show in it, and repeated rows not
+        at all. An empty table gives no dictionary.
 
         Args:
-            sample_docs: How many documents of each language are read on average, chosen by a hash of the text.
+            sample_docs: How many distinct texts of each language are read: those with the smallest hashes.
+            max_languages: More raise `InputError`. Times `dictionary_bytes`, it bounds what is broadcast.
         """
-        labelled = in_small_batches(labelled).select(F.col("lang").cast("string").alias("lang"), "text")
-        sizes = labelled.dropna(subset="lang").groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1)
-        if len(sizes) > MAX_LANGUAGES:
-            raise InputError(f"The column lang has more than {MAX_LANGUAGES} values")
-        sized = labelled.join(F.broadcast(small_frame(labelled.sparkSession, sizes, "lang string, docs long")), "lang")
-        sample = sized.where(draw_fraction(seed, "language sample", "text") < sample_docs / F.col("docs")).dropna()
-        texts = sample.select("lang", F.make_valid_utf8("text").alias("text")).distinct()
-        dictionaries = {}
+        texts = (
+            in_small_batches(labelled)
+            .select(F.col("lang").cast("string").alias("lang"), "text")
+            .where(F.isnotnull("lang") & has_letter("text"))
+            .withColumn("hash", draw(seed, "language sample", "text"))
+        )
         with Workspace(labelled.sparkSession) as work:
-            words = texts.mapInArrow(_distinct_words, "lang string, words array<binary>")
-            counts = work.store(words.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count())
-            for language, _ in sizes:
-                own = counts.where(F.col("lang") == language).orderBy(F.desc("count"), "word")
-                if commonest := own.limit(dictionary_bytes // 4).toArrow()["word"].to_pylist():
-                    dictionaries[language] = b" ".join([*reversed(commonest), b""]).rjust(8)[-dictionary_bytes:]
-        return cls(dictionaries)
+            ranked = with_position(texts.select("lang", "hash").distinct(), ["lang"], "hash", "place")
+            chosen = work.store(ranked.where(F.col("place") < sample_docs))
+            if chosen.where(F.col("place") == 0).count() > max_languages:
+                raise InputError(f"The column lang has more than {max_languages} values")
+            sample = lookup(texts, chosen, ["lang", "hash"]).select("lang", F.make_valid_utf8("text").alias("text"))
+            words = sample.distinct().mapInArrow(_distinct_words, "lang string, words array<binary>")
+            listed = _commonest_last(words, dictionary_bytes).toArrow().sort_by("lang")
+        contents = (b" ".join([*own.as_py(), b""]).rjust(8)[-dictionary_bytes:] for own in listed["words"])
+        return cls(dict(zip(listed["lang"].to_pylist(), contents)))
 
     def identify(self, docs: DataFrame, min_margin: float = 0.02) -> DataFrame:
         """Add `lang_pred`, `score` and `rejected`, judging each whole `text` and nothing else. No shuffle.
@@ -73,7 +85,8 @@ class LanguageIdentifier:
         The score, from 0 to 1, is the share of bytes that the best language saves against the second
         best, or against no dictionary if there is only one. Below `min_margin` the row is rejected,
         but keeps its best guess; ties go to the first name. Null texts and those without a letter are
-        `UNDETERMINED`, with score 0 and rejected, as are all texts if no language was learned.
+        `UNDETERMINED`, with score 0 and rejected, as are all texts if no language was learned. Each row is
+        judged alone, an empty table stays empty, and one text must fit a task.
         """
         shared = docs.sparkSession.sparkContext.broadcast(dict(self.dictionaries))
 
@@ -94,15 +107,20 @@ class LanguageIdentifier:
         )
 
 
-def _has_letter(text: str) -> bool:
-    return any(map(str.isalpha, text))
+def _commonest_last(texts: DataFrame, size: int) -> DataFrame:
+    """For each `lang`, enough of the `words` that most of its texts have to fill `size` bytes."""
+    counts = texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
+    order = F.struct((-F.col("count")).alias("count"), "word")
+    placed = running_totals(counts.withColumn("bytes", F.length("word") + 1), ["lang"], order, ["bytes"])
+    in_order = F.sort_array(F.collect_list(F.struct("bytes_before", "word")), asc=False)["word"]
+    return placed.where(F.col("bytes_before") < size).groupBy("lang").agg(in_order.alias("words"))
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's vocabulary. Scripts without spaces have very long words, which are taken in parts."""
 
     def vocabulary(text: str) -> list[bytes]:
-        words = set(plain_words(text)) if _has_letter(text) else ()
+        words = set(plain_words(text))
         return list({word[at : at + _LONGEST_WORD] for word in words for at in range(0, len(word), _LONGEST_WORD)})
 
     for batch in batches:
@@ -126,7 +144,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _best_language(text: str, compressors: Mapping[str, zstandard.ZstdCompressor]) -> tuple[str | None, float]:
-    if not compressors or not _has_letter(text):
+    if not compressors or not any(map(str.isalpha, text)):
         return None, 0.0
     content = b" ".join([b"", *plain_words(text), b""])
     blocks = [content[start : start + BLOCK_BYTES] for start in range(0, len(content), BLOCK_BYTES)]

@@ -1,6 +1,8 @@
+import re
 from zlib import crc32
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from riskloom.errors import InputError
@@ -63,6 +65,29 @@ def test_copies_and_layout_do_not_change_the_dictionaries(spark, identifier):
     assert LanguageIdentifier.fit(rows) == identifier
 
 
+def test_a_million_null_letterless_or_copied_rows_do_not_crowd_out_a_language(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents").select("lang", "text")
+    copied = docs.where("lang = 'de' AND text RLIKE '[a-z]'").orderBy(F.length("text")).first().text
+    flood = spark.range(1_000_000).select(F.lit("de"), F.lit([None, "404", copied])[(F.col("id") % 3).cast("int")])
+    assert LanguageIdentifier.fit(docs.union(flood), sample_docs=10) == LanguageIdentifier.fit(docs, sample_docs=10)
+
+
+def test_predictions_and_scores_equal_compressing_each_text_directly(spark, identifier):
+    def size(text, content):
+        settings = {"min_match": 4, "format": zstandard.FORMAT_ZSTD1_MAGICLESS, "write_content_size": False}
+        level = zstandard.ZstdCompressionParameters.from_level(5, source_size=2048, dict_size=len(content), **settings)
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=level)
+        words = " ".join(["", *re.findall(r"\w+", text.lower()), ""])
+        return len(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=level).compress(words.encode()))
+
+    texts = [f"{SENTENCES['en'][:cut]}, {SENTENCES['de'][cut:].title()}!" for cut in range(0, 90, 6)]
+    for row in identifier.identify(documents(spark, enumerate(texts))).collect():
+        sizes = ((size(row.text, content), lang) for lang, content in identifier.dictionaries.items())
+        (best, lang), (second, _), _ = sorted(sizes)
+        assert (row.lang_pred, row.score) == (lang, 1 - best / second)
+
+
 def test_ids_are_not_mistaken_for_languages(spark):
     with pytest.raises(InputError, match="more than 1024"):
         LanguageIdentifier.fit(spark.range(2000).selectExpr("id AS lang", "'text' AS text"))
