@@ -28,7 +28,7 @@ class QualityRules:
     Attributes:
         confidence: The share of a normal cohort that would be kept.
         support: The share of each cohort that is trusted to be ordinary.
-        min_cohort: With fewer documents a source is judged by its whole language, and a language not at all.
+        min_cohort: With fewer documents a source is judged by its whole language, and a language by all documents.
     """
 
     min_words: int = 20
@@ -43,8 +43,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     Returns `doc_id`, the counts of `text_statistics`, `base_failed` (outside the fixed limits), `kept`
     and `distance`, the robust Mahalanobis distance. That is null where the base failed, as it does for
-    null and empty texts, and where the language is too rare to judge; the latter are kept. A null
-    language or source is a value like any other, and repeated rows count as often as they occur.
+    null and empty texts. A null language or source is a value like any other, and repeated rows count as
+    often as they occur. An empty table gives no rows, and one text must fit a task.
     """
     cohorts = {"source_cohort": _cohort("lang", "source"), "language_cohort": _cohort("lang")}
     keyed = docs.select(
@@ -58,13 +58,14 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     point = F.array(*(F.expr(formula) / unit for formula, unit in COORDINATES.items()))
     rows = counts.withColumns({"base_failed": failed, "point": F.when(~failed, point)})
 
-    estimator = MinimumCovariance(len(COORDINATES), rules.support)
-    points = rows.where(~F.col("base_failed")).select("point", F.explode(F.array(*cohorts)).alias("cohort"))
-    models = estimator.fit(points, rules.min_cohort)
+    estimator, corpus = MinimumCovariance(len(COORDINATES), rules.support), F.xxhash64(F.lit("all documents"))
+    points = rows.where(~F.col("base_failed")).select("point", F.explode(F.array(*cohorts, corpus)).alias("cohort"))
+    models = estimator.fit(points, F.when(F.col("cohort") == corpus, 1).otherwise(rules.min_cohort))
     size = measure(models)
-    sources = models.select(F.col("cohort").alias("source_cohort"), F.col("cohort").alias("own_cohort"))
-    rows = lookup(rows, sources, ["source_cohort"], "left", size)
-    rows = rows.withColumn("cohort", F.coalesce("own_cohort", "language_cohort"))
+    for name in cohorts:
+        fitted = models.select(F.col("cohort").alias(name), F.col("cohort").alias(f"fitted_{name}"))
+        rows = lookup(rows, fitted, [name], "left", size)
+    rows = rows.withColumn("cohort", F.coalesce(*(f"fitted_{name}" for name in cohorts), corpus))
     rows = lookup(rows, models, ["cohort"], "left", size).withColumn("squared", estimator.squared_distance())
 
     outlier = F.coalesce(F.col("squared") > chi_square_quantile(rules.confidence, len(COORDINATES)), F.lit(False))

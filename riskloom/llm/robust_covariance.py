@@ -55,7 +55,7 @@ class MinimumCovariance:
     tolerance: float = 0.01
     max_steps: int = 30
 
-    def fit(self, points: DataFrame, min_points: int) -> DataFrame:
+    def fit(self, points: DataFrame, min_points: int | Column) -> DataFrame:
         """`cohort`, `center`, `precision` (row by row) and `log_det` for each cohort with enough points.
 
         Two starts are followed, from the median and from the mean, and the lower determinant wins.
@@ -81,7 +81,7 @@ class MinimumCovariance:
         )
         return F.abs(F.expr(" + ".join(terms)))
 
-    def _starts(self, points: DataFrame, min_points: int) -> DataFrame:
+    def _starts(self, points: DataFrame, min_points: int | Column) -> DataFrame:
         axes = range(self.dimensions)
         # On a coarse grid the exact median keeps only a few distinct values per cohort.
         medians = array_of(f"median(rint(point[{i}] * 4) / 4)" for i in axes)
