@@ -51,7 +51,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"^[0-9]+$",
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"^sha(1|256|384|512)-",
+    r"^sha(1|256|384|512)-.*",
     r"^(?:[A-Z]?[a-z]{2,}+|[/_-])++$",
     r"(?i)abcdefgh|01234567",
     r"(?i)example|placeholder|changeme|xxxxxx",
@@ -60,6 +60,9 @@ ALLOW_LIST = (
 # Sums of c * log2(c) are kept as integers in these units, so that they do not drift on long runs.
 _UNITS_PER_BIT = 2**32
 
+# Finding a character walks a text from its start, so masking first cuts the text into chunks of this many.
+_CHUNK = 128
+
 
 def scan_secrets(
     docs: DataFrame,
@@ -71,8 +74,9 @@ def scan_secrets(
 
     A span has `kind`, `start`, `end` (code points from 0, end exclusive) and `value_start`, where
     the secret itself begins. Spans of one kind never overlap; those of different kinds may. The
-    allow list's patterns suppress entropy findings only. Null and empty texts have no spans, and
-    every row is judged by itself.
+    allow list suppresses entropy findings only: a match clears the parts of a run, between slashes,
+    that it touches. Null and empty texts have no spans, and every row is judged by itself. An empty
+    table stays empty, and one text must fit a task.
     """
     text = or_empty("text")
     found = [_shape_spans(text, shape) for shape in shapes]
@@ -85,28 +89,35 @@ def mask_secrets(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """Replace the secrets in `text` by `mask`, once for overlapping ones. Other texts stay as they are."""
     text = F.col("text")
 
-    def rewritten(spans: Column) -> Column:
+    def rewritten(spans: Column, chunks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first, last = (F.floor(place / _CHUNK).cast("int") for place in (start, end))
+            covering = F.array_join(F.transform(F.sequence(first, last), lambda number: F.get(chunks, number)), "")
+            return covering.substr(start % _CHUNK + 1, end - start)
+
         def around(reached: Column) -> Column:
             def lead_in(span: Column, at: Column) -> Column:
                 done = F.when(at > 0, reached[at - 1]).otherwise(0)
-                gap = text.substr(done + 1, span.start - done)
-                return F.when((at == 0) | (span.start > done), F.concat(gap, F.lit(mask)))
+                return F.when((at == 0) | (span.start > done), F.concat(between(done, span.start), F.lit(mask)))
 
-            rest = F.substr(text, F.element_at(reached, -1) + 1)
+            rest = between(F.element_at(reached, -1), F.length(text))
             return F.concat(F.array_join(F.transform(spans, lead_in), ""), rest)
 
         return let(running(spans["end"], F.greatest), around)
 
+    def with_chunks(spans: Column) -> Column:
+        return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0), lambda own: rewritten(spans, own))
+
     values = F.transform("secrets", lambda span: F.struct(span.value_start.alias("start"), span.end.alias("end")))
-    masked = F.when(F.size("secrets") > 0, let(F.sort_array(values), rewritten))
+    masked = F.when(F.size("secrets") > 0, let(F.sort_array(values), with_chunks))
     return scanned.withColumn("text", masked.otherwise(text))
 
 
-def peak_entropy(candidate: Column, character_class: CharacterClass) -> Column:
+def peak_entropy(candidate: Column, character_class: CharacterClass, enough_bits: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits per character, of any window of a long enough run of the class.
 
     One pass keeps the window's character counts and their sum of c * log2(c), updating both for the
-    character that enters and the one that leaves.
+    character that enters and the one that leaves. The updates end at the first window with `enough_bits`.
     """
     alphabet, window = character_class.alphabet, character_class.window
     weights = [round(count * math.log2(max(count, 1)) * _UNITS_PER_BIT) for count in range(window + 1)]
@@ -115,6 +126,9 @@ def peak_entropy(candidate: Column, character_class: CharacterClass) -> Column:
     def state(counts: Column, weight: Column, lowest: Column) -> Column:
         return F.struct(counts.alias("counts"), weight.alias("weight"), lowest.alias("lowest"))
 
+    def bits(weight: Column) -> Column:
+        return (weights[window] - weight) / (window * _UNITS_PER_BIT)
+
     def lowest_weight(codes: Column) -> Column:
         def slide(old: Column, at: Column) -> Column:
             enters, leaves = codes[at], F.when(at >= window, codes[at - window]).otherwise(-1)
@@ -123,13 +137,14 @@ def peak_entropy(candidate: Column, character_class: CharacterClass) -> Column:
             counts = F.transform(
                 old.counts, lambda count, code: count + (code == enters).cast("int") - (code == leaves).cast("int")
             )
-            return state(counts, weight, F.when(at >= window - 1, F.least(old.lowest, weight)))
+            moved = state(counts, weight, F.when(at >= window - 1, F.least(old.lowest, weight)))
+            return F.when(bits(old.lowest) >= enough_bits, old).otherwise(moved)
 
         empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0).cast("long"), F.lit(None).cast("long"))
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), empty, slide).lowest
 
     codes = F.transform(F.split(candidate, ""), lambda character: F.position(character, F.lit(alphabet)) - 1)
-    return (weights[window] - let(codes, lowest_weight)) / (window * _UNITS_PER_BIT)
+    return bits(let(codes, lowest_weight))
 
 
 def _shape_spans(text: Column, shape: Shape) -> Column:
@@ -141,14 +156,26 @@ def _shape_spans(text: Column, shape: Shape) -> Column:
 
 
 def _entropy_spans(text: Column, character_class: CharacterClass, allow_list: Sequence[str]) -> Column:
+    def looks_random(stretch: Column) -> Column:
+        least = character_class.min_bits
+        return (F.length(stretch) >= character_class.window) & (peak_entropy(stretch, character_class, least) >= least)
+
     def is_secret(match: Column) -> Column:
-        allowed = match.text.rlike("|".join(f"(?:{entry})" for entry in allow_list)) if allow_list else F.lit(False)
-        return ~allowed & (peak_entropy(match.text, character_class) >= character_class.min_bits)
+        return F.exists(_not_allowed(match.text, allow_list), looks_random)
 
     runs = _matches(text, f"{_bracketed(character_class.alphabet)}{{{character_class.window},}}")
     return F.transform(F.filter(runs, is_secret), lambda match: _span(character_class.kind, match, match.start))
 
 
+def _not_allowed(run: Column, allow_list: Sequence[str]) -> Column:
+    """The stretches of a run that are left when every part between slashes that an entry touches is cut out."""
+    if not allow_list:
+        return F.array(run)
+    marked = F.regexp_replace(run, "|".join(f"(?:{entry})" for entry in allow_list), "\n")
+    parts = F.transform(F.split(marked, "/"), lambda part: F.when(part.contains("\n"), "\n").otherwise(part))
+    return F.split(F.array_join(parts, "/"), "\n")
+
+
 def _bracketed(alphabet: str) -> str:
     return f"[{re.escape(alphabet)}]"
 

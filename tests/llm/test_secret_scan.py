@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 from collections import Counter
 from hashlib import sha256
 from random import Random
@@ -73,6 +74,20 @@ def test_the_allow_list_suppresses_entropy_findings_only(spark):
     assert spans_in(spark, [f"token={RANDOM_KEY}"], allow_list=[RANDOM_KEY]) == [[("assign", 0, 34)]]
 
 
+def test_an_allowed_word_clears_only_its_own_part_of_a_path(spark):
+    texts = [f"/examples/{RANDOM_KEY}", f"/{RANDOM_KEY}/placeholder", f"/docs/{RANDOM_KEY}example/x"]
+    assert spans_in(spark, texts) == [[("entropy_base64", 0, 38)], [("entropy_base64", 0, 41)], []]
+
+
+def test_masking_a_long_text_costs_little_more_than_scanning_it(spark):
+    text = f"{'wörd😀' * 50} secret: abcdefgh\n" * 8_000
+    scanned, started = scan_secrets(documents(spark, [(1, text)]).repartition(1)), time.perf_counter()
+    scanned.select(F.size("secrets")).collect()
+    scan_seconds = time.perf_counter() - started
+    assert mask_secrets(scanned).select("text").collect() == [(text.replace("abcdefgh", "[SECRET]"),)]
+    assert time.perf_counter() - started < 8 * scan_seconds
+
+
 def test_masking_keeps_everything_but_the_secrets(spark):
     masked = {
         f'😀 token = "{HEX}" end': '😀 token = "[SECRET]" end',
