@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.bloom import BlockedBloomFilter
 from riskloom.llm.columns import boxed, or_empty, unboxed
-from riskloom.operators.joins import lookup
+from riskloom.llm.sparse_join import sparse_lookup
 from riskloom.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -61,20 +61,20 @@ def filter_urls(
     """Add `host`, `path`, `rule`, `verdict` and `listed` to each row, judging its `url`.
 
     The longest rule that fits decides; among equally long ones the first given. Without one, a page is
-    blocked if it is `listed`: if `blocked` has a `url` with the same canonical form. A Bloom filter
-    clears most pages where they lie, and only its possible hits are joined with the list itself.
+    blocked if it is `listed`: if `blocked` has a `url` with the same canonical form. The pages' URLs alone
+    probe a Bloom filter, and its possible hits are joined with the list itself. Only the confirmed hits then
+    meet the pages, by `sparse_lookup`, so the length of the list never causes a page to be shuffled.
 
     A URL that is null or lacks `://` has an empty host and path and is allowed. Such entries of the list,
-    and repeated ones, have no effect.
+    and repeated ones, have no effect. Repeated pages all stay, and either table may be empty.
     """
     listed = materialize(blocked.select(canonical_url("url").alias("canonical")).distinct()).dropna()
     bloom = BlockedBloomFilter.build(listed, "canonical", bits_per_url)
     # As a generator's output the URL is made canonical once, not again in every filter that reads it.
     rows = boxed(pages, canonical=F.explode(F.array(canonical_url("url"))))
-    probed = bloom.probe(rows, "canonical", "possible")
-    confirmed = listed.withColumn("listed", F.lit(True))
-    hits = lookup(probed.where("possible"), confirmed, ["canonical"], "left", strategy="shuffle_hash")
-    rows = hits.unionByName(probed.where(~F.col("possible")), allowMissingColumns=True)
+    possible = bloom.probe(rows.select("canonical"), "canonical", "listed").where("listed").distinct()
+    hits = materialize(listed.join(possible.hint("shuffle_hash"), "canonical"))
+    rows = sparse_lookup(rows, hits, ["canonical"], "left")
     rows = rows.withColumns({"host": host_of("row.url"), "path": path_of("row.url"), "listed": F.isnotnull("listed")})
     return unboxed(
         rows.withColumn("fit", _longest_fit(rules, F.col("host"), F.col("path"))),
