@@ -1,7 +1,8 @@
 """Formatting conversations as prefix trees, in which shared opening turns are tokenized and trained on once.
 
 Sorted by their turns, conversations arrive in depth-first order, so a task builds each tree in one pass.
-The sort is by range, which spreads even a first turn that a large share of conversations have.
+Those with one opening are cut, by their running size in that order, into bundles for separate tasks. That
+spreads even a very common first turn, and the trees depend on the data alone, not on its partitions.
 """
 
 from collections.abc import Iterator
@@ -21,11 +22,15 @@ from riskloom.llm.chat_template import TURN_END, TURN_START, escape, header, par
 from riskloom.llm.columns import or_empty
 from riskloom.llm.merge_agenda import MergeAgenda
 from riskloom.llm.piece_model import PieceModel
+from riskloom.operators.frames import task_count
+from riskloom.operators.joins import lookup
+from riskloom.operators.ordering import running_totals
+from riskloom.sources.scratch import materialize, materialize_columns
 
 TRAINED_ROLE = "assistant"
 
-# Copies of a conversation add no tokens, so a tree's members need a limit of their own.
-MAX_TREE_CONVERSATIONS = 4096
+# What a conversation adds to the size of a bundle, besides the texts after its first turn.
+CONVERSATION_BYTES = 256
 
 TREE_SCHEMA = """
     tree_id long, token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
@@ -38,7 +43,12 @@ _READ_SCHEMA = """
 
 
 def format_chat_trees(
-    turns: DataFrame, model: PieceModel, max_tokens: int = 8192, train_on_end: bool = False
+    turns: DataFrame,
+    model: PieceModel,
+    max_tokens: int = 8192,
+    train_on_end: bool = False,
+    max_conversations: int = 4096,
+    bundle_bytes: int = 2**20,
 ) -> DataFrame:
     """One row per tree, from rows of `conv_id`, `turn`, `role` and `text`.
 
@@ -48,24 +58,31 @@ def format_chat_trees(
     through it, to weigh that loss. `conversations` names the node where each ends; the first names the tree.
 
     Null roles and texts are empty. Turns go by number, null last, then by role and text; repeated rows
-    are repeated turns. Rows without a `conv_id` form one conversation. One conversation must fit a task.
+    are repeated turns. Rows without a `conv_id` form one conversation. One conversation must fit a task,
+    and an empty table gives no trees.
 
     Args:
         max_tokens: A tree that would grow larger is continued as a new one, which repeats the shared turns.
-            A longer conversation is never cut; it gets a tree of its own.
+            A longer conversation is never cut. Such conversations still share a long opening, in a tree
+            of up to twice its size.
         train_on_end: Put the end marker of assistant turns under the loss too.
+        max_conversations: The most members of a tree; copies of a conversation add no tokens.
+        bundle_bytes: The size of a bundle. No tree reaches from one into the next.
     """
     shared, schema = Shared(turns.sparkSession, model), to_arrow_schema(StructType.fromDDL(TREE_SCHEMA))
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = _Tree()
+        tree, tree_bundle = _Tree(), None
         for batch in batches:
             finished = []
-            for conv_id, own_turns in _tokenized(batch, shared.value, train_on_end):
-                if not tree.takes(own_turns, max_tokens):
+            members = _tokenized(batch, shared.value, train_on_end)
+            for (conv_id, own_turns), bundle in zip(members, batch["bundle"].to_pylist()):
+                is_open = bundle == tree_bundle and len(tree.conversations) < max_conversations
+                if tree.nodes and not (is_open and tree.takes(own_turns, max_tokens)):
                     finished.append(tree.row())
                     tree = _Tree()
                 tree.add(conv_id, own_turns)
+                tree_bundle = bundle
             yield pa.RecordBatch.from_pylist(finished, schema)
         if tree.nodes:
             yield pa.RecordBatch.from_pylist([tree.row()], schema)
@@ -74,12 +91,7 @@ def format_chat_trees(
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("last"), "turn", *content)))
     said = F.transform(in_order, lambda row: row.dropFields("last", "turn")).alias("turns")
     conversations = in_small_batches(turns).groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(said)
-    ordered = (
-        conversations.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-        .repartitionByRange("path", "conv_id")
-        .sortWithinPartitions("path", "conv_id")
-    )
-    return ordered.drop("path").mapInArrow(grow, TREE_SCHEMA)
+    return _in_bundles(conversations, bundle_bytes).mapInArrow(grow, TREE_SCHEMA)
 
 
 def read_chat_trees(trees: DataFrame, model: PieceModel) -> DataFrame:
@@ -98,6 +110,27 @@ def read_chat_trees(trees: DataFrame, model: PieceModel) -> DataFrame:
     return needed.mapInArrow(read, _READ_SCHEMA)
 
 
+def _in_bundles(conversations: DataFrame, bundle_bytes: int) -> DataFrame:
+    """`conv_id`, `turns` and `bundle`, with each bundle in one partition and in depth-first order."""
+    sizes = F.transform("turns", lambda turn, at: F.when(at > 0, F.octet_length(turn.text)).otherwise(0))
+    summaries = {
+        "key": F.struct("conv_id"),
+        "opening": F.xxhash64(F.col("turns")[0]),
+        "path": F.transform("turns", lambda turn: F.xxhash64(turn)),
+        "bytes": F.aggregate(sizes, F.lit(CONVERSATION_BYTES).cast("long"), lambda total, size: total + size),
+    }
+    rows = materialize_columns(conversations.withColumns(summaries))
+    placed = running_totals(rows.select(*summaries), ["opening"], F.struct("path", "key"), ["bytes"])
+    later = placed.select("key", F.floor(F.col("bytes_before") / bundle_bytes).alias("bundle")).where("bundle > 0")
+    return (
+        lookup(rows, materialize(later), ["key"], "left")
+        .fillna({"bundle": 0})
+        .repartition(task_count(rows.sparkSession), "opening", "bundle")
+        .sortWithinPartitions("path", "key")
+        .select("conv_id", "turns", "bundle")
+    )
+
+
 @dataclass(frozen=True)
 class _Turn:
     role: str
@@ -113,12 +146,11 @@ class _Tree:
         self.turns, self.nodes, self.positions, self.conversations, self.branch = [], [], [], [], []
 
     def takes(self, turns: list[_Turn], max_tokens: int) -> bool:
-        if not self.nodes:
-            return True
-        shared = self._shared(turns)
-        added = sum(len(turn.ids) for turn in turns[shared:])
-        fits = not added or self.nodes[-1]["end"] + added <= max_tokens
-        return shared > 0 and fits and len(self.conversations) < MAX_TREE_CONVERSATIONS
+        sizes = [len(turn.ids) for turn in turns]
+        shared = sum(sizes[: self._shared(turns)])
+        added = sum(sizes) - shared
+        limit = max_tokens if sum(sizes) <= max_tokens else 2 * shared
+        return shared > 0 and (not added or self.nodes[-1]["end"] + added <= limit)
 
     def add(self, conv_id: int | None, turns: list[_Turn]) -> None:
         del self.branch[self._shared(turns) :]

@@ -71,15 +71,31 @@ def test_shared_turns_appear_once_and_each_node_sees_exactly_its_ancestors(spark
         assert [tree.position_ids[at] for at in seen[number]] == list(range(len(seen[number])))
 
 
-def test_a_common_opening_is_spread_over_bounded_trees(spark, piece_model, as_if_large, monkeypatch):
-    monkeypatch.setattr("riskloom.llm.chat_trees.MAX_TREE_CONVERSATIONS", 9)
+def test_a_common_opening_is_spread_over_bounded_trees(spark, piece_model, as_if_large):
     conversations = branching_conversations()
-    trees = format_chat_trees(turn_rows(spark, conversations), piece_model, max_tokens=70)
+    limits = {"max_tokens": 70, "max_conversations": 9, "bundle_bytes": 3_000}
+    trees = format_chat_trees(turn_rows(spark, conversations), piece_model, **limits)
     assert_read_back(trees, piece_model, conversations)
     assert trees.where("size(token_ids) > 70 OR size(conversations) > 9").isEmpty()
     assert trees.selectExpr("spark_partition_id()").distinct().count() > 4
 
 
+def test_trees_are_the_same_on_any_number_of_partitions(spark, piece_model, monkeypatch):
+    turns, found = turn_rows(spark, branching_conversations()), []
+    for tasks in (1, 4, 32):
+        for module in ("llm.chat_trees", "operators.ordering"):
+            monkeypatch.setattr(f"riskloom.{module}.task_count", lambda _, tasks=tasks: tasks)
+        found.append(sorted(format_chat_trees(turns.repartition(tasks), piece_model, bundle_bytes=9_000).collect()))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 4
+
+
+def test_an_opening_longer_than_a_tree_is_still_shared(spark, piece_model):
+    conversations = {n: [("system", "a long prompt " * 200), ("assistant", f"answer {n}")] for n in range(20)}
+    trees = format_chat_trees(turn_rows(spark, conversations), piece_model, max_tokens=100)
+    assert [len(tree.nodes) for tree in trees.collect()] == [21]
+    assert_read_back(trees, piece_model, conversations)
+
+
 def test_odd_rows(spark, piece_model):
     long_text = "a long answer " * 50_000
     rows = [(1, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)] + [(None, 0, "assistant", long_text)]
