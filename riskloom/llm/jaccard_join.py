@@ -34,7 +34,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """For each row: `doc_id`, `n_shingles` and `component_id`, the smallest id reachable by links.
 
     A null or wordless text is linked with nothing. Nor is a row without a `doc_id`, whose component is
-    null. Rows that share a `doc_id` are one node with the links of all their texts.
+    null. Rows that share a `doc_id` are one node with the links of all their texts. An empty table gives
+    no rows, and one text must fit a task.
     """
     with Workspace(docs.sparkSession) as work:
         links, membership = _join(docs, similarity, work, every_link=False)

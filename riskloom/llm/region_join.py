@@ -1,6 +1,10 @@
-"""Joining regions of any size: splitting them over the cluster until each fits a task (see `voronoi`)."""
+"""Joining regions of any size: splitting them over the cluster until each fits a task.
 
-from collections.abc import Iterator
+A region is split into Voronoi cells where that saves enough comparisons, else by `pigeonhole` signatures
+where those do. What neither splits is compared tile by tile, which is quadratic in its size.
+"""
+
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,9 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import to_lists
 from riskloom.llm import voronoi
 from riskloom.llm.batches import as_lists, flattened, offsets_of
 from riskloom.llm.components import local_roots
+from riskloom.llm.pigeonhole import part_signatures
 from riskloom.llm.shingles import Similarity
 from riskloom.llm.voronoi import PivotDistances, region_links
 from riskloom.operators.frames import stack
@@ -21,7 +27,12 @@ from riskloom.sources.scratch import Workspace
 TASK_WEIGHT = 2**20
 MEMBER_WEIGHT = 1024
 
+# Sending a set to one more region costs about as much as this many comparisons.
+VISIT_COST = 16
+
 _MEMBER_COLUMNS = ("region", "doc_id", "size", "oddity", "home")
+_MEMBER_SCHEMA = "region long, doc_id long, size long, oddity long, home boolean"
+_PLACED_SCHEMA = f"{_MEMBER_SCHEMA}, nearest long, cells array<long>, core_pivot long"
 _LINK_SCHEMA = "doc_id long, other_id long"
 
 
@@ -50,21 +61,23 @@ class RegionJoin:
                 return stack([*found, self._join_leaves(stack([*leaves, members]))])
             sized = lookup(members, large, ["region"], "left", counted_in="members")
             leaves.append(sized.where(F.isnull("weight")).select(members.columns))
-            placed = self.work.store(self._placed(sized.where(F.col("homes") > 0)))
+            placed = self._against_pivots(sized.where(F.col("homes") > 0), _place, _PLACED_SCHEMA)
             members, dense = self._split(placed, large)
             if not self.every_link:
                 found.append(dense.select("doc_id", F.col("core_pivot").alias("other_id")).dropna())
                 dense = dense.withColumn("home", F.isnull("core_pivot"))
-            leaves.append(self._tiles(dense.select(members.columns)))
+            parted, rest = self._split_by_signatures(dense.select(members.columns))
+            members = stack([members, *parted])
+            leaves.append(_tiles(rest))
 
     def _with_sets(self, members: DataFrame) -> DataFrame:
         return lookup(members, self.sets, ["doc_id"], table_bytes=LARGE)
 
-    def _placed(self, members: DataFrame) -> DataFrame:
-        """Measure the members of large regions against pivots, one task-sized share of a region at a time."""
+    def _against_pivots(self, members: DataFrame, measure: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """Store what `measure` makes of each task-sized share of a large region, given that region's pivots."""
         similarity = self.similarity
         draw = F.xxhash64("region", "doc_id")
-        members = members.select(*_MEMBER_COLUMNS, _shares("weight").alias("shares"))
+        members = members.select(*_MEMBER_COLUMNS, "largest", _shares(F.col("weight")).alias("shares"))
         slots = members.where("home").groupBy("region", "shares", F.pmod(draw, F.lit(voronoi.PIVOTS)))
         most_typical = F.min_by("doc_id", F.struct("oddity", draw)).alias("doc_id")
         pivots = self._with_sets(slots.agg(most_typical)).select(
@@ -73,11 +86,10 @@ class RegionJoin:
         rows = self._with_sets(members).withColumn("share", F.pmod(draw, "shares"))
         # Stored, so that the two sides of the cogroup have no column in common.
         shares = rows.groupBy("region", "share").cogroup(self.work.store(pivots).groupBy("region", "share"))
-        return shares.applyInArrow(
-            lambda share, own_pivots: _place(share, own_pivots, similarity),
-            "region long, doc_id long, size long, oddity long, home boolean, "
-            "nearest long, cells array<long>, core_pivot long",
+        measured = shares.applyInArrow(
+            lambda share, own: measure(share, own, similarity) if len(share) else pa.table({}), schema
         )
+        return self.work.store(measured)
 
     def _split(self, placed: DataFrame, regions: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The members of the cells of regions that are worth splitting, and the rows of the other regions."""
@@ -95,16 +107,27 @@ class RegionJoin:
         members = cells.withColumn("region", F.xxhash64("region", "cell")).select(*_MEMBER_COLUMNS)
         return members.distinct(), judged.where(~F.col("worthwhile"))
 
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Cut regions that pivots cannot split into tasks: a share of the home members against a share of all."""
+    def _split_by_signatures(self, members: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+        """The members of new regions, one per shared signature, and the unsplit rest with its regions' totals."""
         totals = self.work.store(_totals(members, "region").where(F.col("homes") > 0))
         rows = lookup(members, totals, ["region"], counted_in="members")
-        down, across = _shares("home_weight"), _shares("weight")
-        own_row, own_column = (F.pmod(F.xxhash64("doc_id"), count) for count in (down, across))
-        homes = rows.where("home").select(*members.columns, own_row.alias("i"), _each_below(across).alias("j"))
-        visitors = rows.select(*members.columns, _each_below(down).alias("i"), own_column.alias("j"))
-        tiled = homes.unionByName(visitors.withColumn("home", F.lit(False)))
-        return tiled.withColumn("region", F.xxhash64("region", "i", "j")).drop("i", "j")
+        # With fewer home members a region is one row of tiles, which is linear in its size.
+        is_crowded = _shares(F.col("home_weight")) > 1
+        if totals.where(is_crowded).isEmpty():
+            return [], rows
+        signed = self._against_pivots(rows.where(is_crowded), _sign, f"{_MEMBER_SCHEMA}, cells array<long>")
+        visits = signed.select(*_MEMBER_COLUMNS, F.explode("cells").alias("cell"))
+        cells = self.work.store(_totals(visits, "region", "cell").where("members > 1 AND homes > 0"))
+        homes, size = F.col("homes").cast("double"), F.col("members")
+        costs = cells.groupBy("region").agg(F.sum((homes + VISIT_COST) * size).alias("cost"))
+        saves = F.coalesce("cost", F.lit(0)) <= voronoi.MAX_SPLIT_COST * homes * size
+        judged = totals.join(costs, "region", "left").withColumn("worthwhile", is_crowded & saves)
+        verdicts = self.work.store(judged.drop("cost"))
+        chosen = cells.join(verdicts.where("worthwhile"), "region", "left_semi").select("region", "cell", "members")
+        parted = lookup(visits, self.work.store(chosen), ["region", "cell"], counted_in="members")
+        parted = parted.withColumn("region", F.xxhash64("region", "cell")).select(*_MEMBER_COLUMNS).distinct()
+        rest = lookup(members, verdicts.where(~F.col("worthwhile")), ["region"], counted_in="members")
+        return [self.work.store(parted)], rest
 
     def _join_leaves(self, members: DataFrame) -> DataFrame:
         similarity, every_link = self.similarity, self.every_link
@@ -124,13 +147,27 @@ def _totals(members: DataFrame, *keys: str) -> DataFrame:
     return members.groupBy(*keys).agg(
         F.count("*").alias("members"),
         F.count_if("home").alias("homes"),
+        F.max("size").alias("largest"),
         F.sum(weight).alias("weight"),
         F.sum(F.when(F.col("home"), weight)).alias("home_weight"),
     )
 
 
-def _shares(weight: str) -> Column:
-    return F.ceil(2 * F.col(weight) / TASK_WEIGHT)
+def _tiles(rows: DataFrame) -> DataFrame:
+    """Cut regions into tasks: each share of the home members alone, and with each later share of the members."""
+    down, across = _shares(F.col("home_weight")), _shares(F.col("weight") - F.col("home_weight"))
+    draw, share = F.xxhash64("doc_id"), F.col("share")
+    rows = rows.withColumn("share", F.when(F.col("home"), F.pmod(draw, down)).otherwise(down + F.pmod(draw, across)))
+    from_own = F.explode(F.sequence(share, down + across - 1))
+    homes = rows.where("home").select(*_MEMBER_COLUMNS, share.alias("i"), from_own.alias("j"))
+    earlier = _each_below(F.least(share, down))
+    visitors = rows.where(share > 0).select(*_MEMBER_COLUMNS, earlier.alias("i"), share.alias("j"))
+    tiled = homes.unionByName(visitors.withColumn("home", F.lit(False)))
+    return tiled.withColumn("region", F.xxhash64("region", "i", "j")).drop("i", "j")
+
+
+def _shares(weight: Column) -> Column:
+    return F.ceil(2 * weight / TASK_WEIGHT)
 
 
 def _each_below(count: Column) -> Column:
@@ -152,15 +189,25 @@ def _leaf_links(members: pa.StructArray, similarity: Similarity, every_link: boo
     return links[links[:, 0] != links[:, 1]]
 
 
+def _in_order(pivots: pa.Table) -> tuple[list[int], list[np.ndarray]]:
+    """The pivots' ids and sets, in an order on which all shares of a region agree."""
+    ordered = sorted(zip(pivots["doc_id"].to_pylist(), map(bytes, _sets_of(pivots["shingles"].combine_chunks()))))
+    return [doc_id for doc_id, _ in ordered], [np.frombuffer(shingles, np.int64) for _, shingles in ordered]
+
+
+def _sign(share: pa.Table, pivots: pa.Table, similarity: Similarity) -> pa.Table:
+    """Add each member's signatures as its `cells`."""
+    sets, (_, pivot_sets) = _sets_of(share["shingles"].combine_chunks()), _in_order(pivots)
+    signatures = part_signatures(sets, pivot_sets, share["largest"][0].as_py(), similarity)
+    return share.select(_MEMBER_COLUMNS).append_column("cells", to_lists(signatures))
+
+
 def _place(share: pa.Table, pivots: pa.Table, similarity: Similarity) -> pa.Table:
     """Add each member's `nearest` pivot, the `cells` it visits, and a `core_pivot` that it is linked to, if any.
 
     The core is the largest connected group of pivots, so all members linked to it are connected.
     """
-    if not len(share):
-        return pa.table({})
-    ordered = sorted(zip(pivots["doc_id"].to_pylist(), map(bytes, _sets_of(pivots["shingles"].combine_chunks()))))
-    pivot_sets = [np.frombuffer(shingles, np.int64) for _, shingles in ordered]
+    pivot_ids, pivot_sets = _in_order(pivots)
     among_pivots = PivotDistances.between(pivot_sets, pivot_sets, similarity)
     groups = local_roots(len(pivot_sets), np.argwhere(among_pivots.linked))
     core = np.bincount(groups).argmax()
@@ -171,6 +218,6 @@ def _place(share: pa.Table, pivots: pa.Table, similarity: Similarity) -> pa.Tabl
             **{name: share[name] for name in _MEMBER_COLUMNS},
             "nearest": measured.nearest(),
             "cells": as_lists(np.nonzero(windows)[1].copy(), offsets_of(windows.sum(axis=1))),
-            "core_pivot": pa.array(np.full(len(share), ordered[core][0]), mask=~in_core),
+            "core_pivot": pa.array(np.full(len(share), pivot_ids[core]), mask=~in_core),
         }
     )

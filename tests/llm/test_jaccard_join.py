@@ -7,6 +7,7 @@ import pytest
 from riskloom.llm import jobs
 from riskloom.llm.components import connected_components, local_roots
 from riskloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from riskloom.llm.pigeonhole import part_signatures
 from riskloom.llm.region_join import RegionJoin
 from riskloom.llm.shingles import Similarity
 from riskloom.llm.voronoi import PivotDistances, region_links
@@ -117,6 +118,33 @@ def test_a_large_group_of_near_copies_takes_few_comparisons_each(spark, monkeypa
     assert len(linked) < compared.value < 200 * len(texts)
 
 
+def test_pages_of_one_template_are_joined_exactly_by_far_fewer_than_all_pairs(spark, monkeypatch):
+    count, compared, measure = 4_000, spark.sparkContext.accumulator(0), PivotDistances.between
+    values = np.random.default_rng(6).integers(4, size=(count, 20))
+    for planted in range(0, 400, 2):
+        values[planted + 1, planted % 5 :] = values[planted, planted % 5 :]
+    texts = [" ".join(f"w{at}-{own[at // 10] if at % 10 == 5 else ''}" for at in range(200)) for own in values]
+
+    def counting(sets, pivots, similarity):
+        compared.add(len(sets) * len(pivots))
+        return measure(sets, pivots, similarity)
+
+    monkeypatch.setattr(PivotDistances, "between", counting)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(3, 90)).orderBy("doc_id").collect()
+    # A slot is in three of the 198 shingles, so pages are linked if at most three slots differ.
+    links = [(one, other) for one in range(count) for other in np.flatnonzero((values != values[one]).sum(1) <= 3)]
+    assert [row.component_id for row in groups] == smallest_reachable(count, links)
+    assert compared.value < 0.5 * count * (count - 1) / 2
+
+
+@pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80), Similarity(1, 50)], ids=str)
+def test_linked_sets_share_a_signature(similarity):
+    texts = [text for text in tangled_texts() if shingles_of(text, similarity.words)]
+    sets = similarity.shingle_sets([text.encode() for text in texts])
+    signatures = part_signatures(sets, sets[:16], max(map(len, sets)), similarity)
+    assert all((signatures[one] == signatures[other]).any() for one, other in all_links(texts, similarity))
+
+
 def test_the_threshold_is_inclusive(spark):
     texts = [" ".join(map(str, range(words))) for words in (100, 90, 80)]
     groups = near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(1, 90))
