@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of (spark, docs, sf_dir). All but the last return the columns they were given.
+In every stage an empty table stays empty, and a text is processed whole, so it must fit a task.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.columns import boxed, unboxed
 from riskloom.llm.jaccard_join import drop_near_duplicates
-from riskloom.llm.language_id import LanguageIdentifier
+from riskloom.llm.language_id import LanguageIdentifier, has_letter
 from riskloom.llm.packing import assemble_sequences, pack_pieces
 from riskloom.llm.secret_scan import mask_secrets, scan_secrets
 from riskloom.llm.shingles import Similarity
@@ -27,29 +28,47 @@ from riskloom.sources.tables import read_table
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that no language learned from their labels fits clearly, and those without a letter."""
-    judged = LanguageIdentifier.fit(docs).identify(boxed(docs, text=F.col("text")))
+    """Drop the documents that no language learned from their labels fits clearly, and those without a letter.
+
+    Null and empty texts go, as do texts on which two languages tie. Repeated rows share one fate. If no row
+    has a label, nothing can be learned and every document with a letter stays.
+    """
+    identifier = LanguageIdentifier.fit(docs)
+    if not identifier.dictionaries:
+        return docs.where(has_letter("text"))
+    judged = identifier.identify(boxed(docs, text=F.col("text")))
     return unboxed(judged.where(~F.col("rejected")))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that are linked by sharing 80% of their five-word shingles."""
+    """Keep the first of the documents that are linked by sharing 80% of their five-word shingles.
+
+    The first has the smallest id, then text, and a repeated row stays once. Null and wordless texts, and
+    rows without an id, are linked with nothing and stay.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more from all but their first document, and drop those that lose every word."""
+    """Cut passages of 50 words or more from all but their first document, and drop those that lose every word.
+
+    Only a smaller id comes first, so rows that share an id do not cut each other. Null and empty texts stay.
+    """
     rows = remove_repeats(_editable(docs), min_words=50)
     return _edited(rows.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")), changed="n_removed > 0")
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder. All documents stay."""
+    """Replace each secret by a placeholder. All rows stay, repeated ones too; null and empty texts are unchanged."""
     return _edited(mask_secrets(scan_secrets(_editable(docs))), changed="size(secrets) > 0")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, and its place in a sequence of 4,096."""
+    """One row per piece of a document: its token ids, and its place in a sequence of 4,096.
+
+    A null or empty text is its end token alone, a long one is cut into several pieces, and repeated rows
+    are all packed.
+    """
     pieces = token_pieces(docs, vocabulary_path(WORD_TOKENIZER), by_word=True)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 

@@ -26,7 +26,10 @@ class Fingerprinter:
 
     @classmethod
     def fit(cls, docs: DataFrame) -> Self:
-        """Rank the entropy classes by how many windows of all texts fall into them; ties by entropy, highest first."""
+        """Rank the entropy classes by how many windows of all texts fall into them; ties by entropy, highest first.
+
+        Repeated rows all count, and null texts are empty. In an empty table all classes tie.
+        """
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(CLASSES, np.int64)
@@ -42,7 +45,8 @@ class Fingerprinter:
     def add_fingerprint(self, docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
         """Add a binary fingerprint of about 7% of a long text's size, without a shuffle.
 
-        It depends on the text alone. That of a null or empty text is empty.
+        It depends on the text alone. That of a null or empty text is empty. An empty table stays empty,
+        and one text must fit a task.
         """
         class_ranks = np.array(self.class_ranks, np.int32)
 

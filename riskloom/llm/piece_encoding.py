@@ -19,7 +19,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, dropout: float = 0.1, seed
     The ids depend only on the seed, `doc_id` and the text, so a retried task or a repeated row gets
     the same ones; use a new seed for each epoch. Rate 0 gives the model's usual segmentation and
     rate 1 single characters. A null text has null ids, an empty one has none, and a null `doc_id`
-    is a key like any other.
+    is a key like any other. An empty table stays empty, and one text must fit a task.
     """
     if not 0 <= dropout <= 1:
         raise InputError(f"The dropout rate must lie between 0 and 1, not {dropout}")

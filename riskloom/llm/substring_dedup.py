@@ -47,7 +47,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     space after it; all else stays as it is.
 
     Null texts and rows without a `doc_id` are neither cut nor a reason to cut. Rows that share a
-    `doc_id` do not count against each other, and each is judged by its own text.
+    `doc_id` do not count against each other, and each is judged by its own text. An empty table stays
+    empty, and one text must fit a task.
     """
     if min_words < 1:
         raise InputError(f"A repeat must have at least one word, not {min_words}")

@@ -88,3 +88,19 @@ def test_a_run_packs_all_that_is_left(spark, docs, texts, tmp_path, output):
 def test_every_stage_takes_empty_tables_and_null_rows(spark, records):
     counts = [stage(spark, small_frame(spark, records, SCHEMA), "").count() for _, stage in corpus_pipeline.STAGES]
     assert counts == [0, *[len(records)] * 4]
+
+
+def test_without_any_label_every_document_with_a_letter_stays(spark, docs, texts):
+    kept = corpus_pipeline.keep_clear_languages(spark, docs.withColumn("lang", docs.source), "")
+    assert {row.doc_id for row in kept.collect()} == texts.keys() - {100, 102}
+
+
+def test_a_very_long_clean_text_passes_every_stage_whole(spark, texts):
+    text = " ".join(Random(2).choices(texts[0].split(), k=150_000))
+    docs = small_frame(spark, [(1, text, "en", None, len(text))], SCHEMA)
+    docs = with_clashing_columns(docs, "ids", "length", "offset", "sequence_id", "hash", "place")
+    for _, stage in corpus_pipeline.STAGES:
+        assert [row.text for row in docs.collect()] == [text]
+        docs = materialize_columns(stage(spark, docs, ""))
+    tokens = Tokenizer.from_file(str(vocabulary_path(WORD_TOKENIZER))).encode(text, add_special_tokens=False)
+    assert docs.groupBy().sum("length").first()[0] == len(tokens) + 1
