@@ -167,7 +167,7 @@ class KernelSvm:
         data.counts.require(2, "calibrating on held-out rows")
         sizes = even_folds(data.counts, self.folds)
         fold = deal(data.rows, draw(data.seed, "calibration", "is_synthetic", "row_id"), sizes)
-        rows = data.laid_out("none").select("label", fold.alias("fold"), "features")
+        rows = data.laid_out("none", expanded_width=self.landmarks).select("label", fold.alias("fold"), "features")
         problems = self._problems(data, fold, sizes)
         whole, *models = fit_hinges(rows, problems, self.c, self.tolerance, self.max_iterations)
         margins = (
