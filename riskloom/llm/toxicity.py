@@ -1,5 +1,6 @@
 """Scoring texts for toxicity by the labelled examples that are nearest in TF-IDF cosine."""
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -196,8 +197,11 @@ def _held_out_votes(counted: DataFrame, examples: _Examples, weights: np.ndarray
         found = index.search(unit_vectors(held_out.counts, weights[fold]), neighbors)
         return pa.table({"label": rows["label"], "vote": _votes(found, everyone.toxic[voters])})
 
-    shares = counted.withColumn("share", F.pmod("hash", F.lit(task_count(counted.sparkSession))))
-    return shares.groupBy("fold", "share").applyInArrow(vote, "label int, vote double")
+    # The rows are small but costly, so the tasks are laid out by hand; Spark would merge them into one.
+    tasks = task_count(counted.sparkSession)
+    share = F.pmod("hash", F.lit(math.ceil(tasks / FOLDS))) * FOLDS + F.col("fold")
+    shares = counted.withColumn("share", share.cast("int")).repartitionById(tasks, "share")
+    return shares.groupBy("share").applyInArrow(vote, "label int, vote double")
 
 
 def _sigmoid(votes: DataFrame, sampled: ClassCounts, labelled: ClassCounts) -> list[float]:
