@@ -91,3 +91,24 @@ def test_odd_rows(spark):
 def test_tables_without_text(spark, texts):
     docs = documents(spark, enumerate(texts))
     assert [row.fingerprint for row in Fingerprinter.fit(docs).add_fingerprint(docs).collect()] == [b""] * len(texts)
+
+
+def test_likeness_equals_comparing_every_filter_as_a_set_of_bits(spark, corpus, class_ranks):
+    def filters(text):
+        bits = np.unpackbits(np.frombuffer(digest_step_by_step(text.encode(), class_ranks), np.uint8))
+        return [set(np.flatnonzero(row)) for row in bits.reshape(-1, 2048)]
+
+    def held_beyond_chance(own, others):
+        return max(0, *((len(own & bits) - len(own) * len(bits) / 2048) / (1 - len(bits) / 2048) for bits in others))
+
+    def direct(one, other):
+        held = [held_beyond_chance(own, side) for chain, side in ((one, other), (other, one)) for own in chain]
+        return min(sum(held) / sum(map(len, one + other)), 1)
+
+    texts = list(corpus["text"][corpus["n_chars"].between(2_000, 12_000)][:4])
+    pairs = [(text, other) for text in texts[1:] for other in (texts[0], text[:1_500] + texts[0])]
+    rows = spark.createDataFrame(pairs, "text string, other string")
+    for name in rows.columns:
+        rows = Fingerprinter(class_ranks.tolist()).add_fingerprint(rows, name, f"of_{name}")
+    found = [near for (near,) in rows.select(fingerprint_likeness("of_text", "of_other")).collect()]
+    assert found == pytest.approx([direct(*map(filters, pair)) for pair in pairs])
