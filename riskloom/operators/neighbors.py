@@ -166,7 +166,7 @@ def _search(points: DataFrame, size: int, count: int, reach: float) -> DataFrame
         points.withColumn("cell", own_part)
         .repartitionById(tasks, "cell")
         .groupBy("cell")
-        .applyInArrow(lambda residents: work.search_home(residents), f"{FOUND_SCHEMA}, features array<double>, cell int")
+        .applyInArrow(lambda cell: work.search_home(cell), f"{FOUND_SCHEMA}, features array<double>, cell int")
     )
     found = at_home.select("row_id", "neighbor_ids", "squared")
     if len(cells) * parts == 1:
