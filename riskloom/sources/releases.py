@@ -52,10 +52,14 @@ class Releases:
         """Make the finished newest folder the current version."""
         self._write_manifest({**self.location.manifest(), draft.name: {"size": draft.size(), "notes": notes}})
 
+    def drafts(self) -> list[Location]:
+        """The folders begun after the current version, oldest first: of stopped writers, or of one still at work."""
+        current = max(self.location.manifest(), default="")
+        return [self.location / name for name in self.location.names(VERSION_NAMES) if name > current]
+
     def unfinished(self) -> Location | None:
-        """The newest folder if it was never committed: a stopped writer left it, or one is still at work."""
-        names = self.location.names(VERSION_NAMES)
-        return self.location / names[-1] if names and names[-1] not in self.location.manifest() else None
+        """The newest of the `drafts`, if there is one."""
+        return next(reversed(self.drafts()), None)
 
     def retire(self, keep: int = 1) -> list[Location]:
         """Withdraw all but the newest `keep` versions from readers, and return what is `removable` then."""

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from riskloom.errors import StorageError
 from riskloom.sources.folders import Location
+from riskloom.sources.journal import Journal
+
+_VERSIONS = r"\d+\.(whole|changes)"
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A folder of numbered Parquet versions, each the whole table or a set of changed rows.
 
-    A write adds one version and touches no other, so a stopped write leaves the table as it was
-    and an upsert costs as much as its own rows. Versions older than the newest `.whole` folder are
-    no longer read; their owner may remove them.
+    A write adds one version to a `Journal` and touches no other, so a stopped write leaves the table as it
+    was and an upsert costs as much as its own rows. Nothing is renamed or deleted: `removable` tells which
+    versions their owner may remove.
 
     Attributes:
         key: Columns that identify a row. Without any, an upsert only appends.
@@ -35,7 +38,7 @@ class VersionedTable:
         versions = self._live_versions()
         if not versions:
             raise StorageError(f"No table is stored at {self.location.path}")
-        paths = [(self.location / name).path for name in versions]
+        paths = [folder.path for folder in versions.values()]
         if len(paths) == 1 or not self.key:
             return self.location.spark.read.parquet(*paths)
         whole = self.location.spark.read.parquet(paths[0])
@@ -64,20 +67,36 @@ class VersionedTable:
         elif version < self._next_version():
             return
         self._write(rows, version, "changes" if self.exists() else "whole")
-        whole, *changes = [self.location / name for name in self._live_versions()]
+        whole, *changes = self._live_versions().values()
         due = changes and len(changes) % self.check_every == 0
         if due and sum(change.size() for change in changes) >= whole.size():
             self._write(self.read(), version, "whole")
 
+    def removable(self) -> list[Location]:
+        """Versions before the newest whole one, and stopped writes that another has overtaken.
+
+        No new reader or writer uses them.
+        """
+        live = self._live_versions()
+        # The newest version is left alone, as its compaction may be under way.
+        newest = max(map(_number, live), default=0)
+        names = self.location.names("[0-9]*.{whole,changes}*")
+        older = (self.location / name for name in names if _number(name) < newest)
+        return [folder for folder in older if folder not in live.values()]
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
-        return (self.location / f"{version:010d}.{kind}").write_parquet(rows)
+        with Journal(self.location).add(f"{version:010d}.{kind}") as folder:
+            return folder.write_parquet(rows)
 
-    def _live_versions(self) -> list[str]:
+    def _live_versions(self) -> dict[str, Location]:
         """The newest whole version, followed by the change sets written after it."""
-        names = self.location.names("[0-9]*.{whole,changes}")
-        wholes = [place for place, name in enumerate(names) if name.endswith(".whole")]
-        return names[wholes[-1] :] if wholes else []
+        versions = Journal(self.location).entries(_VERSIONS)
+        wholes = [name for name in versions if name.endswith(".whole")]
+        return {name: folder for name, folder in versions.items() if wholes and name >= wholes[-1]}
 
     def _next_version(self) -> int:
-        versions = self._live_versions()
-        return int(versions[-1].split(".")[0]) + 1 if versions else 0
+        return max(map(_number, self._live_versions()), default=-1) + 1
+
+
+def _number(version: str) -> int:
+    return int(version.partition(".")[0])

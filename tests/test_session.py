@@ -10,6 +10,7 @@ from riskloom.models.linear import LinearModel
 from riskloom.plans.training_run import RunSettings, TrainingRun
 from riskloom.presets import BASIC
 from riskloom.session import run_together
+from riskloom.sources.journal import Journal
 from riskloom.sources.tables import read_table
 
 
@@ -50,7 +51,7 @@ class Scripted:
 
 def test_a_failed_fit_stops_the_others_and_the_run_can_be_resumed(spark, small_dir, output):
     def fail_after_the_quick_one():
-        while not (output / "stages" / "quick").exists():
+        while "quick" not in Journal(output / "stages").entries():
             sleep_in_task(spark, 0)
         raise MemoryError
 
