@@ -1,17 +1,15 @@
 """A booster's quality after each of its trees."""
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import Shared, to_matrix
-from riskloom.models.trees import TreeEnsemble, Trees, leaf_sum
-from riskloom.operators.frames import stack
-from riskloom.sources.scratch import materialize
+from riskloom.functions.arrays import to_matrix
+from riskloom.models.trees import ROWS_PER_STEP, TreeEnsemble, Trees
+from riskloom.sources.scratch import materialize, materialize_columns
 
 _SUMS = "trees_used bigint, loss double, correct_rows bigint, rows bigint"
 
@@ -19,17 +17,11 @@ _SUMS = "trees_used bigint, loss double, correct_rows bigint, rows bigint"
 def staged_loss(booster: TreeEnsemble, prepared: DataFrame) -> DataFrame:
     """`log_loss` and `correct_rows` on labelled rows for each number of `trees_used`, from 0.
 
-    `is_best` marks the lowest loss, ties going to fewer trees. Each tree is walked once per row.
+    `is_best` marks the lowest loss, ties going to fewer trees. A booster that can be broadcast takes one scan.
+    A larger one takes two passes however many shares it has, and none of its nodes reaches the driver.
     """
-    rows = prepared.select("label", "features", F.lit(booster.intercept).alias("margin"))
-    batch_sums, trees_before = [], 0
-    for part in booster.parts():
-        sums = rows.mapInArrow(partial(_sums_by_stage, part, trees_before), _SUMS)
-        if not booster.is_one_part:
-            sums, rows = materialize(sums), materialize(rows.withColumn("margin", F.col("margin") + leaf_sum(part)))
-        batch_sums.append(sums)
-        trees_before += len(part.value.roots)
-    stages = stack(batch_sums).groupBy(F.col("trees_used").cast("int").alias("trees_used"))
+    sums = (_sums_in_one_scan if booster.is_one_part else _sums_by_share)(booster, prepared.select("label", "features"))
+    stages = sums.groupBy(F.col("trees_used").cast("int").alias("trees_used"))
     totals = stages.agg(*(F.sum(name).alias(name) for name in ("loss", "correct_rows", "rows")))
     lowest_first = Window.partitionBy("rows").orderBy("loss", "trees_used")
     return totals.select(
@@ -40,13 +32,28 @@ def staged_loss(booster: TreeEnsemble, prepared: DataFrame) -> DataFrame:
     )
 
 
-def _sums_by_stage(
-    part: Shared[Trees], trees_before: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _sums_in_one_scan(booster: TreeEnsemble, rows: DataFrame) -> DataFrame:
+    whole = booster.whole
+    started = rows.withColumn("margin", F.lit(float(booster.intercept)))
+    return started.mapInArrow(lambda batches: _sums_by_stage(whole.value, 0, batches), _SUMS)
+
+
+def _sums_by_share(booster: TreeEnsemble, rows: DataFrame) -> DataFrame:
+    """A first pass finds the margin at which each row enters each share, so that all shares can be traced at once."""
+
+    def trace(trees: Trees, trees_before: int, block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_sums_by_stage(trees, trees_before, block.to_batches(ROWS_PER_STEP)))
+
+    rows = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    # Stored, so that the two sides of the second pass have no column in common.
+    return booster.apply_shares(materialize_columns(booster.with_share_margins(rows)), rows.count(), trace, _SUMS)
+
+
+def _sums_by_stage(trees: Trees, trees_before: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         positive, margin = batch["label"].to_numpy() == 1, batch["margin"].to_numpy()
         stages = [] if trees_before else [_stage_sums(0, margin, positive)]
-        for trees_used, step in enumerate(part.value.leaf_values(to_matrix(batch["features"])), trees_before + 1):
+        for trees_used, step in enumerate(trees.leaf_values(to_matrix(batch["features"])), trees_before + 1):
             margin = margin + step
             stages.append(_stage_sums(trees_used, margin, positive))
         yield pa.RecordBatch.from_pylist(stages)

@@ -7,7 +7,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from riskloom.errors import StorageError
@@ -15,6 +15,8 @@ from riskloom.functions.arrays import Shared, array_per_row, chunks, number_per_
 from riskloom.functions.rates import predicted_label, sigmoid
 from riskloom.models.families import RANDOM_FOREST
 from riskloom.operators.frames import task_count
+from riskloom.operators.joins import lookup
+from riskloom.operators.ordering import with_position
 from riskloom.sources.folders import Location
 from riskloom.sources.scratch import materialize
 
@@ -27,7 +29,7 @@ NODE_COLUMNS = (
 MAX_BROADCAST_NODES = 4_000_000
 BLOCK_ROWS = 1_000_000
 
-_ROWS_PER_STEP = 10_000
+ROWS_PER_STEP = 10_000
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,9 @@ class Trees:
 # Gives one number, or one row of numbers, for each row of a feature matrix.
 TreeKernel = Callable[[Trees, np.ndarray], np.ndarray]
 
+# Makes a table from a share of trees, the number of trees before it, and a block of rows.
+ShareKernel = Callable[[Trees, int, pa.Table], pa.Table]
+
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -113,7 +118,7 @@ class TreeEnsemble:
         A model of one share is broadcast. The nodes of a larger one are shuffled and never reach the driver.
         """
         if self.is_one_part:
-            whole, per_row = self._whole, array_per_row if as_array else number_per_row
+            whole, per_row = self.whole, array_per_row if as_array else number_per_row
             return rows.withColumn(name, per_row(lambda matrix: compute(whole.value, matrix), "features"))
         rows = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
         # Adding in the order of the shares gives equal rows bit-equal sums.
@@ -126,51 +131,62 @@ class TreeEnsemble:
         sums = self._by_share(rows, compute).groupBy("_serial").agg((total if as_array else total[0]).alias(name))
         return rows.drop(name).join(sums, "_serial").drop("_serial")
 
-    def _by_share(self, rows: DataFrame, compute: TreeKernel) -> DataFrame:
-        """The `values` of each `_serial` under each `share`. A task holds one block of rows and one share."""
-        shares = min(math.ceil(self.node_count / MAX_BROADCAST_NODES), self.tree_count)
-        blocks = math.ceil(max(rows.count() / BLOCK_ROWS, task_count(rows.sparkSession) / shares))
+    def with_share_margins(self, rows: DataFrame) -> DataFrame:
+        """Each row, which has a unique `_serial`, once per `share`, with the `margin` that the earlier shares give."""
+        earlier = Window.partitionBy("_serial").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
+        margin = self.intercept + F.coalesce(F.sum(F.col("values")[0]).over(earlier), F.lit(0.0))
+        return rows.join(self._by_share(rows, _leaf_sums).select("_serial", "share", margin.alias("margin")), "_serial")
+
+    def apply_shares(self, visits: DataFrame, row_count: int, apply: ShareKernel, schema: str) -> DataFrame:
+        """Bring `visits`, each a `_serial` of `row_count` and a `share`, together with the trees of that share.
+
+        A task holds one block of rows and one share at a time.
+        """
+        blocks = math.ceil(max(row_count / BLOCK_ROWS, task_count(visits.sparkSession) / self.share_count))
 
-        def apply(block: pa.Table, nodes: pa.Table) -> pa.Table:
+        def meet(block: pa.Table, nodes: pa.Table) -> pa.Table:
             if not len(block) or not len(nodes):
                 return pa.table({})
-            trees, matrix = Trees.from_nodes(nodes), to_matrix(block["features"])
-            values = np.concatenate([compute(trees, some) for some in chunks(matrix, _ROWS_PER_STEP)])
-            return block.select(["_serial", "share"]).append_column("values", to_lists(values.reshape(len(block), -1)))
+            return apply(Trees.from_nodes(nodes), int(nodes["place"].to_numpy().min()), block)
+
+        def tiled(side: DataFrame, block: Column) -> GroupedData:
+            placed = side.select("*", block.alias("block"))
+            return placed.repartition(blocks * self.share_count, "block", "share").groupBy("block", "share")
 
-        def tiled(side: DataFrame, block: Column, share: Column) -> GroupedData:
-            placed = side.select("*", block.alias("block"), share.alias("share"))
-            return placed.repartition(blocks * shares, "block", "share").groupBy("block", "share")
+        row_tiles = tiled(visits, F.pmod(F.hash("_serial"), F.lit(blocks)))
+        return row_tiles.cogroup(tiled(self._shared_out, _each_below(blocks))).applyInArrow(meet, schema)
 
-        every_block, every_share = (F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in (blocks, shares))
-        row_tiles = tiled(rows.select("_serial", "features"), F.pmod(F.hash("_serial"), F.lit(blocks)), every_share)
-        node_tiles = tiled(self.nodes, every_block, F.pmod("tree_no", F.lit(shares)).cast("int"))
-        return row_tiles.cogroup(node_tiles).applyInArrow(apply, "_serial bigint, share int, values array<double>")
+    def _by_share(self, rows: DataFrame, compute: TreeKernel) -> DataFrame:
+        """The `values` of each `_serial` under each `share`."""
+
+        def apply(trees: Trees, _: int, block: pa.Table) -> pa.Table:
+            steps = chunks(to_matrix(block["features"]), ROWS_PER_STEP)
+            values = np.concatenate([compute(trees, some) for some in steps])
+            return block.select(["_serial", "share"]).append_column("values", to_lists(values.reshape(len(block), -1)))
+
+        visits = rows.select("_serial", "features", _each_below(self.share_count).alias("share"))
+        return self.apply_shares(visits, rows.count(), apply, "_serial bigint, share int, values array<double>")
 
     @property
     def is_one_part(self) -> bool:
         return self.node_count <= MAX_BROADCAST_NODES
 
-    def parts(self) -> Iterator[Shared[Trees]]:
-        """The trees in order, in shares small enough to broadcast.
+    @property
+    def share_count(self) -> int:
+        return min(math.ceil(self.node_count / MAX_BROADCAST_NODES), self.tree_count)
 
-        Unless the model `is_one_part`, a share is released when the next is asked for, so whatever
-        uses it must be materialized by then.
-        """
-        if self.is_one_part:
-            yield self._whole
-            return
-        numbers = sorted(root.tree_no for root in self.nodes.where(F.col("node_no") == 0).collect())
-        for own in np.array_split(numbers, min(math.ceil(self.node_count / MAX_BROADCAST_NODES), len(numbers))):
-            part = _broadcast(self.nodes.where(F.col("tree_no").isin(own.tolist())))
-            try:
-                yield part
-            finally:
-                part.release()
+    @cached_property
+    def _shared_out(self) -> DataFrame:
+        """The nodes with their tree's `place` in order, from 0, and its `share`, a run of consecutive trees."""
+        roots = self.nodes.where(F.col("node_no") == 0).select("tree_no", F.lit(0).alias("all"))
+        places = materialize(with_position(roots, ["all"], "tree_no", "place").select("tree_no", "place"))
+        share = F.floor(F.col("place") * self.share_count / self.tree_count).cast("int")
+        return materialize(lookup(self.nodes.select(*NODE_COLUMNS), places, ["tree_no"]).withColumn("share", share))
 
     @cached_property
-    def _whole(self) -> Shared[Trees]:
-        return _broadcast(self.nodes)
+    def whole(self) -> Shared[Trees]:
+        """All trees of a model that `is_one_part`, broadcast."""
+        return Shared(self.nodes.sparkSession, Trees.from_nodes(self.nodes.toArrow()))
 
     def save(self, folder: Location) -> None:
         (folder / "nodes").write_parquet(self.nodes)
@@ -185,14 +201,9 @@ class TreeEnsemble:
         return model
 
 
-def leaf_sum(part: Shared[Trees]) -> Column:
-    """The sum of the leaf values that a row's `features` reach, always added in tree order."""
-    return number_per_row(lambda matrix: _leaf_sums(part.value, matrix), "features")
-
-
 def _leaf_sums(trees: Trees, matrix: np.ndarray) -> np.ndarray:
     return sum(trees.leaf_values(matrix))
 
 
-def _broadcast(nodes: DataFrame) -> Shared[Trees]:
-    return Shared(nodes.sparkSession, Trees.from_nodes(nodes.toArrow()))
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

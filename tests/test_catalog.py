@@ -1,19 +1,21 @@
 """Catalogues and models too large to hold at once give the same results piece by piece."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.errors import StorageError
 from riskloom.explain.tree_shap import explain_rows
-from riskloom.functions.arrays import Shared
-from riskloom.jobs import scoring
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.catalog import load_models, load_preprocessors, of_family
 from riskloom.models.export import export_model
-from riskloom.models.families import RANDOM_FOREST
+from riskloom.models.families import GRADIENT_BOOSTING, RANDOM_FOREST
 from riskloom.models.linear import LinearModel
+from riskloom.models.staged_loss import staged_loss
 from riskloom.operators.encoding import TextEncoder, Vocabulary
 from riskloom.operators.frames import small_frame
+from riskloom.operators.labels import labelled
 from riskloom.operators.preprocessing import NUMERIC, Feature, Preprocessor
 from riskloom.sources.tables import read_table
 from tests.helpers import assert_same_rows, plan_of, table
@@ -43,20 +45,19 @@ def test_waves_hold_every_model_once_and_can_be_read_again(spark, small_dir, mon
     assert [model_id for wave in waves for model_id in wave] == sorted(table(small_dir, "stored_models")["model_id"])
 
 
-def test_one_share_of_trees_is_held_at_a_time(spark, small_dir, monkeypatch):
-    at_once, events = scoring.boosting_loss_by_round(spark, small_dir), []
-
-    def tracked(session, trees):
-        events.append("sent")
-        return Shared(session, trees)
-
+def test_a_booster_of_several_shares_is_traced_without_collecting_a_node(spark, small_dir, monkeypatch, collected):
+    ((model,),) = (wave.values() for wave in of_family(load_models(spark, small_dir), GRADIENT_BOOSTING))
+    prepared = model.preprocessor.transform(labelled(read_table(spark, small_dir, "core_visits")))
+    at_once = staged_loss(model.classifier, prepared).toArrow()
+    collected.clear()
     monkeypatch.setattr("riskloom.models.trees.MAX_BROADCAST_NODES", 500)
-    monkeypatch.setattr("riskloom.models.catalog.MODELS_PER_WAVE", 1)
-    monkeypatch.setattr("riskloom.models.trees.Shared", tracked)
-    monkeypatch.setattr("pyspark.Broadcast.destroy", lambda _: events.append("released"))
-    assert_same_rows(scoring.boosting_loss_by_round(spark, small_dir), at_once)
-    assert len(events) >= 10
-    assert events == ["sent", "released"] * (len(events) // 2)
+    monkeypatch.setattr("riskloom.models.trees.BLOCK_ROWS", 300)
+    with_gaps = model.classifier.nodes.withColumn("tree_no", F.col("tree_no") * F.col("tree_no") + 3)
+    booster = replace(model.classifier, nodes=with_gaps)
+    assert booster.share_count >= 5
+    assert_same_rows(staged_loss(booster, prepared), at_once)
+    assert staged_loss(booster, prepared.limit(0)).isEmpty()
+    assert not any("node_no" in names for names, _ in collected)
 
 
 def test_a_forest_of_several_shares_is_applied_without_collecting_a_node(spark, small_dir, monkeypatch, collected):
