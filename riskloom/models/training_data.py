@@ -19,9 +19,9 @@ Weighting = Literal["none", "balanced", "cost"]
 TASK_BYTES_SETTING = "spark.riskloom.trainingTaskBytes"
 DEFAULT_TASK_BYTES = 128 * 2**20
 
-# Rows count as at least this many numbers wide, the width of the default kernel projection. So one
-# layout suits all the default learners.
-SHARED_WIDTH = 256
+# Rows count as at least this many numbers wide: beside its features, a tree learner keeps a binned copy
+# of each row, and its weight and node in every tree that is growing.
+LEAST_WIDTH = 64
 
 
 def task_bytes(spark: SparkSession) -> int:
@@ -53,11 +53,11 @@ class TrainingData:
 
     def tasks(self, expanded_width: int = 0) -> int:
         """In proportion to the rows' bytes, once a learner has expanded each to `expanded_width` numbers."""
-        size = 8 * max(self.width, expanded_width, SHARED_WIDTH) * self.counts.total
+        size = 8 * max(self.width, expanded_width, LEAST_WIDTH) * self.counts.total
         return max(2, math.ceil(size / task_bytes(self.rows.sparkSession)))
 
     def laid_out(self, weighting: Weighting, expanded_width: int = 0) -> DataFrame:
-        """The rows with their `weight`, from a layout that is stored once for all learners.
+        """The rows with their `weight`, from a layout that is stored once for all learners that need as many tasks.
 
         MLlib samples by partition and position. Both depend on the rows and the task size alone,
         not on the cores, so a rerun gives the same model on any cluster.

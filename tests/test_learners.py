@@ -37,10 +37,10 @@ def test_only_training_rows_are_oversampled(training_set, data):
 
 def test_tasks_grow_in_proportion_to_rows_and_width(spark, data):
     million = replace(data, counts=ClassCounts(2**19, 2**19))
-    assert million.tasks() == 16
-    assert replace(data, counts=ClassCounts(100 * 2**19, 100 * 2**19)).tasks() == 1_600
+    assert (million.tasks(), million.tasks(expanded_width=learners.KERNEL_SVM.landmarks)) == (4, 16)
+    assert replace(data, counts=ClassCounts(100 * 2**19, 100 * 2**19)).tasks() == 400
     assert million.tasks(expanded_width=1_024) == replace(million, width=1_024).tasks() == 64
-    spark.conf.set(TASK_BYTES_SETTING, 2**18)
+    spark.conf.set(TASK_BYTES_SETTING, 2**16)
     try:
         assert data.laid_out("none").rdd.getNumPartitions() == -(-data.counts.total // 128)
     finally:
@@ -53,6 +53,14 @@ def test_all_learners_share_one_stored_layout(spark, data, quick_learners):
     assert len(fresh.layouts) == 1
 
 
+def test_a_learner_that_widens_rows_gets_a_finer_layout_of_its_own(data, monkeypatch):
+    monkeypatch.setattr("riskloom.models.training_data.DEFAULT_TASK_BYTES", 256 * data.counts.total)
+    fresh = replace(data, layouts={})
+    replace(learners.GRADIENT_BOOSTING, trees=1).fit(fresh)
+    replace(learners.KERNEL_SVM, max_iterations=1).fit(fresh)
+    assert [rows.rdd.getNumPartitions() for rows in fresh.layouts.values()] == [2, 8]
+
+
 def test_only_the_trees_after_the_starting_estimate_are_shrunk(data):
     def leaves(rate):
         nodes = replace(learners.GRADIENT_BOOSTING, trees=2, rate=rate).fit(data).nodes
