@@ -53,12 +53,13 @@ class RegionJoin:
 
     def links(self, members: DataFrame) -> DataFrame:
         """Linked `doc_id` and `other_id`, some repeated, within each region of the `members` from `seed_regions`."""
-        members, leaves, found = members.withColumn("home", F.lit(True)), [], []
+        members, leaves, tiles, found = members.withColumn("home", F.lit(True)), [], [], []
         while True:
             too_large = (F.col("weight") > TASK_WEIGHT) & (F.col("members") > 2)
             large = self.work.store(_totals(members, "region").where(too_large))
             if large.isEmpty():
-                return stack([*found, self._join_leaves(stack([*leaves, members]))])
+                whole = stack([*leaves, members]).withColumn("only_across", F.lit(False))
+                return stack([*found, self._join_leaves(stack([whole, *tiles]))])
             sized = lookup(members, large, ["region"], "left", counted_in="members")
             leaves.append(sized.where(F.isnull("weight")).select(members.columns))
             placed = self._against_pivots(sized.where(F.col("homes") > 0), _place, _PLACED_SCHEMA)
@@ -68,7 +69,7 @@ class RegionJoin:
                 dense = dense.withColumn("home", F.isnull("core_pivot"))
             parted, rest = self._split_by_signatures(dense.select(members.columns))
             members = stack([members, *parted])
-            leaves.append(_tiles(rest))
+            tiles.append(_tiles(rest))
 
     def _with_sets(self, members: DataFrame) -> DataFrame:
         return lookup(members, self.sets, ["doc_id"], table_bytes=LARGE)
@@ -98,7 +99,7 @@ class RegionJoin:
             visits = rows.withColumn("cell", F.explode("cells"))
             return visits.withColumn("home", F.col("home") & (F.col("cell") == F.col("nearest")))
 
-        pairs = F.col("homes").cast("double") * F.col("members")
+        pairs = _pairs()
         costs = _totals(in_cells(placed), "region", "cell").groupBy("region").agg(F.sum(pairs).alias("cost"))
         worthwhile = (F.col("cost") <= voronoi.MAX_SPLIT_COST * pairs).alias("worthwhile")
         verdicts = self.work.store(costs.join(regions, "region").select("region", "members", worthwhile))
@@ -118,9 +119,8 @@ class RegionJoin:
         signed = self._against_pivots(rows.where(is_crowded), _sign, f"{_MEMBER_SCHEMA}, cells array<long>")
         visits = signed.select(*_MEMBER_COLUMNS, F.explode("cells").alias("cell"))
         cells = self.work.store(_totals(visits, "region", "cell").where("members > 1 AND homes > 0"))
-        homes, size = F.col("homes").cast("double"), F.col("members")
-        costs = cells.groupBy("region").agg(F.sum((homes + VISIT_COST) * size).alias("cost"))
-        saves = F.coalesce("cost", F.lit(0)) <= voronoi.MAX_SPLIT_COST * homes * size
+        costs = cells.groupBy("region").agg(F.sum(_pairs() + VISIT_COST * F.col("members")).alias("cost"))
+        saves = F.coalesce("cost", F.lit(0)) <= voronoi.MAX_SPLIT_COST * _pairs()
         judged = totals.join(costs, "region", "left").withColumn("worthwhile", is_crowded & saves)
         verdicts = self.work.store(judged.drop("cost"))
         chosen = cells.join(verdicts.where("worthwhile"), "region", "left_semi").select("region", "cell", "members")
@@ -134,12 +134,14 @@ class RegionJoin:
 
         def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                links = np.concatenate([_leaf_links(region.values, similarity, every_link) for region in batch[0]])
+                leaves = zip(batch["members"], batch["only_across"].to_pylist())
+                found = [_leaf_links(leaf.values, only_across, similarity, every_link) for leaf, only_across in leaves]
+                links = np.concatenate(found)
                 yield pa.record_batch({"doc_id": links[:, 0], "other_id": links[:, 1]})
 
-        rows = self._with_sets(members.select("region", "doc_id", "home")).repartition("region")
-        regions = rows.groupBy("region").agg(F.collect_list(F.struct("doc_id", "home", "shingles")).alias("members"))
-        return regions.select("members").mapInArrow(join, _LINK_SCHEMA)
+        rows = self._with_sets(members.select("region", "only_across", "doc_id", "home")).repartition("region")
+        gathered = F.collect_list(F.struct("doc_id", "home", "shingles")).alias("members")
+        return rows.groupBy("region", "only_across").agg(gathered).drop("region").mapInArrow(join, _LINK_SCHEMA)
 
 
 def _totals(members: DataFrame, *keys: str) -> DataFrame:
@@ -153,6 +155,11 @@ def _totals(members: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _pairs() -> Column:
+    """What a row of `_totals` costs unsplit."""
+    return voronoi.owed_pairs(F.col("homes"), F.col("members"))
+
+
 def _tiles(rows: DataFrame) -> DataFrame:
     """Cut regions into tasks: each share of the home members alone, and with each later share of the members."""
     down, across = _shares(F.col("home_weight")), _shares(F.col("weight") - F.col("home_weight"))
@@ -163,7 +170,8 @@ def _tiles(rows: DataFrame) -> DataFrame:
     earlier = _each_below(F.least(share, down))
     visitors = rows.where(share > 0).select(*_MEMBER_COLUMNS, earlier.alias("i"), share.alias("j"))
     tiled = homes.unionByName(visitors.withColumn("home", F.lit(False)))
-    return tiled.withColumn("region", F.xxhash64("region", "i", "j")).drop("i", "j")
+    tile = {"region": F.xxhash64("region", "i", "j"), "only_across": F.col("i") != F.col("j")}
+    return tiled.withColumns(tile).drop("i", "j")
 
 
 def _shares(weight: Column) -> Column:
@@ -179,9 +187,9 @@ def _sets_of(column: pa.Array) -> list[np.ndarray]:
     return np.split(values, offsets[1:-1])
 
 
-def _leaf_links(members: pa.StructArray, similarity: Similarity, every_link: bool) -> np.ndarray:
+def _leaf_links(members: pa.StructArray, only_across: bool, similarity: Similarity, every_link: bool) -> np.ndarray:
     doc_ids, home = members.field("doc_id").to_numpy(), members.field("home").to_numpy(zero_copy_only=False)
-    found = region_links(_sets_of(members.field("shingles")), home, similarity)
+    found = region_links(_sets_of(members.field("shingles")), home, similarity, only_across)
     links = np.concatenate([np.empty((0, 2), np.int64), *found])
     if not every_link:
         links = np.stack([np.arange(len(doc_ids)), local_roots(len(doc_ids), links)], axis=1)

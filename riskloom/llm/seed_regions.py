@@ -18,6 +18,9 @@ from riskloom.sources.scratch import Workspace
 # prefixes, ordered by how many of them really hold each shingle.
 MAX_HOLDERS = 64
 
+# Regions of up to this many members are too cheap to be worth uniting with those that they overlap.
+SMALL_REGION = 64
+
 
 def seed_regions(
     texts: DataFrame, prefixes: DataFrame, similarity: Similarity, work: Workspace
@@ -92,7 +95,7 @@ def _pivots_of_rarest(sets: DataFrame, similarity: Similarity, work: Workspace)
 
 
 def _distinct_regions(members: DataFrame, work: Workspace) -> DataFrame:
-    """Drop regions of one member, and all but one of those with the same members."""
+    """Drop regions of one member and all but one of those with the same members, and unite overlapping ones."""
     signature = {
         "members": F.count("*"),
         "first": F.min("doc_id"),
@@ -102,4 +105,30 @@ def _distinct_regions(members: DataFrame, work: Workspace) -> DataFrame:
     regions = members.groupBy("region").agg(*(value.alias(name) for name, value in signature.items()))
     kept = regions.where(F.col("members") > 1).groupBy(*signature).agg(F.min("region").alias("region"))
     kept = work.store(kept.select("region", "members"))
-    return lookup(members, kept, ["region"], counted_in="members").drop("members")
+    rows, is_large = lookup(members, kept, ["region"], counted_in="members"), F.col("members") > SMALL_REGION
+    if kept.where(is_large).count() < 2:
+        return rows.drop("members")
+    return rows.where(~is_large).drop("members").unionByName(_united(work.store(rows.where(is_large)), work))
+
+
+def _united(members: DataFrame, work: Workspace) -> DataFrame:
+    """Replace each family of regions by its union where that has fewer pairs than they have together.
+
+    Pages of one template are in many regions each, and a pair is compared in every region that it shares.
+    Each set votes for the largest region it is in, and regions with the same winner are a family. So a
+    few sets that two crowds have in common do not tie them together. A union has all its regions' pairs.
+    """
+    size = F.col("members").cast("double")
+    largest = F.max(F.struct("members", "region")).over(Window.partitionBy("doc_id"))["region"]
+    votes = members.withColumn("family", largest).groupBy("region", "members", "family").count()
+    winner = F.max_by("family", F.struct("count", "family")).alias("family")
+    families = work.store(votes.groupBy("region", "members").agg(winner))
+    in_family = lookup(members.drop("members"), families, ["region"], counted_in="members")
+    unions = in_family.groupBy("family").agg(F.count_distinct("doc_id").alias("members"))
+    apart = families.groupBy("family").agg(F.sum(size * size).alias("pairs"))
+    saving = unions.join(apart, "family").select("family", (size * size < F.col("pairs")).alias("saves"))
+    target = F.when(F.col("saves"), F.xxhash64("family", F.lit("union"))).otherwise(F.col("region")).alias("target")
+    targets = work.store(lookup(families, work.store(saving), ["family"]).select("region", "members", target))
+    moved = lookup(members.drop("members"), targets, ["region"], counted_in="members")
+    united = moved.groupBy(F.col("target").alias("region"), "doc_id")
+    return work.store(united.agg(F.max("size").alias("size"), F.min("oddity").alias("oddity")))

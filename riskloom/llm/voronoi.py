@@ -11,6 +11,7 @@ from typing import Self
 
 import numpy as np
 
+from riskloom.functions.arrays import chunks
 from riskloom.llm.batches import offsets_of, portions
 from riskloom.llm.shingles import Similarity
 
@@ -56,16 +57,24 @@ class PivotDistances:
         return self.distance <= self.distance.min(axis=1, keepdims=True) + 2 * self.radius + _ROUNDING
 
 
-def region_links(sets: Sequence[np.ndarray], is_home: np.ndarray, similarity: Similarity) -> Iterator[np.ndarray]:
+def owed_pairs[T](homes: T, members: T) -> T:
+    """About how many pairs a region compares: two home members meet once, and two visitors never."""
+    return homes * (members - homes / 2)
+
+
+def region_links(
+    sets: Sequence[np.ndarray], is_home: np.ndarray, similarity: Similarity, only_across: bool = False
+) -> Iterator[np.ndarray]:
     """Yield the links that a region owes as rows of two positions, some more than once.
 
     Measuring against a pivot settles all its links, so pivots leave and each round makes progress.
+    With `only_across`, another region owes the links between two home members.
     """
     pending = [(np.arange(len(sets)), is_home)]
     while pending:
         members, home = pending.pop()
         pivots = np.flatnonzero(home)[: min(PIVOTS, len(members) // 2)]
-        if not len(pivots):
+        if not len(pivots) or (only_across and home.all()):
             continue
         own_sets = [sets[member] for member in members]
         measured = PivotDistances.between(own_sets, [own_sets[pivot] for pivot in pivots], similarity)
@@ -73,8 +82,21 @@ def region_links(sets: Sequence[np.ndarray], is_home: np.ndarray, similarity: Si
         yield np.stack([members[rows], members[pivots[columns]]], axis=1)
         remains = np.ones(len(members), bool)
         remains[pivots] = False
-        if remains.sum() > 1:
-            pending += [(members[inside], at_home[inside]) for inside, at_home in _cells(measured, remains, home)]
+        cells = _cells(measured, remains, home) if remains.sum() > 1 else []
+        if only_across and len(cells) == 1:
+            yield from _links_across(sets, members[remains & home], members[~home], similarity)
+        else:
+            pending += [(members[inside], at_home[inside]) for inside, at_home in cells]
+
+
+def _links_across(
+    sets: Sequence[np.ndarray], homes: np.ndarray, visitors: np.ndarray, similarity: Similarity
+) -> Iterator[np.ndarray]:
+    """Measure the visitors against every home member as a pivot."""
+    visiting = [sets[visitor] for visitor in visitors]
+    for pivots in chunks(homes, PIVOTS):
+        rows, columns = np.nonzero(PivotDistances.between(visiting, [sets[own] for own in pivots], similarity).linked)
+        yield np.stack([visitors[rows], pivots[columns]], axis=1)
 
 
 def _cells(measured: PivotDistances, remains: np.ndarray, home: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -85,6 +107,7 @@ def _cells(measured: PivotDistances, remains: np.ndarray, home: np.ndarray) -> l
     reach = measured.radius + _ROUNDING
     closest, farthest = distance.min(0, where=at_home, initial=np.inf), distance.max(0, where=at_home, initial=0)
     inside = measured.windows() & (distance >= closest - reach) & (distance <= farthest + reach) & remains[:, None]
-    if at_home.sum(axis=0) @ inside.sum(axis=0) > MAX_SPLIT_COST * at_home.sum() * remains.sum():
+    in_cells = owed_pairs(at_home.sum(axis=0), inside.sum(axis=0)).sum()
+    if in_cells > MAX_SPLIT_COST * owed_pairs(at_home.sum(), remains.sum()):
         return [(remains, home)]
     return list(zip(inside.T, at_home.T))

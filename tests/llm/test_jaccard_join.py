@@ -76,6 +76,17 @@ def test_voronoi_cells_find_all_links_with_far_fewer_comparisons(monkeypatch):
     assert sum(compared) < 0.7 * len(texts) ** 2 / 2
 
 
+@pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(1, 50)], ids=str)
+@pytest.mark.parametrize("homes", [1, 16, 17, 150, 1_000])
+def test_a_tile_finds_every_link_between_its_two_sides(similarity, homes):
+    texts = [text for text in tangled_texts() if shingles_of(text, similarity.words)]
+    sets = similarity.shingle_sets([text.encode() for text in texts])
+    batches = region_links(sets, np.arange(len(sets)) < homes, similarity, only_across=True)
+    found = {(min(pair), max(pair)) for pairs in batches for pair in pairs.tolist() if pair[0] != pair[1]}
+    links = all_links(texts, similarity)
+    assert {(one, other) for one, other in links if one < homes <= other} <= found <= links
+
+
 @pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80), Similarity(1, 50)], ids=str)
 def test_pairs_equal_comparing_all(spark, similarity):
     texts = tangled_texts()
@@ -118,7 +129,12 @@ def test_a_large_group_of_near_copies_takes_few_comparisons_each(spark, monkeypa
     assert len(linked) < compared.value < 200 * len(texts)
 
 
-def test_pages_of_one_template_are_joined_exactly_by_far_fewer_than_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("similarity", "differing_slots", "share_of_pairs"), [(Similarity(3, 90), 3, 0.5), (Similarity(5, 80), 4, 1.1)]
+)
+def test_pages_of_one_template_are_joined_exactly_without_repeating_pairs(
+    spark, monkeypatch, similarity, differing_slots, share_of_pairs
+):
     count, compared, measure = 4_000, spark.sparkContext.accumulator(0), PivotDistances.between
     values = np.random.default_rng(6).integers(4, size=(count, 20))
     for planted in range(0, 400, 2):
@@ -130,11 +146,20 @@ def test_pages_of_one_template_are_joined_exactly_by_far_fewer_than_all_pairs(sp
         return measure(sets, pivots, similarity)
 
     monkeypatch.setattr(PivotDistances, "between", counting)
-    groups = near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(3, 90)).orderBy("doc_id").collect()
-    # A slot is in three of the 198 shingles, so pages are linked if at most three slots differ.
-    links = [(one, other) for one in range(count) for other in np.flatnonzero((values != values[one]).sum(1) <= 3)]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), similarity).orderBy("doc_id").collect()
+    # Each slot is in equally many shingles, so the number of slots that differ decides whether pages are linked.
+    alike = ((values != own).sum(1) <= differing_slots for own in values)
+    links = [(one, other) for one, partners in enumerate(alike) for other in np.flatnonzero(partners)]
     assert [row.component_id for row in groups] == smallest_reachable(count, links)
-    assert compared.value < 0.5 * count * (count - 1) / 2
+    assert compared.value < share_of_pairs * count * (count - 1) / 2
+
+
+def test_uniting_regions_loses_no_link(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("riskloom.llm.seed_regions.SMALL_REGION", 2)
+    texts, similarity = tangled_texts(), Similarity(5, 80)
+    links, membership = similar_pairs(documents(spark, enumerate(texts)), similarity)
+    first = {row.representative_id for row in membership.collect()}
+    assert sorted(links.collect()) == sorted(pair for pair in all_links(texts, similarity) if set(pair) <= first)
 
 
 @pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80), Similarity(1, 50)], ids=str)
