@@ -86,6 +86,14 @@ class BlockMaxIndex:
             weights=weights,
         )
 
+    def rows(self, size: int) -> SparseRows:
+        """The `size` rows that the index was built from, empty ones included."""
+        terms, _ = _ranges(self.term_offsets, np.arange(len(self.term_offsets) - 1))
+        entries, _ = _ranges(self.offsets, np.arange(len(self.blocks)))
+        owners = self.row_at[self.blocks[entries], self.slots]
+        order = np.argsort(owners, kind="stable")
+        return SparseRows(offsets_of(np.bincount(owners, minlength=size)), terms[entries[order]], self.weights[order])
+
     def search(self, queries: SparseRows, count: int) -> Neighbors:
         """The `count` best rows with a positive score for queries of length 1 at most. Ties go to lower rows."""
         finds, opened = np.zeros((queries.size, count), np.int64), 0

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.errors import StorageError
 from riskloom.functions.arrays import Shared
 from riskloom.functions.hashing import draw
 from riskloom.functions.rates import sigmoid
@@ -23,6 +24,7 @@ from riskloom.operators.joins import lookup
 from riskloom.operators.labels import ClassCounts, count_classes, label_counts
 from riskloom.operators.logistic import fit_logistic
 from riskloom.operators.ordering import with_position
+from riskloom.sources.folders import Location
 from riskloom.sources.scratch import Workspace
 
 FOLDS = 5
@@ -122,6 +124,42 @@ class ToxicityScorer:
         grounds = {name: F.col("verdict")[name] for name in ("vote", "evidence", "terms")}
         return unboxed(judged, score=sigmoid(self.slope * grounds["vote"] + self.intercept), **grounds)
 
+    def save(self, folder: Location) -> None:
+        """Store vocabulary and calibration as JSON, and the examples' vectors, without their texts, as Parquet."""
+        vectors = self.index.rows(len(self.doc_ids))
+        examples = {
+            "place": np.arange(vectors.size),
+            "doc_id": self.doc_ids,
+            "toxic": self.toxic,
+            "terms": as_lists(vectors.terms, vectors.offsets),
+            "weights": as_lists(vectors.weights, vectors.offsets),
+        }
+        description = {
+            "examples": vectors.size,
+            "voting": {"neighbors": self.neighbors, "slope": self.slope, "intercept": self.intercept},
+            "vocabulary": list(self.vocabulary),
+            "idf": self.idf.tolist(),
+        }
+
+        def write(staging: Location) -> None:
+            (staging / "examples").write_parquet(folder.spark.createDataFrame(pa.table(examples)))
+            (staging / "scorer.json").write_json(description)
+
+        folder.create(write)
+
+    @classmethod
+    def load(cls, folder: Location) -> Self:
+        """Read what `save` stored here or in the newest version, refusing it if any part is missing."""
+        folder = folder.latest()
+        stored = (folder / "scorer.json").read_json()
+        rows = (folder / "examples").read_parquet().toArrow().sort_by("place")
+        if len(rows) != stored["examples"]:
+            raise StorageError(f"The examples in {folder.path} are incomplete")
+        (terms, offsets), (weights, _) = (flattened(rows[name].combine_chunks()) for name in ("terms", "weights"))
+        index = BlockMaxIndex.build(SparseRows(offsets, terms, weights), len(stored["vocabulary"]))
+        doc_ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy()
+        return cls(stored["vocabulary"], np.array(stored["idf"]), index, doc_ids, toxic, **stored["voting"])
+
 
 @dataclass(frozen=True)
 class _Examples:

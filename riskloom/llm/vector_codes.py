@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.errors import InputError
+from riskloom.errors import InputError, StorageError
 from riskloom.functions.arrays import Shared, to_lists, to_matrix
 from riskloom.llm.batches import in_small_batches
 from riskloom.llm.columns import boxed, unboxed
 from riskloom.llm.equal_average import nearest_entries
+from riskloom.sources.folders import Location
 
 # A part's code is one byte.
 MAX_ENTRIES = 256
@@ -93,22 +94,50 @@ class VectorCodec:
         return unboxed(coded, code=F.col("coded.code"), error=F.col("coded.error"))
 
     def decode(self, coded: DataFrame) -> DataFrame:
-        """Add `decoded`, the vector that each `code` from `encode` stands for; null for a null code."""
+        """Add `decoded`, the vector that each `code` from `encode` stands for.
+
+        It is null for a code that is null, has another length or names an entry that the codebooks lack.
+        """
+        parts, size, _ = self.codebooks.shape
+        if not size:
+            return coded.withColumn("decoded", F.lit(None).cast("array<double>"))
         shared = Shared(coded.sparkSession, self)
 
         @F.arrow_udf("array<double>")
         def expand(codes: pa.Array) -> pa.Array:
-            codec, parts = shared.value, len(shared.value.codebooks)
+            codec = shared.value
             entries = np.frombuffer(b"".join(codes.fill_null(bytes(parts)).to_pylist()), np.uint8).reshape(-1, parts)
             whole = codec.codebooks[np.arange(parts), entries].reshape(len(codes), -1)
             return to_lists(whole[:, : codec.dimension] / codec.scale)
 
-        return coded.withColumn("decoded", F.when(F.isnotnull("code"), expand("code")))
+        highest = F.array_max(F.array(*(F.substring("code", part + 1, 1) for part in range(parts))))
+        is_known = (F.length("code") == parts) & (highest <= F.lit(bytes([size - 1])))
+        return coded.withColumn("decoded", F.when(is_known, expand(F.when(is_known, F.col("code")))))
 
     def digest(self) -> str:
         """The SHA-256 of the codebooks' comma-joined numbers. Codes mean the same only where it is equal."""
         return hashlib.sha256(",".join(map(str, self.codebooks.ravel().tolist())).encode()).hexdigest()
 
+    def save(self, folder: Location) -> None:
+        """Store the codec in one step, so that another session can decode its codes or add to them."""
+        description = {
+            "dimension": self.dimension,
+            "scale": self.scale,
+            "digest": self.digest(),
+            "shape": self.codebooks.shape,
+            "codebooks": self.codebooks.ravel().tolist(),
+        }
+        folder.create(lambda staging: (staging / "codec.json").write_json(description))
+
+    @classmethod
+    def load(cls, folder: Location) -> Self:
+        """Read what `save` stored here or in the newest version, refusing codebooks that have changed since."""
+        stored = (folder.latest() / "codec.json").read_json()
+        codec = cls(np.array(stored["codebooks"], np.int64), stored["dimension"], stored["scale"])
+        if codec.digest() != stored["digest"]:
+            raise StorageError(f"The codebooks in {folder.path} do not match their digest")
+        return replace(codec, codebooks=codec.codebooks.reshape(stored["shape"]))
+
     def _cut(self, vectors: np.ndarray) -> np.ndarray:
         """Vectors as whole numbers by part, row and place in the part."""
         parts = len(self.codebooks)

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskloom.errors import StorageError
 from riskloom.llm import jobs
 from riskloom.llm.batches import offsets_of
 from riskloom.llm.block_max import BlockMaxIndex, SparseRows
@@ -150,6 +151,28 @@ def test_an_empty_table_can_be_fitted(spark):
     assert ToxicityScorer.fit(docs, labels_of(spark, [(1, 1)])).score(docs).isEmpty()
 
 
+def test_a_stored_scorer_gives_the_same_scores_and_evidence(spark, scorer, output):
+    texts, _ = invented_texts(60, seed=1)
+    docs = documents(spark, enumerate([*texts.values(), *ODD_TEXTS]))
+    scorer.save(output)
+    scored = ToxicityScorer.load(output).score(docs).collect()
+    assert scored == scorer.score(docs).collect() and any(row.evidence for row in scored)
+
+
+def test_a_scorer_without_examples_can_be_stored(spark, output):
+    docs = documents(spark, [(1, "blorg")])
+    ToxicityScorer.fit(docs, labels_of(spark, [])).save(output)
+    assert ToxicityScorer.load(output).score(docs).first().score == 0.5
+
+
+def test_a_stored_scorer_that_has_lost_examples_is_refused(scorer, output):
+    scorer.save(output / "whole")
+    (output / "cut/examples").write_parquet((output / "whole/examples").read_parquet().where("place > 0"))
+    (output / "cut/scorer.json").write_text((output / "whole/scorer.json").read_text())
+    with pytest.raises(StorageError, match="incomplete"):
+        ToxicityScorer.load(output / "cut")
+
+
 def test_the_job_finds_held_out_toxic_documents_without_their_labels(spark, medium_dir, corpus, tmp_path):
     result = jobs.held_out_toxicity(spark, medium_dir)
     assert result.schema.simpleString().startswith("struct<doc_id:bigint,held_out:boolean,score:double,predicted:int")
