@@ -6,8 +6,11 @@ from pyspark.ml.classification import RandomForestClassifier
 
 from riskloom.models import learners
 from riskloom.models.bagged_trees import _Rules
+from riskloom.models.binned import NODE_SCHEMA
+from riskloom.models.trees import TreeEnsemble
+from riskloom.operators.frames import small_frame
 from tests.brute_force import pairwise_auc
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, plan_of
 from tests.invented_rows import invented_training_data
 
 
@@ -29,6 +32,16 @@ def test_the_executors_grow_the_same_forest_whatever_a_task_holds(spark, monkeyp
     np.testing.assert_allclose(roots["cover"], data.counts.total, rtol=0.08)
 
 
+def test_a_large_model_of_one_share_is_scored_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.models.trees.MAX_COLLECTED_NODES", 2)
+    monkeypatch.setattr(TreeEnsemble, "whole", None)
+    stump = [(0, 0, False, 0, 1.5, 1, 2, 4.0, 0.0), *((0, n, True, -1, 0.0, -1, -1, 2.0, n / 4) for n in (1, 2))]
+    model = TreeEnsemble("random_forest", small_frame(spark, stump, NODE_SCHEMA), 3, 1)
+    scored = model.score(spark.range(4).selectExpr("id", "array(double(id)) AS features"))
+    assert "hashpartitioning(tile" not in plan_of(scored)
+    assert [row.score for row in sorted(scored.collect())] == [0.25, 0.25, 0.5, 0.5]
+
+
 def test_every_split_is_the_best_by_gini_among_its_features():
     random, weights = np.random.default_rng(5), np.array([0.7, 1.9])
     rules = _Rules(5, np.tile(np.arange(8.0), (9, 1)), tuple(weights), np.array([0x9E3779B97F4A7C15], np.uint64))
