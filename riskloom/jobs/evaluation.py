@@ -31,7 +31,8 @@ def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each logged model's exact area under the ROC curve, however many rows it has."""
-    return metrics.roc_auc(_usable_scores(spark, data_dir), LOGGED_MODEL)
+    scores = _usable_scores(spark, data_dir)
+    return metrics.roc_auc(scores, LOGGED_MODEL, scores.count())
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +42,15 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every logged model's sensitivity and specificity at each possible cut-off."""
-    curve = metrics.roc_curve(_usable_scores(spark, data_dir), LOGGED_MODEL)
+    scores = _usable_scores(spark, data_dir)
+    curve = metrics.roc_curve(scores, LOGGED_MODEL, scores.count())
     return curve.select(*LOGGED_MODEL, "point_no", "threshold", "tp", "fp", "sensitivity", "specificity")
 
 
 def operating_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each logged model's cut-off with the best sum of sensitivity and specificity."""
-    return metrics.best_thresholds(_usable_scores(spark, data_dir), LOGGED_MODEL)
+    scores = _usable_scores(spark, data_dir)
+    return metrics.best_thresholds(scores, LOGGED_MODEL, scores.count())
 
 
 def run_leaderboards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,7 +58,8 @@ def run_leaderboards(spark: SparkSession, data_dir: str, output: str | None = No
     scores = read_table(spark, data_dir, "holdout_scores")
     logged, usable = scores.agg(F.count("*"), F.count_if(metrics.is_usable())).first()
     logger.warning("%d of %d logged rows are unusable", logged - usable, logged)
-    ranked = leaderboards.rank_models(metrics.evaluate(scores.where(metrics.is_usable()), LOGGED_MODEL), ["run_id"])
+    measured = metrics.evaluate(scores.where(metrics.is_usable()), LOGGED_MODEL, row_count=usable)
+    ranked = leaderboards.rank_models(measured, ["run_id"])
     boards = materialize(ranked.select(*LOGGED_MODEL, "place", *metrics.METRICS))
     published = boards.orderBy("run_id", "place").select(F.col("run_id").alias("Run"), *leaderboards.headed_columns())
     with new_version(spark, output, "leaderboards") as folder:
