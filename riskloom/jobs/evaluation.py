@@ -79,9 +79,10 @@ def subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how each model family performs per clinic, gender and race, pooling all runs."""
     subgroups = one_row_each({"dimension": name, "subgroup": as_text(F.col(name))} for name in SUBGROUP_DIMENSIONS)
     visits = read_table(spark, data_dir, "extended_visits").select("row_id", *SUBGROUP_DIMENSIONS)
-    scored = lookup(_usable_scores(spark, data_dir), visits, ["row_id"])
-    cells = scored.select("model", "label", "prediction", "score", subgroups)
-    return metrics.evaluate(cells, ["model", "dimension", "subgroup"])
+    scores = _usable_scores(spark, data_dir)
+    cells = lookup(scores, visits, ["row_id"]).select("model", "label", "prediction", "score", subgroups)
+    cell_count = len(SUBGROUP_DIMENSIONS) * scores.count()
+    return metrics.evaluate(cells, ["model", "dimension", "subgroup"], row_count=cell_count)
 
 
 def paired_auc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
