@@ -81,7 +81,10 @@ class NumberedCorpus:
         vocabulary = work.store(frequent.withColumn("word_id", F.col("word_id") + 1))
         size, numbered_words = vocabulary.agg(F.count("*"), F.sum("count")).first()
 
-        translations = lookup(words, vocabulary, _KEY, counted_in="blocks").select("block", "code", "word_id")
+        # Each listed word is looked up once, and a block's finds travel to its texts as a single row.
+        listed = lookup(words, vocabulary, _KEY, "left", counted_in="blocks")
+        found = F.when(F.isnotnull("word_id"), F.struct("code", "word_id"))
+        translations = listed.groupBy("block").agg(F.collect_list(found).alias("numbered"))
         coded = blocks.where(F.isnotnull("codes")).select("block", "codes")
         by_block = translations.unionByName(coded, allowMissingColumns=True).groupBy("block")
         translate = partial(_translated, np.min_scalar_type(size))
@@ -134,7 +137,8 @@ def _translated(id_type: np.dtype, block: pa.Table) -> pa.Table:
     """A block's texts as word ids. Words without a numbered neighbour are in no phrase, and are left out."""
     codes = np.frombuffer(b"".join(block["codes"].drop_null().to_pylist()), np.int32)
     id_of_code = np.full(codes.max() + 1, BREAK, id_type)
-    id_of_code[block["code"].drop_null().to_numpy()] = block["word_id"].drop_null().to_numpy()
+    numbered_codes, word_ids = pc.list_flatten(block["numbered"]).flatten()
+    id_of_code[numbered_codes.to_numpy()] = word_ids.to_numpy()
     ids = id_of_code[codes]
     opens_pair = (ids != BREAK) & (np.roll(ids, -1) != BREAK)
     return pa.table({"ids": _in_rows(ids[opens_pair | np.roll(opens_pair, 1) | np.roll(opens_pair, -1)])})

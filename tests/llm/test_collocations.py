@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm import jobs
+from riskloom.llm import jobs, word_ids
 from riskloom.llm.collocations import PhraseRules, cut_score, mine_collocations
 from riskloom.llm.quotient_filter import FilterLayout, GramKeys, Tally
 from riskloom.operators.frames import small_frame
+from riskloom.sources.scratch import Workspace
 from tests.helpers import assert_same_rows, duckdb_over
 from tests.llm.rows import ODD_TEXTS, with_clashing_columns
 
@@ -126,3 +127,19 @@ def test_the_job_equals_its_sql(spark, medium_dir):
     assert [kind for _, kind in result.dtypes] == ["string", "bigint", "string", *["bigint"] * 5]
     assert not result.isEmpty()
     assert_same_rows(result, duckdb_over(medium_dir).sql(jobs.TOP_COLLOCATIONS_SQL).to_arrow_table())
+
+
+def test_the_vocabulary_join_gives_a_row_per_listed_word_however_many_are_frequent(spark, monkeypatch):
+    joined, lookup = [], word_ids.lookup
+
+    def counting_lookup(rows, *others, **options):
+        found = lookup(rows, *others, **options)
+        joined.append((rows.count(), found.count()))
+        return found
+
+    monkeypatch.setattr(word_ids, "lookup", counting_lookup)
+    with Workspace(spark) as work:
+        docs = small_frame(spark, [("en", "a b a b rare. once"), ("fr", "seul")], SCHEMA)
+        corpus = word_ids.NumberedCorpus.of(docs, 2, work)
+        assert [list(row.ids) for row in corpus.runs.collect()] == [[0, 1, 2, 1, 2]]
+    assert joined == [(5, 5)]
