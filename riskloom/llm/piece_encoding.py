@@ -1,5 +1,7 @@
 """SentencePiece encoding with seeded merge dropout, and decoding. Neither shuffles."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.errors import InputError
 from riskloom.functions.arrays import Shared
 from riskloom.functions.hashing import draw
-from riskloom.llm.batches import flattened, in_small_batches
+from riskloom.llm.batches import flattened, in_small_batches, map_reading_ahead
 from riskloom.llm.merge_agenda import MergeAgenda
 from riskloom.llm.piece_model import PieceModel
 
@@ -25,13 +27,16 @@ def encode_pieces(docs: DataFrame, model: PieceModel, dropout: float = 0.1, seed
         raise InputError(f"The dropout rate must lie between 0 and 1, not {dropout}")
     shared = Shared(docs.sparkSession, model)
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        pieces = shared.value
+    def encode_batch(batch: tuple[pa.Array, pa.Array]) -> pa.Array:
+        pieces, (texts, keys) = shared.value, batch
         prefixed = [pieces.prefix + text if text else "" for text in texts.to_pylist()]
         ids, offsets = MergeAgenda(pieces, dropout).encode(prefixed, keys.to_numpy())
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids, mask=texts.is_null())
 
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return map_reading_ahead(encode_batch, batches)
+
     key = draw(seed, "merge dropout", "doc_id")
     return in_small_batches(docs).withColumn("ids", encode(F.make_valid_utf8("text"), key))
 
@@ -40,11 +45,14 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Add `decoded`, the text that `ids` spell; null for null. Control pieces spell nothing."""
     shared = Shared(rows.sparkSession, model)
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
+    def decode_batch(ids: pa.Array) -> pa.Array:
         pieces = shared.value
         texts = [text.removeprefix(pieces.prefix) for text in pieces.spell(*flattened(ids))]
         return pc.if_else(ids.is_null(), None, pa.array(texts, pa.string()))
 
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map_reading_ahead(decode_batch, batches)
+
     # Fed straight from another Python function, this one would be chained to a second run of it.
     return in_small_batches(rows).withColumn("decoded", decode(F.slice("ids", 1, F.size("ids"))))
