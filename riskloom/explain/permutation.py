@@ -1,16 +1,23 @@
 """Permutation importance: the ROC-AUC that a model of any family loses when one feature is shuffled."""
 
 import math
+from collections.abc import Iterable, Iterator
+from itertools import product
 from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import Scorer, to_matrix
 from riskloom.functions.hashing import draw, draw_below
 from riskloom.models.bundle import ModelBundle
 from riskloom.operators.frames import small_frame, task_count
 from riskloom.operators.labels import ClassCounts
 from riskloom.operators.metrics import roc_auc
+from riskloom.operators.score_runs import RANGE_SCORES, RUN_SCHEMA, auc_of_runs, score_runs
+from riskloom.operators.splitting import sample_rows
 from riskloom.presets import SEED
 
 IMPORTANCE_SCHEMA = "feature string, place int, roc_auc double, auc_drop double"
@@ -20,6 +27,13 @@ RING_ROWS = 1_024
 
 _UNSHUFFLED = -1
 
+# A task scores and sorts about so many bytes of rows and donors at a time.
+_BLOCK_BYTES = 16 * 2**20
+
+# The sample only places the bounds of the score ranges, which share out the work and never change a result.
+_SAMPLE_PER_RANGE = 50
+_MAX_SAMPLE = 100_000
+
 
 def auc_drops(
     model: ModelBundle, visits: DataFrame, counts: ClassCounts, shuffles: int = 5, seed: int = SEED
@@ -33,10 +47,16 @@ def auc_drops(
     if not min(counts):
         return small_frame(spark, [], IMPORTANCE_SCHEMA)
     # Each feature is prepared on its own, so shuffling prepared values is shuffling raw ones.
-    paired = with_donors(model.preprocessor.transform(visits), counts.total, shuffles, seed)
-    scored = model.classifier.score(_variants(paired, len(names), shuffles))
-    measured = roc_auc(scored, ["feature_no", "shuffle_no"]).collect()
-    areas = {(row.feature_no, row.shuffle_no): row.roc_auc for row in measured}
+    prepared = model.preprocessor.transform(visits)
+    paired = with_donors(prepared, counts.total, shuffles, seed)
+    if names and hasattr(model.classifier, "scorer") and (scorer := model.classifier.scorer()):
+        variants = [(_UNSHUFFLED, 0), *product(range(len(names)), range(shuffles))]
+        bounds = _range_bounds(scorer, prepared, counts.total, len(variants), shuffles)
+        areas = {variants[row.variant]: row.roc_auc for row in _areas_by_block(scorer, paired, bounds).collect()}
+    else:
+        scored = model.classifier.score(_variants(paired, len(names), shuffles))
+        measured = roc_auc(scored, ["feature_no", "shuffle_no"]).collect()
+        areas = {(row.feature_no, row.shuffle_no): row.roc_auc for row in measured}
     whole = areas[_UNSHUFFLED, 0]
     drops = {name: fmean(whole - areas[n, shuffle] for shuffle in range(shuffles)) for n, name in enumerate(names)}
     ranked = enumerate(sorted(names, key=lambda name: -drops[name]), start=1)
@@ -66,6 +86,55 @@ def with_donors(prepared: DataFrame, rows: int, shuffles: int, seed: int = SEED)
     )
 
 
+def _areas_by_block(scorer: Scorer, paired: DataFrame, bounds: np.ndarray) -> DataFrame:
+    """Each variant's `roc_auc`, for a model that tasks can hold: a block's variants never become Spark rows."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            matrix, labels = to_matrix(block["features"]), block["label"].to_numpy()
+            donors = to_matrix(block["donors"]).reshape(len(matrix), -1, matrix.shape[1])
+            for variant, scores in enumerate(_variant_scores(scorer, matrix, donors)):
+                yield from score_runs(variant, scores, labels, bounds[variant])
+
+    flat = paired.withColumn("donors", F.flatten("donors"))
+    return auc_of_runs(flat.mapInArrow(runs, RUN_SCHEMA), len(bounds), bounds.shape[1] + 1)
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= _BLOCK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _variant_scores(scorer: Scorer, matrix: np.ndarray, donors: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows' scores as they are, then by feature and shuffle. `donors` runs over rows, shuffles and features."""
+    yield (unshuffled := scorer(matrix))
+    for feature, shuffle in product(range(matrix.shape[1]), range(donors.shape[1])):
+        scores, values = unshuffled.copy(), donors[:, shuffle, feature]
+        if len(changed := np.flatnonzero(values != matrix[:, feature])):
+            variant = matrix.take(changed, axis=0)
+            variant[:, feature] = values[changed]
+            scores[changed] = scorer(variant)
+        yield scores
+
+
+def _range_bounds(scorer: Scorer, prepared: DataFrame, rows: int, variants: int, shuffles: int) -> np.ndarray:
+    """Per variant, the scores that cut it into ranges of about `RANGE_SCORES`."""
+    ranges = math.ceil(rows / RANGE_SCORES)
+    if ranges == 1:
+        return np.empty((variants, 0))
+    sample = sample_rows(prepared.select("row_id", "features"), min(_SAMPLE_PER_RANGE * ranges, _MAX_SAMPLE))
+    matrix = to_matrix(sample.toArrow()["features"])
+    donors = np.stack([np.roll(matrix, turn, axis=0) for turn in range(1, shuffles + 1)], axis=1)
+    places = np.arange(1, ranges) * len(matrix) // ranges
+    return np.array([np.sort(scores)[places] for scores in _variant_scores(scorer, matrix, donors)])
+
+
 def _variants(paired: DataFrame, width: int, shuffles: int) -> DataFrame:
     """Every row once as it is, and once per feature and shuffle with its donor's value."""
     feature_no, donor = F.col("feature_no"), F.col("donors")[F.col("shuffle_no")]

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from riskloom.explain.permutation import auc_drops, with_donors
@@ -10,6 +11,7 @@ from riskloom.models.linear import LinearModel
 from riskloom.operators.encoding import TextEncoder
 from riskloom.operators.labels import ClassCounts, count_classes
 from riskloom.operators.preprocessing import NUMERIC, Feature, Preprocessor
+from riskloom.operators.score_runs import auc_of_runs, score_runs
 from tests.brute_force import pairwise_auc
 from tests.helpers import frame
 
@@ -55,5 +57,28 @@ def test_every_shuffle_is_a_permutation_whatever_the_layout(spark, count):
     assert (donors(rows.repartition(3)) == found).all()
 
 
+def test_scoring_blocks_in_tasks_gives_the_drops_of_scoring_spark_rows(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    visits = pd.DataFrame(random.integers(-3, 4, (900, 4)).astype(float), columns=list(WEIGHTS))
+    visits["label"] = (margins(visits) + random.logistic(size=len(visits)) > 1).astype(int)
+    rows = spark.createDataFrame(visits.reset_index(names="row_id"))
+    counts = count_classes(rows)
+    with monkeypatch.context() as patch:
+        patch.delattr(LinearModel, "scorer", raising=False)
+        expected = auc_drops(MODEL, rows, counts).collect()
+    monkeypatch.setattr(LinearModel, "score", None)
+    monkeypatch.setattr("riskloom.explain.permutation.RANGE_SCORES", 100)
+    assert auc_drops(MODEL, rows, counts).collect() == expected
+
+
+def test_runs_of_several_blocks_give_the_share_of_pairs_won(spark):
+    random = np.random.default_rng(2)
+    scores, labels = random.integers(0, 30, 600) / 30, random.integers(0, 2, 600)
+    bounds, blocks = np.array([-1, 0.2, 0.2, 0.5]), np.split(np.arange(600), [1, 250])
+    runs = pa.Table.from_batches(run for own in blocks for run in score_runs(0, scores[own], labels[own], bounds))
+    found = auc_of_runs(spark.createDataFrame(runs), 1, len(bounds) + 1).first().roc_auc
+    assert found == pytest.approx(pairwise_auc(labels, scores), abs=1e-12)
+
+
 def test_one_label_alone_gives_no_rows(spark):
     assert auc_drops(MODEL, spark.range(5), ClassCounts(5, 0)).isEmpty()
