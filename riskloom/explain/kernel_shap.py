@@ -2,6 +2,7 @@
 
 An unknown feature takes the values it has in the background rows, independently of the others.
 The kernel is a product over features, so no coalitions or background rows have to be sampled.
+A factor depends on one value of one feature, so rows that share the value share its computation.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,8 +17,11 @@ from riskloom.explain.summaries import per_feature
 from riskloom.functions.arrays import array_per_row, chunks, to_matrix
 from riskloom.models.kernel import KernelModel
 
-# Cells of the features-by-rows-by-landmarks array that a task works on at a time.
-_CELLS_PER_STEP = 65_536
+# The features with the fewest distinct values are tabled, as long as their tables have at most so many cells.
+_TABLE_CELLS = 2**22
+
+# Cells of the features-by-rows-by-points-by-landmarks array that a task works on at a time.
+_CELLS_PER_STEP = 262_144
 
 
 def explain_margins(model: KernelModel, prepared: DataFrame, background: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -25,33 +29,64 @@ def explain_margins(model: KernelModel, prepared: DataFrame, background: DataFra
     centres, weights = np.ascontiguousarray(np.transpose(model.landmarks)), np.array(model.weights)
     gamma = model.gamma
     # The floor keeps a landmark far from all background rows from causing a division by zero.
-    unknown = np.maximum(_mean_factors(background, centres, gamma), 1e-150)[:, None, :]
-    base = model.intercept + float(unknown.prod(axis=0)[0] @ weights)
-    points = list(zip(*quadrature(len(names))))
+    unknown = np.maximum(_mean_factors(background, centres, gamma), 1e-150)
+    base = model.intercept + float(unknown.prod(axis=0) @ weights)
 
     def attributions(matrix: np.ndarray) -> np.ndarray:
-        parts = []
-        for known in _factors(matrix, centres, gamma):
-            change, integral = known - unknown, 0.0
-            for t, weight in points:
-                blend = unknown + t * change
-                integral = integral + weight * blend.prod(axis=0) / blend
-            parts.append(((change * integral) @ weights).T)
-        return np.column_stack([np.concatenate(parts), np.full(len(matrix), base)])
+        return np.column_stack([_shapley_values(matrix, centres, gamma, weights, unknown), np.full(len(matrix), base)])
 
     return per_feature(prepared.withColumn("attributions", array_per_row(attributions, "features")), names)
 
 
-def _factors(matrix: np.ndarray, centres: np.ndarray, gamma: float) -> Iterator[np.ndarray]:
-    """Some rows at a time, the kernel's factor for each feature, row and landmark."""
-    for rows in chunks(matrix, _CELLS_PER_STEP // centres.size):
-        yield np.exp(-gamma * (rows.T[:, :, None] - centres[:, None, :]) ** 2)
+def _shapley_values(
+    matrix: np.ndarray, centres: np.ndarray, gamma: float, weights: np.ndarray, unknown: np.ndarray
+) -> np.ndarray:
+    """Rows by features. `centres` and the `unknown` factors are features by landmarks."""
+    t, shares = quadrature(len(centres))
+    term_weights = np.outer(shares, weights).ravel()
+    distinct, places = zip(*(np.unique(column, return_inverse=True) for column in matrix.T))
+
+    def blended(feature: int, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By value, then quadrature point and landmark: the factor, and its relative gain once it is known."""
+        change = (_factors(values, centres[feature], gamma) - unknown[feature])[:, None]
+        blend = unknown[feature] + t[:, None] * change
+        return blend.reshape(len(values), -1), (change / blend).reshape(len(values), -1)
+
+    tables, room = {}, _TABLE_CELLS // len(term_weights)
+    for feature, values in sorted(enumerate(distinct), key=lambda own: len(own[1])):
+        if (room := room - len(values)) >= 0:
+            tables[feature] = blended(feature, values)
+
+    def of_feature(feature: int, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        if feature in tables:
+            return tuple(table[places[feature][rows]] for table in tables[feature])
+        return blended(feature, matrix[rows, feature])
+
+    def of_rows(rows: np.ndarray) -> np.ndarray:
+        terms, gains = np.tile(term_weights, (len(rows), 1)), []
+        for feature in range(len(centres)):
+            blend, gain = of_feature(feature, rows)
+            terms *= blend
+            gains.append(gain)
+        return np.column_stack([np.vecdot(gain, terms) for gain in gains])
+
+    step = _CELLS_PER_STEP // (len(centres) * len(term_weights))
+    return np.vstack([of_rows(rows) for rows in chunks(np.arange(len(matrix)), step)])
+
+
+def _factors(values: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
+    """The kernel's factor for each of one feature's values and each landmark."""
+    return np.exp(-gamma * (values[:, None] - landmarks) ** 2)
 
 
 def _mean_factors(background: DataFrame, centres: np.ndarray, gamma: float) -> np.ndarray:
     def batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total = sum(known.sum(axis=1) for known in _factors(to_matrix(batch["features"]), centres, gamma))
+            total = np.zeros(centres.shape)
+            for rows in chunks(to_matrix(batch["features"]), _TABLE_CELLS // centres.shape[1]):
+                for own, column, landmarks in zip(total, rows.T, centres):
+                    values, counts = np.unique(column, return_counts=True)
+                    own += counts @ _factors(values, landmarks, gamma)
             cells = np.arange(total.size)
             yield pa.record_batch({"cell": cells, "total": total.ravel(), "rows": np.full_like(cells, len(batch))})
 
